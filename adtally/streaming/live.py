@@ -1,0 +1,198 @@
+"""Figures that are kept up to date as rows arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from adtally.functions.identifiers import is_trackable, is_zero_id
+from adtally.functions.measures import revenue_micros, totals
+from adtally.operators.frames import rows_with, stack
+from adtally.reports import IMPRESSIONS, USERS
+from adtally.sources.detail_files import check_manifests
+from adtally.storage.rollup import DailyRollup
+from adtally.storage.scratch import Scratch
+from adtally.streaming.changelog import Changelog
+
+
+class RestatedRevenue:
+    """Daily totals of the user report that take back a row's old value when it is restated.
+
+    The old values lie in a day-partitioned table instead of the state store, so a batch costs as
+    much as the days it touches, however long the history grows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._rollup = DailyRollup(spark, path, USERS, self._summarize)
+
+    def writer(self, users: DataFrame) -> DataStreamWriter:
+        return users.writeStream.foreachBatch(lambda batch, _: self._rollup.apply(batch))
+
+    def result(self) -> DataFrame:
+        return self._rollup.summary.read()
+
+    @staticmethod
+    def _summarize(current: DataFrame) -> DataFrame:
+        return current.groupBy("appKey", "date", "ad_unit").agg(
+            F.count("*").alias("row_count"),
+            *totals("impressions"),
+            revenue_micros(),
+            F.max("import_time").alias("last_import_time"),
+        )
+
+
+class HourlyPlacements:
+    """Ads per placement and hour of showing, each impression once however often it is delivered.
+
+    The stream remembers every business key, so run it with the RocksDB state store at scale.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.counts = Changelog(
+            spark,
+            path,
+            "appKey string, ad_unit string, placement string, hour_start timestamp_ntz, "
+            "impressions bigint, zero_id_impressions bigint",
+            key=["appKey", "ad_unit", "placement", "hour_start"],
+        )
+
+    def writer(self, impressions: DataFrame) -> DataStreamWriter:
+        counts = (
+            _distinct_ads(impressions)
+            .withColumn("hour_start", F.window("event_timestamp", "1 hour")["start"])
+            .groupBy(*self.counts.key)
+            .agg(
+                F.count("*").alias("impressions"),
+                F.count_if(is_zero_id()).alias("zero_id_impressions"),
+            )
+        )
+        return counts.writeStream.outputMode("update").foreachBatch(self.counts.publish)
+
+    def result(self) -> DataFrame:
+        return self.counts.latest()
+
+
+class ManifestCompletion:
+    """Whether all files of each manifest have been downloaded, and whether that was in time.
+
+    The two streams are joined on the URL, so either side may come first. The join reports each
+    match once, and a manifest's published state is carried forward by those reports.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, deadline: timedelta = timedelta(minutes=10)
+    ) -> None:
+        self._deadline = deadline
+        self.states = Changelog(
+            spark,
+            path,
+            "manifest_id bigint, expected_files bigint, arrived_files bigint, "
+            "completed_at timestamp_ntz, status string, "
+            "pulled_at timestamp_ntz, last_event timestamp_ntz",
+            key=["manifest_id"],
+        )
+
+    def writer(self, manifests: DataFrame, files: DataFrame) -> DataStreamWriter:
+        announced = rows_with(check_manifests(manifests), "urls").select(
+            "manifest_id",
+            "pulled_at",
+            F.array_distinct("urls").alias("urls"),
+            F.size(F.array_distinct("urls")).cast("long").alias("expected_files"),
+        )
+        downloads = files.select(
+            "url", F.col("fetched_at").alias("last_event"), F.lit(1).alias("arrived_files")
+        )
+        arrived = announced.withColumn("url", F.explode("urls")).drop("urls").join(downloads, "url")
+        events = stack([announced.drop("urls"), arrived.drop("url")])
+        return events.writeStream.foreachBatch(self._advance)
+
+    def result(self) -> DataFrame:
+        return self.states.latest().drop("pulled_at", "last_event")
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        complete = F.col("arrived_files") == F.col("expected_files")
+        completed_at = F.when(complete, F.greatest("pulled_at", "last_event"))
+        status = (
+            F.when(~complete, "incomplete")
+            .when(completed_at > F.col("pulled_at") + self._deadline, "late")
+            .otherwise("on_time")
+        )
+        with Scratch(self.states.spark) as scratch:
+            events = scratch.keep(batch)
+            states = stack([events, self.states.before(batch_id, events)]).groupBy("manifest_id").agg(
+                *totals("arrived_files"),
+                *(F.max(name).alias(name) for name in ("expected_files", "pulled_at", "last_event")),
+            )
+            verdicts = states.withColumns({"completed_at": completed_at, "status": status})
+            self.states.publish(verdicts, batch_id)
+
+
+class ImpressionMilestones:
+    """The times at which each device saw its 10th, 50th and 100th ad in an app.
+
+    Only a device's earliest impressions can move a milestone, so the state is their times and no
+    more, whatever the device's volume. A late impression that moves one is published as a
+    correction.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, milestones: Sequence[int] = (10, 50, 100)
+    ) -> None:
+        self._milestones = list(milestones)
+        viewer = "appKey string, advertising_id string"
+        self._earliest = Changelog(
+            spark,
+            f"{path}/earliest",
+            f"{viewer}, times array<timestamp_ntz>",
+            key=["appKey", "advertising_id"],
+        )
+        self.reached = Changelog(
+            spark,
+            f"{path}/reached",
+            f"{viewer}, milestone int, reached_at timestamp_ntz",
+            key=["appKey", "advertising_id", "milestone"],
+        )
+
+    def writer(self, impressions: DataFrame) -> DataStreamWriter:
+        ads = _distinct_ads(impressions.where(is_trackable()))
+        return ads.writeStream.foreachBatch(self._advance)
+
+    def result(self) -> DataFrame:
+        return self.reached.latest()
+
+    def _advance(self, new_ads: DataFrame, batch_id: int) -> None:
+        viewer, depth = list(self._earliest.key), max(self._milestones)
+        position = F.row_number().over(Window.partitionBy(*viewer).orderBy("event_timestamp"))
+        with Scratch(self.reached.spark) as scratch:
+            # Each task keeps at most `depth` ads per device before the shuffle.
+            arrivals = scratch.keep(
+                new_ads.withColumn("position", position)
+                .where(F.col("position") <= depth)
+                .groupBy(*viewer)
+                .agg(F.collect_list("event_timestamp").alias("new"))
+            )
+            known = self._earliest.before(batch_id, arrivals).withColumnRenamed("times", "old")
+            times = F.sort_array(F.coalesce(F.concat("old", "new"), "new"))
+            merged = scratch.keep(
+                arrivals.join(known, viewer, "left")
+                .select(*viewer, "old", F.slice(times, 1, depth).alias("times"))
+                .where(~F.col("times").eqNullSafe(F.col("old")))
+            )
+            now, was = (F.try_element_at(each, "milestone") for each in ("times", "old"))
+            moved = (
+                merged.withColumn("milestone", F.explode(F.lit(self._milestones)))
+                .where(~now.eqNullSafe(was))
+                .select(*viewer, "milestone", now.alias("reached_at"))
+            )
+            self._earliest.publish(merged.drop("old"), batch_id)
+            self.reached.publish(moved, batch_id)
+
+
+def _distinct_ads(impressions: DataFrame) -> DataFrame:
+    """The business keys of a stream of impressions, each when it first arrives."""
+    timed = impressions.where(F.col("event_timestamp").isNotNull())
+    return timed.select(*IMPRESSIONS.key).dropDuplicates()
