@@ -149,7 +149,7 @@ def heavy_hitters(impressions: DataFrame, one_in: int = 500) -> DataFrame:
     """
     rows = impressions.where(has_device_id())
     counts = rows.groupBy("appKey", "advertising_id").agg(F.count("*").alias("estimated_rows"))
-    apps = rows.groupBy("appKey").agg(F.count("*").alias("app_rows"))
+    apps = materialize(rows.groupBy("appKey").agg(F.count("*").alias("app_rows")))
     return (
         counts.join(apps, "appKey")
         .where(F.col("estimated_rows") * one_in >= F.col("app_rows"))

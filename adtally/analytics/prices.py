@@ -16,6 +16,7 @@ MARKET = ["appKey", "adUnits", "countryCode"]
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MIX_DIMENSIONS = ("providerName", "countryCode", "adUnits")
+_CELLS_PER_TASK = 50_000
 
 
 def instance_ranking(stats: DataFrame) -> DataFrame:
@@ -92,7 +93,11 @@ def mix_factors(stats: DataFrame, sweeps: int = 15) -> DataFrame:
     """
     scratch = Scratch(stats.sparkSession)
     cells = scratch.keep(_paid_cells(stats, *_MIX_DIMENSIONS))
-    base = cells.agg(ratio(F.sum("revenue_micros"), F.sum("impressions"))).first()[0]
+    base, count = cells.agg(ratio(F.sum("revenue_micros"), F.sum("impressions")), F.count("*")).first()
+    # Few totals in one partition need no shuffles, and a lineage that is cheap to run again.
+    few = count <= _CELLS_PER_TASK
+    cells = cells.coalesce(1) if few else cells
+
     factors = {dimension: f"{dimension}_factor" for dimension in _MIX_DIMENSIONS}
     fit = reduce(mul, map(F.col, factors.values()), F.col("impressions") * base)
     cells = cells.withColumns({factor: F.lit(1.0) for factor in factors.values()})
@@ -101,7 +106,7 @@ def mix_factors(stats: DataFrame, sweeps: int = 15) -> DataFrame:
             value = Window.partitionBy(dimension)
             correction = ratio(F.sum("revenue_micros").over(value), F.sum(fit).over(value))
             cells = cells.withColumn(factor, F.col(factor) * correction)
-        cells = scratch.keep(cells)
+        cells = cells if few else scratch.keep(cells)
 
     values = [
         F.struct(

@@ -166,12 +166,14 @@ def allocate_hidden_revenue(impressions: DataFrame, users: DataFrame) -> DataFra
     micros go to the first impressions in key order, so that the shares add up exactly.
     """
     pool = ["appKey", "date", "ad_network"]
-    priced = impressions.groupBy(*pool).agg(total(micros()).alias("priced"))
-    reported = users.groupBy(*pool).agg(total(micros()).alias("reported"))
-    remainders = stack([priced, reported]).groupBy(*pool).agg(
+    # One pass keeps each unpriced impression and folds the others into a total per pool.
+    ad = F.when(F.col("revenue").isNull(), F.struct(*IMPRESSIONS.key)).alias("ad")
+    ads = materialize(impressions.groupBy(*pool, ad).agg(total(micros()).alias("priced")))
+    reported = users.select(*pool, micros().alias("reported"))
+    remainders = stack([ads, reported]).groupBy(*pool).agg(
         F.greatest(F.sum("reported") - F.sum("priced"), F.lit(0)).alias("remainder")
     )
-    unpriced = impressions.where(F.col("revenue").isNull()).select(*IMPRESSIONS.key, "date")
+    unpriced = ads.where(F.col("ad").isNotNull()).select("ad.*", "date")
     numbered = running_total(unpriced, pool, IMPRESSIONS.key, F.lit(1))
     share = F.expr("remainder div group_total + int(total_before < remainder % group_total)")
     return join_null_safe(numbered, remainders, pool).select(

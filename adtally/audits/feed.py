@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from adtally.functions.json_text import TEXT_MAP, parse_json, tag_strings, tagged_type, untag
-from adtally.functions.text import LINE_ENDING, first_line
+from adtally.functions.text import split_lines
 from adtally.operators.frames import rows_with
 from adtally.reports import DETAIL_REPORTS
 from adtally.sources.detail_files import check_manifests, list_urls, manifest_lines, parse_lines
@@ -74,9 +74,9 @@ def match_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
 
 def header_layouts(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """The headers that each detail report's files come with, set against the declared one."""
-    body = F.col("body")
-    filled_lines = F.size(F.array_remove(F.split(body, LINE_ENDING), ""))
-    headers = files.select("url", first_line(body).alias("header"), filled_lines.alias("lines"))
+    headers = files.select("url", split_lines(F.col("body")).alias("text")).select(
+        "url", F.col("text")[0].alias("header"), F.size(F.array_remove("text", "")).alias("lines")
+    )
     details = manifests.where(F.col("report_name").isin([each.name for each in DETAIL_REPORTS]))
     layouts = (
         list_urls(details)
@@ -113,19 +113,24 @@ def field_census(responses: DataFrame) -> DataFrame:
         field.isin(ELEMENT.fieldNames())
     )
     origin = ["response_id", "pulled_at"]
+    members, entry = F.col("members"), F.col("entry")
     items = F.explode(parse_json(tag_strings(F.col("body")), _TEXT_ARRAY))
-    record_fields = _members(responses.select(*origin, items.alias("item")))
-
-    # A record's field counts itself, and if it is the data array, leads on to its elements.
-    holds_data = (field == "data") & (F.col("json_type") == "array")
-    elements = record_fields.where(holds_data).select(
-        *origin, F.explode(F.from_json("value", _TEXT_ARRAY)).alias("item")
-    )
-    fields = record_fields.withColumn("level", F.lit("record")).unionByName(
-        _members(elements).withColumn("level", F.lit("data"))
+    records = responses.select(*origin, items.alias("item")).select(
+        *origin, _members(F.col("item")).alias("members")
     )
+
+    # Each record is put in front of its own elements, so that a body is parsed only once.
+    data = F.get(F.filter(members, lambda member: untag(member["key"]) == "data"), 0)["value"]
+    elements = F.from_json(F.when(tagged_type(data) == "array", data).otherwise("[]"), _TEXT_ARRAY)
+    objects = F.array_prepend(F.transform(elements, _members), members)
     return (
-        fields.groupBy("level", "field", "json_type")
+        records.select(*origin, F.posexplode(objects).alias("position", "members"))
+        .withColumn("entry", F.explode(members))
+        .groupBy(
+            F.when(F.col("position") == 0, "record").otherwise("data").alias("level"),
+            untag(entry["key"]).alias("field"),
+            tagged_type(entry["value"]).alias("json_type"),
+        )
         .agg(
             F.count("*").alias("occurrences"),
             F.count_distinct("response_id").alias("responses"),
@@ -135,16 +140,15 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
-def _members(items: DataFrame) -> DataFrame:
-    """One row per key of each ``item`` that is an object; a repeated key has its last value."""
-    item = F.col("item")
-    parsed = F.when(tagged_type(item) == "object", F.from_json(item, TEXT_MAP))
-    entries = items.withColumn("entries", F.reverse(F.map_entries(parsed))).drop("item")
-    members = entries.select("*", F.posexplode_outer("entries").alias("at", "entry"))
-    is_last = F.array_position("entries.key", F.col("entry.key")) == F.col("at") + 1
-    return members.where(is_last).select(
-        *(name for name in items.columns if name != "item"),
-        untag(F.col("entry.key")).alias("field"),
-        tagged_type(F.col("entry.value")).alias("json_type"),
-        F.col("entry.value").alias("value"),
-    )
+def _members(item: Column) -> Column:
+    """The keys and values of a tagged item if it is an object; a repeated key has its last value."""
+
+    def without_repeats(entries: Column) -> Column:
+        keys = entries["key"]
+        last = F.filter(
+            entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+        )
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(entries)
+
+    parsed = F.when(tagged_type(item) == "object", F.map_entries(F.from_json(item, TEXT_MAP)))
+    return F.transform(F.array(parsed), without_repeats)[0]

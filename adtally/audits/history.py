@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import day_of, moment, reversed_time
 from adtally.functions.measures import micros, or_zero, revenue_micros, total
 from adtally.operators.frames import join_null_safe
-from adtally.operators.versions import keep_latest, version
+from adtally.operators.versions import by_key, keep_latest, version
 from adtally.reports import IMPRESSIONS, STATS, STATS_MEASURES, USERS
+from adtally.storage.scratch import materialize
 
 
 def version_history(stats: DataFrame) -> DataFrame:
     """Each stats row's successive values, with the period in which they were the newest."""
     # With one row per pull, the window below is no longer than the number of pulls.
-    pulls = stats.groupBy(*STATS.key, "import_time").agg(
+    pulls = stats.groupBy(*by_key(STATS), "import_time").agg(
         F.max(F.struct(*STATS_MEASURES)).alias("figures")
     )
-    in_time = Window.partitionBy(*STATS.key).orderBy("import_time")
+    in_time = Window.partitionBy(*by_key(STATS)).orderBy("import_time")
     changes = pulls.withColumn("before", F.lag("figures").over(in_time)).where(
         ~F.col("figures").eqNullSafe(F.col("before"))
     )
@@ -38,7 +39,7 @@ def version_history(stats: DataFrame) -> DataFrame:
 
 def restatement_impact(users: DataFrame) -> DataFrame:
     """How far later pulls moved the first reported figures, per app, day and network."""
-    keys = users.groupBy(*USERS.key).agg(
+    keys = users.groupBy(*by_key(USERS)).agg(
         F.max(F.struct(reversed_time("import_time"), "impressions", "revenue")).alias("first"),
         F.max(version(USERS)).alias("latest"),
         F.min("import_time").alias("first_import"),
@@ -107,15 +108,18 @@ def rename_double_counts(stats: DataFrame) -> DataFrame:
     Names are part of the business key, so both rows stay and their revenue counts twice.
     """
     names = ["appName", "instanceName"]
-    fact = [name for name in STATS.key if name not in names]
-    identified = stats.where(F.col("instanceId").isNotNull())
-    repulled = (
-        identified.groupBy(*fact)
-        .agg(F.min("import_time").alias("first_pull"), F.max("import_time").alias("last_pull"))
-        .where(F.col("first_pull") < F.col("last_pull"))
+    fact = [column for column in STATS.key if column not in names]
+    name = F.struct(*names)
+    # Few facts are ever renamed, so they are found first and only their rows are deduplicated.
+    renamed = materialize(
+        stats.where(F.col("instanceId").isNotNull())
+        .groupBy(F.xxhash64(*fact), *fact)
+        .agg(F.max("import_time").alias("last_pull"), (F.min(name) < F.max(name)).alias("renamed"))
+        .where("renamed")
+        .select(*fact, "last_pull")
     )
     return (
-        join_null_safe(keep_latest(identified, STATS), repulled, fact)
+        keep_latest(join_null_safe(stats, renamed, fact), STATS, within=["last_pull"])
         .where(F.col("import_time") < F.col("last_pull"))
         .groupBy("appKey", "date", *names)
         .agg(

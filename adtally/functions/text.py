@@ -17,8 +17,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-LINE_ENDING = "\r?\n"
-
 # The written form of each type.
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _FORMS = {
@@ -50,10 +48,9 @@ def parse_value(text: Column, data_type: DataType) -> Column:
     return F.when(valid & is_finite(value) if data_type == DoubleType() else valid, value)
 
 
-def first_line(text: Column) -> Column:
-    """The first line without its ending."""
-    end = F.instr(text, "\n")
-    return F.when(end > 0, F.regexp_replace(F.left(text, end), LINE_ENDING, "")).otherwise(text)
+def split_lines(text: Column) -> Column:
+    """The lines of a text as an array, without their LF or CRLF endings."""
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def csv_fields(line: Column) -> Column:

@@ -108,8 +108,8 @@ class Loader:
             loaded = [load for load in loads if load.status == "loaded"]
             if loaded:
                 accepted = self._frame(loaded)
-                batch = fetched.rows_for(request_grid(accepted))
-                destinations.upsert(self.apps.route(batch, report))
+                in_window = F.col("date").between(F.col("start_date"), F.col("end_date"))
+                destinations.upsert(fetched.rows.join(accepted, "appKey").where(in_window))
                 entries = log_entries(accepted, report, run.started_at)
                 self.warehouse.log.record(run.load_id(report), entries)
         return loads

@@ -44,7 +44,7 @@ def predict_value(users: DataFrame, learn_until: date, predict_until: date) -> D
         )
     )
     # Devices that seem new in an app's first days of data are mostly old hands, who stay longer.
-    openings = cases.groupBy("appKey").agg(F.min(came).alias("opening"))
+    openings = materialize(cases.groupBy("appKey").agg(F.min(came).alias("opening")))
     cases = cases.join(openings, "appKey").withColumn(
         "old_hand", F.pow(0.5, F.datediff(came, "opening"))
     )
@@ -65,9 +65,9 @@ def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = 3) -> Da
     ``cutoff``. Covers the apps that reported the following week, so that ``lapsed`` can be shown.
     """
     day, ago = F.col("date"), F.datediff("cutoff", "date")
-    viewers = users.where(is_trackable())
-    days = materialize(device_days(viewers))
-    reporting = days.where(day >= cutoff + timedelta(days=_WEEK)).select("appKey").distinct()
+    days = materialize(device_days(users.where(is_trackable())))
+    week_after = days.where(day >= cutoff + timedelta(days=_WEEK))
+    reporting = materialize(week_after.select("appKey").distinct())
     cutoffs = [cutoff - timedelta(weeks=back) for back in range(training_weeks + 1)]
 
     this_week, last_date = ago.between(0, _WEEK - 1), F.max(F.when(ago >= 0, day))

@@ -39,7 +39,8 @@ def score_devices(impressions: DataFrame, users: DataFrame) -> DataFrame:
     readings = devices.select("*", F.inline(F.array(*map(_reading, SIGNALS))))
     signal = Window.partitionBy("signal")
     tail = F.sum("count").over(signal.orderBy(F.desc("step"))) / F.sum("count").over(signal)
-    rarity = readings.groupBy("signal", "step").count().withColumn("part", F.abs(F.log(tail)))
+    histogram = readings.groupBy("signal", "step").count()
+    rarity = materialize(histogram.withColumn("part", F.abs(F.log(tail))))
 
     surprise = F.col("surprise")
     # Fisher's method: the chance of so large a sum if the signals were independent and harmless.

@@ -12,7 +12,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.frames import stack
 from adtally.storage.scratch import Scratch
 
 
@@ -51,17 +50,24 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
     ``ties`` (``node``, ``tie``) makes neighbours of all nodes that share a tie. Returns each
     reachable ``node`` with its least ``hops`` and the smallest ``source`` at that distance.
     """
+    # Most ties belong to a single node and lead nowhere; no pass needs to read those.
     ties = scratch.keep(ties)
-    frontier = scratch.keep(sources.select("node", F.col("node").alias("source")).distinct())
-    levels = [frontier]
-    while not frontier.isEmpty():
+    shared = scratch.keep(ties.groupBy("tie").count().where(F.col("count") > 1))
+    ties = scratch.keep(ties.join(shared, "tie", "left_semi"))
+
+    folder = Scratch(ties.sparkSession, parent=scratch.path).path
+    found = sources.select("node", F.col("node").alias("source")).distinct()
+    reader, previous = ties.sparkSession.read.schema(found.schema), found.limit(0)
+    for hops in count():
+        found.write.parquet(f"{folder}/hops={hops}")
+        frontier = reader.parquet(f"{folder}/hops={hops}")
+        if frontier.isEmpty():
+            return reader.parquet(folder)
         nearest = F.min("source").alias("source")
         crossed = frontier.join(ties, "node").groupBy("tie").agg(nearest)
-        reached = crossed.join(ties, "tie").groupBy("node").agg(nearest)
+        reached = scratch.keep(crossed).join(ties, "tie").groupBy("node").agg(nearest)
         # In an undirected graph, a level can only lead back to itself and the one before it.
-        frontier = scratch.keep(reached.join(stack(levels[-2:]), "node", "left_anti"))
-        levels.append(frontier)
-    return stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        found, previous = reached.join(frontier.union(previous), "node", "left_anti"), frontier
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from adtally.functions.measures import totals
 from adtally.reports import Report
@@ -18,6 +19,17 @@ def version(report: Report) -> Column:
     return F.struct(*report.precedence)
 
 
+def by_key(report: Report) -> list[Column | str]:
+    """The business key, arranged for grouping.
+
+    Spark sorts rows to compare versions, and is fast while the first column alone tells them apart.
+    A time does; any other key is led by its own hash. The key columns still decide what is equal.
+    """
+    if isinstance(report.schema[report.key[0]].dataType, TimestampNTZType):
+        return list(report.key)
+    return [F.xxhash64(*report.key), *report.key]
+
+
 def keep_latest(rows: DataFrame, report: Report, within: Sequence[str] = ()) -> DataFrame:
     """The current row of each business key, separately for each value of ``within``.
 
@@ -25,7 +37,7 @@ def keep_latest(rows: DataFrame, report: Report, within: Sequence[str] = ()) ->
     order, so the result does not depend on row order. Each task reduces its own rows to one per
     key before the only shuffle, so a key with a great many copies costs no more than any other.
     """
-    winners = rows.groupBy(*within, *report.key).agg(F.max(version(report)).alias("winner"))
+    winners = rows.groupBy(*by_key(report), *within).agg(F.max(version(report)).alias("winner"))
     return winners.select("*", "winner.*").select(*within, *report.columns)
 
 
@@ -42,7 +54,7 @@ def trace_merge(
     both = stored.select(*columns, F.lit(False).alias("from_batch")).unionByName(
         batch.select(*columns, F.lit(True).alias("from_batch"))
     )
-    sides = both.groupBy(*within, *report.key).agg(
+    sides = both.groupBy(*by_key(report), *within).agg(
         F.max(F.when(~is_new, version(report))).alias("old"),
         F.max(version(report)).alias("winner"),
         F.count_if(is_new).alias("batch_rows"),

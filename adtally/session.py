@@ -20,11 +20,15 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A session for one machine. On a cluster, pass the library your own session instead."""
     settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Loads and iterations repeat their plans; these two let them reuse compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Keeps every core busy when a small load is written to many day folders.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A local disk lists folders faster than a Spark job can be started for it.

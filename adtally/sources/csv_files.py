@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from adtally.functions.dates import DATE_FORMAT, TIMESTAMP_FORMAT, whole_seconds
 from adtally.reports import LINEAGE, Report
+from adtally.storage.files import SharedPath
 
 # Spark's defaults would trim spaces and escape quotes with a backslash, which changes keys.
 _DIALECT = {
@@ -51,7 +52,9 @@ def archive_pulls(rows: DataFrame, report: Report, path: str) -> None:
     The files look like the platform's own. Archiving a pull again replaces its folder.
     """
     stamped = rows.select(*report.columns).withColumn("import_time", whole_seconds("import_time"))
-    writer = stamped.hint("rebalance", *LINEAGE).write.mode("overwrite").partitionBy(*LINEAGE)
+    # Replacing folder by folder is a slow commit, and needless for a new archive.
+    mode = "overwrite" if SharedPath(rows.sparkSession, path).exists() else "error"
+    writer = stamped.hint("rebalance", *LINEAGE).write.mode(mode).partitionBy(*LINEAGE)
     writer.options(**_DIALECT, compression="gzip", partitionOverwriteMode="dynamic").csv(path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from adtally.functions.json_text import is_string, only_if, parse_json, refusal_reason
-from adtally.functions.text import LINE_ENDING, csv_fields, first_line, parse_value
+from adtally.functions.text import csv_fields, parse_value, split_lines
 from adtally.operators.frames import rows_with, stack
 from adtally.reports import DETAIL_REPORTS, Report
 from adtally.sources.fetched import Fetched
@@ -64,14 +64,16 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "body"]
     header, fields, line = F.col("_header"), F.col("_fields"), F.col("line")
-    headed = F.coalesce(first_line(F.col("body")) != "", F.lit(False))
-    layouts = files.withColumn("_header", F.when(headed, F.split(first_line(F.col("body")), ",")))
+    first_line = F.col("_lines")[0]
+    layouts = files.withColumn("_lines", split_lines(F.col("body"))).withColumn(
+        "_header", F.when(first_line != "", F.split(first_line, ","))
+    )
     lines = (
         layouts.select(
             *carried,
             F.array_size(header).alias("_width"),
             F.transform(F.lit(list(_FILE_TYPES)), lambda name: _index(header, name)).alias("_at"),
-            F.when(header.isNotNull(), F.split("body", LINE_ENDING)).alias("_lines"),
+            F.when(header.isNotNull(), F.col("_lines")).alias("_lines"),
         )
         .select("*", F.posexplode_outer("_lines").alias("_offset", "line"))
         .where(line.isNull() | ((F.col("_offset") > 0) & (line != "")))
@@ -137,7 +139,9 @@ def read_details(
         "url",
         "line_no",
     )
-    rows = lines.join(problems.select("answer_id").distinct(), "answer_id", "left_anti")
+    # Written down so that Spark sees how few they are and need not shuffle the lines.
+    unsound = scratch.keep(problems.select("answer_id").distinct())
+    rows = lines.join(unsound, "answer_id", "left_anti")
     return Fetched(rows.select("answer_id", *report.columns), problems)
 
 

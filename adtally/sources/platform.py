@@ -76,7 +76,10 @@ class PlatformFeed:
         answers = scratch.keep(self._call(calls, with_token=True).withColumn("id", answer_id))
         if report is STATS:
             days = {"start_date": F.col("date"), "end_date": F.col("date")}
-            return read_stats(answers.withColumns({"response_id": F.col("id"), **days}), scratch)
+            stats = read_stats(answers.withColumns({"response_id": F.col("id"), **days}), scratch)
+            # Each request was for one app, so a bad answer spoils no other.
+            asked = answers.select(F.col("id").alias("answer_id"), "appKey")
+            return Fetched(stats.rows, asked.join(stats.problems.drop("appKey"), "answer_id"))
 
         manifests = answers.drop("url").withColumns(
             {"manifest_id": F.col("id"), "report_name": F.lit(report.name)}

@@ -69,14 +69,15 @@ def read_stats(responses: DataFrame, scratch: Scratch) -> Fetched:
         check_responses(responses)
         .withColumn("record", F.explode_outer("records"))
         .where(record.isNotNull() | reason.isNotNull())
+        .withColumns({name: _text(record[name]) for name in ("date", *STATS_DIMENSIONS)})
         .withColumn("element", F.explode_outer("record.data"))
         .select(
             F.col("response_id").alias("answer_id"),
             F.col("start_date").alias("first_date"),
             F.col("end_date").alias("last_date"),
             reason,
-            record["date"].cast("date").alias("date"),
-            *(_text(record[name]).alias(name) for name in STATS_DIMENSIONS),
+            F.col("date").cast("date"),
+            *STATS_DIMENSIONS,
             *(element[name].alias(name) for name in STATS_MEASURES),
             _text(element["countryCode"]).alias("countryCode"),
             F.col("pulled_at").alias("import_time"),

@@ -74,14 +74,17 @@ class DayTable:
         """Add rows, creating the table if needed. A job that fails adds none."""
         self.recover()
         self.create()
-        typed = conform(rows, self.schema)
-        self._clustered(typed).write.mode("append").partitionBy(*self.partition_by).parquet(
-            self.path
-        )
+        writer = self._clustered(conform(rows, self.schema)).write.mode("append")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def replace(self, partitions: set[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be a query over this table, the content of ``partitions``."""
-        with self.replacing(partitions, conform(rows, self.schema)):
+        rows = conform(rows, self.schema)
+        if not self._unfinished() and not self._existing(partitions):
+            # With nothing to lose, the rows need not be staged.
+            self._overwrite(self._clustered(rows))
+            return
+        with self.replacing(partitions, rows):
             log.info("replacing %d partitions of %s", len(partitions), self.path)
 
     @contextmanager
@@ -113,13 +116,16 @@ class DayTable:
 
     def publish(self, staged: DataFrame, partitions: set[str]) -> None:
         """Copy staged rows over the partitions. Safe to repeat, and needs no shuffle."""
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        self._overwrite(staged)
         # A dynamic overwrite skips the partitions for which it has no rows.
         for emptied in self._existing(partitions - self.partitions_of(staged)):
             no_rows = staged.drop(*self.partition_by).limit(0)
             no_rows.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+
     def _finish(self, staged: str, partitions: set[str]) -> None:
         reader = self.spark.read.schema(self.schema)
         self.publish(reader.parquet(f"{self.path}/_meta/staging/{staged}"), partitions)

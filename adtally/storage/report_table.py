@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from adtally.functions.dates import day_of
+from adtally.operators.conform import conform
 from adtally.operators.versions import changes_per_day, keep_latest, trace_merge
 from adtally.reports import Report
 from adtally.storage.day_table import DayTable
@@ -40,7 +41,7 @@ class ReportTable(DayTable):
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._note_strays(rows)
+        self._note_strays(conform(rows, self.schema))
         super().append(rows)
 
     def upsert(self, batch: DataFrame) -> set[str]:
@@ -49,15 +50,16 @@ class ReportTable(DayTable):
         Stored keys that the batch lacks stay, and repeating an upsert changes no row. The batch is
         read more than once, so it should be a plain scan.
         """
+        batch = conform(batch, self.schema)
         affected = self._prepare(batch)
-        if self._existing(affected):
-            self.replace(affected, self._latest(self._with_stored(batch, affected)))
-        elif affected:
-            super().append(self._latest(batch))
+        if affected:
+            both = self.read(affected).unionByName(batch)
+            self.replace(affected, keep_latest(both, self.report, self.split_by))
         return affected
 
     def upsert_and_count(self, batch: DataFrame) -> DataFrame:
         """Upsert a batch and return what it changed per app and day, from the same pass."""
+        batch = conform(batch, self.schema)
         affected = self._prepare(batch)
         traced = trace_merge(self.read(affected), batch, self.report, self.split_by)
         with self.replacing(affected, traced) as staged:
@@ -67,20 +69,15 @@ class ReportTable(DayTable):
         """Rewrite the whole table so that only the newest version of each row remains."""
         self.recover()
         rows = self.read()
-        self.replace(self.partitions_of(rows), self._latest(rows))
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, self.report, self.split_by)
-
-    def _with_stored(self, batch: DataFrame, partitions: set[str]) -> DataFrame:
-        return self.read(partitions).unionByName(batch.select(*self.schema.fieldNames()))
+        self.replace(self.partitions_of(rows), keep_latest(rows, self.report, self.split_by))
 
     def _prepare(self, batch: DataFrame) -> set[str]:
         """Make the table ready for a batch and find the partitions that the batch can change."""
         self.recover()
-        if not self._keys_span_days:
-            return self.partitions_of(batch)
+        is_new = not SharedPath(self.spark, self.path).exists()
         self._note_strays(batch)
+        if is_new or not self._keys_span_days:
+            return self.partitions_of(batch)
         days = batch.select(*self.partition_by, day_of("event_timestamp")).distinct().collect()
         delivered = {self.partition_name((*split, date)) for *split, date, _ in days}
         shown = {self.partition_name((*split, day)) for *split, _, day in days if day}
@@ -103,6 +100,6 @@ class ReportTable(DayTable):
             return
         if not SharedPath(self.spark, f"{self._strays_path}/_SUCCESS").exists():
             # The table may have been written by another tool: search it this once.
-            rows = self.read().unionByName(rows.select(*self.schema.fieldNames()))
+            rows = self.read().unionByName(rows)
         strays = rows.where(~day_of("event_timestamp").eqNullSafe(F.col("date")))
         self._locations(strays).distinct().write.mode("append").parquet(self._strays_path)

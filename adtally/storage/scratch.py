@@ -33,6 +33,7 @@ class Scratch(SharedPath):
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        self.spark = spark
         self.path = f"{parent or checkpoint_root(spark)}/adtally-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
@@ -46,12 +47,17 @@ class Scratch(SharedPath):
         """Compute the rows once and read them back, with no lineage and a known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a result that is used several times and outlives the call."""
+    """Write a result down for a lazy plan that outlives the call.
+
+    Use it for a result that is read several times, and for a summary that is joined to many rows:
+    Spark then checks its true size, broadcasts it if it is small, and otherwise can split a skewed
+    join, which it cannot do on top of an aggregation.
+    """
     return Scratch(rows.sparkSession).keep(rows)

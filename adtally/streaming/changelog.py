@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.operators.frames import join_null_safe
 from adtally.session import local_frame
 from adtally.storage.files import SharedPath
 
@@ -40,7 +41,7 @@ class Changelog:
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows of some keys as they stood before a batch, also when that batch is replayed."""
         earlier = self.changes().where(F.col("batch_id") < batch_id)
-        return self._newest(earlier.join(keys, list(self.key), "left_semi"))
+        return self._newest(join_null_safe(earlier, keys.select(*self.key), self.key, "left_semi"))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in (*self.key, "batch_id")]

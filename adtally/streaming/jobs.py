@@ -9,8 +9,12 @@ from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.snapshot import Snapshot
 from adtally.storage.scratch import Scratch
 from adtally.storage.warehouse import Warehouse
-from adtally.streaming import live, loads
+from adtally.streaming import loads
+from adtally.streaming.completion import ManifestCompletion
+from adtally.streaming.milestones import ImpressionMilestones
+from adtally.streaming.placements import HourlyPlacements
 from adtally.streaming.replay import replay
+from adtally.streaming.restatements import RestatedRevenue
 
 
 def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +52,14 @@ def stream_ingest_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue totals in step with restatements of the user report."""
-    totals = live.RestatedRevenue(spark, Scratch(spark).path)
+    totals = RestatedRevenue(spark, Scratch(spark).path)
     replay(totals.writer, (Snapshot(spark, data_dir).stored(USERS), "import_time"))
     return totals.result()
 
 
 def stream_hourly_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ads per placement and hour as impression rows arrive, each impression once."""
-    counts = live.HourlyPlacements(spark, Scratch(spark).path)
+    counts = HourlyPlacements(spark, Scratch(spark).path)
     replay(counts.writer, (Snapshot(spark, data_dir).stored(IMPRESSIONS), "import_time"))
     return counts.result()
 
@@ -63,7 +67,7 @@ def stream_hourly_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_manifest_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving downloads with arriving manifests, and tell which pulls were on time."""
     snapshot = Snapshot(spark, data_dir)
-    completion = live.ManifestCompletion(spark, Scratch(spark).path)
+    completion = ManifestCompletion(spark, Scratch(spark).path)
     downloads = snapshot.files.drop("body")
     replay(completion.writer, (snapshot.manifests, "manifest_id"), (downloads, "url"))
     return completion.result()
@@ -71,6 +75,6 @@ def stream_manifest_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_impression_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal when a device sees its 10th, 50th and 100th ad in an app."""
-    milestones = live.ImpressionMilestones(spark, Scratch(spark).path)
+    milestones = ImpressionMilestones(spark, Scratch(spark).path)
     replay(milestones.writer, (Snapshot(spark, data_dir).stored(IMPRESSIONS), "import_time"))
     return milestones.result()

@@ -14,8 +14,12 @@ from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA
 from adtally.sources.stats_answers import RESPONSE_SCHEMA
 from adtally.storage.rollup import DailyRollup
 from adtally.storage.warehouse import Warehouse
-from adtally.streaming import live, loads
+from adtally.streaming import loads
 from adtally.streaming.changelog import Changelog
+from adtally.streaming.completion import ManifestCompletion
+from adtally.streaming.milestones import ImpressionMilestones
+from adtally.streaming.placements import HourlyPlacements
+from adtally.streaming.restatements import RestatedRevenue
 from tests.support import DAY, PULL, report_rows, values
 
 
@@ -90,7 +94,7 @@ def test_replayed_answers_are_logged_and_set_aside_once(spark, inbox, output):
 
 
 def test_a_restatement_takes_back_the_old_value(spark, inbox, output):
-    totals = live.RestatedRevenue(spark, output)
+    totals = RestatedRevenue(spark, output)
     inbox.deliver(totals.writer, report_rows(spark, USERS, {"revenue": 5.0}, {"user_id": "u"}))
     assert values(totals.result(), "row_count", "revenue_micros") == [(2, 5_000_000)]
     lower = report_rows(spark, USERS, {"revenue": 2.0, "import_time": PULL + timedelta(days=1)})
@@ -99,7 +103,7 @@ def test_a_restatement_takes_back_the_old_value(spark, inbox, output):
 
 
 def test_only_changed_hours_are_published(spark, inbox, output):
-    hourly = live.HourlyPlacements(spark, output)
+    hourly = HourlyPlacements(spark, output)
     inbox.deliver(hourly.writer, ads_at(spark, 1, 1))
     inbox.deliver_with_crash(hourly.writer, ads_at(spark, 1, 2), after=(Changelog, "publish"))
     published = values(hourly.counts.changes(), "batch_id", "hour_start", "impressions")
@@ -107,7 +111,7 @@ def test_only_changed_hours_are_published(spark, inbox, output):
 
 
 def test_a_late_impression_corrects_a_milestone(spark, inbox, output):
-    milestones = live.ImpressionMilestones(spark, output, milestones=(1, 2, 3))
+    milestones = ImpressionMilestones(spark, output, milestones=(1, 2, 3))
     inbox.deliver(milestones.writer, ads_at(spark, 1, 5))
     late = ads_at(spark, 1, 3, 9)
     inbox.deliver_with_crash(milestones.writer, late, after=(Changelog, "publish"))
@@ -124,7 +128,7 @@ def test_files_count_whether_they_come_before_or_after_their_manifest(spark, inb
     def file(url: str, minutes: int):
         return local_frame(spark, [(url, PULL + timedelta(minutes=minutes), None)], FILE_SCHEMA)
 
-    completion = live.ManifestCompletion(spark, output)
+    completion = ManifestCompletion(spark, output)
     listing = (1, USERS.name, "a", DAY, PULL, 200, '{"urls": ["x", "y", "y"]}')
     manifest = local_frame(spark, [listing], MANIFEST_SCHEMA)
     inbox.deliver(completion.writer, manifest.limit(0), file("x", -1))
