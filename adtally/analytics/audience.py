@@ -74,10 +74,12 @@ def rolling_active_devices(users: DataFrame) -> DataFrame:
         .withColumn("last_visit", F.max("visited").over(Window.partitionBy("appKey")))
         .where(day <= F.col("last_visit"))
     )
-    active = fill_days(changes, ["appKey"], list(counts.values())).select(
-        "appKey", day, *(F.sum(name).over(_in_time("appKey")).alias(name) for name in counts.values())
+    active = (F.sum(name).over(_in_time("appKey")).alias(name) for name in counts.values())
+    return (
+        fill_days(changes, ["appKey"], list(counts.values()))
+        .select("appKey", day, *active)
+        .withColumn("stickiness", ratio("devices_1d", "devices_28d"))
     )
-    return active.withColumn("stickiness", ratio("devices_1d", "devices_28d"))
 
 
 def cohort_value_curve(users: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def cohort_value_curve(users: DataFrame) -> DataFrame:
     )
     size = F.first("active_devices").over(_in_time(*cohort))
     earned = F.sum("revenue_micros").over(_in_time(*cohort))
-    return fill_days(daily, cohort, ["active_devices", "revenue_micros"], F.col("last_date")).select(
+    every_day = fill_days(daily, cohort, ["active_devices", "revenue_micros"], F.col("last_date"))
+    return every_day.select(
         *cohort,
         F.datediff("date", "cohort_date").alias("age_days"),
         size.alias("cohort_size"),
@@ -130,13 +133,12 @@ def cross_app_overlap(users: DataFrame) -> DataFrame:
             total(F.when(lead < 0, devices)).alias("b_first"),
         )
     )
+    counts = ["devices_a", "devices_b", "shared_devices"]
     jaccard = F.expr("shared_devices / (devices_a + devices_b - shared_devices) AS jaccard")
     return (
         shared.join(sizes.toDF("app_a", "devices_a"), "app_a")
         .join(sizes.toDF("app_b", "devices_b"), "app_b")
-        .select(
-            "app_a", "app_b", "devices_a", "devices_b", "shared_devices", jaccard, "a_first", "b_first"
-        )
+        .select("app_a", "app_b", *counts, jaccard, "a_first", "b_first")
     )
 
 

@@ -68,7 +68,8 @@ def anomalies(
         .where(F.col("impressions") > 0)
         .select(*series, "date", _price().alias("price_micros"))
     )
-    before = Window.partitionBy(*series).orderBy(F.unix_date("date")).rangeBetween(-history_days, -1)
+    in_time = Window.partitionBy(*series).orderBy(F.unix_date("date"))
+    before = in_time.rangeBetween(-history_days, -1)
 
     def distance(price: Column) -> Column:
         return F.abs(price - F.col("median_micros"))
@@ -93,7 +94,8 @@ def mix_factors(stats: DataFrame, sweeps: int = 15) -> DataFrame:
     """
     scratch = Scratch(stats.sparkSession)
     cells = scratch.keep(_paid_cells(stats, *_MIX_DIMENSIONS))
-    base, count = cells.agg(ratio(F.sum("revenue_micros"), F.sum("impressions")), F.count("*")).first()
+    mean_price = ratio(F.sum("revenue_micros"), F.sum("impressions"))
+    base, count = cells.agg(mean_price, F.count("*")).first()
     # Few totals in one partition need no shuffles, and a lineage that is cheap to run again.
     few = count <= _CELLS_PER_TASK
     cells = cells.coalesce(1) if few else cells

@@ -5,7 +5,8 @@ SELECT *,
 FROM (
     SELECT grouping(appKey, providerName, adUnits, countryCode)::INT AS level,
         appKey, providerName, adUnits, countryCode, sum(micros)::BIGINT AS revenue_micros,
-        coalesce(sum(adSourceChecks), 0) AS checks, coalesce(sum(adSourceResponses), 0) AS responses,
+        coalesce(sum(adSourceChecks), 0) AS checks,
+        coalesce(sum(adSourceResponses), 0) AS responses,
         coalesce(sum(impressions), 0) AS impressions,
         coalesce(sum(videoCompletions), 0) AS completions, coalesce(sum(clicks), 0) AS clicks
     FROM current_stats

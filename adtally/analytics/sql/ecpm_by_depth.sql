@@ -1,5 +1,6 @@
 SELECT appKey, ad_unit, depth, count(*) AS impressions, count(revenue) AS priced,
-    sum(micros)::BIGINT AS revenue_micros, if(priced = 0, 0, revenue_micros / 1000 / priced) AS ecpm,
+    sum(micros)::BIGINT AS revenue_micros,
+    if(priced = 0, 0, revenue_micros / 1000 / priced) AS ecpm,
     (sum(sum(micros)) OVER (PARTITION BY appKey, ad_unit ORDER BY depth DESC))::BIGINT
         - revenue_micros AS deeper_micros
 FROM (

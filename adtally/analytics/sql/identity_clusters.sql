@@ -1,7 +1,8 @@
 WITH RECURSIVE named AS (
     SELECT DISTINCT [
         'ad:' || nullif(nullif(advertising_id, ''), '00000000-0000-0000-0000-000000000000'),
-        'vendor:' || nullif(nullif(advertising_vendor_id, ''), '00000000-0000-0000-0000-000000000000'),
+        'vendor:'
+            || nullif(nullif(advertising_vendor_id, ''), '00000000-0000-0000-0000-000000000000'),
         'user:' || nullif(nullif(user_id, ''), 'guest')
     ] AS ids
     FROM impression_rows

@@ -58,7 +58,9 @@ def ecpm_by_depth(impressions: DataFrame) -> DataFrame:
     instants = (
         _timed(impressions.where(is_trackable()))
         .groupBy(*app_format, "advertising_id", "event_timestamp")
-        .agg(F.count("*").alias("impressions"), F.count("revenue").alias("priced"), revenue_micros())
+        .agg(
+            F.count("*").alias("impressions"), F.count("revenue").alias("priced"), revenue_micros()
+        )
     )
     day = Window.partitionBy(*app_format, "advertising_id", day_of("event_timestamp"))
     so_far = F.sum("impressions").over(day.orderBy("event_timestamp"))

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from adtally.functions.json_text import TEXT_MAP, parse_json, tag_strings, tagged_type, untag
 from adtally.functions.text import split_lines
 from adtally.operators.frames import rows_with
+from adtally.plans.windows import Run, earliest_day
 from adtally.reports import DETAIL_REPORTS
 from adtally.sources.detail_files import check_manifests, list_urls, manifest_lines, parse_lines
 from adtally.sources.stats_answers import ELEMENT, RECORD, check_responses
+from adtally.storage.scratch import materialize
 
 _TEXT_ARRAY = ArrayType(StringType())
 
 
 def error_responses(responses: DataFrame, manifests: DataFrame) -> DataFrame:
     """The answers whose body must stop a load, with the reason and the days they were to cover."""
-
-    def refused(checked: DataFrame, source: str, answer_id: str, first: str, last: str) -> DataFrame:
-        return rows_with(checked, "reason").select(
-            F.lit(source).alias("source"),
-            F.col(answer_id).alias("answer_id"),
-            "reason",
-            "status_code",
-            F.col(first).alias("first_date"),
-            F.col(last).alias("last_date"),
-        )
-
-    stats = refused(check_responses(responses), "stats", "response_id", "start_date", "end_date")
-    return stats.union(refused(check_manifests(manifests), "manifest", "manifest_id", "date", "date"))
+    stats = rows_with(check_responses(responses), "reason").select(
+        F.lit("stats"), "response_id", "reason", "status_code", "start_date", "end_date"
+    )
+    details = rows_with(check_manifests(manifests), "reason").select(
+        F.lit("manifest"), "manifest_id", "reason", "status_code", "date", "date"
+    )
+    columns = ["source", "answer_id", "reason", "status_code", "first_date", "last_date"]
+    return stats.toDF(*columns).union(details)
 
 
 def bad_lines(files: DataFrame) -> DataFrame:
@@ -56,6 +53,23 @@ def rows_pulled(requests: DataFrame, manifests: DataFrame, files: DataFrame) ->
     return grid.join(asked, request, "left").join(delivered, request, "left").fillna(0)
 
 
+def unhealed_days(manifests: DataFrame, files: DataFrame, run: Run) -> DataFrame:
+    """The detail requests whose newest pull is spoiled, so that they have to be made again.
+
+    ``days_left`` is how many more days the platform will serve the day; below 0 it is lost.
+    """
+    request = ["report_name", "appKey", "date"]
+    details = _of_detail_reports(manifests)
+    newest = materialize(details.groupBy(*request).agg(F.max("pulled_at").alias("pulled_at")))
+    lines = manifest_lines(details.join(newest, newest.columns, "left_semi"), files)
+    return (
+        rows_with(lines, "reason")
+        .groupBy(*newest.columns)
+        .agg(F.array_join(F.sort_array(F.collect_set("reason")), ",").alias("reasons"))
+        .withColumn("days_left", F.datediff("date", earliest_day(run)))
+    )
+
+
 def match_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """Each URL that is listed or downloaded: ``ok``, ``missing`` (no file) or ``orphan``."""
     listed = list_urls(manifests).groupBy("url").agg(
@@ -77,9 +91,8 @@ def header_layouts(manifests: DataFrame, files: DataFrame) -> DataFrame:
     headers = files.select("url", split_lines(F.col("body")).alias("text")).select(
         "url", F.col("text")[0].alias("header"), F.size(F.array_remove("text", "")).alias("lines")
     )
-    details = manifests.where(F.col("report_name").isin([each.name for each in DETAIL_REPORTS]))
     layouts = (
-        list_urls(details)
+        list_urls(_of_detail_reports(manifests))
         .select("report_name", "url")
         .distinct()
         .join(headers.where(F.col("header") != ""), "url")
@@ -140,15 +153,21 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
+def _of_detail_reports(manifests: DataFrame) -> DataFrame:
+    return manifests.where(F.col("report_name").isin([report.name for report in DETAIL_REPORTS]))
+
+
 def _members(item: Column) -> Column:
-    """The keys and values of a tagged item if it is an object; a repeated key has its last value."""
+    """The entries of a tagged item if it is an object; a repeated key has its last value."""
 
     def without_repeats(entries: Column) -> Column:
-        keys = entries["key"]
-        last = F.filter(
-            entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
-        )
-        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(entries)
+        keys, count = entries["key"], F.size(entries)
+
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, at + 2, count), entry["key"])
+
+        has_repeats = F.size(F.array_distinct(keys)) < count
+        return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
     parsed = F.when(tagged_type(item) == "object", F.map_entries(F.from_json(item, TEXT_MAP)))
     return F.transform(F.array(parsed), without_repeats)[0]

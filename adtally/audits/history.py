@@ -44,7 +44,9 @@ def restatement_impact(users: DataFrame) -> DataFrame:
         F.max(version(USERS)).alias("latest"),
         F.min("import_time").alias("first_import"),
     )
-    unchanged = F.expr("first.impressions <=> latest.impressions AND first.revenue <=> latest.revenue")
+    unchanged = F.expr(
+        "first.impressions <=> latest.impressions AND first.revenue <=> latest.revenue"
+    )
     first, latest = micros("first.revenue"), micros("latest.revenue")
     return keys.groupBy("appKey", "date", "ad_network").agg(
         F.count("*").alias("total_keys"),

@@ -29,6 +29,12 @@ def rows_pulled_per_app_day(
     return feed.rows_pulled(request_grid(windows), snapshot.manifests, snapshot.files)
 
 
+def days_to_refetch(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """List the detail days whose newest pull is spoiled, and how long they can still be fetched."""
+    snapshot = Snapshot(spark, data_dir)
+    return feed.unhealed_days(snapshot.manifests, snapshot.files, Run(run_day))
+
+
 def detect_error_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the platform answers that must stop a load, and say why."""
     snapshot = Snapshot(spark, data_dir)

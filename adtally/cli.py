@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--end-date", type=date.fromisoformat, help="default: two days ago")
     ingest.add_argument("--run-id", help="give a retry the id of the attempt that it repeats")
     ingest.add_argument("--strict", action="store_true", help="end at the first failure")
+    ingest.add_argument("--dry-run", action="store_true", help="only show what would change")
     ingest.set_defaults(command=_ingest)
 
     takeover = commands.add_parser("adopt", parents=[shared], help=_adopt.__doc__)
@@ -72,6 +73,10 @@ def _ingest(options: argparse.Namespace) -> int:
     feed = _platform(options.platform) if options.platform else snapshot.feed
     loader = Loader(Warehouse(snapshot.spark, options.warehouse), feed, snapshot.apps)
     reports = [report for report in REPORTS if report in (options.report or REPORTS)]
+    if options.dry_run:
+        changes = loader.preview(run, reports).orderBy("report_name", "appKey", "date")
+        changes.show(changes.count(), truncate=False)
+        return 0
     loads = loader.run(run, reports, options.strict)
     return 0 if loads.where("cause IS NOT NULL").isEmpty() else 1
 

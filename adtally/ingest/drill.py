@@ -25,10 +25,9 @@ class Stopped(Exception):
 
 
 class _HalfPublishedTable(ReportTable):
-    def publish(self, staged: DataFrame, partitions: set[str]) -> None:
-        oldest = staged.agg(F.min("date")).first()[0]
-        part = staged.where(F.col("date").eqNullSafe(oldest))
-        super().publish(part, self.partitions_of(part))
+    def _publish(self, rows: DataFrame) -> None:
+        oldest = rows.agg(F.min("date")).first()[0]
+        super()._publish(rows.where(F.col("date").eqNullSafe(oldest)))
         raise Stopped(f"after publishing {oldest} alone")
 
 

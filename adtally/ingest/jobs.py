@@ -18,6 +18,7 @@ from adtally.plans.windows import Run, marks
 from adtally.reports import IMPRESSIONS, REPORTS, STATS, USERS, Report
 from adtally.session import concurrently
 from adtally.snapshot import RUN_DAY, Snapshot
+from adtally.storage.journal import batch_totals
 from adtally.storage.scratch import Scratch, materialize
 from adtally.storage.warehouse import Warehouse
 
@@ -56,6 +57,11 @@ def incremental_ingest(
     )
 
 
+def preview_next_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Show which rows the next run would add, restate or move, and what it would do to revenue."""
+    return _adopted(spark, data_dir, REPORTS).preview(Run(run_day))
+
+
 def ingest_stats_report(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Resume the stats report and return its destinations."""
     return _ingest_report(spark, data_dir, STATS, run_day)
@@ -77,7 +83,8 @@ def strict_ingest_run(spark: SparkSession, data_dir: str, run_day: date = RUN_DA
     """Load report by report and app by app until the first failure; earlier loads stay."""
     loader = _adopted(spark, data_dir, REPORTS)
     loads = loader.run(Run(run_day), strict=True)
-    earlier_reports = F.array_position(F.lit([each.name for each in REPORTS]), loads.report_name) - 1
+    names = F.lit([report.name for report in REPORTS])
+    earlier_reports = F.array_position(names, F.col("report_name")) - 1
     app_number = F.row_number().over(Window.partitionBy("report_name").orderBy("appKey"))
     load_order = (earlier_reports * len(loader.apps.listed) + app_number).cast("int")
     return (
@@ -100,6 +107,7 @@ def backfill_range(
     run = Run(run_day, start, end)
     loader = _adopted(spark, data_dir, REPORTS)
     day = F.col("date")
+    imported = F.col("daily_rows")[day]
     status = (
         F.when(day < F.col("start_date"), "cut")
         .when(F.col("status") == "failed", "failed")
@@ -109,7 +117,7 @@ def backfill_range(
         loader.run(run)
         .where(F.col("table_name").isNotNull())
         .withColumn("date", F.explode(days_between(F.lit(start), F.lit(end))))
-        .select(*_PAIR, day, status.alias("status"), F.col("daily_rows")[day].alias("rows_imported"))
+        .select(*_PAIR, day, status.alias("status"), imported.alias("rows_imported"))
         .join(_contents(loader.warehouse, REPORTS, "date"), [*_PAIR, "date"], "left")
         .join(marks(loader.warehouse.log.read()), _PAIR, "left")
         .fillna(0)
@@ -161,11 +169,12 @@ def load_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, warehouse = Snapshot(spark, data_dir), _new_warehouse(spark)
     for app in snapshot.apps.unmapped(STATS):
         log.error("%s of app %s has no destination in the registry", STATS.name, app)
-    warehouse.load("batch", STATS, snapshot.apps.route(snapshot.stored(STATS), STATS))
+    batch = snapshot.apps.route(snapshot.stored(STATS), STATS)
+    warehouse.load("batch", STATS, batch)
     kept = _contents(warehouse, [STATS]).withColumnRenamed("table_rows", "kept_rows")
     return (
         snapshot.apps.mapped(spark, STATS)
-        .join(warehouse.log.read().select("appKey", "rows_imported", "data_date"), "appKey", "left")
+        .join(batch_totals(batch), "appKey", "left")
         .join(kept.drop("report_name"), "appKey", "left")
         .withColumn("table_rows", F.sum("kept_rows").over(Window.partitionBy("table_name")))
         .fillna(0)

@@ -86,6 +86,22 @@ class Loader:
             _announce(load)
         return self._frame(outcome)
 
+    def preview(self, run: Run, reports: Sequence[Report] = REPORTS) -> DataFrame:
+        """Fetch and validate as :meth:`run` does, but only return what would change per day."""
+        planned = self._plan(run, reports)
+
+        def changes(report: Report) -> DataFrame:
+            with Scratch(self.warehouse.spark) as scratch:
+                fetched, loads = self._fetch(report, planned[report], scratch)
+                batch = _batch(fetched, self._frame(loads))
+                days = self.warehouse.destinations(report).upsert_and_count(batch, dry_run=True)
+            for load in loads:
+                if load.cause:
+                    _announce(load)
+            return days.select(F.lit(report.name).alias("report_name"), "*")
+
+        return stack(concurrently(self.warehouse.spark, changes, reports))
+
     def _plan(self, run: Run, reports: Sequence[Report]) -> dict[Report, list[Load]]:
         # A restarted run must not resume from what it logged itself before it was stopped.
         own = F.col("load_id").isin([run.load_id(report) for report in reports])
@@ -97,23 +113,24 @@ class Loader:
     def _load(
         self, run: Run, report: Report, planned: list[Load], strict: bool = False
     ) -> list[Load]:
-        mapped = [load for load in planned if load.table_name is not None]
-        requests = request_grid(self._frame(mapped)).select("appKey", "date")
-        destinations = self.warehouse.destinations(report)
+        destinations, load_id = self.warehouse.destinations(report), run.load_id(report)
         destinations.recover()
         with Scratch(self.warehouse.spark) as scratch:
-            fetched = self.feed.fetch(report, requests, scratch)
-            self.warehouse.set_aside(run.load_id(report), report, fetched.problems)
-            loads = _validate(planned, _inspect(fetched, requests), strict)
-            loaded = [load for load in loads if load.status == "loaded"]
-            if loaded:
-                accepted = self._frame(loaded)
-                in_window = F.col("date").between(F.col("start_date"), F.col("end_date"))
-                destinations.upsert(fetched.rows.join(accepted, "appKey").where(in_window))
-                entries = log_entries(accepted, report, run.started_at)
-                self.warehouse.log.record(run.load_id(report), entries)
+            fetched, loads = self._fetch(report, planned, scratch, strict)
+            self.warehouse.set_aside(load_id, report, fetched.problems)
+            decided = self._frame(loads)
+            if destinations.upsert(_batch(fetched, decided)):
+                self.warehouse.log.record(load_id, log_entries(decided, report, run.started_at))
         return loads
 
+    def _fetch(
+        self, report: Report, planned: list[Load], scratch: Scratch, strict: bool = False
+    ) -> tuple[Fetched, list[Load]]:
+        mapped = [load for load in planned if load.table_name is not None]
+        requests = request_grid(self._frame(mapped)).select("appKey", "date")
+        fetched = self.feed.fetch(report, requests, scratch)
+        return fetched, _validate(planned, _inspect(fetched, requests), strict)
+
     def _frame(self, loads: Sequence[Load]) -> DataFrame:
         return local_frame(self.warehouse.spark, loads, _LOAD_SCHEMA)
 
@@ -153,6 +170,12 @@ def _validate(planned: list[Load], findings: dict[str, Row], strict: bool) -> li
     return decided
 
 
+def _batch(fetched: Fetched, loads: DataFrame) -> DataFrame:
+    """The rows in the windows of the loads that passed validation, with their ``table_name``."""
+    in_window = F.col("date").between(F.col("start_date"), F.col("end_date"))
+    return fetched.rows.join(loads.where(F.col("status") == "loaded"), "appKey").where(in_window)
+
+
 def _announce(load: Load) -> None:
     subject = f"{load.report_name} of app {load.appKey}"
     if load.days_cut:

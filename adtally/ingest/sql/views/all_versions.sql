@@ -5,7 +5,9 @@ SELECT 'reporting_api' AS report_name, appKey, date, revenue, response_id IS NOT
         appName, providerName, countryCode
     ) AS fact,
     rank() OVER (
-        ORDER BY import_time DESC, revenue DESC NULLS LAST
+        ORDER BY import_time DESC, revenue DESC, eCPM DESC, impressions DESC, videoCompletions DESC,
+            clicks DESC, impressionPerEngagedSessions DESC, adSourceChecks DESC,
+            adSourceResponses DESC, adSourceAvailabilityRate DESC, clickThroughRate DESC
     ) AS standing
 FROM (FROM stats_rows UNION ALL BY NAME FROM fetched_stats)
 UNION ALL
@@ -14,10 +16,7 @@ SELECT 'impression_level', appKey, date, revenue, manifest_id IS NOT NULL,
         event_timestamp, advertising_id, advertising_vendor_id, user_id, ad_unit, ad_network,
         instance_name, country, placement, segment, AB_Testing, appKey
     ),
-    rank() OVER (
-        ORDER BY import_time DESC, revenue DESC NULLS LAST, facebook_encrypted_cpm DESC NULLS LAST,
-            date DESC
-    )
+    rank() OVER (ORDER BY import_time DESC, revenue DESC, facebook_encrypted_cpm DESC, date DESC)
 FROM (FROM impression_rows UNION ALL BY NAME FROM fetched_impressions)
 UNION ALL
 SELECT 'user_level', appKey, date, revenue, manifest_id IS NOT NULL,
@@ -25,7 +24,5 @@ SELECT 'user_level', appKey, date, revenue, manifest_id IS NOT NULL,
         ad_unit, advertising_id, advertising_id_type, user_id, segment, placement, ad_network,
         AB_Testing, appKey, date
     ),
-    rank() OVER (
-        ORDER BY import_time DESC, impressions DESC NULLS LAST, revenue DESC NULLS LAST
-    )
+    rank() OVER (ORDER BY import_time DESC, impressions DESC, revenue DESC)
 FROM (FROM user_rows UNION ALL BY NAME FROM fetched_users)

@@ -43,15 +43,13 @@ def score_devices(impressions: DataFrame, users: DataFrame) -> DataFrame:
     rarity = materialize(histogram.withColumn("part", F.abs(F.log(tail))))
 
     surprise = F.col("surprise")
+    largest_part = F.max(F.when(F.col("part") > 0, F.struct("part", "signal")))
     # Fisher's method: the chance of so large a sum if the signals were independent and harmless.
     terms = (F.pow(surprise, power) / math.factorial(power) for power in range(len(SIGNALS)))
     return (
         readings.join(rarity, ["signal", "step"])
         .groupBy(*devices.columns)
-        .agg(
-            F.sum("part").alias("surprise"),
-            F.max(F.when(F.col("part") > 0, F.struct("part", "signal")))["signal"].alias("main_signal"),
-        )
+        .agg(F.sum("part").alias("surprise"), largest_part["signal"].alias("main_signal"))
         .withColumn("invalid_score", F.greatest(1 - F.exp(-surprise) * sum(terms), F.lit(0)))
     )
 

@@ -128,8 +128,8 @@ def _by_cell(rows: DataFrame, unit: str, country: str, network: str, instance: s
 
 def _gain(bids: Column, floor: Column) -> Column:
     """By how much an offer beats the floor on average, counting a lower one as 0."""
-    excess = F.aggregate(bids, F.lit(0.0), lambda sum_, bid: sum_ + F.greatest(bid - floor, F.lit(0)))
-    return excess / len(_NORMAL_POINTS)
+    excess = F.transform(bids, lambda bid: F.greatest(bid - floor, F.lit(0)))
+    return F.aggregate(excess, F.lit(0.0), lambda so_far, more: so_far + more) / F.size(bids)
 
 
 def _value(floored: Column, unfloored: Column) -> Column:

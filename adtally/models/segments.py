@@ -19,17 +19,18 @@ def segment_devices(users: DataFrame, segments: int = 5, seed: int = 7) -> DataF
 
     Segments are numbered from the lightest users to the heaviest.
     """
+    active_days = F.count_distinct("date").alias("active_days")
     devices = materialize(
         users.where(is_trackable())
         .groupBy("advertising_id")
-        .agg(F.count_distinct("date").alias("active_days"), *totals("impressions"), revenue_micros())
+        .agg(active_days, *totals("impressions"), revenue_micros())
     )
     logs = [log_scale(name) for name in _HABITS]
-    means, spreads = devices.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if not any(spreads):
+    moments = devices.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in logs)).first()
+    if not any(spread for _, spread in moments):
         return devices.withColumn("segment_id", F.lit(0))
 
-    scaled = [(x - mean) / (spread or 1) for x, mean, spread in zip(logs, means, spreads, strict=True)]
+    scaled = [(x - mean) / (spread or 1) for x, (mean, spread) in zip(logs, moments, strict=True)]
     points = devices.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
     weights = [center.sum() for center in model.clusterCenters()]

@@ -26,11 +26,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     arcs = scratch.keep(_both_ways(edges))
     contractions = []
     for seed in count():
-        priority = F.xxhash64(F.lit(seed), "b")
-        candidates = arcs.select("a", F.explode(F.array("a", "b")).alias("b"))
-        leaders = scratch.keep(
-            candidates.groupBy(F.col("a").alias("node")).agg(F.min_by("b", priority).alias("leader"))
-        )
+        lowest = F.min_by("b", F.xxhash64(F.lit(seed), "b")).alias("leader")
+        candidates = arcs.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("b"))
+        leaders = scratch.keep(candidates.groupBy("node").agg(lowest))
         contractions.append(leaders)
         contracted = _relabel(_relabel(arcs, "a", leaders), "b", leaders)
         arcs = scratch.keep(contracted.where(F.col("a") != F.col("b")).distinct())

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from adtally.functions.measures import totals
+from adtally.functions.measures import micros, totals
 from adtally.reports import Report
 
-_CHANGES = ("rows_imported", "inserted", "matched", "replaced", "moved_in")
+_COUNTS = ("rows_imported", "inserted", "matched", "replaced", "moved_in", "moved_out")
 
 
 def version(report: Report) -> Column:
@@ -46,8 +46,9 @@ def trace_merge(
 ) -> DataFrame:
     """:func:`keep_latest` over stored and new rows, saying for each key what happened to it.
 
-    Adds ``batch_rows`` (the key's rows in the batch), ``was_stored``, ``stored_date`` and
-    ``from_batch`` (whether a batch row won; a copy of the stored row does not).
+    Adds ``batch_rows`` (the key's rows in the batch), ``was_stored``, ``stored_date``,
+    ``from_batch`` (whether a batch row won; a copy of the stored row does not) and
+    ``change_micros``.
     """
     columns = [*within, *report.columns]
     is_new = F.col("from_batch")
@@ -65,26 +66,29 @@ def trace_merge(
         F.col("old").isNotNull().alias("was_stored"),
         F.col("date" if "date" in report.key else "old.date").alias("stored_date"),
         (~F.col("winner").eqNullSafe(F.col("old"))).alias("from_batch"),
+        (micros("winner.revenue") - micros("old.revenue")).alias("change_micros"),
     )
 
 
 def changes_per_day(traced: DataFrame) -> DataFrame:
-    """Sum up :func:`trace_merge` per app and day.
+    """Sum up :func:`trace_merge` per app and day, for the keys that the batch had.
 
     Of the keys that end up under the day, ``inserted`` were nowhere before, ``matched`` were
     stored and came again, ``replaced`` were stored and now hold a batch row, and ``moved_in`` lay
-    under another day; ``rows_imported`` counts their batch rows. ``moved_out`` left the day.
+    under another day; ``rows_imported`` counts their batch rows and ``change_micros`` is how far
+    their revenue moved. ``moved_out`` counts the keys that left the day.
     """
-    stored = F.col("was_stored")
-    flows = traced.groupBy("appKey", "date", "stored_date").agg(
+    stored, offered = F.col("was_stored"), traced.where(F.col("batch_rows") > 0)
+    flows = offered.groupBy("appKey", "date", "stored_date").agg(
         F.sum("batch_rows").alias("rows_imported"),
         F.count_if(~stored).alias("inserted"),
-        F.count_if(stored & (F.col("batch_rows") > 0)).alias("matched"),
+        F.count_if(stored).alias("matched"),
         F.count_if(stored & F.col("from_batch")).alias("replaced"),
         F.count_if(stored & ~F.col("stored_date").eqNullSafe(F.col("date"))).alias("moved_in"),
+        *totals("change_micros"),
     )
     departures = flows.where(F.col("moved_in") > 0).select(
         "appKey", F.col("stored_date").alias("date"), F.col("moved_in").alias("moved_out")
     )
     both_ends = flows.unionByName(departures, allowMissingColumns=True)
-    return both_ends.groupBy("appKey", "date").agg(*totals(*_CHANGES, "moved_out"))
+    return both_ends.groupBy("appKey", "date").agg(*totals(*_COUNTS, "change_micros"))

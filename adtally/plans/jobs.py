@@ -1,4 +1,4 @@
-"""A dry run over a snapshot."""
+"""Ready-made jobs that look ahead at a snapshot's loads and write nothing."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.measures import revenue_micros
 from adtally.operators.frames import stack_reports
 from adtally.plans.windows import Run, load_windows
 from adtally.reports import REPORTS
@@ -42,3 +43,20 @@ def resolve_load_window(spark: SparkSession, data_dir: str, run_day: date = RUN_
             F.coalesce(F.col("newest_stored") < mark, mark.isNotNull()).alias("mark_ahead"),
         )
     )
+
+
+def lookup_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each app's rows of each report go, and the revenue that no load would pick up.
+
+    ``routing`` is ``routed``, ``unmapped`` (listed, but not in the registry) or ``unlisted``.
+    """
+    snapshot, pair = Snapshot(spark, data_dir), ["report_name", "appKey"]
+    current = {report: snapshot.current(report) for report in REPORTS}
+    held = (
+        stack_reports(current, "appKey", "date", "revenue")
+        .groupBy(*pair)
+        .agg(F.max("date").alias("newest_date"), F.count("*").alias("row_count"), revenue_micros())
+    )
+    routing = F.when(F.col("table_name").isNull(), "unmapped").otherwise("routed")
+    listed = snapshot.apps.pairs(spark, REPORTS).withColumn("routing", routing)
+    return listed.join(held, pair, "full").fillna("unlisted", ["routing"]).fillna(0)

@@ -6,14 +6,15 @@ second.
 
 from __future__ import annotations
 
-from datetime import date
+import re
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.functions.dates import DATE_FORMAT, TIMESTAMP_FORMAT, whole_seconds
 from adtally.reports import LINEAGE, Report
+from adtally.session import local_frame
 from adtally.storage.files import SharedPath
 
 # Spark's defaults would trim spaces and escape quotes with a backslash, which changes keys.
@@ -28,10 +29,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _STRICT = {"mode": "FAILFAST", "multiLine": True, "enableDateTimeParsingFallback": False}
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headed UTF-8 CSV files, in place of any earlier export there."""
+    """Write a folder of headed UTF-8 CSV files, in place of any earlier export there.
+
+    A path that holds anything but an export is refused, so that a mistyped one destroys nothing.
+    """
+    present = SharedPath(rows.sparkSession, path).children()
+    if foreign := sorted(name for name in present if not _EXPORT_FILE.fullmatch(name)):
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
@@ -42,8 +50,7 @@ def read_csv(
 
     So does a header that differs from the schema, unless fields are taken ``by_position``.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, **_STRICT, enforceSchema=by_position)
-    return reader.csv(path).select(*schema.fieldNames())
+    return _reader(spark, schema).csv(path, enforceSchema=by_position)
 
 
 def archive_pulls(rows: DataFrame, report: Report, path: str) -> None:
@@ -61,7 +68,15 @@ def archive_pulls(rows: DataFrame, report: Report, path: str) -> None:
 def read_archive(
     spark: SparkSession, path: str, report: Report, first_day: date, last_day: date
 ) -> DataFrame:
-    """Read a range of days from the archive, opening no file of any other day."""
-    rows = read_csv(spark, path, report.schema).where(F.col("date").between(first_day, last_day))
+    """Read a range of days from the archive, neither listing nor opening any other day's files."""
+    days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
+    folders = f"{path}/appKey=*/date={{{','.join(map(str, days))}}}"
+    if not SharedPath(spark, folders).has_matches():
+        return local_frame(spark, [], report.schema)
+    rows = _reader(spark, report.schema).option("basePath", path).csv(folders, enforceSchema=False)
     # An empty app key is written as the folder of null, and detail rows never lack their app.
-    return rows.fillna("", ["appKey"])
+    return rows.select(*report.columns).fillna("", ["appKey"])
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).options(**_DIALECT, **_STRICT)

@@ -13,7 +13,7 @@ from adtally.plans.windows import Run
 from adtally.reports import IMPRESSIONS, STATS, USERS, Report
 from adtally.snapshot import RUN_DAY, Snapshot
 from adtally.sources.csv_files import archive_pulls, export_csv, read_archive, read_csv
-from adtally.sources.detail_files import read_details
+from adtally.sources.detail_files import list_urls, read_details
 from adtally.sources.fetched import Fetched
 from adtally.sources.stats_answers import read_stats
 from adtally.storage.report_table import ReportTable
@@ -26,9 +26,9 @@ _SCAN_END = date(2024, 3, 4)
 
 
 def scan_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the nested stats answers as flat, typed rows, and log why any were unusable."""
+    """Read the nested stats answers as flat, typed rows, and report why any were unusable."""
     fetched = read_stats(Snapshot(spark, data_dir).responses, Scratch(spark))
-    _log_problems(STATS, fetched)
+    _report_problems(STATS, fetched)
     return fetched.rows.withColumnRenamed("answer_id", "response_id")
 
 
@@ -54,6 +54,11 @@ def scan_user_report(
     return _scan_details(Snapshot(spark, data_dir), USERS, Run(run_day, start, end))
 
 
+def expand_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that the well-formed manifests name, as the work list for downloads."""
+    return list_urls(Snapshot(spark, data_dir).manifests).drop("status_code")
+
+
 def export_staging_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the stats rows as CSV, in place of any earlier export, and read them back."""
     target = target or Scratch(spark).path
@@ -95,11 +100,13 @@ def _scan_details(snapshot: Snapshot, report: Report, run: Run) -> DataFrame:
         log.warning("%s: the lookback limit cut %d days before %s", report.name, cut, first_day)
     manifests = snapshot.manifests.where(F.col("date").between(first_day, run.last_day))
     fetched = read_details(report, manifests, snapshot.files, Scratch(snapshot.spark))
-    _log_problems(report, fetched)
+    _report_problems(report, fetched)
     return fetched.rows.withColumnRenamed("answer_id", "manifest_id")
 
 
-def _log_problems(report: Report, fetched: Fetched) -> None:
-    causes = fetched.problems.groupBy("reason").agg(F.count("*"), F.min("answer_id"))
-    for reason, count, example in sorted(causes.collect()):
-        log.warning("%s: %s %d times, first in answer %d", report.name, reason, count, example)
+def _report_problems(report: Report, fetched: Fetched) -> None:
+    """Write every problem to a table of its own, and log how many there are of each cause."""
+    rejects = Scratch(fetched.problems.sparkSession).path
+    fetched.problems.write.parquet(rejects)
+    for reason, count in sorted(fetched.problems.groupBy("reason").count().collect()):
+        log.warning("%s: %d times %s, listed in %s", report.name, count, reason, rejects)

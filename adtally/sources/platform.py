@@ -71,22 +71,34 @@ class PlatformFeed:
         return self.fetch(report, request_grid(local_frame(spark, windows, schema)), Scratch(spark))
 
     def fetch(self, report: Report, requests: DataFrame, scratch: Scratch) -> Fetched:
+        answers = scratch.keep(self.request(report, requests))
+        if report is not STATS:
+            return read_details(report, answers, scratch.keep(self.download(answers)), scratch)
+        stats = read_stats(answers, scratch)
+        # Each request was for one app, so a bad answer spoils no other.
+        asked = answers.select(F.col("response_id").alias("answer_id"), "appKey")
+        return Fetched(stats.rows, asked.join(stats.problems.drop("appKey"), "answer_id"))
+
+    def request(self, report: Report, requests: DataFrame) -> DataFrame:
+        """The raw stats responses or manifests of (``appKey``, ``date``) pairs, ready to be landed.
+
+        Every action on the result sends the requests anew.
+        """
         calls = requests.select("appKey", "date", self._request_url(report).alias("url"))
-        answer_id = F.monotonically_increasing_id()
-        answers = scratch.keep(self._call(calls, with_token=True).withColumn("id", answer_id))
+        answers, answer_id = self._call(calls, with_token=True), F.xxhash64("url", "pulled_at")
         if report is STATS:
-            days = {"start_date": F.col("date"), "end_date": F.col("date")}
-            stats = read_stats(answers.withColumns({"response_id": F.col("id"), **days}), scratch)
-            # Each request was for one app, so a bad answer spoils no other.
-            asked = answers.select(F.col("id").alias("answer_id"), "appKey")
-            return Fetched(stats.rows, asked.join(stats.problems.drop("appKey"), "answer_id"))
-
-        manifests = answers.drop("url").withColumns(
-            {"manifest_id": F.col("id"), "report_name": F.lit(report.name)}
-        )
-        downloads = self._call(list_urls(manifests).select("url").distinct(), with_token=False)
-        files = scratch.keep(downloads.where(F.col("status_code") == 200))
-        return read_details(report, manifests, files, scratch)
+            days = [F.col("date").alias("start_date"), F.col("date").alias("end_date")]
+            asked = [answer_id.alias("response_id"), "appKey", *days]
+        else:
+            name = F.lit(report.name).alias("report_name")
+            asked = [answer_id.alias("manifest_id"), name, "appKey", "date"]
+        return answers.select(*asked, "pulled_at", "status_code", "body")
+
+    def download(self, manifests: DataFrame) -> DataFrame:
+        """The files that the manifests list, each once; one that is not served has no row."""
+        answers = self._call(list_urls(manifests).select("url").distinct(), with_token=False)
+        served = answers.where(F.col("status_code") == 200)
+        return served.select("url", F.col("pulled_at").alias("fetched_at"), "body")
 
     def _request_url(self, report: Report) -> Column:
         day = F.col("date").cast("string")

@@ -41,6 +41,7 @@ class DayTable:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._staging_path = f"{path}/_meta/staging"
         self._pending = SharedPath(spark, f"{path}/_meta/pending.json")
 
     def create(self) -> None:
@@ -77,14 +78,13 @@ class DayTable:
         writer = self._clustered(conform(rows, self.schema)).write.mode("append")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Write rows straight over their partitions, for when those hold nothing worth keeping."""
+        self._publish(self._clustered(conform(rows, self.schema)))
+
     def replace(self, partitions: set[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be a query over this table, the content of ``partitions``."""
-        rows = conform(rows, self.schema)
-        if not self._unfinished() and not self._existing(partitions):
-            # With nothing to lose, the rows need not be staged.
-            self._overwrite(self._clustered(rows))
-            return
-        with self.replacing(partitions, rows):
+        with self.replacing(partitions, conform(rows, self.schema)):
             log.info("replacing %d partitions of %s", len(partitions), self.path)
 
     @contextmanager
@@ -92,49 +92,52 @@ class DayTable:
         """Stage the rows, let the caller look at the staged copy, then publish it.
 
         Spark overwrites partitions one by one, so a crash can leave a day half gone. The staged
-        copy, and a note of what it replaces, therefore stay until every partition is published.
+        copy, and a note that points to it, therefore stay until every partition is published.
         """
-        if self._unfinished():
+        if self._pending_note():
             raise RuntimeError(f"{self.path} is partly published; recover() it before reading it")
-        staging = Scratch(self.spark, parent=f"{self.path}/_meta/staging")
+        staging = Scratch(self.spark, parent=self._staging_path)
         try:
             self._clustered(rows).write.parquet(staging.path)
-            yield self.spark.read.schema(rows.schema).parquet(staging.path)
+            staged = self.spark.read.schema(rows.schema).parquet(staging.path)
+            filled = self.partitions_of(staged)
+            if outside := filled - partitions:
+                raise ValueError(f"rows lie in {min(outside)}, which is not to be replaced")
+            yield staged
         except BaseException:
             staging.discard()
             raise
-        name = staging.path.rpartition("/")[2]
-        self._pending.write_text(json.dumps({"staged": name, "partitions": sorted(partitions)}))
-        self._finish(name, partitions)
+        note = {"staged": staging.name, "emptied": sorted(self._existing(partitions - filled))}
+        self._pending.write_text(json.dumps(note))
+        self._finish(**note)
         staging.discard()
 
     def recover(self) -> None:
         """Finish a replacement that was stopped midway. Its staged copy is left where it is."""
-        if note := self._unfinished():
+        if note := self._pending_note():
             log.warning("finishing the interrupted write of %s from %s", self.path, note["staged"])
-            self._finish(note["staged"], set(note["partitions"]))
+            self._finish(**note)
 
-    def publish(self, staged: DataFrame, partitions: set[str]) -> None:
-        """Copy staged rows over the partitions. Safe to repeat, and needs no shuffle."""
-        self._overwrite(staged)
+    def _finish(self, staged: str, emptied: list[str]) -> None:
+        """Copy the staged rows into place. Safe to repeat, and needs no shuffle."""
+        rows = self.spark.read.schema(self.schema).parquet(f"{self._staging_path}/{staged}")
+        self._publish(rows)
         # A dynamic overwrite skips the partitions for which it has no rows.
-        for emptied in self._existing(partitions - self.partitions_of(staged)):
-            no_rows = staged.drop(*self.partition_by).limit(0)
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+        for name in emptied:
+            no_rows = rows.drop(*self.partition_by).limit(0)
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        self._pending.write_text("")
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _publish(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _finish(self, staged: str, partitions: set[str]) -> None:
-        reader = self.spark.read.schema(self.schema)
-        self.publish(reader.parquet(f"{self.path}/_meta/staging/{staged}"), partitions)
-        self._pending.write_text("")
-
-    def _unfinished(self) -> dict | None:
-        text = self._pending.read_text() if self._pending.exists() else ""
-        # Publishing starts only after the note is complete, so a cut-off note means no harm done.
-        return json.loads(text) if text.endswith("]}") else None
+    def _pending_note(self) -> dict | None:
+        try:
+            return json.loads(self._pending.read_text()) if self._pending.exists() else None
+        except json.JSONDecodeError:
+            # The note was cleared, or was cut off before any publishing had begun.
+            return None
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per day; the rebalance splits an outsized day over as many tasks as needed."""

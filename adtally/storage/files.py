@@ -15,6 +15,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has_matches(self) -> bool:
+        """Whether the path, read as a glob pattern, matches anything."""
+        return bool(self._fs.globStatus(self._path))
+
     def children(self) -> set[str]:
         """The names in this folder; none if it is missing."""
         if not self.exists():

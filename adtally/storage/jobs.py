@@ -72,18 +72,9 @@ def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
         batches = DayTable(spark, scratch.path, dated.schema, ["load_week"])
         batches.append(dated)
         for (week,) in sorted(batches.read().select("load_week").distinct().collect()):
-            changes = table.upsert_and_count(batches.read([batches.partition_name([week])]))
-            loaded = changes.where(F.col("rows_imported") > 0).groupBy("appKey").agg(
-                F.max("date").alias("data_date"),
-                *totals("rows_imported"),
-                F.sum("inserted").alias("inserted_keys"),
-                F.sum("matched").alias("replaced_keys"),
-            )
-            import_log.record(f"replay-{week}", log_entries(loaded, USERS, utc_now()))
-            held = table.read().groupBy("appKey").agg(
-                F.count("*").alias("table_rows"), revenue_micros()
-            )
-            steps.append(loaded.join(materialize(held), "appKey").withColumn("load_week", F.lit(week)))
+            step = _replay_step(table, batches.read([batches.partition_name([week])]))
+            import_log.record(f"replay-{week}", log_entries(step, USERS, utc_now()))
+            steps.append(step.withColumn("load_week", F.lit(week)))
     return stack(steps).select(*steps[0].columns)
 
 
@@ -121,6 +112,19 @@ def rebuild_import_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads
 
 
+def _replay_step(table: ReportTable, batch: DataFrame) -> DataFrame:
+    """Upsert a batch; for each app in it, return what it changed and what the table then holds."""
+    changes = table.upsert_and_count(batch).where(F.col("rows_imported") > 0)
+    loaded = changes.groupBy("appKey").agg(
+        F.max("date").alias("data_date"),
+        *totals("rows_imported"),
+        F.sum("inserted").alias("inserted_keys"),
+        F.sum("matched").alias("replaced_keys"),
+    )
+    held = table.read().groupBy("appKey").agg(F.count("*").alias("table_rows"), revenue_micros())
+    return materialize(loaded.join(held, "appKey"))
+
+
 def _deduplicated(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
     table = ReportTable(spark, Scratch(spark).path, report)
     table.append(Snapshot(spark, data_dir).stored(report))

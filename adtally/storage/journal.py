@@ -56,7 +56,7 @@ class ImportLog(Journal):
 def batch_totals(batch: DataFrame) -> DataFrame:
     """Per app, the newest day of a batch and its size before duplicates are removed."""
     return batch.groupBy("appKey").agg(
-        F.max("date").alias("data_date"), F.count("*").alias("rows_imported")
+        F.count("*").alias("rows_imported"), F.max("date").alias("data_date")
     )
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adtally.functions.dates import day_of
 from adtally.operators.conform import conform
@@ -38,10 +38,10 @@ class ReportTable(DayTable):
         self.split_by = list(split_by)
         self._keys_span_days = "date" not in report.key
         self._strays_path = f"{path}/_meta/strays"
+        self._strays_complete = SharedPath(spark, f"{self._strays_path}/_COMPLETE")
 
     def append(self, rows: DataFrame) -> None:
-        self.recover()
-        self._note_strays(conform(rows, self.schema))
+        self._note_strays(rows)
         super().append(rows)
 
     def upsert(self, batch: DataFrame) -> set[str]:
@@ -51,17 +51,28 @@ class ReportTable(DayTable):
         read more than once, so it should be a plain scan.
         """
         batch = conform(batch, self.schema)
-        affected = self._prepare(batch)
-        if affected:
-            both = self.read(affected).unionByName(batch)
-            self.replace(affected, keep_latest(both, self.report, self.split_by))
+        affected = self._affected_by(batch)
+        if not affected:
+            return affected
+        self._note_strays(batch)
+        merged = keep_latest(self.read(affected).unionByName(batch), self.report, self.split_by)
+        if self._existing(affected):
+            self.replace(affected, merged)
+        else:
+            self.overwrite(merged)
         return affected
 
-    def upsert_and_count(self, batch: DataFrame) -> DataFrame:
-        """Upsert a batch and return what it changed per app and day, from the same pass."""
+    def upsert_and_count(self, batch: DataFrame, dry_run: bool = False) -> DataFrame:
+        """Upsert a batch and return what it changed per app and day, from the same pass.
+
+        A ``dry_run`` returns the same figures and changes no row.
+        """
         batch = conform(batch, self.schema)
-        affected = self._prepare(batch)
+        affected = self._affected_by(batch)
         traced = trace_merge(self.read(affected), batch, self.report, self.split_by)
+        if dry_run:
+            return materialize(changes_per_day(traced))
+        self._note_strays(batch)
         with self.replacing(affected, traced) as staged:
             return materialize(changes_per_day(staged))
 
@@ -71,35 +82,44 @@ class ReportTable(DayTable):
         rows = self.read()
         self.replace(self.partitions_of(rows), keep_latest(rows, self.report, self.split_by))
 
-    def _prepare(self, batch: DataFrame) -> set[str]:
-        """Make the table ready for a batch and find the partitions that the batch can change."""
+    def _affected_by(self, batch: DataFrame) -> set[str]:
+        """The batch's own partitions, and those that hold other versions of its keys."""
         self.recover()
-        is_new = not SharedPath(self.spark, self.path).exists()
-        self._note_strays(batch)
-        if is_new or not self._keys_span_days:
+        if not self._keys_span_days:
             return self.partitions_of(batch)
-        days = batch.select(*self.partition_by, day_of("event_timestamp")).distinct().collect()
+        offered = self._locations(batch)
+        days = offered.drop("key_hash").distinct().collect()
         delivered = {self.partition_name((*split, date)) for *split, date, _ in days}
         shown = {self.partition_name((*split, day)) for *split, _, day in days if day}
-        elsewhere = self._locations(self.read(shown - delivered)).unionByName(self._strays())
-        keys = batch.select(*self.split_by, self._key_hash()).distinct()
+        same_days = F.col("shown_on").isin({day for *_, day in days if day})
+        strays = self._strays().where(same_days | F.isnull("shown_on"))
+        elsewhere = self._locations(self.read(shown - delivered)).unionByName(strays)
+        keys = offered.select(*self.split_by, "key_hash").distinct()
         return delivered | self.partitions_of(elsewhere.join(keys, keys.columns, "left_semi"))
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*self.report.key).alias("key_hash")
-
     def _locations(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.partition_by, self._key_hash())
+        return rows.select(
+            *self.partition_by,
+            day_of("event_timestamp").alias("shown_on"),
+            F.xxhash64(*self.report.key).alias("key_hash"),
+        )
+
+    def _strays_among(self, rows: DataFrame) -> DataFrame:
+        return self._locations(rows).where(~F.col("shown_on").eqNullSafe(F.col("date"))).distinct()
 
     def _strays(self) -> DataFrame:
-        schema = StructType([self.schema[name] for name in self.partition_by])
-        return self.spark.read.schema(schema.add("key_hash", LongType())).parquet(self._strays_path)
+        if not self._strays_complete.exists():
+            # The table is new, or another tool wrote it and it has to be searched this once.
+            return self._strays_among(self.read())
+        schema = self._locations(self.read([])).schema
+        return self.spark.read.schema(schema).parquet(self._strays_path)
 
     def _note_strays(self, rows: DataFrame) -> None:
         if not self._keys_span_days:
             return
-        if not SharedPath(self.spark, f"{self._strays_path}/_SUCCESS").exists():
-            # The table may have been written by another tool: search it this once.
-            rows = self.read().unionByName(rows)
-        strays = rows.where(~day_of("event_timestamp").eqNullSafe(F.col("date")))
-        self._locations(strays).distinct().write.mode("append").parquet(self._strays_path)
+        strays = self._strays_among(conform(rows, self.schema))
+        if not self._strays_complete.exists():
+            self.recover()
+            strays = strays.unionByName(self._strays())
+        strays.write.mode("append").parquet(self._strays_path)
+        self._strays_complete.write_text("")

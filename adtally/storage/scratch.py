@@ -34,7 +34,8 @@ class Scratch(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self.path = f"{parent or checkpoint_root(spark)}/adtally-{uuid.uuid4().hex}"
+        self.name = f"adtally-{uuid.uuid4().hex}"
+        self.path = f"{parent or checkpoint_root(spark)}/{self.name}"
         super().__init__(spark, self.path)
 
     def __enter__(self) -> Scratch:

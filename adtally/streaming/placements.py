@@ -67,5 +67,5 @@ class HourlyPlacements:
         firsts = stack([earlier, offered]).groupBy(*IMPRESSIONS.key, "date").agg(
             F.min(first_batch).alias("batch_id")
         )
-        seen.replace(own, firsts.where(first_batch == batch_id))
+        seen.overwrite(firsts.where(first_batch == batch_id))
         return seen.read(own)

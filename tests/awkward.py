@@ -59,7 +59,7 @@ _NETWORKS = [None, "Net One", "netone", "net_2"]
 _DEVICES = [None, "", ZERO_ID, ZERO_ID, "abc", "ABC", *(f"device-{n}" for n in range(150))]
 _PRICES = [None, 0.0, -0.0, -0.25, 0.0000005, -0.0000015, 1.005, 0.01, 0.02, 0.3, 1e-3, 12345.678]
 _COUNTS = [None, 0, 1, 2, 3, 8, 200]
-_FIRST_DAY = date(2024, 1, 24)
+_DAYS = [date(2024, 1, 24) + timedelta(days=n) for n in range(41) if n not in (9, 10, 30)]
 
 
 def write_empty_snapshot(folder: Path) -> str:
@@ -70,6 +70,7 @@ def write_awkward_snapshot(folder: Path, seed: int) -> str:
     random = Random(seed)
     tables = {name: _stored(random, report) for report, name in ROW_TABLES.items()}
     tables["impression_rows"] += _busy_devices(random)
+    tables["stats_rows"].append(_row(random, STATS) | {"appKey": "idle", "date": None})
     tables["stats_responses"] = list(_responses(random, tables["stats_rows"]))
     tables["report_manifests"], tables["report_files"] = _manifests_and_files(random, tables)
     tables["app_list"] = [{"appKey": app} for app in [*_APPS, "idle"] if app != "unlisted"]
@@ -98,7 +99,7 @@ def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def _day(random: Random) -> date:
-    return _FIRST_DAY + timedelta(days=random.choice([n for n in range(41) if n not in (9, 10, 30)]))
+    return random.choice(_DAYS)
 
 
 def _pull(random: Random, day: date) -> datetime:
@@ -205,7 +206,7 @@ def _manifests_and_files(random: Random, tables: dict) -> tuple[list[dict], list
             )
         body = json.dumps({"urls": urls})
         if troubled and random.random() < 0.4:
-            body = random.choice([*broken, json.dumps({"urls": [*urls, "https://files.invalid/0"]})])
+            body = random.choice([*broken, json.dumps({"urls": [*urls, "never downloaded"]})])
         manifests.append(
             {
                 "manifest_id": number,

@@ -24,9 +24,18 @@ def test_export_is_plain_headed_csv_and_replaces_the_last(spark, tmp_path):
     ]
 
 
+def test_export_refuses_to_replace_anything_but_an_export(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            export_csv(report_rows(spark, USERS, {}), str(target))
+    assert notes.read_text() == "keep"
+
+
 def test_unusual_text_and_numbers_survive_an_export(spark, tmp_path):
     texts = ["\r", "a\r", "\r\n", "\n\n", '"', '""', '\\"', "\\", "#x", " ", "\t", "null", "\\N"]
-    texts += ["a\0b", "﻿x", " ", "ad_unit", "x" * 100_000]
+    texts += ["a\0b", "\ufeffx", "\u2028", "ad_unit", "x" * 100_000]
     rows = [{"ad_unit": text, "AB_Testing": text} for text in texts]
     rows += [{"revenue": number} for number in (5e-324, 1.7976931348623157e308, 0.1 + 0.2, -1e-7)]
     frame = report_rows(spark, USERS, *rows)

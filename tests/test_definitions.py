@@ -29,4 +29,5 @@ def test_job_gives_no_rows_for_no_data(spark, empty, name):
 def test_profile_lists_the_columns_of_empty_tables(spark, empty):
     profile = JOBS["column_profile"](spark, empty).collect()
     assert len(profile) == 53
-    assert {(row.total_rows, row.top_value_rows, row.max_length) for row in profile} == {(0, 0, None)}
+    for row in profile:
+        assert (row.total_rows, row.top_value_rows, row.max_length) == (0, 0, None)

@@ -95,6 +95,18 @@ def test_one_apps_failure_is_reported_and_affects_no_other(spark, warehouse, tmp
     assert values(spark.read.parquet(str(destination)), "appKey", "date") == [("a", march(2))]
 
 
+def test_a_preview_tells_the_change_and_makes_none(spark, warehouse, tmp_path):
+    Loader(warehouse, user_feed(spark, {("a", 3): "5"}), APPS).run(Run(TODAY), [USERS])
+    before = set(tmp_path.rglob("*"))
+    restated = user_feed(spark, {("a", 3): "2", ("b", 3): "1"}, pulled_at=datetime(2024, 3, 6))
+    changes = Loader(warehouse, restated, APPS).preview(Run(TODAY))
+    assert values(changes, "appKey", "inserted", "replaced", "change_micros") == [
+        ("a", 0, 1, -3_000_000),
+        ("b", 1, 0, 1_000_000),
+    ]
+    assert set(tmp_path.rglob("*")) == before
+
+
 def test_a_strict_run_ends_at_the_first_failure(spark, warehouse):
     feed = user_feed(spark, {("a", 3): "1", ("b", 3): "abc", ("c", 3): "1"})
     loads = Loader(warehouse, feed, APPS).run(Run(TODAY), [USERS, STATS], strict=True)

@@ -32,7 +32,8 @@ def folder(request) -> str:
 
 
 def current(spark, folder, report) -> pd.DataFrame:
-    return Snapshot(spark, folder).current(report).withColumn("micros", micros()).toArrow().to_pandas()
+    rows = Snapshot(spark, folder).current(report)
+    return rows.withColumn("micros", micros()).toArrow().to_pandas()
 
 
 def viewers(spark, folder) -> pd.DataFrame:
@@ -152,7 +153,8 @@ def test_forecast_beats_each_apps_mean(spark, folder):
 
     assert len(result) == 7 * len(means)
     known = result.merge(daily, on=["appKey", "date"])
-    assert (known.actual_micros == known.micros).all() and len(known) == result.actual_micros.count()
+    assert (known.actual_micros == known.micros).all()
+    assert len(known) == result.actual_micros.count()
     error = (known.forecast_micros - known.micros).abs().sum()
     baseline = (known.appKey.map(means) - known.micros).abs().sum()
     assert error / baseline <= (0.98 if len(rows) >= 50_000 else 1.15)
@@ -161,8 +163,8 @@ def test_forecast_beats_each_apps_mean(spark, folder):
 def test_forecast_ignores_later_revenue(spark, typical):
     rows = Snapshot(spark, typical).current(STATS)
     changed = with_revenue_scaled(rows, F.col("date") > CUTOFF)
-    before, after = (forecast_revenue(each, CUTOFF).drop("actual_micros") for each in (rows, changed))
-    assert_same_rows(values(before), values(after))
+    before, after = (forecast_revenue(each, CUTOFF) for each in (rows, changed))
+    assert_same_rows(*(values(each.drop("actual_micros")) for each in (before, after)))
 
 
 def test_waterfall_earns_what_it_promises_and_other_floors_earn_less(spark):

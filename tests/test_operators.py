@@ -2,7 +2,7 @@ import math
 from collections import Counter
 from datetime import date, datetime
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -34,10 +34,11 @@ def test_micros_take_halves_away_from_zero(spark):
 
 
 def test_rates_are_rounded_from_the_exact_quotient(spark):
-    cases = [(above, below) for above in (1.005, -1.005, 0.04, 2.01, 0.0) for below in (1e3, -8.0, 9.0)]
+    cases = list(product((1.005, -1.005, 0.04, 2.01, 0.0), (1e3, -8.0, 9.0)))
     rows = local_frame(spark, [*cases, (1.0, 0.0)], "above double, below double")
     expected = [
-        (a, b, half_away_from_zero(100_000 * Fraction(str(a)) / Fraction(b)) / 100) for a, b in cases
+        (a, b, half_away_from_zero(100_000 * Fraction(str(a)) / Fraction(b)) / 100)
+        for a, b in cases
     ]
     result = rows.select("*", rounded_rate(1000, "above", "below"))
     assert_same_rows(values(result), [*expected, (1.0, 0.0, 0.0)])
@@ -77,8 +78,8 @@ def test_conform_refuses_missing_columns_and_bad_values(spark):
 
 
 def test_running_total_carries_over_from_block_to_block(spark, many_small_tasks):
-    random = Random(0)
-    rows = [(random.choice(["hot", "hot", None, "x"]), n, random.randint(-5, 9)) for n in range(900)]
+    random, groups = Random(0), ["hot", "hot", None, "x"]
+    rows = [(random.choice(groups), n, random.randint(-5, 9)) for n in range(900)]
     totals, expected = Counter(), []
     for group, position, amount in reversed(rows):
         expected.append((group, position, amount, totals[group]))

@@ -1,7 +1,6 @@
 """Reading raw answers. All bodies, the broken ones too, are made up for these tests."""
 
 import json
-from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -108,7 +107,8 @@ def test_stats_records_are_flattened_and_stamped(spark):
     ]
     with Scratch(spark) as scratch:
         fetched = read_stats(responses(spark, json.dumps(records), "[]", "[1]"), scratch)
-        assert values(fetched.rows, "appKey", "instanceId", "countryCode", "clicks", "import_time") == [
+        columns = ["appKey", "instanceId", "countryCode", "clicks", "import_time"]
+        assert values(fetched.rows, *columns) == [
             ("007", "42", None, None, PULL),
             ("007", "42", "NA", 2.0, PULL),
             ("é", None, None, None, PULL),
@@ -117,7 +117,8 @@ def test_stats_records_are_flattened_and_stamped(spark):
 
 
 def test_census_takes_the_last_of_a_repeated_key_and_enters_objects_only(spark):
-    body = '[{"a": 1, "a": "x", "data": [{"b": 1}], "data": [{"\\u0063": {"d": 1}}, 5]}, "{\\"e\\": 1}"]'
+    record = r'{"a": 1, "a": "x", "data": [{"b": 1}], "data": [{"\u0063": {"d": 1}}, 5]}'
+    body = f"[{record}, {json.dumps(record)}]"
     census = field_census(responses(spark, body, body + "]"))
     assert values(census, "level", "field", "json_type", "occurrences") == [
         ("data", "c", "object", 1),
@@ -163,7 +164,7 @@ def split_by_hand(line: str) -> list[str] | None:
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(texts_made_of('"', '""', ",", '","', "a", " ", "\\", "\r", "$1", " "))
+@given(texts_made_of('"', '""', ",", '","', "a", " ", "\\", "\r", "$1", "\u2028"))
 def test_csv_fields_agree_with_a_character_by_character_reading(spark, lines):
     rows = local_frame(spark, zip(lines), "line string")
     fields = dict(rows.select("line", csv_fields(F.col("line"))).collect())

@@ -53,7 +53,7 @@ def feed(journal) -> PlatformFeed:
         elif query["appKey"] == "refused":
             body = {"code": 429}
         elif address.path == f"/{STATS.name}":
-            body = [{"date": query["endDate"], "appKey": query["appKey"], "data": [{"revenue": 0.5}]}]
+            body = [{**query, "date": query["endDate"], "data": [{"revenue": 0.5}]}]
         else:
             body = {"urls": [f"{HOST}/{'gone' if query['appKey'] == 'lost' else 'file'}"]}
         return Answer(200, json.dumps(body).encode(), PULL)

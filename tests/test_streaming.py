@@ -69,7 +69,8 @@ def output(tmp_path) -> str:
 
 def ads_at(spark, *hours: int):
     shown = [datetime(2024, 3, 3, hour) for hour in hours]
-    return report_rows(spark, IMPRESSIONS, *({"advertising_id": "d", "event_timestamp": t} for t in shown))
+    ads = [{"advertising_id": "d", "event_timestamp": time} for time in shown]
+    return report_rows(spark, IMPRESSIONS, *ads)
 
 
 def test_replayed_answers_are_logged_and_set_aside_once(spark, inbox, output):

@@ -73,17 +73,16 @@ def test_strays_are_found_in_a_table_that_another_tool_wrote(spark, tmp_path):
 
 
 def test_a_crash_that_wipes_a_day_loses_nothing(spark, tmp_path, monkeypatch):
-    def wipe_and_crash(table, staged, partitions):
-        for name in partitions:
-            staged.drop("date").limit(0).write.mode("overwrite").parquet(f"{table.path}/{name}")
+    def wipe_and_crash(table, staged):
+        staged.drop("date").limit(0).write.mode("overwrite").parquet(f"{table.path}/date={DAY}")
         raise OSError("lost the connection")
 
     table = ReportTable(spark, str(tmp_path), USERS)
     table.append(report_rows(spark, USERS, {"user_id": "stored"}))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ReportTable, "publish", wipe_and_crash)
+        patch.setattr(ReportTable, "_publish", wipe_and_crash)
         table.upsert(report_rows(spark, USERS, {"user_id": "interrupted"}))
-    assert not data_files(tmp_path) or spark.read.parquet(str(tmp_path)).isEmpty()
+    assert spark.read.parquet(str(tmp_path)).isEmpty()
 
     restarted = ReportTable(spark, str(tmp_path), USERS)
     with pytest.raises(RuntimeError, match="partly published"):
@@ -93,6 +92,14 @@ def test_a_crash_that_wipes_a_day_loses_nothing(spark, tmp_path, monkeypatch):
     assert values(restarted.read(), "user_id") == [("interrupted",), ("next",), ("stored",)]
 
 
+def test_a_replacement_cannot_reach_other_days(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path), USERS)
+    table.append(report_rows(spark, USERS, {"user_id": "stored"}))
+    with pytest.raises(ValueError, match="not to be replaced"):
+        table.replace({"date=2024-01-01"}, report_rows(spark, USERS, {"user_id": "misplaced"}))
+    assert values(table.read(), "user_id") == [("stored",)]
+
+
 def test_log_refuses_incomplete_entries_and_keeps_one_copy_of_a_load(spark, tmp_path):
     log = ImportLog(spark, str(tmp_path / "log"))
     assert log.read().isEmpty()
