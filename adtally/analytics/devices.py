@@ -71,6 +71,7 @@ def revenue_concentration(users: DataFrame, bands: int = 100) -> DataFrame:
             F.max(value).alias("max_micros"),
         )
     )
+    # These windows have no partitioning, but also no more rows than there are bands.
     earned = F.sum("revenue_micros")
     share = ratio_if_positive(earned.over(Window.orderBy(band)), earned.over(Window.partitionBy()))
     return banded.withColumn("cumulative_share", share)

@@ -170,12 +170,11 @@ def allocate_hidden_revenue(impressions: DataFrame, users: DataFrame) -> DataFra
     ad = F.when(F.col("revenue").isNull(), F.struct(*IMPRESSIONS.key)).alias("ad")
     ads = materialize(impressions.groupBy(*pool, ad).agg(total(micros()).alias("priced")))
     reported = users.select(*pool, micros().alias("reported"))
-    remainders = stack([ads, reported]).groupBy(*pool).agg(
-        F.greatest(F.sum("reported") - F.sum("priced"), F.lit(0)).alias("remainder")
-    )
+    remainder = F.greatest(F.sum("reported") - F.sum("priced"), F.lit(0))
+    remainders = materialize(stack([ads, reported]).groupBy(*pool).agg(remainder.alias("rest")))
     unpriced = ads.where(F.col("ad").isNotNull()).select("ad.*", "date")
     numbered = running_total(unpriced, pool, IMPRESSIONS.key, F.lit(1))
-    share = F.expr("remainder div group_total + int(total_before < remainder % group_total)")
+    share = F.expr("rest div group_total + int(total_before < rest % group_total)")
     return join_null_safe(numbered, remainders, pool).select(
         *unpriced.columns, share.alias("allocated_micros")
     )

@@ -25,11 +25,15 @@ def sessions(impressions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     No session can end inside a slot as long as the pause, so slots are summed up first.
     """
     slot = time_slot("event_timestamp", pause_seconds)
-    stretches = _timed(impressions).groupBy(*_VIEWER, slot, "ad_network").agg(
-        F.min("event_timestamp").alias("start"),
-        F.max("event_timestamp").alias("end"),
-        F.count("*").alias("impressions"),
-        revenue_micros(),
+    stretches = (
+        _timed(impressions)
+        .groupBy(*_VIEWER, slot, "ad_network")
+        .agg(
+            F.min("event_timestamp").alias("start"),
+            F.max("event_timestamp").alias("end"),
+            F.count("*").alias("impressions"),
+            revenue_micros(),
+        )
     )
     in_time = Window.partitionBy(*_VIEWER).orderBy("start")
     last_ad = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -78,9 +82,8 @@ def bursts(impressions: DataFrame, seconds: int = 60, least_rate: int = 10) -> D
     """Per device and day, the ads that were at least the ``least_rate``-th within ``seconds``."""
     shown, rate = F.col("event_timestamp"), F.col("rate")
     span, slice_seconds = timedelta(seconds=seconds), 60 * seconds
-    instants = _timed(impressions).groupBy(*_VIEWER, shown).agg(
-        F.count("*").alias("ads"), revenue_micros()
-    )
+    ads = _timed(impressions)
+    instants = ads.groupBy(*_VIEWER, shown).agg(F.count("*").alias("ads"), revenue_micros())
     # The end of each slice of the clock is copied into the next, which needs it to look back.
     own, following = time_slot(shown, slice_seconds), time_slot(shown + span, slice_seconds)
     sliced = instants.withColumn("slice", F.explode(F.sequence(own, following)))

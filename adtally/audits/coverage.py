@@ -15,6 +15,7 @@ from adtally.operators.frames import stack_reports
 from adtally.plans.windows import Run, earliest_day
 from adtally.reports import Report
 from adtally.session import local_frame
+from adtally.storage.scratch import materialize
 
 
 def missing_days(stored: Mapping[Report, DataFrame], pairs: DataFrame, run: Run) -> DataFrame:
@@ -24,7 +25,8 @@ def missing_days(stored: Mapping[Report, DataFrame], pairs: DataFrame, run: Run)
     ``recoverable_days`` are those that the platform would still serve to a backfill.
     """
     pair, day = ["report_name", "appKey"], F.col("date")
-    present = stack_reports(stored, "appKey", "date").where(day <= run.last_day).distinct()
+    dated = stack_reports(stored, "appKey", "date").where(day <= run.last_day)
+    present = materialize(dated.distinct())
     eves = present.groupBy("appKey").agg(F.date_sub(F.min(day), 1).alias("date"))
     # With the eve of the app's first day added, every gap follows some day.
     days = present.join(pairs, pair, "left_semi").unionByName(
@@ -64,7 +66,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     cells = rows.select(F.inline(F.array(*map(cell, range(len(rows.columns))))))
     is_null = reduce(and_, map(F.isnull, slots.values()))
     count, text = F.col("count"), F.col("string")
-    figures = cells.groupBy(*cells.columns).count().groupBy("position").agg(
+    frequencies = cells.groupBy(*cells.columns).count()
+    figures = frequencies.groupBy("position").agg(
         total(count).alias("total_rows"),
         total(F.when(is_null, count)).alias("null_rows"),
         F.count_if(~is_null).alias("distinct_values"),

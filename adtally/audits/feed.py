@@ -72,7 +72,8 @@ def unhealed_days(manifests: DataFrame, files: DataFrame, run: Run) -> DataFrame
 
 def match_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """Each URL that is listed or downloaded: ``ok``, ``missing`` (no file) or ``orphan``."""
-    listed = list_urls(manifests).groupBy("url").agg(
+    listings = list_urls(manifests)
+    listed = listings.groupBy("url").agg(
         F.count("*").alias("listings"),
         F.count_distinct("manifest_id").alias("manifests"),
         F.min("manifest_id").alias("first_manifest_id"),

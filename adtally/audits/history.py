@@ -151,7 +151,8 @@ def collapsed_impressions(impressions: DataFrame) -> DataFrame:
 def late_arrivals(impressions: DataFrame) -> DataFrame:
     """Per app, how many days pass between showing an ad and first importing it."""
     shown = day_of("event_timestamp")
-    ads = impressions.where(shown.isNotNull()).groupBy(*IMPRESSIONS.key).agg(
+    timed = impressions.where(shown.isNotNull())
+    ads = timed.groupBy(*IMPRESSIONS.key).agg(
         F.min("import_time").alias("first_import"),
         F.bool_or(F.col("date") != shown).alias("misdated"),
     )

@@ -139,8 +139,8 @@ def restart_after_stop(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     """Put the impression load through the recovery drill, and show the tables and log it leaves."""
     loader, run = _adopted(spark, data_dir, [IMPRESSIONS]), Run(run_day)
     run_with_stops(loader, run, [IMPRESSIONS])
-    is_new = F.col("load_id") != _ADOPTED
-    logged = loader.warehouse.log.read().groupBy(*_PAIR).agg(
+    entries, is_new = loader.warehouse.log.read(), F.col("load_id") != _ADOPTED
+    logged = entries.groupBy(*_PAIR).agg(
         F.count_if(is_new).alias("new_log_entries"),
         F.sum(F.when(is_new, F.col("rows_imported"))).alias("rows_imported"),
         F.max("data_date").alias("mark"),

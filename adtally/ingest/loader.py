@@ -139,7 +139,8 @@ def _inspect(fetched: Fetched, requests: DataFrame) -> dict[str, Row]:
     """For each app with rows or problems in its window: rows per day, and the first problem."""
     day, rows = F.col("date"), F.col("count")
     counted = fetched.rows_for(requests).groupBy("appKey", "date").count()
-    findings = stack([counted, fetched.spoiled(requests)]).groupBy("appKey").agg(
+    days = stack([counted, fetched.spoiled(requests)])
+    findings = days.groupBy("appKey").agg(
         F.map_from_entries(F.collect_list(F.when(rows > 0, F.struct(day, rows)))).alias("days"),
         F.min(F.concat(day.cast("string"), F.lit(": "), "cause")).alias("cause"),
     )

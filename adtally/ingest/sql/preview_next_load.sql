@@ -15,7 +15,7 @@ SELECT
     sum(if(now = date, offered, 0))::BIGINT AS rows_imported,
     count(*) FILTER (was IS NULL) AS inserted,
     count(*) FILTER (now = date AND was IS NOT NULL) AS matched,
-    count(*) FILTER (now = date AND outranked) AS replaced,
+    count(*) FILTER (now = was AND outranked) AS replaced,
     count(*) FILTER (was <> date) AS moved_in,
     count(*) FILTER (now <> date) AS moved_out,
     sum(if(now = date, change, 0))::BIGINT AS change_micros

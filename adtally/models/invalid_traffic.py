@@ -91,7 +91,8 @@ def device_signals(impressions: DataFrame, users: DataFrame) -> DataFrame:
     def highest(name: str) -> Column:
         return or_zero(F.max(name))
 
-    return stack([pace, travel, company, claims]).groupBy(device).agg(
+    evidence = stack([pace, travel, company, claims])
+    return evidence.groupBy(device).agg(
         *(highest(name).alias(name) for name in SIGNALS if name != "unbacked_ads"),
         F.greatest(highest("claimed") - highest("shown"), F.lit(0)).alias("unbacked_ads"),
     )

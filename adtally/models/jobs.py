@@ -18,6 +18,7 @@ from adtally.models.price_floors import recommend_floors
 from adtally.models.segments import segment_devices
 from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.snapshot import Snapshot
+from adtally.storage.scratch import materialize
 
 _CUTOFF = date(2024, 2, 21)
 
@@ -41,7 +42,9 @@ def impute_impression_price(
     spark: SparkSession, data_dir: str, predict_from: date = date(2024, 2, 22)
 ) -> DataFrame:
     """Estimate impression prices from their context, also where they are sealed or missing."""
-    return impute_prices(Snapshot(spark, data_dir).current(IMPRESSIONS), predict_from)
+    # Read once to learn and once to predict, but deduplicated only once.
+    impressions = materialize(Snapshot(spark, data_dir).current(IMPRESSIONS))
+    return impute_prices(impressions, predict_from)
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:

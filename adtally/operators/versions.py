@@ -73,18 +73,19 @@ def trace_merge(
 def changes_per_day(traced: DataFrame) -> DataFrame:
     """Sum up :func:`trace_merge` per app and day, for the keys that the batch had.
 
-    Of the keys that end up under the day, ``inserted`` were nowhere before, ``matched`` were
-    stored and came again, ``replaced`` were stored and now hold a batch row, and ``moved_in`` lay
-    under another day; ``rows_imported`` counts their batch rows and ``change_micros`` is how far
-    their revenue moved. ``moved_out`` counts the keys that left the day.
+    Of the keys that end up under the day, ``inserted`` were nowhere before and ``matched`` were
+    stored. Of the matched, ``replaced`` were under this day and now hold a batch row, and
+    ``moved_in`` lay under another. ``rows_imported`` counts the keys' batch rows, and
+    ``change_micros`` is how far their revenue moved. ``moved_out`` counts keys that left the day.
     """
-    stored, offered = F.col("was_stored"), traced.where(F.col("batch_rows") > 0)
+    offered, stored = traced.where(F.col("batch_rows") > 0), F.col("was_stored")
+    same_day = F.col("stored_date").eqNullSafe(F.col("date"))
     flows = offered.groupBy("appKey", "date", "stored_date").agg(
         F.sum("batch_rows").alias("rows_imported"),
         F.count_if(~stored).alias("inserted"),
         F.count_if(stored).alias("matched"),
-        F.count_if(stored & F.col("from_batch")).alias("replaced"),
-        F.count_if(stored & ~F.col("stored_date").eqNullSafe(F.col("date"))).alias("moved_in"),
+        F.count_if(stored & same_day & F.col("from_batch")).alias("replaced"),
+        F.count_if(stored & ~same_day).alias("moved_in"),
         *totals("change_micros"),
     )
     departures = flows.where(F.col("moved_in") > 0).select(

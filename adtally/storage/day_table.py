@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -60,10 +61,10 @@ class DayTable:
         return reader.parquet(*paths).select(*self.schema.fieldNames())
 
     def partition_name(self, values: Sequence) -> str:
-        """The folder of the rows that have these values in the partition columns."""
+        """The folder of the rows that have these values in the first partition columns."""
         return "/".join(
             f"{column}={_folder_value(value)}"
-            for column, value in zip(self.partition_by, values, strict=True)
+            for column, value in zip(self.partition_by, values, strict=False)
         )
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -145,10 +146,15 @@ class DayTable:
 
     def _existing(self, partitions: Iterable[str]) -> set[str]:
         """Those of the partitions that have a folder, found with one listing per parent folder."""
-        parts = {name: name.rpartition("/") for name in partitions}
-        parents = {parent for parent, _, _ in parts.values()}
-        found = {name: SharedPath(self.spark, f"{self.path}/{name}").children() for name in parents}
-        return {name for name, (parent, _, leaf) in parts.items() if leaf in found[parent]}
+        folders = defaultdict(list)
+        for name in partitions:
+            parent, slash, leaf = name.rpartition("/")
+            folders[parent + slash].append(leaf)
+        return {
+            parent + leaf
+            for parent, leaves in folders.items()
+            for leaf in SharedPath(self.spark, f"{self.path}/{parent}").children(among=leaves)
+        }
 
 
 def _folder_value(value: object) -> str:

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
+
 
 class SharedPath:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -19,11 +25,14 @@ class SharedPath:
         """Whether the path, read as a glob pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))
 
-    def children(self) -> set[str]:
-        """The names in this folder; none if it is missing."""
+    def children(self, among: Iterable[str] | None = None) -> set[str]:
+        """The names in this folder, or those of them that are ``among`` some names."""
         if not self.exists():
             return set()
-        return {status.getPath().getName() for status in self._fs.listStatus(self._path)}
+        # Filtered in the JVM, because fetching entries one by one is slow for years of days.
+        names = ["*"] if among is None else [_GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in among]
+        wanted = self._hadoop.GlobFilter("{" + ",".join(names) + "}")
+        return {status.getPath().getName() for status in self._fs.listStatus(self._path, wanted)}
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

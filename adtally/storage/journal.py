@@ -74,7 +74,7 @@ def past_loads(stored: Mapping[Report, DataFrame], log: DataFrame) -> DataFrame:
     """
     load = ["report_name", "appKey", "load_day"]
     rows = stack_reports(stored, "appKey", "date", "import_time")
-    loads = rows.withColumn("load_day", day_of("import_time")).groupBy(*load).agg(
+    loads = rows.groupBy("report_name", "appKey", day_of("import_time").alias("load_day")).agg(
         F.max("date").alias("data_date"),
         F.max("import_time").alias("import_date"),
         F.count("*").alias("rows_imported"),

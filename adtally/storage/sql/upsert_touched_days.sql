@@ -20,7 +20,7 @@ SELECT
     appKey, date,
     count(*) FILTER (was = date) AS rows_before,
     count(*) FILTER (was IS NULL) AS inserted,
-    count(*) FILTER (now = date AND was IS NOT NULL AND fresh) AS replaced,
+    count(*) FILTER (now = was AND fresh) AS replaced,
     count(*) FILTER (was <> date) AS moved_in,
     count(*) FILTER (now <> date) AS moved_out,
     count(*) FILTER (now = date) AS rows_after,

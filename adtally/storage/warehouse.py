@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.plans.windows import utc_now
 from adtally.reports import Report
 from adtally.sources.fetched import PROBLEM_SCHEMA
+from adtally.storage.files import SharedPath
 from adtally.storage.journal import ImportLog, Journal, batch_totals, log_entries
 from adtally.storage.report_table import ReportTable
 
@@ -39,6 +40,21 @@ class Warehouse:
         """All destinations of a report, told apart by the column ``table_name``."""
         return ReportTable(self.spark, f"{self.root}/{report.name}", report, ["table_name"])
 
+    def register(self, report: Report, table_name: str, catalog_name: str) -> None:
+        """Offer a destination to SQL as a day-partitioned table, creating it if it is absent.
+
+        Call it again after a load, so that the catalog learns of the new days.
+        """
+        destinations = self.destinations(report)
+        location = f"{destinations.path}/{destinations.partition_name([table_name])}"
+        SharedPath(self.spark, location).make_folder()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({report.schema.toDDL()}) "
+            "USING parquet PARTITIONED BY (date) LOCATION :location",
+            args={"name": catalog_name, "location": location},
+        )
+        self.spark.catalog.recoverPartitions(catalog_name)
+
     def load(self, load_id: str, report: Report, batch: DataFrame) -> None:
         """Upsert rows that carry their ``table_name``, then log them once under ``load_id``."""
         if self.destinations(report).upsert(batch):

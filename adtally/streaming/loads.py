@@ -53,7 +53,8 @@ def load_manifests(
     """
 
     def read(batch: DataFrame, scratch: Scratch) -> Fetched:
-        return read_details(report, apps.route(batch, report), files(), scratch)
+        wanted = batch.join(apps.mapped(batch.sparkSession, report), "appKey", "left_semi")
+        return read_details(report, wanted, files(), scratch)
 
     return _load_answers(manifests, read, report, warehouse, apps, name)
 

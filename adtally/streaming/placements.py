@@ -64,8 +64,7 @@ class HourlyPlacements:
         seen = DayTable(self._spark, self._seen_path, offered.schema, ["date", "batch_id"])
         own = seen.partitions_of(offered)
         earlier = seen.read({name.partition("/")[0] for name in own}).where(first_batch < batch_id)
-        firsts = stack([earlier, offered]).groupBy(*IMPRESSIONS.key, "date").agg(
-            F.min(first_batch).alias("batch_id")
-        )
+        both = stack([earlier, offered])
+        firsts = both.groupBy(*IMPRESSIONS.key, "date").agg(F.min(first_batch).alias("batch_id"))
         seen.overwrite(firsts.where(first_batch == batch_id))
         return seen.read(own)

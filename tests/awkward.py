@@ -52,7 +52,7 @@ _SCHEMAS = {
     "app_list": {"appKey": _TEXT},
 }
 
-_DESTINATIONS = {"007": "1.50", "1e3": "1.50", "A b/c=%": "x/y: {z}*", "unlisted": "spare"}
+_DESTINATIONS = {"007": "1.50", "1e3": "1.50", "A b/c=%": "x/y: {z,(w)}*+$", "unlisted": "spare"}
 _APPS = ["007", "007", "1e3", "A b/c=%", "unlisted", "unmapped"]
 _NAMES = [None, "", "NA", " pad ", 'a,"b"', "ホーム", "#1", "back\\slash", "😀", "～"]
 _NETWORKS = [None, "Net One", "netone", "net_2"]

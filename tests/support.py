@@ -37,16 +37,16 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     columns, expected = run_sql(sql, folder)
-    assert actual.columns == columns
+    assert actual.columns == columns, f"{actual.columns} != {columns}"
     assert_same_rows(values(actual), expected)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal up to row order and floating-point noise."""
     actual, expected = _ordered(actual), _ordered(expected)
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def data_files(folder: Path | str) -> set[Path]:

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from adtally.analytics import jobs
+from adtally.analytics import jobs, prices
 from adtally.analytics.revenue import breakdown_report
 from adtally.functions.identifiers import ZERO_ID
 from adtally.functions.measures import micros
@@ -45,6 +45,13 @@ def test_mix_factors_equal_a_row_by_row_fit(snapshot):
     assert_same_rows(values(jobs.ecpm_mix_factors(snapshot.spark, snapshot.path)), expected)
 
 
+def test_mix_factors_are_the_same_when_the_totals_are_spread_out(spark, awkward, monkeypatch):
+    stats = Snapshot(spark, awkward).current(STATS)
+    in_one_task = values(prices.mix_factors(stats, sweeps=3))
+    monkeypatch.setattr(prices, "_CELLS_PER_TASK", 0)
+    assert_same_rows(values(prices.mix_factors(stats, sweeps=3)), in_one_task)
+
+
 def test_burst_neighbourhood_equals_a_plain_search(snapshot):
     minutes, ties = defaultdict(set), defaultdict(set)
     for row in snapshot.stored(IMPRESSIONS).collect():
@@ -94,16 +101,16 @@ def test_reach_is_close_to_the_exact_count(spark, request, size):
 
 @pytest.mark.parametrize("size", ["awkward", "large"])
 def test_price_quantiles_are_close_in_rank(spark, request, size):
-    folder, prices = request.getfixturevalue(size), defaultdict(list)
+    folder, groups = request.getfixturevalue(size), defaultdict(list)
     rows = Snapshot(spark, folder).current(IMPRESSIONS).dropna(subset="revenue")
     for *group, price in rows.select("ad_network", "ad_unit", "country", "revenue").collect():
-        prices[tuple(group)].append(price)
+        groups[tuple(group)].append(price)
 
     result = values(jobs.approx_price_quantiles(spark, folder))
 
-    assert_same_rows([row[:4] for row in result], [(*k, len(v)) for k, v in prices.items()])
+    assert_same_rows([row[:4] for row in result], [(*k, len(v)) for k, v in groups.items()])
     for row in result:
-        group, count = prices[row[:3]], row[3]
+        group, count = groups[row[:3]], row[3]
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), row[4:], strict=True):
             first = sum(price < estimate for price in group) + 1
             last = sum(price <= estimate for price in group)

@@ -1,4 +1,6 @@
-"""Every job against its SQL definition, on typical, awkward and empty data."""
+"""Every job against its SQL definition on typical and awkward data, and on no data at all."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,24 +12,36 @@ JOBS = ready_made_jobs()
 DEFINITIONS = definitions()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_on_typical_data(spark, typical, name):
-    assert_matches_sql(JOBS[name](spark, typical), DEFINITIONS[name], typical)
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_on_awkward_data(spark, awkward, name):
-    result = JOBS[name](spark, awkward)
-    assert_matches_sql(result, DEFINITIONS[name], awkward)
+@pytest.fixture(scope="module")
+def folders(typical, awkward, empty) -> dict[str, str]:
+    return {"typical": typical, "awkward": awkward, "empty": empty}
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"column_profile"}))
-def test_job_gives_no_rows_for_no_data(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected tests' jobs, started side by side, since each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(JOBS[case["name"]], spark, folders[case["data"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_profile_lists_the_columns_of_empty_tables(spark, empty):
-    profile = JOBS["column_profile"](spark, empty).collect()
-    assert len(profile) == 53
-    for row in profile:
-        assert (row.total_rows, row.top_value_rows, row.max_length) == (0, 0, None)
+@pytest.mark.parametrize("data", ["typical", "awkward"])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_job_matches_its_definition(runs, folders, name, data):
+    assert_matches_sql(runs[name, data].result(), DEFINITIONS[name], folders[data])
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_without_data(runs, name, data):
+    rows = runs[name, data].result().collect()
+    if name == "column_profile":
+        figures = [(row.total_rows, row.top_value_rows, row.max_length) for row in rows]
+        assert figures == [(0, 0, None)] * 53
+    else:
+        assert rows == []

@@ -125,6 +125,16 @@ def test_a_backfill_restates_rows_and_leaves_the_mark(spark, warehouse):
     assert values(marks(warehouse.log.read()), "mark") == [(march(3),)]
 
 
+def test_a_registered_destination_can_be_queried_by_name(spark, warehouse):
+    warehouse.register(USERS, "a_table", "users_of_a")
+    assert spark.table("users_of_a").isEmpty()
+    for pulled_on, revenue in ((5, 5.0), (6, 2.0)):
+        row = {"appKey": "a", "revenue": revenue, "import_time": datetime(2024, 3, pulled_on)}
+        warehouse.load("load", USERS, APPS.route(report_rows(spark, USERS, row), USERS))
+        warehouse.register(USERS, "a_table", "users_of_a")
+        assert values(spark.sql("SELECT date, revenue FROM users_of_a")) == [(DAY, revenue)]
+
+
 def test_a_run_logs_once_however_often_it_is_restarted(spark, warehouse):
     stored = report_rows(spark, USERS, {"appKey": "a", "user_id": "kept", "date": march(1)})
     warehouse.load("earlier", USERS, APPS.route(stored, USERS))

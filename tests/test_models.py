@@ -76,6 +76,32 @@ def test_device_value_is_zero_without_training_cases(spark):
     assert values(predict_value(rows, date(2024, 2, 7), CUTOFF), "predicted_micros") == [(0.0,)]
 
 
+def test_device_value_learns_that_early_earners_go_on_earning(spark):
+    rows = [{"advertising_id": odd, "revenue": 9.0} for odd in (None, ZERO_ID)]
+    for number in range(60):
+        came, pace = date(2024, 2, 1 + number % 10), (0.001, 0.01, 0.1)[number % 3]
+        for age, revenue in ((0, pace), (1, None), (5, 3 * pace), (14, 99.0)):
+            day = came + timedelta(days=age)
+            rows.append({"advertising_id": f"d{number}", "date": day, "revenue": revenue})
+    result = predict_value(report_rows(spark, USERS, *rows), date(2024, 2, 7), CUTOFF).collect()
+    assert len(result) == 18
+    for case in result:
+        assert case.predicted_micros == pytest.approx(case.later_micros, rel=0.2)
+
+
+def test_lapse_scores_learn_that_regulars_stay(spark):
+    days = [date(2024, 1, 25) + timedelta(days=n) for n in range(35)]
+    rows = [
+        {"advertising_id": device, "date": day}
+        for day in days
+        for device in ("regular", "REGULAR", f"once-{day}", None, ZERO_ID)
+    ]
+    result = predict_lapse(report_rows(spark, USERS, *rows), CUTOFF).collect()
+    assert sorted(case.lapsed for case in result) == [False] * 2 + [True] * 7
+    for case in result:
+        assert case.lapse_probability == pytest.approx(float(case.lapsed), abs=0.1)
+
+
 def test_lapse_scores_separate_leavers_from_stayers(spark, folder):
     rows = viewers(spark, folder)
     rows = rows[rows.groupby("appKey").date.transform("max") >= date(2024, 2, 28)]
@@ -113,6 +139,22 @@ def test_imputed_prices_beat_the_mean_of_the_format(spark, folder):
     assert error / baseline <= 0.75
 
 
+def test_imputed_prices_recover_the_factors_of_a_new_combination(spark):
+    formats, countries = {"banner": 1, "video": 20}, {"NA": 0.001, "": 0.003, None: 0.002}
+    known = [
+        {"ad_unit": unit, "country": country, "revenue": factor * price, "date": CUTOFF}
+        for unit, factor in formats.items()
+        for country, price in countries.items()
+        if (unit, country) != ("video", "")
+    ]
+    known += [{"revenue": unpaid, "date": CUTOFF} for unpaid in (None, 0.0, -1.0)]
+    sealed = [{"ad_unit": "video", "country": ""}, {"ad_unit": "never seen"}]
+    result = impute_prices(report_rows(spark, IMPRESSIONS, *known, *sealed), date(2024, 2, 22))
+    predicted = dict(values(result, "ad_unit", "predicted_revenue"))
+    assert predicted["video"] == pytest.approx(0.06, rel=0.02)
+    assert 0.001 < predicted["never seen"] < 0.06
+
+
 def test_imputed_prices_ignore_later_revenue(spark, typical):
     rows, first_day = Snapshot(spark, typical).current(IMPRESSIONS), date(2024, 2, 22)
     changed = with_revenue_scaled(rows, F.col("date") >= first_day)
@@ -160,6 +202,21 @@ def test_forecast_beats_each_apps_mean(spark, folder):
     assert error / baseline <= (0.98 if len(rows) >= 50_000 else 1.15)
 
 
+def test_forecast_recovers_a_weekly_pattern_despite_gaps(spark):
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(59) if n not in (20, 21, 55)]
+    rows = [
+        {"appKey": f"app{size}", "date": day, "revenue": size * (1.3 if day.weekday() > 4 else 1)}
+        for size in range(1, 11)
+        for day in days
+    ]
+    rows += [{"appKey": "app1", "date": None, "revenue": 99.0}, {"appKey": "too new"}]
+    result = forecast_revenue(report_rows(spark, STATS, *rows), CUTOFF).collect()
+    known = [row for row in result if row.actual_micros is not None]
+    assert (len(result), len(known)) == (70, 60)
+    for row in known:
+        assert row.forecast_micros == pytest.approx(row.actual_micros, rel=0.04)
+
+
 def test_forecast_ignores_later_revenue(spark, typical):
     rows = Snapshot(spark, typical).current(STATS)
     changed = with_revenue_scaled(rows, F.col("date") > CUTOFF)

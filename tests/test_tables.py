@@ -57,6 +57,19 @@ def test_upsert_rewrites_only_the_days_that_it_can_change(spark, tmp_path):
     assert [day.day for (day,) in values(table.read(), "date")] == [2, 6, 7, 9, 9, 9, 9]
 
 
+def test_a_key_counts_as_inserted_replaced_or_moved_but_never_as_two(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path), IMPRESSIONS)
+    stored = [ad(1, 1, import_time=EARLIER), ad(2, 2, import_time=EARLIER), ad(None, 2)]
+    table.append(report_rows(spark, IMPRESSIONS, *stored))
+    batch = [ad(1, 2), ad(2, 2), ad(None, 2), ad(2, 2, country="new"), ad(2, 2, country="new")]
+    changes = table.upsert_and_count(report_rows(spark, IMPRESSIONS, *batch))
+    counts = ["rows_imported", "inserted", "matched", "replaced", "moved_in", "moved_out"]
+    assert values(changes, "date", *counts) == [
+        (date(2024, 3, 1), 0, 0, 0, 0, 0, 1),
+        (date(2024, 3, 2), 5, 1, 3, 1, 1, 0),
+    ]
+
+
 def test_an_older_batch_row_loses_to_a_version_under_another_day(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path), IMPRESSIONS)
     table.upsert(report_rows(spark, IMPRESSIONS, ad(1, 2)))
