@@ -32,7 +32,7 @@ _NEXT_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def empty_as_null(text: Column) -> Column:
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def is_finite(number: Column) -> Column:
@@ -40,9 +40,9 @@ def is_finite(number: Column) -> Column:
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells, or null if the text is empty or not of the type."""
+    """The value that the text spells, or null if the text is not of the type."""
     if data_type == StringType():
-        return empty_as_null(text)
+        return text
     value = text.try_cast(data_type)
     valid = text.rlike(rf"\A{_FORMS[data_type]}\z")
     return F.when(valid & is_finite(value) if data_type == DoubleType() else valid, value)

@@ -199,6 +199,7 @@ def _ingest_report(spark: SparkSession, data_dir: str, report: Report, run_day:
 
 def _contents(warehouse: Warehouse, reports: Sequence[Report], *by: str) -> DataFrame:
     """Rows and revenue in the destinations, per report, app and the columns ``by``."""
-    tables = {report: warehouse.destinations(report).read() for report in reports}
-    rows = stack_reports(tables, "appKey", *by, "revenue")
+    destinations = [warehouse.destinations(report) for report in reports]
+    tables = concurrently(warehouse.spark, lambda table: table.read(), destinations)
+    rows = stack_reports(dict(zip(reports, tables, strict=True)), "appKey", *by, "revenue")
     return rows.groupBy(*_PAIR, *by).agg(F.count("*").alias("table_rows"), revenue_micros())

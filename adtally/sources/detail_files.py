@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from adtally.functions.json_text import is_string, only_if, parse_json, refusal_reason
-from adtally.functions.text import csv_fields, parse_value, split_lines
+from adtally.functions.text import csv_fields, empty_as_null, parse_value, split_lines
 from adtally.operators.frames import rows_with, stack
 from adtally.reports import DETAIL_REPORTS, Report
 from adtally.sources.fetched import Fetched
@@ -28,7 +28,7 @@ FILE_SCHEMA = "url string, fetched_at timestamp_ntz, body string"
 
 _MANIFEST_BODY = StructType().add("code", VariantType()).add("urls", ArrayType(VariantType()))
 # The type of every column that a file of either report can have.
-_FILE_TYPES = {
+_TYPES = {
     name: report.schema[name].dataType for report in DETAIL_REPORTS for name in report.file_columns
 }
 
@@ -63,40 +63,28 @@ def parse_lines(files: DataFrame) -> DataFrame:
     single row ``no_header``.
     """
     carried = [name for name in files.columns if name != "body"]
-    header, fields, line = F.col("_header"), F.col("_fields"), F.col("line")
-    first_line = F.col("_lines")[0]
-    layouts = files.withColumn("_lines", split_lines(F.col("body"))).withColumn(
-        "_header", F.when(first_line != "", F.split(first_line, ","))
-    )
+    fields, positions = F.col("_fields"), F.col("_positions")
+    # Each text gets a column of its own; repeated inline, they outgrow what the JVM will compile.
+    texts = {
+        f"_{name}": empty_as_null(F.get(fields, positions[at])) for at, name in enumerate(_TYPES)
+    }
     lines = (
-        layouts.select(
-            *carried,
-            F.array_size(header).alias("_width"),
-            F.transform(F.lit(list(_FILE_TYPES)), lambda name: _index(header, name)).alias("_at"),
-            F.when(header.isNotNull(), F.col("_lines")).alias("_lines"),
-        )
-        .select("*", F.posexplode_outer("_lines").alias("_offset", "line"))
-        .where(line.isNull() | ((F.col("_offset") > 0) & (line != "")))
-        .withColumn("_fields", csv_fields(line))
-    )
-    texts = {name: F.get(fields, F.col("_at")[at]) for at, name in enumerate(_FILE_TYPES)}
-    typed = lines.withColumns(
-        {name: parse_value(texts[name], data_type) for name, data_type in _FILE_TYPES.items()}
+        _data_lines(files, carried)
+        .withColumn("_fields", csv_fields(F.col("line")))
+        .withColumns(texts)
+        .withColumns({name: parse_value(F.col(f"_{name}"), kind) for name, kind in _TYPES.items()})
     )
     unreadable = [
-        (texts[name] != "") & F.col(name).isNull()
-        for name, data_type in _FILE_TYPES.items()
-        if data_type != StringType()
+        F.col(f"_{name}").isNotNull() & F.col(name).isNull()
+        for name, kind in _TYPES.items()
+        if kind != StringType()
     ]
     reason = (
-        F.when(line.isNull(), "no_header")
+        F.when(F.col("line").isNull(), "no_header")
         .when(~F.array_size(fields).eqNullSafe(F.col("_width")), "malformed")
         .when(reduce(or_, unreadable), "bad_value")
     )
-    line_no = F.coalesce(F.col("_offset") + 1, F.lit(1)).cast("long")
-    return typed.select(
-        *carried, line_no.alias("line_no"), "line", reason.alias("reason"), *_FILE_TYPES
-    )
+    return lines.select(*carried, "line_no", "line", reason.alias("reason"), *_TYPES)
 
 
 def manifest_lines(manifests: DataFrame, files: DataFrame) -> DataFrame:
@@ -145,6 +133,27 @@ def read_details(
     return Fetched(rows.select("answer_id", *report.columns), problems)
 
 
-def _index(names: Column, name: Column) -> Column:
-    """Where the name first occurs, counted from 0; -1 if it does not."""
-    return (F.array_position(names, name) - 1).cast("int")
+def _data_lines(files: DataFrame, carried: list[str]) -> DataFrame:
+    """The non-empty lines after each header, or a single null line if there is no header.
+
+    ``_width`` counts the header's names, and ``_positions`` tells where each known column first
+    occurs among them, from 0; a missing one is at -1.
+    """
+    first_line, header, line = F.col("_lines")[0], F.col("_header"), F.col("line")
+
+    def position(name: Column) -> Column:
+        return (F.array_position(header, name) - 1).cast("int")
+
+    return (
+        files.withColumn("_lines", split_lines(F.col("body")))
+        .withColumn("_header", F.when(first_line != "", F.split(first_line, ",")))
+        .select(
+            *carried,
+            F.array_size(header).alias("_width"),
+            F.transform(F.lit(list(_TYPES)), position).alias("_positions"),
+            F.when(header.isNotNull(), F.col("_lines")).alias("_lines"),
+        )
+        .select("*", F.posexplode_outer("_lines").alias("_offset", "line"))
+        .where(line.isNull() | ((F.col("_offset") > 0) & (line != "")))
+        .withColumn("line_no", F.coalesce(F.col("_offset") + 1, F.lit(1)).cast("long"))
+    )

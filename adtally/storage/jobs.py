@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import day_of, week_start
@@ -23,7 +23,7 @@ from adtally.storage.scratch import Scratch, materialize
 _BATCH_FROM = date(2024, 3, 1)
 _REPLAY_STEP = (
     "load_week date, appKey string, rows_imported bigint, inserted_keys bigint, "
-    "replaced_keys bigint, table_rows bigint, revenue_micros bigint"
+    "replaced_keys bigint, change_micros bigint"
 )
 
 
@@ -75,7 +75,16 @@ def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
             step = _replay_step(table, batches.read([batches.partition_name([week])]))
             import_log.record(f"replay-{week}", log_entries(step, USERS, utc_now()))
             steps.append(step.withColumn("load_week", F.lit(week)))
-    return stack(steps).select(*steps[0].columns)
+    so_far = Window.partitionBy("appKey").orderBy("load_week")
+    return stack(steps).select(
+        "load_week",
+        "appKey",
+        "rows_imported",
+        "inserted_keys",
+        "replaced_keys",
+        F.sum("inserted_keys").over(so_far).alias("table_rows"),
+        F.sum("change_micros").over(so_far).alias("revenue_micros"),
+    )
 
 
 def refresh_daily_rollup(
@@ -113,16 +122,14 @@ def rebuild_import_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_step(table: ReportTable, batch: DataFrame) -> DataFrame:
-    """Upsert a batch; for each app in it, return what it changed and what the table then holds."""
-    changes = table.upsert_and_count(batch).where(F.col("rows_imported") > 0)
-    loaded = changes.groupBy("appKey").agg(
+    """Upsert a batch and return what it changed for each app in it."""
+    changes = table.upsert_and_count(batch)
+    return changes.groupBy("appKey").agg(
         F.max("date").alias("data_date"),
-        *totals("rows_imported"),
         F.sum("inserted").alias("inserted_keys"),
         F.sum("matched").alias("replaced_keys"),
+        *totals("rows_imported", "change_micros"),
     )
-    held = table.read().groupBy("appKey").agg(F.count("*").alias("table_rows"), revenue_micros())
-    return materialize(loaded.join(held, "appKey"))
 
 
 def _deduplicated(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:

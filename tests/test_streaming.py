@@ -94,6 +94,18 @@ def test_replayed_answers_are_logged_and_set_aside_once(spark, inbox, output):
     assert values(warehouse.rejects.read(), "reason") == [("not_json",)] * 2
 
 
+def test_changelog_reads_on_from_its_last_full_copy(spark, output):
+    changelog = Changelog(spark, output, "name string, n int", ["name"], compact_every=3)
+    names = [None, "a", "b", "a", "c", "a", "d"]
+    for batch_id, name in enumerate(names):
+        changelog.publish(local_frame(spark, [(name, batch_id)], changelog.schema), batch_id)
+    latest, keys = changelog.latest(), local_frame(spark, [(None,), ("a",)], "name string")
+    assert values(latest) == [(None, 0), ("a", 5), ("b", 2), ("c", 4), ("d", 6)]
+    assert {Path(file).parent.name for file in latest.inputFiles()} == {"batch_id=5", "batch_id=6"}
+    assert values(changelog.before(5, keys)) == [(None, 0), ("a", 3)]
+    assert changelog.changes().count() == len(names)
+
+
 def test_a_restatement_takes_back_the_old_value(spark, inbox, output):
     totals = RestatedRevenue(spark, output)
     inbox.deliver(totals.writer, report_rows(spark, USERS, {"revenue": 5.0}, {"user_id": "u"}))
