@@ -13,7 +13,7 @@ from adtally.plans.windows import Run, earliest_day
 from adtally.reports import DETAIL_REPORTS
 from adtally.sources.detail_files import check_manifests, list_urls, manifest_lines, parse_lines
 from adtally.sources.stats_answers import ELEMENT, RECORD, check_responses
-from adtally.storage.scratch import materialize
+from adtally.storage.scratch import Scratch
 
 _TEXT_ARRAY = ArrayType(StringType())
 
@@ -38,7 +38,8 @@ def bad_lines(files: DataFrame) -> DataFrame:
 def rows_pulled(requests: DataFrame, manifests: DataFrame, files: DataFrame) -> DataFrame:
     """What each request (``report_name``, ``appKey``, ``date``) brought, zeros included."""
     request = ["report_name", "appKey", "date"]
-    lines = manifest_lines(manifests.join(requests, request, "left_semi"), files)
+    requested = manifests.join(requests, request, "left_semi")
+    lines = manifest_lines(requested, files, Scratch(files.sparkSession))
     verdicts = lines.groupBy(*request, "pulled_at", "manifest_id").agg(
         (F.count("reason") > 0).alias("bad"), F.count("*").alias("lines")
     )
@@ -46,7 +47,7 @@ def rows_pulled(requests: DataFrame, manifests: DataFrame, files: DataFrame) ->
         F.count_if("bad").alias("bad_manifests"),
         F.sum(F.when(~F.col("bad"), F.col("lines"))).alias("rows_pulled"),
     )
-    asked = manifests.groupBy(*request).agg(
+    asked = requested.groupBy(*request).agg(
         F.count("*").alias("manifests"), F.count_distinct("pulled_at").alias("pulls")
     )
     grid = requests.select(*request)
@@ -59,9 +60,9 @@ def unhealed_days(manifests: DataFrame, files: DataFrame, run: Run) -> DataFrame
     ``days_left`` is how many more days the platform will serve the day; below 0 it is lost.
     """
     request = ["report_name", "appKey", "date"]
-    details = _of_detail_reports(manifests)
-    newest = materialize(details.groupBy(*request).agg(F.max("pulled_at").alias("pulled_at")))
-    lines = manifest_lines(details.join(newest, newest.columns, "left_semi"), files)
+    details, scratch = _of_detail_reports(manifests), Scratch(files.sparkSession)
+    newest = scratch.keep(details.groupBy(*request).agg(F.max("pulled_at").alias("pulled_at")))
+    lines = manifest_lines(details.join(newest, newest.columns, "left_semi"), files, scratch)
     return (
         rows_with(lines, "reason")
         .groupBy(*newest.columns)

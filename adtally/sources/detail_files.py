@@ -15,7 +15,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from adtally.functions.json_text import is_string, only_if, parse_json, refusal_reason
 from adtally.functions.text import csv_fields, empty_as_null, parse_value, split_lines
-from adtally.operators.frames import rows_with, stack
+from adtally.operators.frames import stack
+from adtally.operators.salting import join_salted
 from adtally.reports import DETAIL_REPORTS, Report
 from adtally.sources.fetched import Fetched
 from adtally.storage.scratch import Scratch
@@ -50,9 +51,8 @@ def check_manifests(manifests: DataFrame) -> DataFrame:
 
 
 def list_urls(manifests: DataFrame) -> DataFrame:
-    """One row per ``url`` that a well-formed manifest lists; a URL listed twice comes twice."""
-    listed = check_manifests(manifests).withColumn("url", F.explode_outer("urls"))
-    return listed.where(F.col("url").isNotNull()).drop("body", "urls", "reason")
+    """One row per ``url`` that a well-formed manifest lists, with its ``position`` from 0."""
+    return _listings(manifests).where(F.col("url").isNotNull()).drop("reason")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -87,18 +87,19 @@ def parse_lines(files: DataFrame) -> DataFrame:
     return lines.select(*carried, "line_no", "line", reason.alias("reason"), *_TYPES)
 
 
-def manifest_lines(manifests: DataFrame, files: DataFrame) -> DataFrame:
+def manifest_lines(manifests: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
     """The parsed lines of the files that each manifest lists, with the manifest's columns.
 
     A manifest that is not well-formed, and a URL without a file, each give one row that has
     nothing but a ``reason``. A manifest is sound if none of its rows has one.
     """
-    listed = list_urls(manifests)
-    refused = rows_with(check_manifests(manifests), "reason").drop("body", "urls")
+    listings = scratch.keep(_listings(manifests))
+    listed = listings.where(F.col("url").isNotNull()).drop("reason")
+    refused = listings.where(F.col("reason").isNotNull())
     # Looking for missing files by URL alone keeps the bodies out of all joins but one, and lets
     # Spark leave them unshuffled whenever the list of URLs is small enough to broadcast.
     missing = listed.join(files.select("url"), "url", "left_anti")
-    lines = parse_lines(files.select("url", "body").join(listed, "url"))
+    lines = parse_lines(join_salted(files.select("url", "body"), listed, "url", scratch))
     return stack([lines, refused, missing.withColumn("reason", F.lit("missing_file"))])
 
 
@@ -106,9 +107,9 @@ def read_details(
     report: Report, manifests: DataFrame, files: DataFrame, scratch: Scratch
 ) -> Fetched:
     """The rows of the report's sound manifests, stamped with their app, day and time of pull."""
-    reason = F.col("reason")
+    own, reason = manifests.where(F.col("report_name") == report.name), F.col("reason")
     lines = scratch.keep(
-        manifest_lines(manifests.where(F.col("report_name") == report.name), files).select(
+        manifest_lines(own, files, scratch).select(
             F.col("manifest_id").alias("answer_id"),
             *report.file_columns,
             "appKey",
@@ -133,6 +134,12 @@ def read_details(
     return Fetched(rows.select("answer_id", *report.columns), problems)
 
 
+def _listings(manifests: DataFrame) -> DataFrame:
+    """Each manifest once per URL, or once without any if it lists none or has a ``reason``."""
+    listing = F.posexplode_outer("urls").alias("position", "url")
+    return check_manifests(manifests).select("*", listing).drop("body", "urls")
+
+
 def _data_lines(files: DataFrame, carried: list[str]) -> DataFrame:
     """The non-empty lines after each header, or a single null line if there is no header.
 

@@ -14,6 +14,7 @@ from adtally.functions.measures import micros, rounded_rate
 from adtally.operators.conform import conform
 from adtally.operators.graph import connected_components, nearest_sources
 from adtally.operators.running import running_total
+from adtally.operators.salting import join_salted
 from adtally.operators.versions import keep_latest
 from adtally.reports import REPORTS, USERS, report_named
 from adtally.session import local_frame
@@ -89,6 +90,16 @@ def test_running_total_carries_over_from_block_to_block(spark, many_small_tasks)
     assert_same_rows(values(result), [(*row, totals[row[0]]) for row in expected])
 
 
+def test_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
+    heavy = local_frame(spark, [("hot", "h"), ("cold", "c"), ("idle", "i")], "k string, v string")
+    keys = ["hot"] * 900 + ["cold"] * 2 + ["unmatched", None] * 50
+    light = local_frame(spark, enumerate(keys), "n int, k string")
+    with Scratch(spark) as scratch:
+        joined = join_salted(heavy, light, "k", scratch)
+        assert values(joined) == values(heavy.join(light, "k"))
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < (400,)
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark, many_small_tasks):
     chain = [f"c{n}" for n in range(1500)]
     Random(0).shuffle(chain)
