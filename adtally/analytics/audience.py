@@ -123,7 +123,8 @@ def cross_app_overlap(users: DataFrame) -> DataFrame:
     )
     stops = routes.select("*", F.posexplode("route").alias("at", "a"))
     sizes = stops.groupBy("a.appKey").agg(F.sum("devices"))
-    devices, lead = F.col("devices"), F.col("b.turn") - F.col("a.turn")
+    devices = F.col("devices")
+    lead = F.col("b.turn") - F.col("a.turn")
     shared = (
         stops.withColumn("b", F.explode(F.slice("route", F.col("at") + 2, F.size("route"))))
         .groupBy(F.col("a.appKey").alias("app_a"), F.col("b.appKey").alias("app_b"))

@@ -48,7 +48,9 @@ def revenue_concentration(users: DataFrame, bands: int = 100) -> DataFrame:
         .groupBy(F.col("revenue_micros").alias("value"))
         .count()
     )
-    value, band, everyone = F.col("value"), F.col("band"), F.col("group_total")
+    value = F.col("value")
+    band = F.col("band")
+    everyone = F.col("group_total")
     first = F.col("total_before")
     end = first + F.col("count")
 
@@ -79,7 +81,8 @@ def revenue_concentration(users: DataFrame, bands: int = 100) -> DataFrame:
 
 def lifetime_profiles(impressions: DataFrame) -> DataFrame:
     """One record per device across all apps, with its best network and latest country."""
-    seen, network = F.col("event_timestamp"), F.col("ad_network")
+    seen = F.col("event_timestamp")
+    network = F.col("ad_network")
     sighting = F.when(
         seen.isNotNull() & F.col("country").isNotNull(),
         F.struct(reversed_time("event_timestamp"), "country"),

@@ -25,7 +25,8 @@ def instance_ranking(stats: DataFrame) -> DataFrame:
     sums = stats.groupBy(*instance).agg(
         *totals("impressions", "adSourceResponses", "adSourceChecks"), revenue_micros()
     )
-    market, shown = Window.partitionBy(*MARKET), F.col("impressions")
+    market = Window.partitionBy(*MARKET)
+    shown = F.col("impressions")
     return sums.where(shown > 0).select(
         *instance,
         shown,

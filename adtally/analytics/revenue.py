@@ -128,7 +128,8 @@ def volume_and_price_effects(stats: DataFrame) -> DataFrame:
 
     Only weeks in which the app reported both then and the week before are compared.
     """
-    cell, week = ["appKey", "providerName", "countryCode"], F.col("week_start")
+    cell = ["appKey", "providerName", "countryCode"]
+    week = F.col("week_start")
     weekly = materialize(
         stats.where(F.col("date").isNotNull())
         .groupBy(*cell, week_start("date").alias("week_start"))
@@ -146,7 +147,8 @@ def volume_and_price_effects(stats: DataFrame) -> DataFrame:
     pairs = stack([weekly, carried]).groupBy(*cell, week).agg(*totals(*figures))
 
     earned, shown, earned_before, shown_before = map(F.col, figures)
-    change, both_priced = earned - earned_before, (shown > 0) & (shown_before > 0)
+    change = earned - earned_before
+    both_priced = (shown > 0) & (shown_before > 0)
     volume = (shown - shown_before) * earned_before / shown_before
     price = (earned * shown_before - earned_before * shown) / shown_before
     return pairs.join(comparable, app_week, "left_semi").select(

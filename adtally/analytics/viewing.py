@@ -80,12 +80,15 @@ def ecpm_by_depth(impressions: DataFrame) -> DataFrame:
 
 def bursts(impressions: DataFrame, seconds: int = 60, least_rate: int = 10) -> DataFrame:
     """Per device and day, the ads that were at least the ``least_rate``-th within ``seconds``."""
-    shown, rate = F.col("event_timestamp"), F.col("rate")
-    span, slice_seconds = timedelta(seconds=seconds), 60 * seconds
+    shown = F.col("event_timestamp")
+    rate = F.col("rate")
+    span = timedelta(seconds=seconds)
+    slice_seconds = 60 * seconds
     ads = _timed(impressions)
     instants = ads.groupBy(*_VIEWER, shown).agg(F.count("*").alias("ads"), revenue_micros())
     # The end of each slice of the clock is copied into the next, which needs it to look back.
-    own, following = time_slot(shown, slice_seconds), time_slot(shown + span, slice_seconds)
+    own = time_slot(shown, slice_seconds)
+    following = time_slot(shown + span, slice_seconds)
     sliced = instants.withColumn("slice", F.explode(F.sequence(own, following)))
 
     def ads_until(bound: str) -> Column:

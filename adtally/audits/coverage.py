@@ -24,7 +24,8 @@ def missing_days(stored: Mapping[Report, DataFrame], pairs: DataFrame, run: Run)
     Every day from the app's first in any report through the run's last is expected.
     ``recoverable_days`` are those that the platform would still serve to a backfill.
     """
-    pair, day = ["report_name", "appKey"], F.col("date")
+    pair = ["report_name", "appKey"]
+    day = F.col("date")
     dated = stack_reports(stored, "appKey", "date").where(day <= run.last_day)
     present = materialize(dated.distinct())
     eves = present.groupBy("appKey").agg(F.date_sub(F.min(day), 1).alias("date"))
@@ -33,7 +34,8 @@ def missing_days(stored: Mapping[Report, DataFrame], pairs: DataFrame, run: Run)
         pairs.select(*pair).join(eves, "appKey")
     )
     following = F.lead(day).over(Window.partitionBy(*pair).orderBy(day))
-    start, end = F.col("gap_start"), F.col("gap_end")
+    start = F.col("gap_start")
+    end = F.col("gap_end")
     recoverable = F.datediff(end, F.greatest(start, earliest_day(run))) + 1
     return (
         days.select(
@@ -65,7 +67,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     cells = rows.select(F.inline(F.array(*map(cell, range(len(rows.columns))))))
     is_null = reduce(and_, map(F.isnull, slots.values()))
-    count, text = F.col("count"), F.col("string")
+    count = F.col("count")
+    text = F.col("string")
     frequencies = cells.groupBy(*cells.columns).count()
     figures = frequencies.groupBy("position").agg(
         total(count).alias("total_rows"),

@@ -60,7 +60,8 @@ def unhealed_days(manifests: DataFrame, files: DataFrame, run: Run) -> DataFrame
     ``days_left`` is how many more days the platform will serve the day; below 0 it is lost.
     """
     request = ["report_name", "appKey", "date"]
-    details, scratch = _of_detail_reports(manifests), Scratch(files.sparkSession)
+    details = _of_detail_reports(manifests)
+    scratch = Scratch(files.sparkSession)
     newest = scratch.keep(details.groupBy(*request).agg(F.max("pulled_at").alias("pulled_at")))
     lines = manifest_lines(details.join(newest, newest.columns, "left_semi"), files, scratch)
     return (
@@ -123,12 +124,14 @@ def field_census(responses: DataFrame) -> DataFrame:
 
     ``known`` is false for fields that a load drops.
     """
-    level, field = F.col("level"), F.col("field")
+    level = F.col("level")
+    field = F.col("field")
     known = F.when(level == "record", field.isin(RECORD.fieldNames())).otherwise(
         field.isin(ELEMENT.fieldNames())
     )
     origin = ["response_id", "pulled_at"]
-    members, entry = F.col("members"), F.col("entry")
+    members = F.col("members")
+    entry = F.col("entry")
     items = F.explode(parse_json(tag_strings(F.col("body")), _TEXT_ARRAY))
     records = responses.select(*origin, items.alias("item")).select(
         *origin, _members(F.col("item")).alias("members")
@@ -163,7 +166,8 @@ def _members(item: Column) -> Column:
     """The entries of a tagged item if it is an object; a repeated key has its last value."""
 
     def without_repeats(entries: Column) -> Column:
-        keys, count = entries["key"], F.size(entries)
+        keys = entries["key"]
+        count = F.size(entries)
 
         def is_last(entry: Column, at: Column) -> Column:
             return ~F.array_contains(F.slice(keys, at + 2, count), entry["key"])

@@ -47,7 +47,8 @@ def restatement_impact(users: DataFrame) -> DataFrame:
     unchanged = F.expr(
         "first.impressions <=> latest.impressions AND first.revenue <=> latest.revenue"
     )
-    first, latest = micros("first.revenue"), micros("latest.revenue")
+    first = micros("first.revenue")
+    latest = micros("latest.revenue")
     return keys.groupBy("appKey", "date", "ad_network").agg(
         F.count("*").alias("total_keys"),
         F.count_if(F.col("first_import") < F.col("latest.import_time")).alias("repulled_keys"),
@@ -63,7 +64,8 @@ def revenue_as_known_at(impressions: DataFrame, closings: Sequence[datetime]) ->
 
     The winners of all closings are picked in one aggregation, so the rows are shuffled once.
     """
-    known_at, end_of_time = F.col("known_at"), moment(datetime.max)
+    known_at = F.col("known_at")
+    end_of_time = moment(datetime.max)
     states = [
         F.struct(
             closing.alias("known_at"),
@@ -159,6 +161,7 @@ def late_arrivals(impressions: DataFrame) -> DataFrame:
     lags = ads.groupBy("appKey", F.datediff(day_of("first_import"), shown).alias("lag_days")).agg(
         F.count("*").alias("impressions"), F.count_if("misdated").alias("misdated")
     )
-    app, ads_shown = Window.partitionBy("appKey"), F.sum("impressions")
+    app = Window.partitionBy("appKey")
+    ads_shown = F.sum("impressions")
     share = ads_shown.over(app.orderBy("lag_days")) / ads_shown.over(app)
     return lags.withColumn("cumulative_share", share)

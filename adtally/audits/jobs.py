@@ -22,7 +22,8 @@ def rows_pulled_per_app_day(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
 ) -> DataFrame:
     """List every detail request of the lookback window with the rows it brought."""
-    snapshot, run = Snapshot(spark, data_dir), Run(run_day)
+    snapshot = Snapshot(spark, data_dir)
+    run = Run(run_day)
     windows = snapshot.apps.pairs(spark, DETAIL_REPORTS).withColumns(
         {"start_date": earliest_day(run), "end_date": F.lit(run.last_day)}
     )

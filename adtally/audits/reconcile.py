@@ -30,7 +30,8 @@ def wrong_rates(stats: DataFrame) -> DataFrame:
         )
         for metric, (scale, above, below) in STATS_RATES.items()
     ]
-    stored, expected = F.col("stored_value"), F.col("expected_value")
+    stored = F.col("stored_value")
+    expected = F.col("expected_value")
     return stats.select(*STATS.key, F.inline(F.array(*checks))).where(
         expected.isNotNull() & (stored.isNull() | (F.abs(stored - expected) > _ROUNDING_SLACK))
     )
@@ -81,7 +82,8 @@ def device_rows(impressions: DataFrame, users: DataFrame) -> DataFrame:
         F.sum("earned").alias("impression_micros"),
         F.sum("paid").alias("user_micros"),
     )
-    shown, claimed = F.col("impression_count"), F.col("user_impressions")
+    shown = F.col("impression_count")
+    claimed = F.col("user_impressions")
     status = (
         F.when(claimed.isNull(), "only_impression")
         .when(shown.isNull(), "only_user")

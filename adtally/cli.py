@@ -7,15 +7,16 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from adtally.catalog import ready_made_jobs
-from adtally.ingest.jobs import adopt
+from adtally.ingest.adoption import adopt
 from adtally.ingest.loader import Loader
 from adtally.plans.windows import Run, utc_now
 from adtally.reports import REPORTS, report_named
@@ -59,6 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help=_run.__doc__)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("--output", help="a new folder for the result; default: show the first rows")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an argument of the job, such as run_day=2024-03-05; lists take commas",
+    )
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help=_list_jobs.__doc__).set_defaults(command=_list_jobs)
@@ -90,7 +98,9 @@ def _adopt(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Run a ready-made job."""
-    result = ready_made_jobs()[options.job](_snapshot(options).spark, options.data)
+    job = ready_made_jobs()[options.job]
+    arguments = dict(_job_argument(job, setting) for setting in options.set)
+    result = job(_snapshot(options).spark, options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -106,6 +116,23 @@ def _list_jobs(options: argparse.Namespace) -> int:
     return 0
 
 
+def _job_argument(job: Callable, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    settable = list(inspect.signature(job).parameters)[2:]
+    if name not in settable:
+        raise ValueError(f"{job.__name__} has no argument {name!r}; it takes {settable}")
+    return name, _parse(text, get_type_hints(job)[name])
+
+
+def _parse(text: str, kind: type) -> object:
+    """Read a string, number, day or time; a list of them; or an optional one."""
+    if get_origin(kind) is Sequence:
+        return [_parse(item, get_args(kind)[0]) for item in text.split(",")]
+    if get_args(kind):
+        return _parse(text, get_args(kind)[0])
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+
+
 def _snapshot(options: argparse.Namespace) -> Snapshot:
     builder = SparkSession.builder.appName("adtally")
     spark = local_session(options.local) if options.local else builder.getOrCreate()

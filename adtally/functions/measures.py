@@ -78,7 +78,8 @@ def rounded_rate(scale: int, numerator: str, denominator: str) -> Column:
 
 def array_median(values: Column | str) -> Column:
     """The median of an array of numbers; an even count takes the mean of the middle two."""
-    ordered, size = F.sort_array(values), F.size(values)
+    ordered = F.sort_array(values)
+    size = F.size(values)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 

@@ -54,7 +54,8 @@ class StopsBeforeLogging(Warehouse):
 
 def run_with_stops(loader: Loader, run: Run, reports: Sequence[Report]) -> DataFrame:
     """Stop the run twice, then let it finish. The attempts share nothing but what is stored."""
-    spark, root = loader.warehouse.spark, loader.warehouse.root
+    spark = loader.warehouse.spark
+    root = loader.warehouse.root
     for stopping in (StopsWhilePublishing, StopsBeforeLogging):
         with suppress(Stopped):
             replace(loader, warehouse=stopping(spark, root)).run(run, reports)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.dates import days_between
 from adtally.functions.measures import revenue_micros
+from adtally.ingest.adoption import ADOPTED, adopt
 from adtally.ingest.drill import run_with_stops
 from adtally.ingest.loader import Loader
 from adtally.operators.frames import stack, stack_reports
@@ -25,19 +26,6 @@ from adtally.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _PAIR = ["report_name", "appKey"]
-# The load id of the log entries taken over from an existing installation.
-_ADOPTED = "adopted"
-
-
-def adopt(snapshot: Snapshot, warehouse: Warehouse, reports: Sequence[Report] = REPORTS) -> None:
-    """Take over an existing installation: its stored rows, deduplicated, and then its log."""
-    apps = snapshot.apps
-
-    def fill(report: Report) -> None:
-        warehouse.destinations(report).upsert(apps.route(snapshot.stored(report), report))
-
-    concurrently(snapshot.spark, fill, reports)
-    warehouse.log.record(_ADOPTED, snapshot.import_log)
 
 
 def incremental_ingest(
@@ -63,19 +51,19 @@ def preview_next_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DA
 
 
 def ingest_stats_report(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Resume the stats report and return its destinations."""
+    """Resume the stats report and return the listed apps' rows in its destinations."""
     return _ingest_report(spark, data_dir, STATS, run_day)
 
 
 def ingest_impression_report(
     spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Resume the impression report and return its destinations."""
+    """Resume the impression report and return the listed apps' rows in its destinations."""
     return _ingest_report(spark, data_dir, IMPRESSIONS, run_day)
 
 
 def ingest_user_report(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Resume the user report and return its destinations."""
+    """Resume the user report and return the listed apps' rows in its destinations."""
     return _ingest_report(spark, data_dir, USERS, run_day)
 
 
@@ -126,7 +114,8 @@ def backfill_range(
 
 def first_run_bootstrap(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Run at noon on an empty warehouse, and return the new log with the rows each app kept."""
-    snapshot, warehouse = Snapshot(spark, data_dir), _new_warehouse(spark)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _new_warehouse(spark)
     run = Run(run_day, started_at=datetime.combine(run_day, time(12)))
     Loader(warehouse, snapshot.feed, snapshot.apps).run(run)
     entries = warehouse.log.read().drop("load_id")
@@ -137,15 +126,17 @@ def first_run_bootstrap(spark: SparkSession, data_dir: str, run_day: date = RUN_
 
 def restart_after_stop(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Put the impression load through the recovery drill, and show the tables and log it leaves."""
-    loader, run = _adopted(spark, data_dir, [IMPRESSIONS]), Run(run_day)
+    loader = _adopted(spark, data_dir, [IMPRESSIONS])
+    run = Run(run_day)
     run_with_stops(loader, run, [IMPRESSIONS])
-    entries, is_new = loader.warehouse.log.read(), F.col("load_id") != _ADOPTED
+    entries = loader.warehouse.log.read()
+    is_new = F.col("load_id") != ADOPTED
     logged = entries.groupBy(*_PAIR).agg(
         F.count_if(is_new).alias("new_log_entries"),
         F.sum(F.when(is_new, F.col("rows_imported"))).alias("rows_imported"),
         F.max("data_date").alias("mark"),
     )
-    days = _contents(loader.warehouse, [IMPRESSIONS], "date")
+    days = loader.apps.only_listed(_contents(loader.warehouse, [IMPRESSIONS], "date"))
     return days.join(logged, _PAIR, "left").drop("report_name").fillna(0)
 
 
@@ -166,7 +157,8 @@ def consecutive_daily_runs(
 
 def load_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split one stats batch of all apps over their destinations, and log each app's share."""
-    snapshot, warehouse = Snapshot(spark, data_dir), _new_warehouse(spark)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _new_warehouse(spark)
     for app in snapshot.apps.unmapped(STATS):
         log.error("%s of app %s has no destination in the registry", STATS.name, app)
     batch = snapshot.apps.route(snapshot.stored(STATS), STATS)
@@ -186,7 +178,8 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _adopted(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> Loader:
-    snapshot, warehouse = Snapshot(spark, data_dir), _new_warehouse(spark)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _new_warehouse(spark)
     adopt(snapshot, warehouse, reports)
     return Loader(warehouse, snapshot.feed, snapshot.apps)
 
@@ -194,7 +187,7 @@ def _adopted(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> L
 def _ingest_report(spark: SparkSession, data_dir: str, report: Report, run_day: date) -> DataFrame:
     loader = _adopted(spark, data_dir, [report])
     loader.run(Run(run_day), [report])
-    return loader.warehouse.destinations(report).read()
+    return loader.apps.only_listed(loader.warehouse.destinations(report).read())
 
 
 def _contents(warehouse: Warehouse, reports: Sequence[Report], *by: str) -> DataFrame:

@@ -113,7 +113,8 @@ class Loader:
     def _load(
         self, run: Run, report: Report, planned: list[Load], strict: bool = False
     ) -> list[Load]:
-        destinations, load_id = self.warehouse.destinations(report), run.load_id(report)
+        destinations = self.warehouse.destinations(report)
+        load_id = run.load_id(report)
         destinations.recover()
         with Scratch(self.warehouse.spark) as scratch:
             fetched, loads = self._fetch(report, planned, scratch, strict)
@@ -137,7 +138,8 @@ class Loader:
 
 def _inspect(fetched: Fetched, requests: DataFrame) -> dict[str, Row]:
     """For each app with rows or problems in its window: rows per day, and the first problem."""
-    day, rows = F.col("date"), F.col("count")
+    day = F.col("date")
+    rows = F.col("count")
     counted = fetched.rows_for(requests).groupBy("appKey", "date").count()
     days = stack([counted, fetched.spoiled(requests)])
     findings = days.groupBy("appKey").agg(

@@ -26,8 +26,10 @@ def predict_value(users: DataFrame, learn_until: date, predict_until: date) -> D
     up to ``predict_until``, with the outcome in ``later_micros``. The fit is on a log scale, so a
     prediction is a typical amount and not a mean.
     """
-    age, came = F.datediff("date", "first_date"), F.col("first_date")
-    earned, shown = F.col("revenue_micros"), F.col("impressions")
+    age = F.datediff("date", "first_date")
+    came = F.col("first_date")
+    earned = F.col("revenue_micros")
+    shown = F.col("impressions")
     signals = {
         "early_micros": log_scale(total(F.when(age < _EARLY_DAYS, earned))),
         "early_ads": log_scale(total(F.when(age < _EARLY_DAYS, shown))),
@@ -64,13 +66,15 @@ def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = 3) -> Da
     Learns from the same question at earlier weekly cutoffs, whose answers were known by
     ``cutoff``. Covers the apps that reported the following week, so that ``lapsed`` can be shown.
     """
-    day, ago = F.col("date"), F.datediff("cutoff", "date")
+    day = F.col("date")
+    ago = F.datediff("cutoff", "date")
     days = materialize(device_days(users.where(is_trackable())))
     week_after = days.where(day >= cutoff + timedelta(days=_WEEK))
     reporting = materialize(week_after.select("appKey").distinct())
     cutoffs = [cutoff - timedelta(weeks=back) for back in range(training_weeks + 1)]
 
-    this_week, last_date = ago.between(0, _WEEK - 1), F.max(F.when(ago >= 0, day))
+    this_week = ago.between(0, _WEEK - 1)
+    last_date = F.max(F.when(ago >= 0, day))
     signals = {
         "days_away": F.datediff("cutoff", last_date),
         "days_this_week": log_scale(F.count_if(this_week)),

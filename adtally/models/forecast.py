@@ -23,12 +23,14 @@ def forecast_revenue(
     since one app alone has seen each weekday only a few times. Days without rows are unknown and
     play no part.
     """
-    day, earned = F.col("date"), F.col("revenue_micros")
+    day = F.col("date")
+    earned = F.col("revenue_micros")
     daily = materialize(stats.where(day.isNotNull()).groupBy("appKey", day).agg(revenue_micros()))
     history = daily.where(day <= cutoff).withColumn("weekday", F.weekday(day))
 
     same_week = Window.partitionBy("appKey").orderBy(F.unix_date(day)).rangeBetween(-3, 3)
-    usual, days_seen = F.col("usual"), F.count("*")
+    usual = F.col("usual")
+    days_seen = F.count("*")
     lift = F.coalesce(ratio_if_positive(F.sum(earned), F.sum(usual)), F.lit(1))
     factor = (F.greatest(lift, F.lit(0)) * days_seen + _PRIOR_DAYS) / (days_seen + _PRIOR_DAYS)
     weekdays = (

@@ -61,7 +61,8 @@ def device_signals(impressions: DataFrame, users: DataFrame) -> DataFrame:
     ``unbacked_ads`` how many more ads the user report claims than the impression report shows.
     """
     device = "advertising_id"
-    day, hour = day_of("event_timestamp"), F.hour("event_timestamp")
+    day = day_of("event_timestamp")
+    hour = F.hour("event_timestamp")
     minutes = materialize(
         impressions.where(is_trackable())
         .withColumns({"day": day, "hour": hour, "minute": time_slot("event_timestamp", 60)})

@@ -54,7 +54,8 @@ def learn_offers(impressions: DataFrame, stats: DataFrame) -> DataFrame:
     ads, log_sum, squares, asked, filled = map(F.col, figures)
     cells = stack([prices, requests]).groupBy(*cell).agg(*totals(*figures)).where(ads > 0)
 
-    market, instance = Window.partitionBy(*_MARKET), Window.partitionBy("ad_format", *_INSTANCE)
+    market = Window.partitionBy(*_MARKET)
+    instance = Window.partitionBy("ad_format", *_INSTANCE)
 
     def pooled(amount: Column, weight: Column) -> Column:
         return ratio(F.sum(amount).over(instance), F.sum(weight).over(instance))
@@ -91,7 +92,8 @@ def plan_waterfalls(offers: DataFrame) -> DataFrame:
     )
 
     def put_on_top(below: Column, offer: Column) -> Column:
-        floored, unfloored = below[0]["floored"], below[0]["unfloored"]
+        floored = below[0]["floored"]
+        unfloored = below[0]["unfloored"]
         value = _value(
             floored + offer["fill_rate"] * _gain(offer["bids"], floored),
             unfloored + offer["fill_rate"] * (offer["mean_ecpm"] - unfloored),
@@ -101,7 +103,8 @@ def plan_waterfalls(offers: DataFrame) -> DataFrame:
     # A list holds the instances set up for one market, however many ads they served.
     lists = offers.groupBy(*_MARKET).agg(F.sort_array(F.collect_list(line)).alias("bottom_up"))
     values = F.aggregate("bottom_up", F.array(_value(F.lit(0.0), F.lit(0.0))), put_on_top)
-    here, below = F.col("values")[F.col("at")], F.col("values")[F.col("at") + 1]
+    here = F.col("values")[F.col("at")]
+    below = F.col("values")[F.col("at") + 1]
     return (
         lists.withColumn("values", values)
         .select("*", F.posexplode(F.reverse("bottom_up")).alias("at", "line"))

@@ -55,7 +55,8 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
 
     folder = Scratch(ties.sparkSession, parent=scratch.path).path
     found = sources.select("node", F.col("node").alias("source")).distinct()
-    reader, previous = ties.sparkSession.read.schema(found.schema), found.limit(0)
+    reader = ties.sparkSession.read.schema(found.schema)
+    previous = found.limit(0)
     for hops in count():
         found.write.parquet(f"{folder}/hops={hops}")
         frontier = reader.parquet(f"{folder}/hops={hops}")
@@ -65,7 +66,8 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
         crossed = frontier.join(ties, "node").groupBy("tie").agg(nearest)
         reached = scratch.keep(crossed).join(ties, "tie").groupBy("node").agg(nearest)
         # In an undirected graph, a level can only lead back to itself and the one before it.
-        found, previous = reached.join(frontier.union(previous), "node", "left_anti"), frontier
+        found = reached.join(frontier.union(previous), "node", "left_anti")
+        previous = frontier
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def changes_per_day(traced: DataFrame) -> DataFrame:
     ``moved_in`` lay under another. ``rows_imported`` counts the keys' batch rows, and
     ``change_micros`` is how far their revenue moved. ``moved_out`` counts keys that left the day.
     """
-    offered, stored = traced.where(F.col("batch_rows") > 0), F.col("was_stored")
+    offered = traced.where(F.col("batch_rows") > 0)
+    stored = F.col("was_stored")
     same_day = F.col("stored_date").eqNullSafe(F.col("date"))
     flows = offered.groupBy("appKey", "date", "stored_date").agg(
         F.sum("batch_rows").alias("rows_imported"),

@@ -49,6 +49,9 @@ class Apps:
         pairs = self.pairs(spark, [report])
         return pairs.where(F.col("table_name").isNotNull()).drop("report_name")
 
+    def only_listed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("appKey").isin(sorted(self.listed)))
+
     def route(self, rows: DataFrame, report: Report) -> DataFrame:
         """Keep the rows of listed apps that have a destination, and add it as ``table_name``."""
         return rows.join(self.mapped(rows.sparkSession, report), "appKey")

@@ -21,7 +21,8 @@ def resolve_load_window(spark: SparkSession, data_dir: str, run_day: date = RUN_
     that claims days which the stored rows do not have; a run would skip them.
     """
     snapshot = Snapshot(spark, data_dir)
-    pair, log = ["report_name", "appKey"], snapshot.import_log
+    pair = ["report_name", "appKey"]
+    log = snapshot.import_log
     report_marks = log.groupBy("report_name").agg(F.max("data_date").alias("report_mark"))
     stored = stack_reports(snapshot.all_stored(), "appKey", "date")
     newest = stored.groupBy(*pair).agg(F.max("date").alias("newest_stored"))
@@ -50,7 +51,8 @@ def lookup_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``routing`` is ``routed``, ``unmapped`` (listed, but not in the registry) or ``unlisted``.
     """
-    snapshot, pair = Snapshot(spark, data_dir), ["report_name", "appKey"]
+    snapshot = Snapshot(spark, data_dir)
+    pair = ["report_name", "appKey"]
     current = {report: snapshot.current(report) for report in REPORTS}
     held = (
         stack_reports(current, "appKey", "date", "revenue")

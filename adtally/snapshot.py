@@ -17,6 +17,7 @@ from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA
 from adtally.sources.landed import LandedFeed
 from adtally.sources.stats_answers import RESPONSE_SCHEMA
 from adtally.storage.journal import LOG_SCHEMA
+from adtally.storage.warehouse import Warehouse
 
 # The day that the ready-made jobs take for today unless they are given another.
 RUN_DAY = date(2024, 3, 5)
@@ -26,13 +27,19 @@ ROW_TABLES = {STATS: "stats_rows", IMPRESSIONS: "impression_rows", USERS: "user_
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Reads ``<path>/<table>.parquet``, a file or a folder, always with its declared schema."""
+    """Reads ``<path>/<table>.parquet``, a file or a folder, always with its declared schema.
+
+    The folder may be a warehouse, whose destinations and log then stand in for the tables of
+    stored rows and ``import_log``. They hold current rows only, so nothing has to be deduplicated.
+    """
 
     spark: SparkSession
     path: str
 
     def stored(self, report: Report) -> DataFrame:
         """All that past loads appended, repeats and older versions included."""
+        if self._is_warehouse:
+            return Warehouse(self.spark, self.path).destinations(report).read().drop("table_name")
         return self._table(ROW_TABLES[report], report.schema)
 
     def all_stored(self) -> dict[Report, DataFrame]:
@@ -40,7 +47,8 @@ class Snapshot:
 
     def current(self, report: Report) -> DataFrame:
         """The newest version of each stored row."""
-        return keep_latest(self.stored(report), report)
+        rows = self.stored(report)
+        return rows if self._is_warehouse else keep_latest(rows, report)
 
     @property
     def responses(self) -> DataFrame:
@@ -56,6 +64,8 @@ class Snapshot:
 
     @property
     def import_log(self) -> DataFrame:
+        if self._is_warehouse:
+            return Warehouse(self.spark, self.path).log.read().drop("load_id")
         return self._table("import_log", LOG_SCHEMA)
 
     @cached_property
@@ -69,5 +79,9 @@ class Snapshot:
             self._table("app_registry", "appKey string, report_name string, table_name string"),
         )
 
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        return Warehouse(self.spark, self.path).exists()
+
     def _table(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")

@@ -63,7 +63,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
     single row ``no_header``.
     """
     carried = [name for name in files.columns if name != "body"]
-    fields, positions = F.col("_fields"), F.col("_positions")
+    fields = F.col("_fields")
+    positions = F.col("_positions")
     # Each text gets a column of its own; repeated inline, they outgrow what the JVM will compile.
     texts = {
         f"_{name}": empty_as_null(F.get(fields, positions[at])) for at, name in enumerate(_TYPES)
@@ -107,7 +108,8 @@ def read_details(
     report: Report, manifests: DataFrame, files: DataFrame, scratch: Scratch
 ) -> Fetched:
     """The rows of the report's sound manifests, stamped with their app, day and time of pull."""
-    own, reason = manifests.where(F.col("report_name") == report.name), F.col("reason")
+    own = manifests.where(F.col("report_name") == report.name)
+    reason = F.col("reason")
     lines = scratch.keep(
         manifest_lines(own, files, scratch).select(
             F.col("manifest_id").alias("answer_id"),
@@ -146,7 +148,9 @@ def _data_lines(files: DataFrame, carried: list[str]) -> DataFrame:
     ``_width`` counts the header's names, and ``_positions`` tells where each known column first
     occurs among them, from 0; a missing one is at -1.
     """
-    first_line, header, line = F.col("_lines")[0], F.col("_header"), F.col("line")
+    first_line = F.col("_lines")[0]
+    header = F.col("_header")
+    line = F.col("line")
 
     def position(name: Column) -> Column:
         return (F.array_position(header, name) - 1).cast("int")

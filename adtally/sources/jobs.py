@@ -73,7 +73,8 @@ def load_csv_append(
 
     The second set has the anonymous header ``c1, c2, ...``, which such a load never looks at.
     """
-    rows, folder = Snapshot(spark, data_dir).stored(USERS), Scratch(spark).path
+    rows = Snapshot(spark, data_dir).stored(USERS)
+    folder = Scratch(spark).path
     early = day_of("import_time") < second_load_from
     anonymous = [f"c{number}" for number in range(1, len(rows.columns) + 1)]
     sets = {"first": rows.where(early), "second": rows.where(~early).toDF(*anonymous)}
@@ -88,7 +89,8 @@ def gzip_folder_window_scan(
     spark: SparkSession, data_dir: str, run_day: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Archive all impression pulls as gzip CSV, and read back the run day's lookback window."""
-    archive, run = Scratch(spark).path, Run(run_day)
+    archive = Scratch(spark).path
+    run = Run(run_day)
     archive_pulls(Snapshot(spark, data_dir).stored(IMPRESSIONS), IMPRESSIONS, archive)
     return read_archive(spark, archive, IMPRESSIONS, run.earliest_day(IMPRESSIONS), run.last_day)
 

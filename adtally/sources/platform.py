@@ -41,7 +41,7 @@ METRICS = (
 
 @dataclass(frozen=True)
 class PlatformFeed:
-    """Fetches reports with Spark tasks, at most ``connections`` at a time.
+    """Fetches reports with Spark tasks, at most ``connections`` at a time for each report.
 
     ``report_urls`` gives the endpoint of each report by its name. Answers are written to scratch
     space before they are parsed, so reading the result never asks the platform again. Files are
@@ -85,7 +85,8 @@ class PlatformFeed:
         Every action on the result sends the requests anew.
         """
         calls = requests.select("appKey", "date", self._request_url(report).alias("url"))
-        answers, answer_id = self._call(calls, with_token=True), F.xxhash64("url", "pulled_at")
+        answers = self._call(calls, with_token=True)
+        answer_id = F.xxhash64("url", "pulled_at")
         if report is STATS:
             days = [F.col("date").alias("start_date"), F.col("date").alias("end_date")]
             asked = [answer_id.alias("response_id"), "appKey", *days]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import gzip
 import json
+import logging
 import time
-import urllib.error
 import urllib.request
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http import HTTPStatus
+from http.client import HTTPException, HTTPResponse
 from typing import Protocol
+from urllib.error import HTTPError
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,11 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class HttpsTransport:
-    """The default transport. Backs off and tries again when the platform is busy or unreachable."""
+    """The default transport. Backs off and tries again when a host is busy or unreachable.
+
+    A URL that cannot be had gives an error answer, not an exception, so that it fails only the load
+    that needs it.
+    """
 
     timeout_seconds: float = 300
     attempts: int = 4
@@ -57,28 +63,36 @@ class HttpsTransport:
     def __call__(self, url: str, headers: Mapping[str, str]) -> Answer:
         # File URLs come out of manifests, which must not be able to point at a worker's own disk.
         if not url.lower().startswith("https://"):
-            raise ValueError("only https URLs can be requested")
-        for attempt in range(self.attempts - 1):
-            try:
-                answer = self._send(url, headers)
-                if answer.status < 500 and answer.status != HTTPStatus.TOO_MANY_REQUESTS:
-                    return answer
-            except OSError:
-                pass
-            time.sleep(self.first_pause_seconds * 2**attempt)
-        return self._send(url, headers)
+            return _answer(HTTPStatus.BAD_REQUEST)
+        answer = self._send(url, headers)
+        for retry in range(self.attempts - 1):
+            if answer.status < 500 and answer.status != HTTPStatus.TOO_MANY_REQUESTS:
+                break
+            time.sleep(self.first_pause_seconds * 2**retry)
+            answer = self._send(url, headers)
+        return answer
 
     def _send(self, url: str, headers: Mapping[str, str]) -> Answer:
+        try:
+            with self._open(url, headers) as response:
+                return _answer(response.status, response.read())
+        except (OSError, HTTPException, ValueError) as error:
+            # The error's text may quote a signed URL or a header, so only its kind is logged.
+            logging.getLogger(__name__).warning("a request failed with %s", type(error).__name__)
+            return _answer(HTTPStatus.SERVICE_UNAVAILABLE)
+
+    def _open(self, url: str, headers: Mapping[str, str]) -> HTTPResponse | HTTPError:
         request = urllib.request.Request(url)
         for name, value in headers.items():
             request.add_unredirected_header(name, value)
         try:
-            response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
-        except urllib.error.HTTPError as error:
-            response = error
-        with response:
-            now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-            return Answer(response.status, response.read(), now)
+            return urllib.request.urlopen(request, timeout=self.timeout_seconds)
+        except HTTPError as refusal:
+            return refusal
+
+
+def _answer(status: int, content: bytes = b"") -> Answer:
+    return Answer(int(status), content, datetime.now(UTC).replace(tzinfo=None, microsecond=0))
 
 
 class LoginError(RuntimeError):

@@ -64,7 +64,9 @@ def read_stats(responses: DataFrame, scratch: Scratch) -> Fetched:
     A record without elements gives one row with null figures. Absent fields and empty strings
     become null and unknown fields are dropped. Every body is parsed once, with no shuffle.
     """
-    record, element, reason = F.col("record"), F.col("element"), F.col("reason")
+    record = F.col("record")
+    element = F.col("element")
+    reason = F.col("reason")
     flat = scratch.keep(
         check_responses(responses)
         .withColumn("record", F.explode_outer("records"))

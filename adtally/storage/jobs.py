@@ -62,7 +62,8 @@ def upsert_touched_days(
 
 def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the user table by upserting its past loads week by week, recording each step."""
-    rows, folder = Snapshot(spark, data_dir).stored(USERS), Scratch(spark).path
+    rows = Snapshot(spark, data_dir).stored(USERS)
+    folder = Scratch(spark).path
     table = ReportTable(spark, f"{folder}/table", USERS)
     import_log = ImportLog(spark, f"{folder}/import_log")
     steps = [local_frame(spark, [], _REPLAY_STEP)]

@@ -27,10 +27,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._log_path = f"{root}/import_log"
+
+    def exists(self) -> bool:
+        """Whether anything has been loaded here and logged."""
+        return SharedPath(self.spark, self._log_path).exists()
 
     @property
     def log(self) -> ImportLog:
-        return ImportLog(self.spark, f"{self.root}/import_log")
+        return ImportLog(self.spark, self._log_path)
 
     @property
     def rejects(self) -> Journal:

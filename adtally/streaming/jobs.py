@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.ingest.jobs import adopt
+from adtally.ingest.adoption import adopt
 from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.snapshot import Snapshot
 from adtally.storage.scratch import Scratch
@@ -19,7 +19,8 @@ from adtally.streaming.restatements import RestatedRevenue
 
 def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert stats answers into each app's table as they arrive."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse(spark, Scratch(spark).path)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse(spark, Scratch(spark).path)
     replay(
         lambda answers: loads.load_stats_answers(answers, warehouse, snapshot.apps, "stats"),
         (snapshot.responses, "pulled_at"),
@@ -29,7 +30,8 @@ def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert arriving impression rows into each app's table, the newest winning across days."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse(spark, Scratch(spark).path)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse(spark, Scratch(spark).path)
     replay(
         lambda rows: loads.load_rows(rows, IMPRESSIONS, warehouse, snapshot.apps, "impressions"),
         (snapshot.stored(IMPRESSIONS), "import_time"),
@@ -39,7 +41,8 @@ def stream_ingest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load user-level files into the existing tables whenever their manifest arrives."""
-    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse(spark, Scratch(spark).path)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Warehouse(spark, Scratch(spark).path)
     adopt(snapshot, warehouse, [USERS])
     replay(
         lambda manifests: loads.load_manifests(
@@ -47,7 +50,7 @@ def stream_ingest_user(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         (snapshot.manifests, "manifest_id"),
     )
-    return warehouse.destinations(USERS).read()
+    return snapshot.apps.only_listed(warehouse.destinations(USERS).read())
 
 
 def stream_restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

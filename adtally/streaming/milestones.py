@@ -48,7 +48,8 @@ class ImpressionMilestones:
         return self.reached.latest()
 
     def _advance(self, ads: DataFrame, batch_id: int) -> None:
-        depth, ad = max(self._milestones), ["event_timestamp", "fingerprint"]
+        depth = max(self._milestones)
+        ad = ["event_timestamp", "fingerprint"]
         position = F.row_number().over(Window.partitionBy(*_VIEWER).orderBy(*ad))
         with Scratch(self._spark) as scratch:
             # With the filter straight after the ranking, each task passes on only its earliest.

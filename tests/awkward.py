@@ -28,7 +28,10 @@ from adtally.reports import (
 )
 from adtally.snapshot import ROW_TABLES
 
-_TEXT, _DAY, _TIME, _ID = pa.string(), pa.date32(), pa.timestamp("us"), pa.int64()
+_TEXT = pa.string()
+_DAY = pa.date32()
+_TIME = pa.timestamp("us")
+_ID = pa.int64()
 _ANSWER = {"pulled_at": _TIME, "status_code": pa.int32(), "body": _TEXT}
 _SCHEMAS = {
     **{name: to_arrow_schema(report.schema) for report, name in ROW_TABLES.items()},
@@ -186,14 +189,17 @@ def _responses(random: Random, stored: list[dict]) -> Iterator[dict]:
 
 
 def _manifests_and_files(random: Random, tables: dict) -> tuple[list[dict], list[dict]]:
-    manifests, files = [], []
+    manifests = []
+    files = []
     broken = [None, "", '{"urls": ["a"', '{"code": 1, "urls": []}', '{"urls": [null]}', "[]"]
     for number in range(200):
         report = random.choice(DETAIL_REPORTS)
         stored = tables[ROW_TABLES[report]]
-        app, day = random.choice(_APPS), date(2024, 3, 4) - timedelta(days=random.randrange(15))
+        app = random.choice(_APPS)
+        day = date(2024, 3, 4) - timedelta(days=random.randrange(15))
         troubled = (app == "A b/c=%" and day.day % 4 == 2) or day.day in (4, 19)
-        pulled_at, urls = _pull(random, day), []
+        pulled_at = _pull(random, day)
+        urls = []
         for part in range(random.randrange(3)):
             rows = [row for row in stored if row["appKey"] == app and random.random() < 0.02]
             urls += [f"https://files.invalid/{number}/{part}?x=é"] * _rarely(random, [0, 2], 1)
@@ -223,7 +229,8 @@ def _manifests_and_files(random: Random, tables: dict) -> tuple[list[dict], list
 def _file(random: Random, report: Report, rows: list[dict], damaged: bool) -> str | None:
     declared = report.file_columns
     header = random.choice([declared, declared[::-1], declared[1:], ["more", *declared, "revenue"]])
-    ending, text = random.choice(["\n", "\r\n", "\n\n"]), io.StringIO()
+    ending = random.choice(["\n", "\r\n", "\n\n"])
+    text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     for row in rows:
         shown = row["event_timestamp"]

@@ -43,7 +43,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal up to row order and floating-point noise."""
-    actual, expected = _ordered(actual), _ordered(expected)
+    actual = _ordered(actual)
+    expected = _ordered(expected)
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -53,9 +53,11 @@ def test_mix_factors_are_the_same_when_the_totals_are_spread_out(spark, awkward,
 
 
 def test_burst_neighbourhood_equals_a_plain_search(snapshot):
-    minutes, ties = defaultdict(set), defaultdict(set)
+    minutes = defaultdict(set)
+    ties = defaultdict(set)
     for row in snapshot.stored(IMPRESSIONS).collect():
-        device, shown = row.advertising_id, row.event_timestamp
+        device = row.advertising_id
+        shown = row.event_timestamp
         if device in (None, "", ZERO_ID):
             continue
         if shown:
@@ -65,7 +67,8 @@ def test_burst_neighbourhood_equals_a_plain_search(snapshot):
         if row.advertising_vendor_id not in (None, "", ZERO_ID):
             ties[device].add(("vendor", row.advertising_vendor_id))
     level = {device: device for (device, _), times in minutes.items() if len(times) >= 12}
-    expected, hops = {}, 0
+    expected = {}
+    hops = 0
     while level:
         expected |= {device: (device, hops, source) for device, source in level.items()}
         offers = {
@@ -73,7 +76,8 @@ def test_burst_neighbourhood_equals_a_plain_search(snapshot):
             for device, own in ties.items()
             if device not in expected
         }
-        level, hops = {device: min(found) for device, found in offers.items() if found}, hops + 1
+        level = {device: min(found) for device, found in offers.items() if found}
+        hops = hops + 1
 
     assert hops > 2
     result = jobs.burst_neighbourhood(snapshot.spark, snapshot.path)
@@ -83,7 +87,8 @@ def test_burst_neighbourhood_equals_a_plain_search(snapshot):
 @pytest.mark.parametrize("size", ["awkward", "large"])
 def test_reach_is_close_to_the_exact_count(spark, request, size):
     folder = request.getfixturevalue(size)
-    days, devices = defaultdict(set), defaultdict(set)
+    days = defaultdict(set)
+    devices = defaultdict(set)
     rows = Snapshot(spark, folder).stored(USERS).dropna(subset="advertising_id")
     for day, app, network, device in values(rows, "date", "appKey", "ad_network", "advertising_id"):
         week = day - timedelta(days=day.weekday())
@@ -101,7 +106,8 @@ def test_reach_is_close_to_the_exact_count(spark, request, size):
 
 @pytest.mark.parametrize("size", ["awkward", "large"])
 def test_price_quantiles_are_close_in_rank(spark, request, size):
-    folder, groups = request.getfixturevalue(size), defaultdict(list)
+    folder = request.getfixturevalue(size)
+    groups = defaultdict(list)
     rows = Snapshot(spark, folder).current(IMPRESSIONS).dropna(subset="revenue")
     for *group, price in rows.select("ad_network", "ad_unit", "country", "revenue").collect():
         groups[tuple(group)].append(price)
@@ -110,7 +116,8 @@ def test_price_quantiles_are_close_in_rank(spark, request, size):
 
     assert_same_rows([row[:4] for row in result], [(*k, len(v)) for k, v in groups.items()])
     for row in result:
-        group, count = groups[row[:3]], row[3]
+        group = groups[row[:3]]
+        count = row[3]
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), row[4:], strict=True):
             first = sum(price < estimate for price in group) + 1
             last = sum(price <= estimate for price in group)

@@ -5,7 +5,7 @@ from adtally.cli import main
 from adtally.definitions import definitions
 from adtally.reports import USERS
 from adtally.storage.warehouse import Warehouse
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, values
 
 
 def test_adopt_then_ingest_fills_the_warehouse_and_signals_unmapped_apps(spark, awkward, tmp_path):
@@ -13,7 +13,16 @@ def test_adopt_then_ingest_fills_the_warehouse_and_signals_unmapped_apps(spark,
     assert main(["adopt", *places]) == 0
     assert main(["ingest", *places, "--run-day", "2024-03-05", "--report", USERS.name]) == 1
     loaded = Warehouse(spark, str(tmp_path)).destinations(USERS).read()
-    assert_matches_sql(loaded, definitions()["ingest_user_report"], awkward)
+    listed = loaded.where("appKey <> 'unlisted'")
+    assert_matches_sql(listed, definitions()["ingest_user_report"], awkward)
+    assert listed.count() < loaded.count()
+
+
+def test_jobs_read_a_warehouse_as_they_read_a_snapshot(spark, awkward, tmp_path):
+    main(["adopt", "--data", awkward, "--warehouse", str(tmp_path)])
+    job = ready_made_jobs()["reconcile_three_reports"]
+    registered = job(spark, awkward).where("appKey <> 'unmapped'")
+    assert values(job(spark, str(tmp_path))) == values(registered)
 
 
 def test_an_inverted_range_writes_nothing(awkward, tmp_path):
@@ -29,6 +38,24 @@ def test_a_job_writes_its_result(spark, awkward, tmp_path):
     assert_matches_sql(spark.read.parquet(output), definitions()["daily_network_revenue"], awkward)
 
 
+@pytest.mark.parametrize(
+    ("job", "setting", "shown"),
+    [
+        ("resolve_load_window", "run_day=2025-06-10", "2025-06-08"),
+        ("breakdown_report", "breakdowns=att,adSource", "providerName"),
+        ("revenue_as_known_at", "closings=2024-02-10T08:30", "2024-02-10 08:30:00"),
+    ],
+)
+def test_job_arguments_are_read_by_their_type(spark, awkward, capsys, job, setting, shown):
+    main(["run", job, "--data", awkward, "--set", setting])
+    assert shown in capsys.readouterr().out
+
+
+def test_an_unknown_job_argument_is_refused(awkward):
+    with pytest.raises(ValueError, match="no argument 'day'"):
+        main(["run", "resolve_load_window", "--data", awkward, "--set", "day=2024-03-05"])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -52,7 +52,8 @@ def test_a_changed_header_fails_unless_fields_are_taken_by_position(spark, tmp_p
 
 
 def test_a_wrongly_typed_value_appends_nothing(spark, tmp_path):
-    staged, table = tmp_path / "staged", ReportTable(spark, str(tmp_path / "table"), USERS)
+    staged = tmp_path / "staged"
+    table = ReportTable(spark, str(tmp_path / "table"), USERS)
     table.append(report_rows(spark, USERS, {"user_id": "stored"}))
     export_csv(report_rows(spark, USERS, {"user_id": "good"}), str(staged))
     # Made up: text in place of the revenue.

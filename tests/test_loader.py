@@ -33,7 +33,8 @@ def march(day: int) -> date:
 
 def user_feed(spark, revenues: dict[tuple[str, int], str], pulled_at=PULL) -> LandedFeed:
     """One manifest per app and day of March, whose file has the same line twice."""
-    manifests, files = [], []
+    manifests = []
+    files = []
     for number, ((app, day), revenue) in enumerate(revenues.items()):
         body = json.dumps({"urls": [f"file-{number}"]})
         manifests.append((number, USERS.name, app, march(day), pulled_at, 200, body))
@@ -139,7 +140,8 @@ def test_a_run_logs_once_however_often_it_is_restarted(spark, warehouse):
     stored = report_rows(spark, USERS, {"appKey": "a", "user_id": "kept", "date": march(1)})
     warehouse.load("earlier", USERS, APPS.route(stored, USERS))
     loader = Loader(warehouse, user_feed(spark, {("a", 1): "1", ("a", 3): "3"}), APPS)
-    run, table = Run(TODAY), warehouse.destinations(USERS)
+    run = Run(TODAY)
+    table = warehouse.destinations(USERS)
 
     for stopping, rows in ((StopsWhilePublishing, 2), (StopsBeforeLogging, 3)):
         with pytest.raises(Stopped):

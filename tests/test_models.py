@@ -64,7 +64,8 @@ def test_device_value_beats_the_training_mean(spark, folder):
 
 
 def test_device_value_sees_only_the_first_three_days(spark, typical):
-    rows, days = Snapshot(spark, typical).current(USERS), (date(2024, 2, 7), date(2024, 2, 15))
+    rows = Snapshot(spark, typical).current(USERS)
+    days = (date(2024, 2, 7), date(2024, 2, 15))
     came = F.expr("min(date) OVER (PARTITION BY appKey, advertising_id)")
     changed = with_revenue_scaled(rows, (came > days[0]) & (F.datediff("date", came) >= 3))
     before, after = (predict_value(each, *days) for each in (rows, changed))
@@ -79,7 +80,8 @@ def test_device_value_is_zero_without_training_cases(spark):
 def test_device_value_learns_that_early_earners_go_on_earning(spark):
     rows = [{"advertising_id": odd, "revenue": 9.0} for odd in (None, ZERO_ID)]
     for number in range(60):
-        came, pace = date(2024, 2, 1 + number % 10), (0.001, 0.01, 0.1)[number % 3]
+        came = date(2024, 2, 1 + number % 10)
+        pace = (0.001, 0.01, 0.1)[number % 3]
         for age, revenue in ((0, pace), (1, None), (5, 3 * pace), (14, 99.0)):
             day = came + timedelta(days=age)
             rows.append({"advertising_id": f"d{number}", "date": day, "revenue": revenue})
@@ -112,7 +114,8 @@ def test_lapse_scores_separate_leavers_from_stayers(spark, folder):
     result = jobs.predict_device_lapse(spark, folder).toPandas()
 
     assert_same_rows(result.iloc[:, :4].values.tolist(), expected)
-    leavers, stayers = result.lapsed.sum(), (~result.lapsed).sum()
+    leavers = result.lapsed.sum()
+    stayers = (~result.lapsed).sum()
     rank_sum = result.lapse_probability.rank()[result.lapsed].sum()
     assert (rank_sum - leavers * (leavers + 1) / 2) / (leavers * stayers) >= 0.75
 
@@ -140,7 +143,8 @@ def test_imputed_prices_beat_the_mean_of_the_format(spark, folder):
 
 
 def test_imputed_prices_recover_the_factors_of_a_new_combination(spark):
-    formats, countries = {"banner": 1, "video": 20}, {"NA": 0.001, "": 0.003, None: 0.002}
+    formats = {"banner": 1, "video": 20}
+    countries = {"NA": 0.001, "": 0.003, None: 0.002}
     known = [
         {"ad_unit": unit, "country": country, "revenue": factor * price, "date": CUTOFF}
         for unit, factor in formats.items()
@@ -156,7 +160,8 @@ def test_imputed_prices_recover_the_factors_of_a_new_combination(spark):
 
 
 def test_imputed_prices_ignore_later_revenue(spark, typical):
-    rows, first_day = Snapshot(spark, typical).current(IMPRESSIONS), date(2024, 2, 22)
+    rows = Snapshot(spark, typical).current(IMPRESSIONS)
+    first_day = date(2024, 2, 22)
     changed = with_revenue_scaled(rows, F.col("date") >= first_day)
     before, after = (impute_prices(each, first_day).drop("revenue") for each in (rows, changed))
     assert_same_rows(values(before), values(after))
@@ -235,7 +240,8 @@ def test_waterfall_earns_what_it_promises_and_other_floors_earn_less(spark):
     plan = plan_waterfalls(offers).orderBy("position").collect()
 
     def earned(floor_factor: float) -> float:
-        random, paid = np.random.default_rng(0), np.zeros(400_000)
+        random = np.random.default_rng(0)
+        paid = np.zeros(400_000)
         for step in plan:
             fill_rate, location, spread = instances[step.instance_name]
             bids = random.lognormal(location, spread, paid.size)
@@ -250,7 +256,8 @@ def test_waterfall_earns_what_it_promises_and_other_floors_earn_less(spark):
 
 
 def test_learned_offers_predict_later_prices_better_than_raw_means(spark, typical):
-    snapshot, early = Snapshot(spark, typical), F.col("date") <= CUTOFF
+    snapshot = Snapshot(spark, typical)
+    early = F.col("date") <= CUTOFF
     offers = learn_offers(*(snapshot.current(each).where(early) for each in (IMPRESSIONS, STATS)))
     ads = current(spark, typical, IMPRESSIONS).query("revenue > 0")
     ads = ads.assign(

@@ -79,9 +79,11 @@ def test_conform_refuses_missing_columns_and_bad_values(spark):
 
 
 def test_running_total_carries_over_from_block_to_block(spark, many_small_tasks):
-    random, groups = Random(0), ["hot", "hot", None, "x"]
+    random = Random(0)
+    groups = ["hot", "hot", None, "x"]
     rows = [(random.choice(groups), n, random.randint(-5, 9)) for n in range(900)]
-    totals, expected = Counter(), []
+    totals = Counter()
+    expected = []
     for group, position, amount in reversed(rows):
         expected.append((group, position, amount, totals[group]))
         totals[group] += amount

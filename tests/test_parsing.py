@@ -149,10 +149,12 @@ def test_json_check_agrees_with_the_standard_library(spark, texts):
 
 
 def split_by_hand(line: str) -> list[str] | None:
-    fields, state = [""], "start"
+    fields = [""]
+    state = "start"
     for char in line:
         if state != "quoted" and char == ",":
-            fields, state = [*fields, ""], "start"
+            fields = [*fields, ""]
+            state = "start"
         elif char == '"' and state in ("start", "quoted"):
             state = "quoted" if state == "start" else "closed"
         elif (char == '"') != (state == "closed"):

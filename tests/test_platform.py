@@ -15,6 +15,7 @@ from adtally.ingest.loader import Loader
 from adtally.plans.apps import Apps
 from adtally.plans.windows import Run
 from adtally.reports import REPORTS, STATS, USERS
+from adtally.session import local_frame
 from adtally.sources.platform import PlatformFeed
 from adtally.sources.platform_client import (
     Answer,
@@ -141,7 +142,8 @@ def test_https_transport_tries_again_and_keeps_headers_from_redirects(monkeypatc
     def refusal(status: int) -> urllib.error.HTTPError:
         return urllib.error.HTTPError(HOST, status, "refused", {}, io.BytesIO(b"why"))
 
-    errors, sent = iter([TimeoutError(), refusal(503), refusal(404)]), []
+    errors = iter([TimeoutError(), refusal(503), refusal(404)])
+    sent = []
 
     def urlopen(request, timeout):
         sent.append(request)
@@ -151,5 +153,21 @@ def test_https_transport_tries_again_and_keeps_headers_from_redirects(monkeypatc
     answer = HttpsTransport(first_pause_seconds=0)(HOST, BEARER)
     assert (answer.status, answer.text(), len(sent)) == (404, "why", 3)
     assert sent[0].unredirected_hdrs == BEARER and not sent[0].headers
-    with pytest.raises(ValueError, match="only https"):
-        HttpsTransport()("file:///etc/hostname", {})
+
+
+def test_https_transport_turns_what_it_cannot_get_into_an_error_answer(monkeypatch):
+    sent = []
+
+    def urlopen(request, timeout):
+        sent.append(request.full_url)
+        raise ConnectionResetError
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    transport = HttpsTransport(attempts=2, first_pause_seconds=0)
+    assert [transport(url, {}).status for url in (HOST, "file:///etc/hostname")] == [503, 400]
+    assert sent == [HOST, HOST]
+
+
+def test_the_default_transport_reaches_executors(spark):
+    manifest = local_frame(spark, [('{"urls": ["file:///etc/hostname"]}',)], "body string")
+    assert PlatformFeed(f"{HOST}/login", {}, KEYS).download(manifest).collect() == []

@@ -27,7 +27,8 @@ class Inbox:
     """Folders that a streaming job reads, and its checkpoint."""
 
     def __init__(self, spark, folder: Path) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark = spark
+        self.folder = folder
 
     def deliver(self, job, *frames) -> None:
         """Add one frame to each input and let the job catch up."""
@@ -99,7 +100,8 @@ def test_changelog_reads_on_from_its_last_full_copy(spark, output):
     names = [None, "a", "b", "a", "c", "a", "d"]
     for batch_id, name in enumerate(names):
         changelog.publish(local_frame(spark, [(name, batch_id)], changelog.schema), batch_id)
-    latest, keys = changelog.latest(), local_frame(spark, [(None,), ("a",)], "name string")
+    latest = changelog.latest()
+    keys = local_frame(spark, [(None,), ("a",)], "name string")
     assert values(latest) == [(None, 0), ("a", 5), ("b", 2), ("c", 4), ("d", 6)]
     assert {Path(file).parent.name for file in latest.inputFiles()} == {"batch_id=5", "batch_id=6"}
     assert values(changelog.before(5, keys)) == [(None, 0), ("a", 3)]

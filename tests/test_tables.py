@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ def test_missing_and_new_tables_read_as_empty_with_their_schema(spark, tmp_path)
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 def test_upserts_in_any_order_equal_one_deduplication(spark, awkward, tmp_path, report):
-    rows, table = Snapshot(spark, awkward).stored(report), ReportTable(spark, str(tmp_path), report)
+    rows = Snapshot(spark, awkward).stored(report)
+    table = ReportTable(spark, str(tmp_path), report)
     for share in (2, 0, 1, 0):
         table.upsert(rows.where(F.pmod(F.xxhash64("date", "import_time"), F.lit(3)) == share))
     assert values(table.read()) == values(keep_latest(rows, report))
@@ -138,6 +140,14 @@ def test_rollup_refreshes_only_touched_days_and_ignores_a_repeated_load(spark, t
     assert days_of(before & data_files(tmp_path)) == {1}
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert checkpoint_root(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark, tmp_path):
     assert Scratch(spark).path.startswith(checkpoint_root(spark))
     (tmp_path / "other").mkdir()
