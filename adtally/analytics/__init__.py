@@ -2,5 +2,5 @@
 
 Functions take current rows, as a warehouse holds them or as ``keep_latest`` returns them, unless
 they say that versions do not matter. Rows are summed up before any window function sees them, so
-a window spans days, networks or instances, never a device's or an app's raw rows.
+no window spans a device's or an app's raw rows.
 """

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import day_of, reversed_time
-from adtally.functions.identifiers import has_device_id, is_trackable, is_zero_id
+from adtally.functions.identifiers import (
+    VIEWER,
+    has_device_id,
+    is_trackable,
+    is_zero_id,
+    per_viewer,
+)
 from adtally.functions.measures import ratio, revenue_micros, total, totals
 from adtally.operators.frames import fill_days, stack
 from adtally.storage.scratch import materialize
 
-_VIEWER = ["appKey", "advertising_id"]
 _ACTIVE_SPANS = (1, 7, 28)
 
 
 def device_days(users: DataFrame) -> DataFrame:
     """One row per app, device and day, with the device's ``first_date`` in the app."""
-    days = users.groupBy(*_VIEWER, "date").agg(*totals("impressions"), revenue_micros())
-    return days.withColumn("first_date", F.min("date").over(Window.partitionBy(*_VIEWER)))
+    days = users.groupBy(*VIEWER, "date").agg(*totals("impressions"), revenue_micros())
+    return days.withColumn("first_date", F.min("date").over(per_viewer()))
 
 
 def daily_revenue_per_device(users: DataFrame) -> DataFrame:
@@ -46,9 +51,9 @@ def rolling_active_devices(users: DataFrame) -> DataFrame:
     day = F.col("date")
     visits = (
         users.where(has_device_id())
-        .select(*_VIEWER, day)
+        .select(*VIEWER, day)
         .distinct()
-        .withColumn("pause", F.datediff(F.lead(day).over(_in_time(*_VIEWER)), day))
+        .withColumn("pause", F.datediff(F.lead(day).over(per_viewer().orderBy(day)), day))
         .groupBy("appKey", day, F.least("pause", F.lit(max(_ACTIVE_SPANS))).alias("pause"))
         .count()
     )
@@ -113,7 +118,7 @@ def cross_app_overlap(users: DataFrame) -> DataFrame:
     """
     routes = materialize(
         users.where(is_trackable())
-        .groupBy(*_VIEWER)
+        .groupBy(*VIEWER)
         .agg(F.min("date").alias("date"))
         .withColumn("turn", F.dense_rank().over(_in_time("advertising_id")))
         .groupBy("advertising_id")
@@ -153,15 +158,16 @@ def revenue_by_country(users: DataFrame, impressions: DataFrame) -> DataFrame:
     sightings = (
         impressions.where(is_trackable())
         .dropna(subset=["event_timestamp", "country"])
-        .groupBy(*_VIEWER, day_of("event_timestamp").alias("date"))
+        .groupBy("advertising_id", "appKey", day_of("event_timestamp").alias("date"))
         .agg(last_sighting["country"].alias("country"))
     )
-    earnings = users.groupBy(*_VIEWER, "date").agg(
+    earnings = users.groupBy(*VIEWER, "date").agg(
         F.count("*").alias("row_count"), *totals("impressions"), revenue_micros()
     )
+    last_known = F.last("country", ignorenulls=True).over(per_viewer().orderBy("date"))
     return (
         stack([sightings, earnings])
-        .withColumn("country", F.last("country", ignorenulls=True).over(_in_time(*_VIEWER)))
+        .withColumn("country", last_known)
         .where(F.col("row_count").isNotNull())
         .groupBy("appKey", "date", "country")
         .agg(*totals("row_count", "impressions", "revenue_micros"))

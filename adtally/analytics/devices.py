@@ -20,7 +20,8 @@ def top_devices(users: DataFrame, top: int = 100) -> DataFrame:
         .agg(*totals("impressions"), revenue_micros())
     )
     best_first = Window.partitionBy("appKey").orderBy(F.desc("revenue_micros"), "advertising_id")
-    # With the filter straight after the ranking, each task passes on only its own leaders.
+    # With the filter straight after the ranking, each task passes on only its own leaders, as
+    # long as `top` is within spark.sql.optimizer.windowGroupLimitThreshold.
     ranked = devices.withColumn("device_rank", F.row_number().over(best_first))
     leaders = ranked.where(F.col("device_rank") <= top)
     apps = devices.groupBy("appKey").agg(F.sum("revenue_micros").alias("app_micros"))

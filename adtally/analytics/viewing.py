@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import day_of, time_slot
-from adtally.functions.identifiers import has_device_id, is_trackable
+from adtally.functions.identifiers import VIEWER, has_device_id, is_trackable, per_viewer
 from adtally.functions.measures import ecpm, or_zero, revenue_micros, totals
 from adtally.operators.running import running_total
 
-_VIEWER = ["appKey", "advertising_id"]
-
 
 def sessions(impressions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     """Cut each device's impressions into sessions wherever more than the pause lies between two.
@@ -27,7 +25,7 @@ def sessions(impressions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     slot = time_slot("event_timestamp", pause_seconds)
     stretches = (
         _timed(impressions)
-        .groupBy(*_VIEWER, slot, "ad_network")
+        .groupBy(*VIEWER, slot, "ad_network")
         .agg(
             F.min("event_timestamp").alias("start"),
             F.max("event_timestamp").alias("end"),
@@ -35,12 +33,12 @@ def sessions(impressions: DataFrame, pause_seconds: int = 1800) -> DataFrame:
             revenue_micros(),
         )
     )
-    in_time = Window.partitionBy(*_VIEWER).orderBy("start")
+    in_time = per_viewer().orderBy("start")
     last_ad = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         stretches.withColumn("opens", F.col("start") - last_ad > timedelta(seconds=pause_seconds))
         .withColumn("session", F.count_if("opens").over(in_time))
-        .groupBy(*_VIEWER, "session")
+        .groupBy(*VIEWER, "session")
         .agg(
             F.min("start").alias("session_start"),
             F.max("end").alias("session_end"),
@@ -66,7 +64,7 @@ def ecpm_by_depth(impressions: DataFrame) -> DataFrame:
             F.count("*").alias("impressions"), F.count("revenue").alias("priced"), revenue_micros()
         )
     )
-    day = Window.partitionBy(*app_format, "advertising_id", day_of("event_timestamp"))
+    day = Window.partitionBy("advertising_id", *app_format, day_of("event_timestamp"))
     so_far = F.sum("impressions").over(day.orderBy("event_timestamp"))
     depths = (
         instants.withColumn("depth", so_far - F.col("impressions") + 1)
@@ -85,7 +83,7 @@ def bursts(impressions: DataFrame, seconds: int = 60, least_rate: int = 10) -> D
     span = timedelta(seconds=seconds)
     slice_seconds = 60 * seconds
     ads = _timed(impressions)
-    instants = ads.groupBy(*_VIEWER, shown).agg(F.count("*").alias("ads"), revenue_micros())
+    instants = ads.groupBy(*VIEWER, shown).agg(F.count("*").alias("ads"), revenue_micros())
     # The end of each slice of the clock is copied into the next, which needs it to look back.
     own = time_slot(shown, slice_seconds)
     following = time_slot(shown + span, slice_seconds)
@@ -94,7 +92,7 @@ def bursts(impressions: DataFrame, seconds: int = 60, least_rate: int = 10) -> D
     def ads_until(bound: str) -> Column:
         return or_zero(
             F.expr(
-                "sum(ads) OVER (PARTITION BY appKey, advertising_id, slice "
+                "sum(ads) OVER (PARTITION BY advertising_id, appKey, slice "
                 f"ORDER BY event_timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
             )
         )
@@ -104,7 +102,7 @@ def bursts(impressions: DataFrame, seconds: int = 60, least_rate: int = 10) -> D
     return (
         sliced.withColumn("rate", recent)
         .where((rate >= least_rate) & (F.col("slice") == own))
-        .groupBy(*_VIEWER, day_of("event_timestamp").alias("event_day"))
+        .groupBy(*VIEWER, day_of("event_timestamp").alias("event_day"))
         .agg(
             F.sum("ads").alias("burst_impressions"),
             F.sum("revenue_micros").alias("burst_micros"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from adtally.functions.json_text import TEXT_MAP, parse_json, tag_strings, tagged_type, untag
-from adtally.functions.text import split_lines
+from adtally.functions.text import empty_as_null, split_lines
 from adtally.operators.frames import rows_with
 from adtally.plans.windows import Run, earliest_day
 from adtally.reports import DETAIL_REPORTS
@@ -40,7 +40,7 @@ def rows_pulled(requests: DataFrame, manifests: DataFrame, files: DataFrame) ->
     request = ["report_name", "appKey", "date"]
     requested = manifests.join(requests, request, "left_semi")
     lines = manifest_lines(requested, files, Scratch(files.sparkSession))
-    verdicts = lines.groupBy(*request, "pulled_at", "manifest_id").agg(
+    verdicts = lines.groupBy(*request, "manifest_id").agg(
         (F.count("reason") > 0).alias("bad"), F.count("*").alias("lines")
     )
     delivered = verdicts.groupBy(*request).agg(
@@ -92,13 +92,15 @@ def match_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
 def header_layouts(manifests: DataFrame, files: DataFrame) -> DataFrame:
     """The headers that each detail report's files come with, set against the declared one."""
     headers = files.select("url", split_lines(F.col("body")).alias("text")).select(
-        "url", F.col("text")[0].alias("header"), F.size(F.array_remove("text", "")).alias("lines")
+        "url",
+        empty_as_null(F.col("text")[0]).alias("header"),
+        F.size(F.array_remove("text", "")).alias("lines"),
     )
     layouts = (
         list_urls(_of_detail_reports(manifests))
         .select("report_name", "url")
         .distinct()
-        .join(headers.where(F.col("header") != ""), "url")
+        .join(rows_with(headers, "header"), "url")
         .groupBy("report_name", "header")
         .agg(F.count("*").alias("files"), F.sum(F.col("lines") - 1).alias("data_lines"))
     )

@@ -25,7 +25,7 @@ def version_history(stats: DataFrame) -> DataFrame:
     pulls = stats.groupBy(*by_key(STATS), "import_time").agg(
         F.max(F.struct(*STATS_MEASURES)).alias("figures")
     )
-    in_time = Window.partitionBy(*by_key(STATS)).orderBy("import_time")
+    in_time = Window.partitionBy("key_hash", *STATS.key).orderBy("import_time")
     changes = pulls.withColumn("before", F.lag("figures").over(in_time)).where(
         ~F.col("figures").eqNullSafe(F.col("before"))
     )

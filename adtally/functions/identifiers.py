@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # What a device reports in place of its id when its owner has refused tracking.
 ZERO_ID = "00000000-0000-0000-0000-000000000000"
 # The account of every player who has not signed in.
 GUEST_ACCOUNT = "guest"
+# A viewer is one device in one app.
+VIEWER = ["appKey", "advertising_id"]
+
+
+def per_viewer() -> WindowSpec:
+    """A window for each viewer. The device comes first, since Spark sorts fastest by that."""
+    return Window.partitionBy("advertising_id", "appKey")
 
 
 def has_device_id() -> Column:

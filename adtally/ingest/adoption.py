@@ -20,6 +20,8 @@ def adopt(snapshot: Snapshot, warehouse: Warehouse, reports: Sequence[Report] =
     Apps that are registered but not listed come along, so that their history is there if they
     are listed again.
     """
+    if warehouse.exists():
+        raise FileExistsError(f"{warehouse.root} already has an import log")
     tables = snapshot.apps.tables
     registered = Apps(frozenset(app for app, _ in tables), tables)
 

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.analytics.audience import device_days
-from adtally.functions.identifiers import is_trackable
+from adtally.functions.identifiers import VIEWER, is_trackable
 from adtally.functions.measures import log_scale, total
 from adtally.models.fitting import Features, classify, regress
 from adtally.storage.scratch import materialize
 
-_VIEWER = ["appKey", "advertising_id"]
 _EARLY_DAYS = 3
 _HORIZON_DAYS = 14
 _WEEK = 7
@@ -39,7 +38,7 @@ def predict_value(users: DataFrame, learn_until: date, predict_until: date) -> D
     cases = materialize(
         device_days(users.where(is_trackable()))
         .where(came <= predict_until)
-        .groupBy(*_VIEWER, came)
+        .groupBy(*VIEWER, came)
         .agg(
             F.greatest(later, F.lit(0)).alias("later_micros"),
             *(value.alias(name) for name, value in signals.items()),
@@ -56,7 +55,7 @@ def predict_value(users: DataFrame, learn_until: date, predict_until: date) -> D
     features = Features(numbers=[*signals, "old_hand"])
     predicted = F.expm1(F.greatest("prediction", F.lit(0))).alias("predicted_micros")
     return regress(training, cases.where(came > learn_until), features, ridge=0.1).select(
-        *_VIEWER, came, "later_micros", predicted
+        *VIEWER, came, "later_micros", predicted
     )
 
 
@@ -86,7 +85,7 @@ def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = 3) -> Da
         days.join(reporting, "appKey", "left_semi")
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .where(ago.between(-_WEEK, 2 * _WEEK - 1))
-        .groupBy(*_VIEWER, "first_date", "cutoff")
+        .groupBy(*VIEWER, "first_date", "cutoff")
         .agg(
             last_date.alias("last_date"),
             (F.count_if(ago < 0) == 0).alias("lapsed"),
@@ -98,5 +97,5 @@ def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = 3) -> Da
     training = cases.where(is_past).withColumn("label", F.col("lapsed").cast("double"))
     scored = classify(training, cases.where(~is_past), Features(numbers=list(signals)), ridge=0.01)
     return scored.select(
-        *_VIEWER, "last_date", "lapsed", F.col("probability").alias("lapse_probability")
+        *VIEWER, "last_date", "lapsed", F.col("probability").alias("lapse_probability")
     )

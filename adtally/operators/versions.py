@@ -23,11 +23,11 @@ def by_key(report: Report) -> list[Column | str]:
     """The business key, arranged for grouping.
 
     Spark sorts rows to compare versions, and is fast while the first column alone tells them apart.
-    A time does; any other key is led by its own hash. The key columns still decide what is equal.
+    A time does; any other key is led by its ``key_hash``. The key columns still decide equality.
     """
     if isinstance(report.schema[report.key[0]].dataType, TimestampNTZType):
         return list(report.key)
-    return [F.xxhash64(*report.key), *report.key]
+    return [F.xxhash64(*report.key).alias("key_hash"), *report.key]
 
 
 def keep_latest(rows: DataFrame, report: Report, within: Sequence[str] = ()) -> DataFrame:

@@ -113,12 +113,12 @@ def refresh_daily_rollup(
     return join_null_safe(compared, touched, ["date", "appKey"], "left").fillna(False)
 
 
-def rebuild_import_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_import_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover the loads from the stored rows, and write a log that adds those it was missing."""
     snapshot = Snapshot(spark, data_dir)
     loads = materialize(past_loads(snapshot.all_stored(), snapshot.import_log))
     completed = stack([snapshot.import_log, loads.where(~F.col("logged"))])
-    ImportLog(spark, Scratch(spark).path).record("rebuilt", completed)
+    ImportLog(spark, target or Scratch(spark).path).record("rebuilt", completed)
     return loads
 
 

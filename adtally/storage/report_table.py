@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -77,10 +77,17 @@ class ReportTable(DayTable):
             return materialize(changes_per_day(staged))
 
     def deduplicate(self) -> None:
-        """Rewrite the whole table so that only the newest version of each row remains."""
+        """Leave only the newest version of each row in the whole table.
+
+        A cheap count of key hashes comes first, so that days without repeats are not rewritten.
+        """
         self.recover()
-        rows = self.read()
-        self.replace(self.partitions_of(rows), keep_latest(rows, self.report, self.split_by))
+        keys = self.read().groupBy(*self.partition_by, self._key_hash()).count()
+        if self._keys_span_days:
+            all_days = Window.partitionBy("key_hash", *self.split_by)
+            keys = keys.withColumn("count", F.sum("count").over(all_days))
+        if days := self.partitions_of(keys.where(F.col("count") > 1)):
+            self.replace(days, keep_latest(self.read(days), self.report, self.split_by))
 
     def _affected_by(self, batch: DataFrame) -> set[str]:
         """The batch's own partitions, and those that hold other versions of its keys."""
@@ -97,12 +104,12 @@ class ReportTable(DayTable):
         keys = offered.select(*self.split_by, "key_hash").distinct()
         return delivered | self.partitions_of(elsewhere.join(keys, keys.columns, "left_semi"))
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*self.report.key).alias("key_hash")
+
     def _locations(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *self.partition_by,
-            day_of("event_timestamp").alias("shown_on"),
-            F.xxhash64(*self.report.key).alias("key_hash"),
-        )
+        shown_on = day_of("event_timestamp").alias("shown_on")
+        return rows.select(*self.partition_by, shown_on, self._key_hash())
 
     def _strays_among(self, rows: DataFrame) -> DataFrame:
         return self._locations(rows).where(~F.col("shown_on").eqNullSafe(F.col("date"))).distinct()

@@ -66,7 +66,7 @@ class Changelog:
 
     def _batches(self, kind: str) -> list[int]:
         names = SharedPath(self.spark, f"{self.path}/{kind}").children()
-        return sorted(int(name.removeprefix("batch_id=")) for name in names)
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch_id="))
 
     def _is_complete(self, batch_id: int) -> bool:
         return SharedPath(self.spark, f"{self._folder('full', batch_id)}/_SUCCESS").exists()

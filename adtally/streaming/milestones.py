@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adtally.functions.identifiers import is_trackable
+from adtally.functions.identifiers import VIEWER, is_trackable
 from adtally.reports import IMPRESSION_DIMENSIONS
 from adtally.storage.scratch import Scratch
 from adtally.streaming.changelog import Changelog
 
-_VIEWER = ["appKey", "advertising_id"]
 _EARLIEST = (
     "appKey string, advertising_id string, "
     "ads array<struct<event_timestamp: timestamp_ntz, fingerprint: bigint>>"
@@ -33,15 +32,15 @@ class ImpressionMilestones:
     ) -> None:
         self._spark = spark
         self._milestones = list(milestones)
-        self._earliest = Changelog(spark, f"{path}/earliest", _EARLIEST, _VIEWER)
-        self.reached = Changelog(spark, f"{path}/reached", _REACHED, [*_VIEWER, "milestone"])
+        self._earliest = Changelog(spark, f"{path}/earliest", _EARLIEST, VIEWER)
+        self.reached = Changelog(spark, f"{path}/reached", _REACHED, [*VIEWER, "milestone"])
 
     def writer(self, impressions: DataFrame) -> DataStreamWriter:
         # Only has to tell apart one device's ads of one instant. Hashing skips nulls, so it is
         # also told where they are.
         fingerprint = F.xxhash64(*IMPRESSION_DIMENSIONS, *map(F.isnull, IMPRESSION_DIMENSIONS))
         timed = impressions.where(is_trackable() & F.col("event_timestamp").isNotNull())
-        ads = timed.select(*_VIEWER, "event_timestamp", fingerprint.alias("fingerprint"))
+        ads = timed.select(*VIEWER, "event_timestamp", fingerprint.alias("fingerprint"))
         return ads.writeStream.foreachBatch(self._advance)
 
     def result(self) -> DataFrame:
@@ -50,27 +49,27 @@ class ImpressionMilestones:
     def _advance(self, ads: DataFrame, batch_id: int) -> None:
         depth = max(self._milestones)
         ad = ["event_timestamp", "fingerprint"]
-        position = F.row_number().over(Window.partitionBy(*_VIEWER).orderBy(*ad))
+        position = F.row_number().over(Window.partitionBy(*VIEWER).orderBy(*ad))
         with Scratch(self._spark) as scratch:
             # With the filter straight after the ranking, each task passes on only its earliest.
             arrivals = scratch.keep(
                 ads.distinct()
                 .withColumn("position", position)
                 .where(F.col("position") <= depth)
-                .groupBy(*_VIEWER)
+                .groupBy(*VIEWER)
                 .agg(F.collect_list(F.struct(*ad)).alias("new"))
             )
             known = self._earliest.before(batch_id, arrivals).withColumnRenamed("ads", "old")
             in_time = F.sort_array(F.coalesce(F.array_union("old", "new"), "new"))
             changed = scratch.keep(
-                arrivals.join(known, _VIEWER, "left")
-                .select(*_VIEWER, "old", F.slice(in_time, 1, depth).alias("ads"))
+                arrivals.join(known, VIEWER, "left")
+                .select(*VIEWER, "old", F.slice(in_time, 1, depth).alias("ads"))
                 .where(~F.col("ads").eqNullSafe(F.col("old")))
             )
             moved = (
                 changed.withColumn("milestone", F.explode(F.lit(self._milestones)))
                 .where(~_reached_at("ads").eqNullSafe(_reached_at("old")))
-                .select(*_VIEWER, "milestone", _reached_at("ads").alias("reached_at"))
+                .select(*VIEWER, "milestone", _reached_at("ads").alias("reached_at"))
             )
             self._earliest.publish(changed.drop("old"), batch_id)
             self.reached.publish(moved, batch_id)

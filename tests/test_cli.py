@@ -23,6 +23,8 @@ def test_jobs_read_a_warehouse_as_they_read_a_snapshot(spark, awkward, tmp_path)
     job = ready_made_jobs()["reconcile_three_reports"]
     registered = job(spark, awkward).where("appKey <> 'unmapped'")
     assert values(job(spark, str(tmp_path))) == values(registered)
+    with pytest.raises(FileExistsError, match="already has an import log"):
+        main(["adopt", "--data", str(tmp_path), "--warehouse", str(tmp_path)])
 
 
 def test_an_inverted_range_writes_nothing(awkward, tmp_path):

@@ -49,7 +49,7 @@ def test_the_file_audit_reads_no_file_bodies(spark, awkward, plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["detect_error_responses", "expand_manifest", "stats_field_drift", "days_to_refetch"]
+    "name", ["detect_error_responses", "expand_manifest", "stats_field_drift", "csv_header_drift"]
 )
 def test_no_filter_parses_a_body_a_second_time(spark, awkward, plan_of, name):
     assert not re.search("- Filter .*(from_json|split)", plan_of(JOBS[name](spark, awkward)))

@@ -59,6 +59,17 @@ def test_upsert_rewrites_only_the_days_that_it_can_change(spark, tmp_path):
     assert [day.day for (day,) in values(table.read(), "date")] == [2, 6, 7, 9, 9, 9, 9]
 
 
+def test_deduplication_rewrites_only_days_with_repeats(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path), IMPRESSIONS)
+    table.append(report_rows(spark, IMPRESSIONS, ad(1, 1), ad(1, 2), ad(3, 3), *[ad(4, 4)] * 2))
+    before = data_files(tmp_path)
+    table.deduplicate()
+    after = data_files(tmp_path)
+    table.deduplicate()
+    assert [day.day for (day,) in values(table.read(), "date")] == [2, 3, 4]
+    assert days_of(before & after) == {3} and data_files(tmp_path) == after
+
+
 def test_a_key_counts_as_inserted_replaced_or_moved_but_never_as_two(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path), IMPRESSIONS)
     stored = [ad(1, 1, import_time=EARLIER), ad(2, 2, import_time=EARLIER), ad(None, 2)]
