@@ -137,4 +137,5 @@ class PlatformFeed:
 
         tasks = self.connections or calls.sparkSession.sparkContext.defaultParallelism
         schema = f"{calls.schema.toDDL()}, pulled_at timestamp_ntz, status_code int, body string"
-        return calls.repartition(tasks, "url").mapInArrow(get_all, schema)
+        # Not by URL: after a distinct, Spark would skip that shuffle and use a single task.
+        return calls.repartition(tasks).mapInArrow(get_all, schema)

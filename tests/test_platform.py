@@ -10,6 +10,7 @@ from datetime import date
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from adtally.ingest.loader import Loader
 from adtally.plans.apps import Apps
@@ -95,6 +96,16 @@ def test_stats_requests_name_metrics_and_breakdowns(spark, feed, journal):
     assert len(query["metrics"].split(",")) == len(query["breakdowns"].split(",")) == 10
 
 
+def test_the_files_of_one_manifest_are_spread_over_all_cores(spark):
+    def name_the_task(url, headers):
+        return Answer(200, str(TaskContext.get().partitionId()).encode(), PULL)
+
+    body = json.dumps({"urls": [f"{HOST}/{number}" for number in range(80)]})
+    feed = PlatformFeed(f"{HOST}/login", {}, KEYS, name_the_task)
+    tasks = values(feed.download(local_frame(spark, [(body,)], "body string")), "body")
+    assert (len(tasks), len(set(tasks))) == (80, spark.sparkContext.defaultParallelism)
+
+
 def test_the_loader_reads_straight_from_the_platform(spark, feed, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     apps = Apps(frozenset("a"), {("a", report.name): "table" for report in REPORTS})
