@@ -14,7 +14,6 @@ from adtally.plans.windows import utc_now
 from adtally.reports import IMPRESSIONS, STATS, USERS, Report
 from adtally.session import local_frame
 from adtally.snapshot import Snapshot
-from adtally.storage.day_table import DayTable
 from adtally.storage.journal import ImportLog, log_entries, past_loads
 from adtally.storage.report_table import ReportTable
 from adtally.storage.rollup import DailyRollup
@@ -70,10 +69,10 @@ def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         # Sorted into weeks once, so that each step reads its own batch and not the whole history.
         dated = rows.withColumn("load_week", week_start(day_of("import_time")))
-        batches = DayTable(spark, scratch.path, dated.schema, ["load_week"])
-        batches.append(dated)
-        for (week,) in sorted(batches.read().select("load_week").distinct().collect()):
-            step = _replay_step(table, batches.read([batches.partition_name([week])]))
+        dated.write.partitionBy("load_week").parquet(scratch.path)
+        batches = spark.read.schema(dated.schema).parquet(scratch.path)
+        for (week,) in sorted(batches.select("load_week").distinct().collect()):
+            step = _replay_step(table, batches.where(F.col("load_week") == week))
             import_log.record(f"replay-{week}", log_entries(step, USERS, utc_now()))
             steps.append(step.withColumn("load_week", F.lit(week)))
     so_far = Window.partitionBy("appKey").orderBy("load_week")

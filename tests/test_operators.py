@@ -115,13 +115,24 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, many_small_tasks):
     assert all(component in nodes for component, nodes in groups)
 
 
+def test_search_follows_a_chain_to_its_end(spark):
+    ties = [(f"n{node}", f"t{link}") for link in range(40) for node in (link, link + 1)]
+    with Scratch(spark) as scratch:
+        reached = nearest_sources(
+            local_frame(spark, ties, "node string, tie string"),
+            local_frame(spark, [("n0",)], "node string"),
+            scratch,
+        )
+        assert values(reached, "hops", "node") == [(hops, f"n{hops}") for hops in range(41)]
+
+
 def test_nearest_source_is_the_smallest_at_the_least_distance(spark):
     groups = {"t1": "zm", "t2": "ym", "t3": "mno", "t4": "oa", "t5": "uv"}
     ties = [(node, tie) for tie, nodes in groups.items() for node in nodes]
     with Scratch(spark) as scratch:
         reached = nearest_sources(
             local_frame(spark, ties, "node string, tie string"),
-            local_frame(spark, "zyaq", "node string"),
+            local_frame(spark, zip("zyaq"), "node string"),
             scratch,
         )
         others = values(reached.where("hops > 0"), "node", "hops", "source")
