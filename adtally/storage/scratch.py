@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.storage.files import SharedPath
 
+_owner: ContextVar[str | None] = ContextVar("scratch_owner", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then gets a temporary folder that goes
+    when the process ends, and the session's settings stay as they are.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,21 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
-    return context.getCheckpointDir()
+    return f"file://{_process_folder().name}"
 
 
 class Scratch(SharedPath):
     """A new folder of its own under ``parent``, by default the checkpoint folder.
 
     As a context manager it removes itself at the end of the block. Otherwise it stays, so that
-    lazy results can go on reading from it.
+    lazy results can go on reading from it, until the :func:`scratch_scope` around it ends.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
         self.name = f"adtally-{uuid.uuid4().hex}"
-        self.path = f"{parent or checkpoint_root(spark)}/{self.name}"
+        self.path = f"{parent or _owner.get() or checkpoint_root(spark)}/{self.name}"
         super().__init__(spark, self.path)
 
     def __enter__(self) -> Scratch:
@@ -44,21 +50,40 @@ class Scratch(SharedPath):
     def __exit__(self, *error: object) -> None:
         self.discard()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once and read them back, with no lineage and a known size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own all scratch space that is taken inside the block, and free it at the end.
+
+    Lazy results read from that space, so write or collect them before the block ends.
+    """
+    with Scratch(spark) as folder:
+        token = _owner.set(folder.path)
+        try:
+            yield
+        finally:
+            _owner.reset(token)
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write a result down for a lazy plan that outlives the call.
 
     Use it for a result that is read several times, and for a summary that is joined to many rows:
     Spark then checks its true size, broadcasts it if it is small, and otherwise can split a skewed
     join, which it cannot do on top of an aggregation.
     """
-    return Scratch(rows.sparkSession).keep(rows)
+    return Scratch(rows.sparkSession).keep(rows, compression)
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="adtally-", ignore_cleanup_errors=True)
