@@ -34,12 +34,16 @@ class Ragged(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def flat(self, rows: slice) -> np.ndarray:
+        """The values of some consecutive rows."""
+        return self.values[self.offsets[rows.start] : self.offsets[rows.stop]]
+
     def row_of(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
-    def places(self) -> np.ndarray:
-        """For each value, how many of its row come before it."""
-        return np.arange(len(self.values)) - np.repeat(self.offsets[:-1], self.lengths)
+    def row_starts(self) -> np.ndarray:
+        """For each value, where its row begins."""
+        return np.repeat(self.offsets[:-1], self.lengths)
 
     def room(self) -> np.ndarray:
         """For each value, how many of its row are left, itself included."""
@@ -102,12 +106,6 @@ def shifted(values: np.ndarray, by: int) -> np.ndarray:
     return moved
 
 
-def trailing_bytes(data: np.ndarray) -> np.ndarray:
-    """Each byte and the seven before it as one integer, the latest byte lowest."""
-    padded = np.concatenate([np.zeros(7, np.uint8), data])
-    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers in which every input bit moves the high bits."""
     mixed = values * np.uint64(_BASE)

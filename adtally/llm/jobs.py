@@ -2,14 +2,47 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.corpus import text_bytes
+from adtally.llm.corpus import in_fold, text_bytes
+from adtally.llm.decontamination import flag_contamination
+from adtally.llm.licenses import scan_licenses
+from adtally.llm.lm_scoring import score_texts, train_language_model
+from adtally.llm.packing import cut_pieces, pack
+from adtally.llm.quality_classifier import classify, train_classifier
 from adtally.llm.quality_rules import apply_quality_rules
 from adtally.llm.repeats import remove_repeats
 from adtally.llm.simhash import near_duplicate_groups
+from adtally.llm.token_files import read_token_files, write_token_files
+from adtally.llm.tokenizer import SharedTokenizer
+from adtally.llm.unigram import unigram_scores
+from adtally.llm.url_filter import UrlRule, filter_urls
 from adtally.operators.frames import spread
+from adtally.storage.scratch import Scratch
+
+SEQUENCE_LENGTH = 2048
+
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it stands or with other values in it."""
+    flagged = flag_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(_texts(spark, data_dir)).drop("text")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +75,61 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
+def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to new files; each one's place and checksum, as read back."""
+    folder = Scratch(spark).path
+    tokenizer = SharedTokenizer(spark, _vocabulary("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    write_token_files(_texts(spark, data_dir), folder, tokenizer)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a word unigram and a context-mixing model.
+
+    Both learn from four fifths of the documents; the rest are marked ``held_out``.
+    """
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(1))
+    training = docs.where(~F.col("held_out"))
+    scored = score_texts(spread(docs), train_language_model(training))
+    base = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return unigram_scores(scored, training).select("doc_id", "held_out", *base, "score", "bits_per_byte")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or else by its likeness to the ruled ones."""
+    judged = filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "p_block")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document goes in the training sequences, with its ids' checksum."""
+    tokenizer = packing_tokenizer(spark, tokenizer_dir)
+    pieces = cut_pieces(_texts(spark, data_dir), tokenizer, SEQUENCE_LENGTH)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good. A fifth is ``held_out`` from training."""
+    docs = _texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    scored = classify(spread(docs), train_classifier(docs, labels.where(~in_fold(0))))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packing_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> SharedTokenizer:
+    return SharedTokenizer(spark, _vocabulary("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

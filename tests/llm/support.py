@@ -2,9 +2,10 @@
 
 import os
 import random
+from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from adtally.session import local_frame
 
@@ -40,3 +41,13 @@ ODD_ROWS = [
     (-8, "la " * 900),
     (2**62, prose(40_000, seed=5)),
 ]
+
+
+def assert_packed(pieces: Iterable[Row], capacity: int) -> None:
+    """Every sequence is gapless and within the capacity, and hardly any is spare."""
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= capacity
+    assert len(filled) <= 1.01 * filled.total() / capacity + 1
