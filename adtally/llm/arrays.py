@@ -38,6 +38,12 @@ class Ragged(NamedTuple):
         """The values of some consecutive rows."""
         return self.values[self.offsets[rows.start] : self.offsets[rows.stop]]
 
+    def parts(self, budget: int) -> Iterator[tuple[slice, Ragged]]:
+        """Runs of whole rows with about ``budget`` values, each with its span in ``values``."""
+        for rows in slices(self.lengths, budget):
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield slice(offsets[0], offsets[-1]), Ragged(self.flat(rows), offsets - offsets[0])
+
     def row_of(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 

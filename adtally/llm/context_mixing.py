@@ -14,50 +14,52 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from adtally.llm.arrays import Ragged, SpanHashes, scramble, shifted
+from adtally.llm.arrays import Ragged, scramble, shifted
 
-_ORDERS = (1, 2, 3, 4)
-_N_PREDICTORS = len(_ORDERS) + 1
+_LONGEST_ORDER = 4
+_N_PREDICTORS = _LONGEST_ORDER + 1
 _N_LEVELS = 8
 _N_GATES = 8 * _N_LEVELS**2
-_MAP_STEPS = 25
 _MAX_LOGIT = 12
+_MAP_STEPS = 2 * _MAX_LOGIT + 1
 _PRIOR = np.float32(0.1)
 _EVENTS_AT_ONCE = 2048
-
-# By byte: its bits from the highest, and before each bit the part of the byte, and of its half,
-# that is known by then, behind a leading 1.
-_PLACES = np.arange(8)
-_BYTES = np.arange(256)[:, None]
-_BITS = _BYTES >> 7 - _PLACES & 1
-_KNOWN_OF_BYTE = (256 + _BYTES) >> 8 - _PLACES
+_BYTES_AT_ONCE = 1 << 16
+
+# An event is a byte with all that its prediction depends on, in 64 bits: a hash of the word so far
+# (24), the four bytes before (32) and the byte itself (8). These masks give each context's bits.
+_ORDER_MASKS = [256 ** (order + 1) - 256 for order in range(1, _LONGEST_ORDER + 1)]
+_CONTEXT_MASKS = np.array([*_ORDER_MASKS, 2**64 - 2**40], np.uint64)[:, None]
+_PREDICTOR_TAGS = 32 * np.arange(_N_PREDICTORS, dtype=np.uint64)[:, None]
+# Random numbers by place in the word and byte, which add up to a word's hash.
+_LETTER_HASHES = (scramble(np.arange(1, 2**16 + 1, dtype=np.uint64)) >> 32).astype(np.uint32)
+
+# By place and byte: its bits from the highest, and before each bit the part of the byte, and of
+# its half, that is known by then, behind a leading 1.
+_PLACES = np.arange(8)[:, None]
+_BITS = (np.arange(256) >> 7 - _PLACES & 1).astype(np.int8)
+_KNOWN_OF_BYTE = np.arange(256, 512) >> 8 - _PLACES
 _KNOWN_OF_HALF = _KNOWN_OF_BYTE & (1 << _PLACES % 4) - 1 | 1 << _PLACES % 4
 
 
-class Events(NamedTuple):
-    """The distinct pairs of history and next byte in some texts; equal ones are predicted once."""
-
-    contexts: np.ndarray  # by predictor and event
-    symbols: np.ndarray
-    of_position: np.ndarray
+def events_of(texts: Ragged) -> np.ndarray:
+    """The event of each byte. Most recur, and equal ones need to be predicted only once."""
+    events = np.empty(len(texts.values), np.uint64)
+    for span, part in texts.parts(_BYTES_AT_ONCE):
+        data, starts = part.values, part.offsets[:-1]
+        padded = np.concatenate([np.zeros(7, np.uint8), data])
+        recent = np.ndarray(len(data), ">u8", padded, strides=(1,)) & np.uint64(2**40 - 1)
+        for place in range(_LONGEST_ORDER):
+            recent[starts[part.lengths > place] + place] &= 256 ** (place + 1) - 1
 
-    @classmethod
-    def of(cls, texts: Ragged) -> Events:
-        positions = np.arange(len(texts.values))
-        text_starts = texts.row_starts()
-        after_space = shifted(texts.values == ord(" "), 1)
-        word_starts = np.maximum(np.maximum.accumulate(positions * after_space), text_starts)
-        earliest = np.minimum(np.maximum(positions - max(_ORDERS), text_starts), word_starts)
-        hashes = SpanHashes(texts.values + np.uint16(1))
-        coded = pa.array(hashes.between(earliest, slice(1, None))).dictionary_encode()
-
-        of_position = coded.indices.to_numpy()
-        ends = np.empty(len(coded.dictionary), np.int64)
-        ends[of_position] = positions
-        starts = [np.maximum(ends - order, text_starts[ends]) for order in _ORDERS]
-        contexts = hashes.between(np.array([*starts, word_starts[ends]]), ends)
-        contexts += np.arange(_N_PREDICTORS, dtype=np.uint64)[:, None] << np.uint64(8)
-        return cls(contexts, texts.values[ends], of_position)
+        opens = shifted(data == ord(" "), 1)
+        opens[starts[part.lengths > 0]] = True
+        positions = np.arange(len(data))
+        word_starts = np.maximum.accumulate(positions * opens)
+        letters = _LETTER_HASHES.take((positions - word_starts).astype(np.uint16) << 8 | data)
+        sums = letters.cumsum(dtype=np.uint32) - letters
+        events[span] = (sums - sums.take(word_starts)).astype(np.uint64) << 40 | recent
+    return events
 
 
 class _Prediction(NamedTuple):
@@ -89,34 +91,39 @@ class ContextMixer:
 
     def bits(self, texts: Ragged) -> np.ndarray:
         """The code length of each text. The model does not learn from them."""
-        events = Events.of(texts)
-        nats = np.empty(len(events.symbols))
-        for start in range(0, len(nats), _EVENTS_AT_ONCE):
-            chosen = slice(start, start + _EVENTS_AT_ONCE)
-            against = (1 - 2 * _BITS[events.symbols[chosen]]).astype(np.float32)
-            losses = np.log1p(np.exp(against * self.predict(events, chosen).refined))
-            nats[chosen] = losses.sum(axis=1, dtype=np.float64)
-        return Ragged(nats[events.of_position], texts.offsets).sums() / np.log(2)
-
-    def slots(self, events: Events, chosen: np.ndarray | slice) -> np.ndarray:
-        """Rows of ``counts`` by predictor, event and bit. Those of half a byte lie close together."""
-        symbols = events.symbols[chosen]
-        halves = np.stack([np.zeros_like(symbols), 1 + (symbols >> 4)], axis=1)
-        hashes = scramble(events.contexts[:, chosen, None] + halves)
-        bases = hashes >> np.uint64(65 - len(self.counts).bit_length())
-        return np.repeat(bases.view(np.int64), 4, axis=2) + _KNOWN_OF_HALF[symbols]
-
-    def predict(self, events: Events, chosen: np.ndarray | slice) -> _Prediction:
-        """The log odds of a 1 for each bit of the chosen events, and the steps that led there."""
-        counts = self.counts.take(self.slots(events, chosen), axis=0) + _PRIOR
-        inputs = np.log(counts[..., 1] / counts[..., 0])
-        seen = np.log1p(counts[-2:, ..., 0] + counts[-2:, ..., 1]) + 0.4
-        longest, word = np.minimum(seen, _N_LEVELS - 1).astype(np.int64)
+        coded = pa.array(events_of(texts)).dictionary_encode()
+        events, of_byte = coded.dictionary.to_numpy(), Ragged(coded.indices.to_numpy(), texts.offsets)
+        nats = np.empty(len(events))
+        for start in range(0, len(events), _EVENTS_AT_ONCE):
+            some = events[start : start + _EVENTS_AT_ONCE]
+            against = (1 - 2 * _by_byte(_BITS, some)) * self.predict(some).refined
+            nats[start : start + len(some)] = np.log(1 + np.exp(against)).sum(axis=0)
+        totals = [
+            Ragged(nats.take(part.values), part.offsets).sums()
+            for _, part in of_byte.parts(_BYTES_AT_ONCE)
+        ]
+        return np.concatenate(totals) / np.log(2)
+
+    def slots(self, events: np.ndarray) -> np.ndarray:
+        """Rows of ``counts`` by predictor, bit and event. Those of half a byte lie close together."""
+        contexts = events & _CONTEXT_MASKS | _PREDICTOR_TAGS
+        halves = np.stack([contexts, contexts + (1 + (events >> 4 & 15))], axis=1)
+        bases = (scramble(halves) >> 65 - len(self.counts).bit_length()).view(np.int64)
+        slots = bases[:, :, None] + _by_byte(_KNOWN_OF_HALF, events).reshape(2, 4, -1)
+        return slots.reshape(_N_PREDICTORS, 8, -1)
+
+    def predict(self, events: np.ndarray) -> _Prediction:
+        """The log odds of a 1 by bit and event, and the steps that led there."""
+        counts = self.counts.take(self.slots(events), axis=0)
+        zeros, ones = counts[..., 0] + _PRIOR, counts[..., 1] + _PRIOR
+        inputs = np.log(ones / zeros)
+        seen = np.log(zeros[-2:] + ones[-2:] + 1) + 0.4
+        longest, word = np.minimum(seen, _N_LEVELS - 1).astype(np.int32)
         gates = (longest * _N_LEVELS + word) * 8 + _PLACES
         mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
-        steps = np.rint(mixed + _MAX_LOGIT).astype(np.int64)
-        cells = _KNOWN_OF_BYTE[events.symbols[chosen]] * _MAP_STEPS + steps
-        return _Prediction(inputs, gates, mixed, cells, mixed + self.refinements[cells])
+        steps = np.rint(mixed + _MAX_LOGIT).astype(np.int32)
+        cells = _by_byte(_KNOWN_OF_BYTE, events) * _MAP_STEPS + steps
+        return _Prediction(inputs, gates, mixed, cells, mixed + self.refinements.take(cells))
 
 
 class Learner:
@@ -131,16 +138,15 @@ class Learner:
 
     def learn(self, texts: Ragged) -> None:
         """Predict the texts, correct mixer and map by the errors, and then count the texts' bits."""
-        events = Events.of(texts)
-        repeats = np.bincount(events.of_position).astype(np.float32)[:, None]
-        n_steps = max(min(len(repeats), 64), len(repeats) // _EVENTS_AT_ONCE, 1)
-        steps = np.array_split(self._random.permutation(len(repeats)), n_steps)
-        for chosen in steps:
-            prediction = self.model.predict(events, chosen)
-            self._correct(prediction, _BITS[events.symbols[chosen]], repeats[chosen])
-        for chosen in steps:
-            cells = 2 * self.model.slots(events, chosen) + _BITS[events.symbols[chosen]]
-            amounts = np.broadcast_to(repeats[chosen], cells.shape)
+        events, repeats = np.unique(events_of(texts), return_counts=True)
+        repeats = repeats.astype(np.float32)
+        n_steps = max(min(len(events), 64), len(events) // _EVENTS_AT_ONCE, 1)
+        steps = np.array_split(self._random.permutation(len(events)), n_steps)
+        for step in steps:
+            self._correct(self.model.predict(events[step]), _by_byte(_BITS, events[step]), repeats[step])
+        for step in steps:
+            cells = 2 * self.model.slots(events[step]) + _by_byte(_BITS, events[step])
+            amounts = np.broadcast_to(repeats[step], cells.shape)
             np.add.at(self.model.counts.ravel(), cells.ravel(), amounts.ravel())
 
     def _correct(self, prediction: _Prediction, bits: np.ndarray, repeats: np.ndarray) -> None:
@@ -157,3 +163,7 @@ class Learner:
     def _step(self, parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
         squares += slopes**2
         parameters += self._rate * slopes / np.sqrt(squares)
+
+
+def _by_byte(table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    return table.take(events.astype(np.uint8), axis=1)

@@ -21,7 +21,7 @@ from adtally.llm.arrays import Ragged, text_slices
 from adtally.llm.context_mixing import ContextMixer, Learner
 from adtally.llm.corpus import WorkTables, map_texts, text_bytes, with_fields
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 6 << 20
 _SLICE = 1 << 16
 _MAX_STREAMS = 1 << 14
 
@@ -80,7 +80,7 @@ def _learn_stream(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         waiting = batch["data"]
         while len(waiting):
             # A block is predicted from the blocks before it, so the first ones must be small.
-            block = next(text_slices(waiting, min(n_bytes // 4, _BLOCK_BYTES)))
+            block = next(text_slices(waiting, min(n_bytes, _BLOCK_BYTES)))
             texts = _normalise(waiting[block])
             learner.learn(texts)
             waiting, n_bytes = waiting[block.stop :], n_bytes + len(texts.values)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from adtally.llm.corpus import map_texts, text_bytes
 from adtally.storage.scratch import Scratch
 
 _GRAM_LENGTHS = (2, 3, 4)
+# Two special words. They are white space, so that no text can contain them.
+_END, _AGAIN = b"\n", b"\t"
 
 
 class Training(NamedTuple):
@@ -65,12 +68,8 @@ class Classifier(NamedTuple):
 
 
 def features(texts: list[bytes], n_rows: int) -> Iterator[Ragged]:
-    """For each kind of feature, its rows in the embedding table per text.
-
-    Case and punctuation are kept, since they tell much about quality. Every text ends with a line
-    feed as its last word, so that an empty one has features too.
-    """
-    spaced = Ragged.of_bytes([b" ".join([b"", *text.split(), b"\n"]) for text in texts])
+    """For each kind of feature, its rows in the embedding table per text."""
+    spaced = Ragged.of_bytes([b" " + b" ".join(_words(text)) for text in texts])
     hashes, shift = SpanHashes(spaced.values), np.uint64(65 - n_rows.bit_length())
     words, characters = spaced.values == ord(" "), spaced.values & 0xC0 != 0x80
     for kind, (opens, lengths) in enumerate([(words, (1, 2)), (characters, _GRAM_LENGTHS)]):
@@ -127,6 +126,20 @@ def classify(docs: DataFrame, model: Classifier) -> DataFrame:
     return docs.withColumn("score", map_texts(score, text_bytes(), "double", 1 << 16))
 
 
+def _words(text: bytes) -> list[bytes]:
+    """A text's words, with case and punctuation, since those tell much about quality.
+
+    A mean cannot see repetition, so a word that repeats an earlier pair of words is replaced by a
+    special one. Another ends the text, so that an empty one has features too.
+    """
+    words, first = text.split(), {}
+    marked = [
+        pair[1] if first.setdefault(pair, place) == place else _AGAIN
+        for place, pair in enumerate(pairwise(words))
+    ]
+    return [*words[:1], *marked, _END]
+
+
 def _descend(
     training: Training, n_updates: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
