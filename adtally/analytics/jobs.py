@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics import audience, devices, identity, prices, reach, revenue, viewing
 from adtally.functions.dates import week_start
+from adtally.analytics.waterfalls import replay_requests
 from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.snapshot import Snapshot
 from adtally.storage.day_table import DayTable
@@ -136,7 +137,7 @@ def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the device ids that dominate each app's raw impression feed."""
-    return devices.heavy_hitters(Snapshot(spark, data_dir).stored(IMPRESSIONS))
+    return devices.heavy_hitters(Snapshot(spark, data_dir).versions(IMPRESSIONS))
 
 
 def ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +163,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace outwards from devices with ad bursts to the devices tied to them."""
     return identity.burst_neighbourhood(Snapshot(spark, data_dir).stored(IMPRESSIONS))
+
+
+def replay_waterfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the waterfalls in force earn on the logged requests, beside the highest bids."""
+    snapshot = Snapshot(spark, data_dir)
+    return replay_requests(snapshot.ad_requests, snapshot.waterfalls)

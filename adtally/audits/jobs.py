@@ -71,39 +71,39 @@ def stats_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stats row's successive values with their periods of validity."""
-    return history.version_history(Snapshot(spark, data_dir).stored(STATS))
+    return history.version_history(Snapshot(spark, data_dir).versions(STATS))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far later pulls moved each network's first reported revenue."""
-    return history.restatement_impact(Snapshot(spark, data_dir).stored(USERS))
+    return history.restatement_impact(Snapshot(spark, data_dir).versions(USERS))
 
 
 def revenue_as_known_at(
     spark: SparkSession, data_dir: str, closings: Sequence[datetime] = _CLOSINGS
 ) -> DataFrame:
     """Reproduce the daily revenue as it stood at past closing times."""
-    return history.revenue_as_known_at(Snapshot(spark, data_dir).stored(IMPRESSIONS), closings)
+    return history.revenue_as_known_at(Snapshot(spark, data_dir).versions(IMPRESSIONS), closings)
 
 
 def vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List user rows that the platform has withdrawn but that an upsert keeps counting."""
-    return history.vanished_keys(Snapshot(spark, data_dir).stored(USERS))
+    return history.vanished_keys(Snapshot(spark, data_dir).versions(USERS))
 
 
 def rename_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find revenue that counts twice because an app or instance was renamed between pulls."""
-    return history.rename_double_counts(Snapshot(spark, data_dir).stored(STATS))
+    return history.rename_double_counts(Snapshot(spark, data_dir).versions(STATS))
 
 
 def collapsed_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is lost when impressions of one pull collapse into one row."""
-    return history.collapsed_impressions(Snapshot(spark, data_dir).stored(IMPRESSIONS))
+    return history.collapsed_impressions(Snapshot(spark, data_dir).versions(IMPRESSIONS))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days pass before an impression is first imported."""
-    return history.late_arrivals(Snapshot(spark, data_dir).stored(IMPRESSIONS))
+    return history.late_arrivals(Snapshot(spark, data_dir).versions(IMPRESSIONS))
 
 
 def ratio_metrics_audit(spark: SparkSession, data_dir: str) -> DataFrame:

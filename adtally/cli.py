@@ -9,7 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from typing import get_args, get_origin, get_type_hints
 
@@ -22,8 +22,10 @@ from adtally.plans.windows import Run, utc_now
 from adtally.reports import REPORTS, report_named
 from adtally.session import local_session
 from adtally.snapshot import Snapshot
+from adtally.sources.fetched import Feed
 from adtally.sources.platform import PlatformFeed
 from adtally.sources.platform_client import Credentials
+from adtally.storage.scratch import scratch_scope
 from adtally.storage.warehouse import Warehouse
 
 
@@ -35,14 +37,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    machine = argparse.ArgumentParser(add_help=False)
+    machine.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    shared = argparse.ArgumentParser(add_help=False, parents=[machine])
     shared.add_argument("--data", required=True, help="the snapshot folder")
-    shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True)
+    stored.add_argument("--database", help="keep the destinations in the catalog, for SQL")
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    ingest = commands.add_parser("ingest", parents=[shared], help=_ingest.__doc__)
-    ingest.add_argument("--warehouse", required=True)
+    ingest = commands.add_parser("ingest", parents=[shared, stored], help=_ingest.__doc__)
     ingest.add_argument("--platform", type=Path, help="JSON with login_url and report_urls")
     ingest.add_argument("--report", type=report_named, action="append", help="default: all three")
     ingest.add_argument("--run-day", type=date.fromisoformat, default=utc_now().date())
@@ -51,11 +56,25 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--run-id", help="give a retry the id of the attempt that it repeats")
     ingest.add_argument("--strict", action="store_true", help="end at the first failure")
     ingest.add_argument("--dry-run", action="store_true", help="only show what would change")
+    ingest.add_argument(
+        "--shared-marks", action="store_true", help="resume from log entries that name no app"
+    )
+    ingest.add_argument(
+        "--any-level", action="store_true", help="read stats fields at either nesting level"
+    )
     ingest.set_defaults(command=_ingest)
 
-    takeover = commands.add_parser("adopt", parents=[shared], help=_adopt.__doc__)
-    takeover.add_argument("--warehouse", required=True)
+    takeover = commands.add_parser("adopt", parents=[shared, stored], help=_adopt.__doc__)
     takeover.set_defaults(command=_adopt)
+    for starter in (ingest, takeover):
+        starter.add_argument(
+            "--keep-history", action="store_true", help="let a new warehouse keep old versions"
+        )
+
+    undo = commands.add_parser("undo", parents=[machine, stored], help=_undo.__doc__)
+    undo.add_argument("--start", type=datetime.fromisoformat, required=True, help="included")
+    undo.add_argument("--end", type=datetime.fromisoformat, required=True, help="not included")
+    undo.set_defaults(command=_undo)
 
     run = commands.add_parser("run", parents=[shared], help=_run.__doc__)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
@@ -78,21 +97,32 @@ def _ingest(options: argparse.Namespace) -> int:
     run = Run(options.run_day, options.start_date, options.end_date)
     run = replace(run, id=options.run_id or run.id)
     snapshot = _snapshot(options)
-    feed = _platform(options.platform) if options.platform else snapshot.feed
-    loader = Loader(Warehouse(snapshot.spark, options.warehouse), feed, snapshot.apps)
+    warehouse = Warehouse(snapshot.spark, options.warehouse, options.database)
+    loader = Loader(warehouse, _feed(options, snapshot, warehouse), snapshot.apps)
     reports = [report for report in REPORTS if report in (options.report or REPORTS)]
-    if options.dry_run:
-        changes = loader.preview(run, reports).orderBy("report_name", "appKey", "date")
-        changes.show(changes.count(), truncate=False)
-        return 0
-    loads = loader.run(run, reports, options.strict)
-    return 0 if loads.where("cause IS NOT NULL").isEmpty() else 1
+    with scratch_scope(snapshot.spark):
+        if options.dry_run:
+            loads, changes = loader.preview(run, reports, options.strict)
+            changes.orderBy("report_name", "appKey", "date").show(changes.count(), truncate=False)
+        else:
+            _prepare(options, snapshot, warehouse)
+            loads = loader.run(run, reports, options.strict)
+        return 0 if loads.where("cause IS NOT NULL").isEmpty() else 1
 
 
 def _adopt(options: argparse.Namespace) -> int:
     """Fill a warehouse with the snapshot's stored rows and import log."""
     snapshot = _snapshot(options)
-    adopt(snapshot, Warehouse(snapshot.spark, options.warehouse))
+    warehouse = Warehouse(snapshot.spark, options.warehouse, options.database)
+    _prepare(options, snapshot, warehouse)
+    adopt(snapshot, warehouse)
+    return 0
+
+
+def _undo(options: argparse.Namespace) -> int:
+    """Take back the loads of a period in a warehouse that keeps history."""
+    warehouse = Warehouse(_session(options), options.warehouse, options.database)
+    warehouse.undo(options.start, options.end)
     return 0
 
 
@@ -100,11 +130,13 @@ def _run(options: argparse.Namespace) -> int:
     """Run a ready-made job."""
     job = ready_made_jobs()[options.job]
     arguments = dict(_job_argument(job, setting) for setting in options.set)
-    result = job(_snapshot(options).spark, options.data, **arguments)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    spark = _session(options)
+    with scratch_scope(spark):
+        result = job(spark, options.data, **arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
     return 0
 
 
@@ -133,10 +165,29 @@ def _parse(text: str, kind: type) -> object:
     return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
 
 
-def _snapshot(options: argparse.Namespace) -> Snapshot:
+def _session(options: argparse.Namespace) -> SparkSession:
     builder = SparkSession.builder.appName("adtally")
-    spark = local_session(options.local) if options.local else builder.getOrCreate()
-    return Snapshot(spark, options.data)
+    return local_session(options.local) if options.local else builder.getOrCreate()
+
+
+def _snapshot(options: argparse.Namespace) -> Snapshot:
+    return Snapshot(_session(options), options.data)
+
+
+def _prepare(options: argparse.Namespace, snapshot: Snapshot, warehouse: Warehouse) -> None:
+    if options.keep_history:
+        warehouse.start_history()
+    if options.database:
+        for report in REPORTS:
+            warehouse.create(report, snapshot.apps.table_names(report))
+
+
+def _feed(options: argparse.Namespace, snapshot: Snapshot, warehouse: Warehouse) -> Feed:
+    if options.platform:
+        return replace(_platform(options.platform), any_level=options.any_level)
+    if options.dry_run:
+        return replace(snapshot.feed, any_level=options.any_level)
+    return snapshot.feed_for(warehouse, options.any_level)
 
 
 def _platform(settings: Path) -> PlatformFeed:

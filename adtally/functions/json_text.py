@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -72,6 +72,12 @@ def refusal_reason(body: Column) -> Column:
     )
 
 
+def error_message(body: Column) -> Column:
+    """The top-level ``message`` of a body that is a JSON object, if it has one that is a string."""
+    message = parse_json(body, StructType().add("message", VariantType()))["message"]
+    return only_if(message, is_string).cast("string")
+
+
 def tag_strings(text: Column) -> Column:
     """Put a tag at the start of every string and key of a JSON text.
 

@@ -35,6 +35,11 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def without_queries(text: Column) -> Column:
+    """The text without the query parts of any URLs in it, which hold signatures and tokens."""
+    return F.regexp_replace(text, r'\?[^ "]*', "")
+
+
 def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 

@@ -14,19 +14,31 @@ from adtally.storage.warehouse import Warehouse
 ADOPTED = "adopted"
 
 
-def adopt(snapshot: Snapshot, warehouse: Warehouse, reports: Sequence[Report] = REPORTS) -> None:
-    """Take over the stored rows, deduplicated, and then the log.
+def adopt(
+    snapshot: Snapshot, warehouse: Warehouse, reports: Sequence[Report] = REPORTS
+) -> dict[Report, dict[str, int]]:
+    """Take over the stored rows and then the log; return what :func:`adopt_rows` left out."""
+    left_out = adopt_rows(snapshot, warehouse, reports)
+    warehouse.log.record(ADOPTED, snapshot.import_log)
+    return left_out
+
+
+def adopt_rows(
+    snapshot: Snapshot, warehouse: Warehouse, reports: Sequence[Report] = REPORTS
+) -> dict[Report, dict[str, int]]:
+    """Fill the destinations with the stored rows, deduplicated.
 
     Apps that are registered but not listed come along, so that their history is there if they
-    are listed again.
+    are listed again. The rows of apps without a destination are counted, logged and left out.
     """
     if warehouse.exists():
         raise FileExistsError(f"{warehouse.root} already has an import log")
     tables = snapshot.apps.tables
     registered = Apps(frozenset(app for app, _ in tables), tables)
 
-    def fill(report: Report) -> None:
-        warehouse.destinations(report).upsert(registered.route(snapshot.stored(report), report))
+    def fill(report: Report) -> dict[str, int]:
+        rows = snapshot.stored(report)
+        warehouse.upsert(ADOPTED, report, registered.route(rows, report))
+        return registered.report_left_out(rows, report)
 
-    concurrently(snapshot.spark, fill, reports)
-    warehouse.log.record(ADOPTED, snapshot.import_log)
+    return dict(zip(reports, concurrently(snapshot.spark, fill, reports), strict=True))

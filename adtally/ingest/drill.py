@@ -10,11 +10,11 @@ from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adtally.ingest.loader import Loader
 from adtally.plans.windows import Run
 from adtally.reports import Report
+from adtally.storage.files import SharedPath
 from adtally.storage.journal import ImportLog
 from adtally.storage.report_table import ReportTable
 from adtally.storage.warehouse import Warehouse
@@ -25,10 +25,9 @@ class Stopped(Exception):
 
 
 class _HalfPublishedTable(ReportTable):
-    def _publish(self, rows: DataFrame) -> None:
-        oldest = rows.agg(F.min("date")).first()[0]
-        super()._publish(rows.where(F.col("date").eqNullSafe(oldest)))
-        raise Stopped(f"after publishing {oldest} alone")
+    def _publish(self, staging: SharedPath, filled: set[str], emptied: set[str]) -> None:
+        super()._publish(staging, set(sorted(filled)[:1]), set())
+        raise Stopped("after publishing one partition")
 
 
 class _UnreachableLog(ImportLog):
@@ -37,7 +36,7 @@ class _UnreachableLog(ImportLog):
 
 
 class StopsWhilePublishing(Warehouse):
-    """A warehouse in which a load ends when only the oldest of its days is published."""
+    """A warehouse in which a load ends when only the first of its partitions is published."""
 
     def destinations(self, report: Report) -> ReportTable:
         table = super().destinations(report)
@@ -58,5 +57,5 @@ def run_with_stops(loader: Loader, run: Run, reports: Sequence[Report]) -> DataF
     root = loader.warehouse.root
     for stopping in (StopsWhilePublishing, StopsBeforeLogging):
         with suppress(Stopped):
-            replace(loader, warehouse=stopping(spark, root)).run(run, reports)
+            replace(loader, warehouse=stopping(spark, root, loader.warehouse.database)).run(run, reports)
     return loader.run(run, reports)

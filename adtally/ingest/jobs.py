@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import days_between
+from adtally.functions.dates import day_of, days_between
 from adtally.functions.measures import revenue_micros
-from adtally.ingest.adoption import ADOPTED, adopt
+from adtally.ingest.adoption import ADOPTED, adopt, adopt_rows
 from adtally.ingest.drill import run_with_stops
+from adtally.ingest.failures import FAILURE_SCHEMA, failing_answers, failure_messages
 from adtally.ingest.loader import Loader
 from adtally.operators.frames import stack, stack_reports
-from adtally.plans.windows import Run, marks
+from adtally.plans.windows import Run, load_windows, marks, request_grid
 from adtally.reports import IMPRESSIONS, REPORTS, STATS, USERS, Report
-from adtally.session import concurrently
+from adtally.session import concurrently, local_frame
 from adtally.snapshot import RUN_DAY, Snapshot
-from adtally.storage.journal import batch_totals
+from adtally.storage.journal import Journal, batch_totals
 from adtally.storage.scratch import Scratch, materialize
 from adtally.storage.warehouse import Warehouse
 
@@ -47,7 +49,8 @@ def incremental_ingest(
 
 def preview_next_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Show which rows the next run would add, restate or move, and what it would do to revenue."""
-    return _adopted(spark, data_dir, REPORTS).preview(Run(run_day))
+    loader = replace(_adopted(spark, data_dir, REPORTS), feed=Snapshot(spark, data_dir).feed)
+    return loader.preview(Run(run_day)).changes
 
 
 def ingest_stats_report(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -117,7 +120,7 @@ def first_run_bootstrap(spark: SparkSession, data_dir: str, run_day: date = RUN_
     snapshot = Snapshot(spark, data_dir)
     warehouse = _new_warehouse(spark)
     run = Run(run_day, started_at=datetime.combine(run_day, time(12)))
-    Loader(warehouse, snapshot.feed, snapshot.apps).run(run)
+    Loader(warehouse, snapshot.feed_for(warehouse), snapshot.apps).run(run)
     entries = warehouse.log.read().drop("load_id")
     return entries.join(_contents(warehouse, REPORTS, "table_name"), _PAIR).select(
         *entries.columns, "table_name", F.col("table_rows").alias("kept_rows")
@@ -162,6 +165,7 @@ def load_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     for app in snapshot.apps.unmapped(STATS):
         log.error("%s of app %s has no destination in the registry", STATS.name, app)
     batch = snapshot.apps.route(snapshot.stored(STATS), STATS)
+    warehouse.create(STATS, snapshot.apps.table_names(STATS))
     warehouse.load("batch", STATS, batch)
     kept = _contents(warehouse, [STATS]).withColumnRenamed("table_rows", "kept_rows")
     return (
@@ -173,6 +177,96 @@ def load_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_named_tables(
+    spark: SparkSession, data_dir: str, second_load_from: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Load the stored rows in two loads into tables of a new database, and query them by name.
+
+    Gives each destination's days after each load; one that is still empty has a row of zeros.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    apps, folder = snapshot.apps, Scratch(spark)
+    warehouse = Warehouse(spark, folder.path, database=folder.name.replace("-", "_"))
+    place = {"name": warehouse.database, "path": folder.path}
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", args=place)
+    early = day_of("import_time") < second_load_from
+
+    def load_twice(report: Report) -> DataFrame:
+        rows, names, figures = snapshot.versions(report), apps.table_names(report), []
+        apps.report_left_out(rows, report)
+        for number, batch in enumerate([rows.where(early), rows.where(~early)], start=1):
+            warehouse.create(report, names)
+            warehouse.load(f"load-{number}-{report.name}", report, apps.route(batch, report))
+            days = _named_contents(warehouse, report, sorted(names))
+            figures.append(materialize(days.select(F.lit(number).alias("load_no"), "*")))
+        return stack(figures)
+
+    return stack(concurrently(spark, load_twice, REPORTS))
+
+
+def resume_from_shared_log(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Take over a log that names no apps, resume from its marks, and show the days that skips."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = _new_warehouse(spark)
+    adopt_rows(snapshot, warehouse)
+    snapshot.import_log.drop("appKey").write.parquet(warehouse.log.folder(ADOPTED))
+    days = _contents(warehouse, REPORTS, "date")
+    newest = materialize(days.groupBy(*_PAIR).agg(F.max("date").alias("newest")))
+
+    loader = Loader(warehouse, snapshot.feed_for(warehouse), snapshot.apps)
+    loads = loader.run(Run(run_day, shared_marks=True)).where(F.col("table_name").isNotNull())
+    gap = F.datediff("start_date", "newest") - 1
+    loads = loads.join(newest, _PAIR, "left").withColumn("skipped_days", F.when(gap < 0, 0).otherwise(gap))
+    for lagging in loads.where(F.col("skipped_days") > 0).select(*_PAIR, "skipped_days").collect():
+        log.warning("%s of app %s skips %d days before the shared mark", *lagging)
+    return (
+        loads.select(*_PAIR, "start_date", "status", "rows_imported", "data_date", "skipped_days")
+        .join(_contents(warehouse, REPORTS), _PAIR, "left")
+        .fillna(0, ["table_rows", "revenue_micros"])
+    )
+
+
+def explain_failed_loads(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, target: str | None = None
+) -> DataFrame:
+    """Record every answer that stops an app's next load, with what the platform said."""
+    snapshot = Snapshot(spark, data_dir)
+    run = Run(run_day)
+    mapped = snapshot.apps.pairs(spark, REPORTS).where(F.col("table_name").isNotNull())
+    grid = request_grid(load_windows(mapped, snapshot.import_log, run))
+    journal = Journal(spark, target or Scratch(spark).path, FAILURE_SCHEMA)
+    with Scratch(spark) as scratch:
+
+        def failures(report: Report) -> DataFrame:
+            requests = grid.where(F.col("report_name") == report.name).select("appKey", "date")
+            answers = snapshot.responses if report is STATS else snapshot.manifests
+            bodies = answers.select(F.col(answers.columns[0]).alias("answer_id"), "body")
+            found = failing_answers(snapshot.feed.fetch(report, requests, scratch), requests, bodies)
+            return found.withColumn("report_name", F.lit(report.name))
+
+        journal.record(run.id, stack(concurrently(spark, failures, REPORTS)))
+    recorded = journal.read().where(F.col("load_id") == run.id).drop("load_id")
+    for failed in sorted(failure_messages(recorded).collect()):
+        log.error("%s of app %s fails on %s", *failed)
+    return recorded
+
+
+def _named_contents(warehouse: Warehouse, report: Report, names: Sequence[str]) -> DataFrame:
+    """Rows, apps and revenue per destination and day, as SQL sees them."""
+    spark = warehouse.spark
+    tables = [
+        spark.table(warehouse.catalog_name(report, name)).withColumn("table_name", F.lit(name))
+        for name in names
+    ]
+    rows = stack([warehouse.destinations(report).read([]), *tables])
+    days = rows.groupBy("table_name", "date").agg(
+        F.count("*").alias("table_rows"), F.count_distinct("appKey").alias("apps"), revenue_micros()
+    )
+    pairs = [(report.name, name) for name in names]
+    destinations = local_frame(spark, pairs, "report_name string, table_name string")
+    return destinations.join(days, "table_name", "left").select("report_name", *days.columns).fillna(0)
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark).path)
 
@@ -181,7 +275,7 @@ def _adopted(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> L
     snapshot = Snapshot(spark, data_dir)
     warehouse = _new_warehouse(spark)
     adopt(snapshot, warehouse, reports)
-    return Loader(warehouse, snapshot.feed, snapshot.apps)
+    return Loader(warehouse, snapshot.feed_for(warehouse), snapshot.apps)
 
 
 def _ingest_report(spark: SparkSession, data_dir: str, report: Report, run_day: date) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -29,6 +31,7 @@ class Load(NamedTuple):
 
     ``status`` ends as ``loaded``, ``empty`` (no rows in the window), ``failed`` (a day of the
     window is spoiled), ``unmapped`` (no destination) or ``skipped`` (a strict run ended earlier).
+    A failed load has its ``cause``, and in ``said`` the platform's HTTP status and error text.
     """
 
     report_name: str
@@ -39,6 +42,7 @@ class Load(NamedTuple):
     days_cut: int
     status: str = "skipped"
     cause: str | None = None
+    said: str | None = None
     rows_imported: int = 0
     data_date: date | None = None
     daily_rows: dict[date, int] | None = None
@@ -46,11 +50,18 @@ class Load(NamedTuple):
 
 _LOAD_SCHEMA = (
     "report_name string, appKey string, table_name string, start_date date, end_date date, "
-    "days_cut int, status string, cause string, rows_imported bigint, data_date date, "
-    "daily_rows map<date, bigint>"
+    "days_cut int, status string, cause string, said string, rows_imported bigint, "
+    "data_date date, daily_rows map<date, bigint>"
 )
 
 
+class Preview(NamedTuple):
+    """How each :class:`Load` of a run would end, and what it would change per day."""
+
+    loads: DataFrame
+    changes: DataFrame
+
+
 @dataclass(frozen=True)
 class Loader:
     """Loads what ``feed`` delivers for ``apps`` into ``warehouse``.
@@ -70,49 +81,55 @@ class Loader:
         Normally one app's failure does not affect another. A ``strict`` run goes through the
         reports in order and the apps by key, and ends at the first that is spoiled or unmapped.
         """
+        return self._by_report(run, reports, strict, partial(self._load, run))
+
+    def preview(self, run: Run, reports: Sequence[Report] = REPORTS, strict: bool = False) -> Preview:
+        """Fetch and validate as :meth:`run` does, but change no table and no log."""
+        changes = []
+
+        def try_out(report: Report, planned: list[Load], strict: bool) -> list[Load]:
+            with Scratch(self.warehouse.spark) as scratch:
+                fetched, loads = self._fetch(report, planned, scratch, strict)
+                batch = _batch(fetched, self._frame(loads))
+                days = self.warehouse.destinations(report).upsert_and_count(batch, dry_run=True)
+            changes.append(days.select(F.lit(report.name).alias("report_name"), "*"))
+            return loads
+
+        return Preview(self._by_report(run, reports, strict, try_out), stack(changes))
+
+    def _by_report(
+        self,
+        run: Run,
+        reports: Sequence[Report],
+        strict: bool,
+        attempt: Callable[[Report, list[Load], bool], list[Load]],
+    ) -> DataFrame:
         planned = self._plan(run, reports)
         if strict:
             outcome: list[Load] = []
             for report in reports:
                 ended = any(load.status == "failed" for load in outcome)
-                loads = planned[report]
-                outcome += loads if ended else self._load(run, report, loads, strict=True)
+                outcome += planned[report] if ended else attempt(report, planned[report], True)
         else:
             by_report = concurrently(
-                self.warehouse.spark, lambda each: self._load(run, each, planned[each]), reports
+                self.warehouse.spark, lambda each: attempt(each, planned[each], False), reports
             )
             outcome = [load for loads in by_report for load in loads]
         for load in outcome:
             _announce(load)
         return self._frame(outcome)
 
-    def preview(self, run: Run, reports: Sequence[Report] = REPORTS) -> DataFrame:
-        """Fetch and validate as :meth:`run` does, but only return what would change per day."""
-        planned = self._plan(run, reports)
-
-        def changes(report: Report) -> DataFrame:
-            with Scratch(self.warehouse.spark) as scratch:
-                fetched, loads = self._fetch(report, planned[report], scratch)
-                batch = _batch(fetched, self._frame(loads))
-                days = self.warehouse.destinations(report).upsert_and_count(batch, dry_run=True)
-            for load in loads:
-                if load.cause:
-                    _announce(load)
-            return days.select(F.lit(report.name).alias("report_name"), "*")
-
-        return stack(concurrently(self.warehouse.spark, changes, reports))
-
     def _plan(self, run: Run, reports: Sequence[Report]) -> dict[Report, list[Load]]:
         # A restarted run must not resume from what it logged itself before it was stopped.
         own = F.col("load_id").isin([run.load_id(report) for report in reports])
         history = self.warehouse.log.read().where(~own)
         windows = load_windows(self.apps.pairs(self.warehouse.spark, reports), history, run)
-        loads = sorted(Load(**row.asDict()) for row in windows.drop("mark").collect())
+        rows = windows.collect()
+        _warn_of_shared_marks(rows, run)
+        loads = sorted(Load(*(row[name] for name in Load._fields[:6])) for row in rows)
         return {each: [load for load in loads if load.report_name == each.name] for each in reports}
 
-    def _load(
-        self, run: Run, report: Report, planned: list[Load], strict: bool = False
-    ) -> list[Load]:
+    def _load(self, run: Run, report: Report, planned: list[Load], strict: bool) -> list[Load]:
         destinations = self.warehouse.destinations(report)
         load_id = run.load_id(report)
         destinations.recover()
@@ -120,12 +137,14 @@ class Loader:
             fetched, loads = self._fetch(report, planned, scratch, strict)
             self.warehouse.set_aside(load_id, report, fetched.problems)
             decided = self._frame(loads)
-            if destinations.upsert(_batch(fetched, decided)):
+            days = [(load.table_name, day) for load in loads for day in load.daily_rows or ()]
+            delivered = set(map(destinations.partition_name, days))
+            if self.warehouse.upsert(load_id, report, _batch(fetched, decided), delivered):
                 self.warehouse.log.record(load_id, log_entries(decided, report, run.started_at))
         return loads
 
     def _fetch(
-        self, report: Report, planned: list[Load], scratch: Scratch, strict: bool = False
+        self, report: Report, planned: list[Load], scratch: Scratch, strict: bool
     ) -> tuple[Fetched, list[Load]]:
         mapped = [load for load in planned if load.table_name is not None]
         requests = request_grid(self._frame(mapped)).select("appKey", "date")
@@ -140,11 +159,13 @@ def _inspect(fetched: Fetched, requests: DataFrame) -> dict[str, Row]:
     """For each app with rows or problems in its window: rows per day, and the first problem."""
     day = F.col("date")
     rows = F.col("count")
+    cause = F.concat(day.cast("string"), F.lit(": "), "cause")
     counted = fetched.rows_for(requests).groupBy("appKey", "date").count()
     days = stack([counted, fetched.spoiled(requests)])
     findings = days.groupBy("appKey").agg(
         F.map_from_entries(F.collect_list(F.when(rows > 0, F.struct(day, rows)))).alias("days"),
-        F.min(F.concat(day.cast("string"), F.lit(": "), "cause")).alias("cause"),
+        F.min(cause).alias("cause"),
+        F.min_by("said", cause).alias("said"),
     )
     return {row.appKey: row for row in findings.collect()}
 
@@ -159,7 +180,7 @@ def _validate(planned: list[Load], findings: dict[str, Row], strict: bool) -> li
         elif found is None:
             load = load._replace(status="empty")
         elif found.cause:
-            load = load._replace(status="failed", cause=found.cause)
+            load = load._replace(status="failed", cause=found.cause, said=found.said)
         else:
             load = load._replace(
                 status="loaded",
@@ -179,11 +200,27 @@ def _batch(fetched: Fetched, loads: DataFrame) -> DataFrame:
     return fetched.rows.join(loads.where(F.col("status") == "loaded"), "appKey").where(in_window)
 
 
+def _warn_of_shared_marks(windows: list[Row], run: Run) -> None:
+    unnamed = Counter(
+        (row.report_name, row.shared_mark)
+        for row in windows
+        if row.shared_mark and row.table_name and not row.mark and not run.start
+    )
+    outcome = "resume from it" if run.shared_marks else "ignore it unless shared marks are asked for"
+    for (report_name, mark), apps in sorted(unnamed.items()):
+        log.warning(
+            "%s: the log has entries up to %s that name no app; %d apps without a mark of their "
+            "own %s, and may skip days",
+            *(report_name, mark, apps, outcome),
+        )
+
+
 def _announce(load: Load) -> None:
     subject = f"{load.report_name} of app {load.appKey}"
     if load.days_cut:
         log.warning("%s: the lookback limit cut %d days", subject, load.days_cut)
     if load.cause:
-        log.error("%s %s: %s", subject, load.status, load.cause)
+        said = f" ({load.said})" if load.said else ""
+        log.error("%s %s: %s%s", subject, load.status, load.cause, said)
     else:
         log.info("%s %s: %d rows", subject, load.status, load.rows_imported)

@@ -28,7 +28,7 @@ def stack_reports(tables: Mapping[Report, DataFrame], *columns: str) -> DataFram
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join on shared columns in which null matches null."""
+    """An inner, left, semi or anti join on shared columns in which null matches null."""
     aliases = {name: f"_right_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from adtally.reports import Report
 from adtally.session import local_frame
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Apps:
@@ -35,6 +38,10 @@ class Apps:
         """The listed apps that have no destination for the report."""
         return sorted(app for app in self.listed if (app, report.name) not in self.tables)
 
+    def table_names(self, report: Report) -> set[str]:
+        """The destinations of the listed apps."""
+        return {self.tables[app, report.name] for app in self.listed.difference(self.unmapped(report))}
+
     def pairs(self, spark: SparkSession, reports: Sequence[Report]) -> DataFrame:
         """One row per report and listed app, with its ``table_name`` or null."""
         rows = [
@@ -55,3 +62,13 @@ class Apps:
     def route(self, rows: DataFrame, report: Report) -> DataFrame:
         """Keep the rows of listed apps that have a destination, and add it as ``table_name``."""
         return rows.join(self.mapped(rows.sparkSession, report), "appKey")
+
+    def report_left_out(self, rows: DataFrame, report: Report) -> dict[str, int]:
+        """Log and return how many rows :meth:`route` leaves out of each app, and why."""
+        routed = sorted(self.listed.difference(self.unmapped(report)))
+        others = rows.where(~F.col("appKey").isin(routed)).groupBy("appKey").count()
+        left_out = dict(others.collect())
+        for app, count in left_out.items():
+            why = "is not listed" if (app, report.name) in self.tables else "has no destination"
+            log.warning("%s: %d rows are left out, since app %s %s", report.name, count, app, why)
+        return left_out

@@ -24,7 +24,8 @@ def utc_now() -> datetime:
 class Run:
     """One run of the loader on ``day``; ``start`` and ``end`` override the windows of all apps.
 
-    Starting a stopped run again under the same ``id`` ends as if it had never been stopped.
+    Starting a stopped run again under the same ``id`` ends as if it had never been stopped. With
+    ``shared_marks``, an app that the log does not name resumes from the entries that name no app.
     """
 
     day: date
@@ -32,6 +33,7 @@ class Run:
     end: date | None = None
     started_at: datetime = field(default_factory=utc_now)
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    shared_marks: bool = False
 
     def __post_init__(self) -> None:
         if self.start and self.start > self.last_day:
@@ -64,16 +66,21 @@ def marks(log: DataFrame) -> DataFrame:
 
 
 def load_windows(pairs: DataFrame, log: DataFrame, run: Run) -> DataFrame:
-    """Add ``mark``, ``start_date``, ``end_date`` and ``days_cut`` to pairs of report and app.
+    """Add ``mark``, ``shared_mark``, ``start_date``, ``end_date`` and ``days_cut`` to pairs of
+    report and app.
 
     An app resumes on its mark, so that the last loaded day is pulled again with its restatements.
-    Without a mark it starts on the newest settled day. ``days_cut`` is how far the lookback limit
-    raised the start. A window whose start lies after its end has no days.
+    Without a mark it starts on the newest settled day or, if the run asks for that, on the mark of
+    the entries without an app. ``days_cut`` is how far the lookback limit raised the start. A
+    window whose start lies after its end has no days.
     """
     settled = run.day - timedelta(days=SETTLING_DAYS)
-    wanted = F.coalesce(F.lit(run.start), "mark", F.lit(settled))
+    fallback = F.when(F.lit(run.shared_marks), F.col("shared_mark"))
+    wanted = F.coalesce(F.lit(run.start), "mark", fallback, F.lit(settled))
     start = F.greatest(wanted, earliest_day(run))
-    return pairs.join(marks(log), ["report_name", "appKey"], "left").withColumns(
+    shared = marks(log.where(F.isnull("appKey"))).select("report_name", F.col("mark").alias("shared_mark"))
+    marked = pairs.join(shared, "report_name", "left")
+    return marked.join(marks(log), ["report_name", "appKey"], "left").withColumns(
         {
             "start_date": start,
             "end_date": F.lit(run.last_day),

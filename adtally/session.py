@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SIDE_BY_SIDE = 12
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A session for one machine. On a cluster, pass the library your own session instead."""
@@ -34,6 +37,9 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A local disk lists folders faster than a Spark job can be started for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Streams remember keys for ever. This store keeps them on disk and saves only changes.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("adtally")
     return builder.config(map=settings).getOrCreate()
@@ -57,7 +63,7 @@ def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Submit independent Spark actions side by side; raise the first error once all have ended."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_SIDE_BY_SIDE) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

@@ -9,15 +9,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from adtally.analytics.waterfalls import REQUEST_SCHEMA, WATERFALL_SCHEMA
 from adtally.operators.frames import spread
 from adtally.operators.versions import keep_latest
 from adtally.plans.apps import Apps
 from adtally.reports import IMPRESSIONS, REPORTS, STATS, USERS, Report
 from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA
-from adtally.sources.landed import LandedFeed
+from adtally.sources.landed import IndexedFeed, LandedFeed
 from adtally.sources.stats_answers import RESPONSE_SCHEMA
 from adtally.storage.journal import LOG_SCHEMA
 from adtally.storage.warehouse import Warehouse
+from adtally.storage.withholding import REVIEW_SCHEMA
 
 # The day that the ready-made jobs take for today unless they are given another.
 RUN_DAY = date(2024, 3, 5)
@@ -37,11 +39,17 @@ class Snapshot:
     path: str
 
     def stored(self, report: Report) -> DataFrame:
-        """All that past loads appended, repeats and older versions included."""
+        """The rows as they lie there, for uses in which repeats and old versions do no harm."""
         if self._is_warehouse:
             return Warehouse(self.spark, self.path).destinations(report).read().drop("table_name")
         return self._table(ROW_TABLES[report], report.schema)
 
+    def versions(self, report: Report) -> DataFrame:
+        """All that past loads brought. A warehouse that keeps no history refuses."""
+        if self._is_warehouse:
+            return Warehouse(self.spark, self.path).history(report).read().drop("table_name")
+        return self.stored(report)
+
     def all_stored(self) -> dict[Report, DataFrame]:
         return {report: self.stored(report) for report in REPORTS}
 
@@ -68,8 +76,25 @@ class Snapshot:
             return Warehouse(self.spark, self.path).log.read().drop("load_id")
         return self._table("import_log", LOG_SCHEMA)
 
+    @property
+    def reviews(self) -> DataFrame:
+        return self._table("device_reviews", REVIEW_SCHEMA)
+
+    @property
+    def ad_requests(self) -> DataFrame:
+        return self._table("ad_requests", REQUEST_SCHEMA)
+
+    @property
+    def waterfalls(self) -> DataFrame:
+        return self._table("waterfall_lines", WATERFALL_SCHEMA)
+
+    def feed_for(self, warehouse: Warehouse, any_level: bool = False) -> IndexedFeed:
+        """The raw tables for repeated loads, indexed in the warehouse so that old files stay shut."""
+        return IndexedFeed(self.spark, self.path, warehouse.landing_index, any_level)
+
     @cached_property
     def feed(self) -> LandedFeed:
+        """The raw tables for a single look, which writes no index."""
         return LandedFeed(self.responses, self.manifests, self.files)
 
     @cached_property

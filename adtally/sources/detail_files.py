@@ -18,7 +18,7 @@ from adtally.functions.text import csv_fields, empty_as_null, parse_value, split
 from adtally.operators.frames import stack
 from adtally.operators.salting import join_salted
 from adtally.reports import DETAIL_REPORTS, Report
-from adtally.sources.fetched import Fetched
+from adtally.sources.fetched import Fetched, error_texts
 from adtally.storage.scratch import Scratch
 
 MANIFEST_SCHEMA = (
@@ -52,7 +52,7 @@ def check_manifests(manifests: DataFrame) -> DataFrame:
 
 def list_urls(manifests: DataFrame) -> DataFrame:
     """One row per ``url`` that a well-formed manifest lists, with its ``position`` from 0."""
-    return _listings(manifests).where(F.col("url").isNotNull()).drop("reason")
+    return _listings(manifests).where(F.col("url").isNotNull()).drop("reason", "refused_body")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -92,10 +92,11 @@ def manifest_lines(manifests: DataFrame, files: DataFrame, scratch: Scratch) ->
     """The parsed lines of the files that each manifest lists, with the manifest's columns.
 
     A manifest that is not well-formed, and a URL without a file, each give one row that has
-    nothing but a ``reason``. A manifest is sound if none of its rows has one.
+    only a ``reason``, the former with its ``refused_body``. A manifest is sound if none of its rows
+    has a reason.
     """
     listings = scratch.keep(_listings(manifests))
-    listed = listings.where(F.col("url").isNotNull()).drop("reason")
+    listed = listings.where(F.col("url").isNotNull()).drop("reason", "refused_body")
     refused = listings.where(F.col("reason").isNotNull())
     # Looking for missing files by URL alone keeps the bodies out of all joins but one, and lets
     # Spark leave them unshuffled whenever the list of URLs is small enough to broadcast.
@@ -118,6 +119,8 @@ def read_details(
             "date",
             F.col("pulled_at").alias("import_time"),
             "reason",
+            "refused_body",
+            "status_code",
             *(F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("url", "line_no")),
         )
     )
@@ -129,6 +132,9 @@ def read_details(
         "reason",
         "url",
         "line_no",
+        F.lit(None).cast("int").alias("file_status"),
+        "status_code",
+        *error_texts(F.col("refused_body")),
     )
     # Written down so that Spark sees how few they are and need not shuffle the lines.
     unsound = scratch.keep(problems.select("answer_id").distinct())
@@ -139,7 +145,8 @@ def read_details(
 def _listings(manifests: DataFrame) -> DataFrame:
     """Each manifest once per URL, or once without any if it lists none or has a ``reason``."""
     listing = F.posexplode_outer("urls").alias("position", "url")
-    return check_manifests(manifests).select("*", listing).drop("body", "urls")
+    refused_body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("refused_body")
+    return check_manifests(manifests).select("*", refused_body, listing).drop("body", "urls")
 
 
 def _data_lines(files: DataFrame, carried: list[str]) -> DataFrame:

@@ -5,22 +5,41 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import days_between
+from adtally.functions.json_text import error_message
 from adtally.functions.measures import revenue_micros
+from adtally.functions.text import without_queries
 from adtally.reports import Report
 from adtally.storage.scratch import Scratch
 
 # A problem spoils the days first_date to last_date of its app, or of every app if that is null.
-# url and line_no point into the file at fault, where there is one.
+# url and line_no point into the file at fault, where there is one, and file_status is the HTTP
+# status of a download that failed. status_code is that of the answer; if the answer itself was
+# refused, error_body and error_message are what it said.
 PROBLEM_SCHEMA = (
     "answer_id bigint, appKey string, first_date date, last_date date, reason string, "
-    "url string, line_no bigint"
+    "url string, line_no bigint, file_status int, status_code int, error_body string, "
+    "error_message string"
 )
 
 
+def error_texts(refused_body: Column) -> list[Column]:
+    """A problem's ``error_body`` and ``error_message``."""
+    return [
+        without_queries(refused_body).alias("error_body"),
+        without_queries(error_message(refused_body)).alias("error_message"),
+    ]
+
+
+def platform_says() -> Column:
+    """A problem's status and error text for a message, such as ``HTTP 429: slow down``."""
+    status = F.concat(F.lit("HTTP "), F.col("status_code").cast("string"))
+    return F.concat_ws(": ", F.coalesce(status, F.lit("no HTTP status")), "error_message")
+
+
 @dataclass(frozen=True)
 class Fetched:
     """``rows`` has ``answer_id`` and the report's columns, and comes from sound answers only.
@@ -33,19 +52,22 @@ class Fetched:
         """The rows of the requested (``appKey``, ``date``) pairs."""
         return self.rows.join(requests, ["appKey", "date"], "left_semi")
 
-    def spoiled(self, requests: DataFrame) -> DataFrame:
-        """The requested (``appKey``, ``date``) pairs that a problem spoils, with one ``cause``."""
-        cause = F.format_string("%s in answer %d", "reason", "answer_id")
+    def problems_for(self, requests: DataFrame) -> DataFrame:
+        """Each problem once for every requested (``appKey``, ``date``) pair that it spoils."""
         day = F.explode(days_between(F.col("first_date"), F.col("last_date")))
-        days = (
-            self.problems.select("appKey", day.alias("date"), cause.alias("cause"))
-            .groupBy(F.array_compact(F.array("appKey")).alias("scope"), "date")
-            .agg(F.min("cause").alias("cause"))
-        )
+        scoped = self.problems.withColumn("scope", F.array_compact(F.array("appKey")))
+        days = scoped.drop("appKey").withColumn("date", day)
         # Each request is looked up twice: under its own app and under "no app in particular".
         scopes = F.array(F.array("appKey"), F.array().cast("array<string>"))
-        hits = requests.withColumn("scope", F.explode(scopes)).join(days, ["scope", "date"])
-        return hits.groupBy("appKey", "date").agg(F.min("cause").alias("cause"))
+        return requests.withColumn("scope", F.explode(scopes)).join(days, ["scope", "date"])
+
+    def spoiled(self, requests: DataFrame) -> DataFrame:
+        """The requested pairs that a problem spoils, with one ``cause`` and what was ``said``."""
+        cause = F.format_string("%s in answer %d", "reason", "answer_id").alias("cause")
+        download = F.concat(F.lit("HTTP "), F.col("file_status").cast("string"), F.lit(" for a file"))
+        first = F.min(F.struct(cause, F.coalesce(download, platform_says()).alias("said")))
+        days = self.problems_for(requests).groupBy("appKey", "date").agg(first.alias("first"))
+        return days.select("appKey", "date", "first.*")
 
     def outcomes(self, requests: DataFrame) -> DataFrame:
         """How each request ended (``ok``, ``empty`` or ``error``), and what it brought."""

@@ -1,29 +1,132 @@
-"""A feed over answers that were fetched earlier and landed as tables."""
+"""A feed over answers that were fetched earlier and landed as tables.
+
+The tables only grow, and most of what they hold lies before any load's window. Each of their
+Parquet files is therefore indexed once, and a load opens only the files that it needs.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from threading import Lock
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.operators.frames import spread
 from adtally.reports import STATS, Report
-from adtally.sources.detail_files import read_details
+from adtally.session import local_frame
+from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA, list_urls, read_details
 from adtally.sources.fetched import Fetched
-from adtally.sources.stats_answers import read_stats
+from adtally.sources.stats_answers import RESPONSE_SCHEMA, days_concerned, read_stats
+from adtally.storage.files import SharedPath, literal_glob
 from adtally.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)
 class LandedFeed:
-    """Raw stats responses, detail manifests and the files downloaded for them."""
+    """Raw stats responses, detail manifests and the files downloaded for them, as given."""
 
     responses: DataFrame
     manifests: DataFrame
     files: DataFrame
+    any_level: bool = False
 
     def fetch(self, report: Report, requests: DataFrame, scratch: Scratch) -> Fetched:
         if report is STATS:
-            # Only its body tells which apps and days a response holds, so none can be skipped.
-            return read_stats(self.responses, scratch)
+            return read_stats(self.responses, scratch, requests, self.any_level)
         requested = self.manifests.join(requests, ["appKey", "date"], "left_semi")
         return read_details(report, requested, self.files, scratch)
+
+
+@dataclass(frozen=True)
+class FileIndex:
+    """Which Parquet files of the table at ``table_path`` hold rows for which keys.
+
+    ``keyed`` gives rows a 64-bit ``key``, repeating a row if it has several. A file is known by
+    its path, size and time, so one that is replaced gets indexed again.
+    """
+
+    spark: SparkSession
+    path: str
+    table_path: str
+    schema: str
+    keyed: Callable[[DataFrame], DataFrame]
+    _lock: Lock = field(default_factory=Lock, repr=False)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows of all files that have one of the keys; new files are indexed first."""
+        with self._lock:
+            present = self._refresh()
+        found = self._entries().join(keys, "key", "left_semi").select("file").distinct()
+        return self._read(present & {file for (file,) in found.collect()})
+
+    def _refresh(self) -> set[str]:
+        about = F.col("_metadata")
+        stamp = F.xxhash64(about.file_size, about.file_modification_time)
+        file = F.concat_ws(" ", stamp.cast("string"), about.file_path).alias("file")
+        listing = self.spark.read.format("binaryFile").load(self.table_path).select(file)
+        seen = self._entries().select("file", F.lit(True)).distinct()
+        names = listing.withColumn("indexed", F.lit(False)).union(seen).collect()
+        present = {name for name, indexed in names if not indexed}
+        if fresh := present - {name for name, indexed in names if indexed}:
+            keys = self.keyed(self._read(fresh).select("*", file)).select("file", "key")
+            # A file without keys is entered too, so that it is not opened again.
+            bare = local_frame(self.spark, [(name, None) for name in fresh], "file string, key long")
+            keys.union(bare).distinct().write.mode("append").parquet(self.path)
+        return present
+
+    def _entries(self) -> DataFrame:
+        if not SharedPath(self.spark, self.path).exists():
+            return local_frame(self.spark, [], "file string, key long")
+        return self.spark.read.schema("file string, key long").parquet(self.path)
+
+    def _read(self, files: set[str]) -> DataFrame:
+        if not files:
+            return local_frame(self.spark, [], self.schema)
+        paths = [literal_glob(unquote(file.partition(" ")[2])) for file in sorted(files)]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class IndexedFeed:
+    """The raw tables of a snapshot folder, read through indexes that are kept at ``index_path``.
+
+    Responses are indexed by the days that their bodies really hold or spoil, manifests by their
+    day, and downloads by a hash of their URL. ``any_level`` is that of :func:`read_stats`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, index_path: str, any_level: bool = False
+    ) -> None:
+        def index(table: str, schema: str, keyed: Callable[[DataFrame], DataFrame]) -> FileIndex:
+            path = f"{index_path}/{table}" + "_any_level" * (any_level and table == "stats_responses")
+            return FileIndex(spark, path, f"{folder}/{table}.parquet", schema, keyed)
+
+        def response_days(responses: DataFrame) -> DataFrame:
+            return _by_day(days_concerned(spread(responses), any_level))
+
+        self._any_level = any_level
+        self._responses = index("stats_responses", RESPONSE_SCHEMA, response_days)
+        self._manifests = index("report_manifests", MANIFEST_SCHEMA, _by_day)
+        self._files = index("report_files", FILE_SCHEMA, _by_url)
+
+    def fetch(self, report: Report, requests: DataFrame, scratch: Scratch) -> Fetched:
+        if report is STATS:
+            responses = spread(self._responses.rows_for(_by_day(requests)))
+            return read_stats(responses, scratch, requests, self._any_level)
+        own = self._manifests.rows_for(_by_day(requests)).where(F.col("report_name") == report.name)
+        requested = own.join(requests, ["appKey", "date"], "left_semi")
+        return read_details(report, requested, self.files_of(requested), scratch)
+
+    def files_of(self, manifests: DataFrame) -> DataFrame:
+        """The downloads that have landed by now, at least those that the manifests list."""
+        return spread(self._files.rows_for(_by_url(list_urls(manifests))))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.unix_date("date").cast("long"))
+
+
+def _by_url(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.xxhash64("url"))

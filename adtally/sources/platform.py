@@ -46,6 +46,7 @@ class PlatformFeed:
     ``report_urls`` gives the endpoint of each report by its name. Answers are written to scratch
     space before they are parsed, so reading the result never asks the platform again. Files are
     dealt out anew for downloading, so an app with very many of them does not hold up one task.
+    ``any_level`` is that of :func:`read_stats`.
     """
 
     login_url: str
@@ -53,6 +54,7 @@ class PlatformFeed:
     credentials: Credentials
     transport: Transport = HttpsTransport()
     connections: int | None = None
+    any_level: bool = False
 
     def read(
         self,
@@ -73,8 +75,13 @@ class PlatformFeed:
     def fetch(self, report: Report, requests: DataFrame, scratch: Scratch) -> Fetched:
         answers = scratch.keep(self.request(report, requests))
         if report is not STATS:
-            return read_details(report, answers, scratch.keep(self.download(answers)), scratch)
-        stats = read_stats(answers, scratch)
+            attempts = scratch.keep(self._attempt_downloads(answers))
+            details = read_details(report, answers, _served(attempts), scratch)
+            failed = attempts.where(F.col("status_code") != 200)
+            statuses = failed.select("url", F.col("status_code").alias("file_status"))
+            problems = details.problems.drop("file_status").join(statuses, "url", "left")
+            return Fetched(details.rows, problems)
+        stats = read_stats(answers, scratch, any_level=self.any_level)
         # Each request was for one app, so a bad answer spoils no other.
         asked = answers.select(F.col("response_id").alias("answer_id"), "appKey")
         return Fetched(stats.rows, asked.join(stats.problems.drop("appKey"), "answer_id"))
@@ -97,9 +104,10 @@ class PlatformFeed:
 
     def download(self, manifests: DataFrame) -> DataFrame:
         """The files that the manifests list, each once; one that is not served has no row."""
-        answers = self._call(list_urls(manifests).select("url").distinct(), with_token=False)
-        served = answers.where(F.col("status_code") == 200)
-        return served.select("url", F.col("pulled_at").alias("fetched_at"), "body")
+        return _served(self._attempt_downloads(manifests))
+
+    def _attempt_downloads(self, manifests: DataFrame) -> DataFrame:
+        return self._call(list_urls(manifests).select("url").distinct(), with_token=False)
 
     def _request_url(self, report: Report) -> Column:
         day = F.col("date").cast("string")
@@ -139,3 +147,8 @@ class PlatformFeed:
         schema = f"{calls.schema.toDDL()}, pulled_at timestamp_ntz, status_code int, body string"
         # Not by URL: after a distinct, Spark would skip that shuffle and use a single task.
         return calls.repartition(tasks).mapInArrow(get_all, schema)
+
+
+def _served(attempts: DataFrame) -> DataFrame:
+    served = attempts.where(F.col("status_code") == 200)
+    return served.select("url", F.col("pulled_at").alias("fetched_at"), "body")

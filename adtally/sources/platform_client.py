@@ -9,13 +9,16 @@ import time
 import urllib.request
 import zlib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from http import HTTPStatus
 from http.client import HTTPException, HTTPResponse
 from typing import Protocol
 from urllib.error import HTTPError
 
+# A shorter string could be part of the data by chance, and is no real secret.
+_SHORTEST_SECRET = 12
+
 
 @dataclass(frozen=True)
 class Credentials:
@@ -109,7 +112,16 @@ class PlatformClient:
         self._authorization: dict[str, str] = {}
 
     def request(self, url: str) -> Answer:
-        """Ask for a report, with the bearer token."""
+        """Ask for a report, with the bearer token. Any key or token that it echoes is blanked."""
+        answer = self._request(url)
+        content = answer.content
+        token = self._authorization["Authorization"].removeprefix("Bearer ")
+        for secret in (self._credentials.secret_key, self._credentials.refresh_token, token):
+            if len(secret) >= _SHORTEST_SECRET:
+                content = content.replace(secret.encode(), b"[secret]")
+        return replace(answer, content=content)
+
+    def _request(self, url: str) -> Answer:
         if self._authorization:
             answer = self._transport(url, self._authorization)
             if answer.status != HTTPStatus.UNAUTHORIZED:

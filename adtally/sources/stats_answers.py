@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from operator import and_
 
@@ -11,11 +12,13 @@ from pyspark.sql.types import (
     ArrayType,
     DateType,
     DoubleType,
+    StringType,
     StructField,
     StructType,
     VariantType,
 )
 
+from adtally.functions.dates import days_between
 from adtally.functions.json_text import (
     is_absent,
     is_integer,
@@ -26,9 +29,11 @@ from adtally.functions.json_text import (
 )
 from adtally.functions.text import empty_as_null, is_finite, parse_value
 from adtally.reports import STATS, STATS_DIMENSIONS, STATS_MEASURES
-from adtally.sources.fetched import Fetched
+from adtally.sources.fetched import Fetched, error_texts
 from adtally.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 RESPONSE_SCHEMA = (
     "response_id bigint, start_date date, end_date date, pulled_at timestamp_ntz, "
     "status_code int, body string"
@@ -43,48 +48,91 @@ RECORD = StructType(
     [StructField(name, VariantType()) for name in ("date", *STATS_DIMENSIONS)]
     + [StructField("data", ArrayType(ELEMENT))]
 )
+_ON_RECORD = ("date", *STATS_DIMENSIONS)
+_ON_ELEMENT = (*STATS_MEASURES, "countryCode")
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame, any_level: bool = False) -> DataFrame:
     """Add ``records`` to each response whose body is sound, and ``reason`` to every other.
 
     One wrongly typed value condemns the whole body. The HTTP status decides nothing, since the
-    platform sends errors under any status.
+    platform sends errors under any status. ``any_level`` is that of :func:`read_stats`.
     """
     body = F.col("body")
-    records = only_if(parse_json(body, ArrayType(RECORD)), lambda all_: F.forall(all_, _is_record))
+    records = only_if(
+        parse_json(body, ArrayType(_record_type(any_level))),
+        lambda all_: F.forall(all_, lambda record: _is_record(record, any_level)),
+    )
     return responses.withColumn("records", records).withColumn(
         "reason", F.when(F.col("records").isNull(), refusal_reason(body))
     )
 
 
-def read_stats(responses: DataFrame, scratch: Scratch) -> Fetched:
+def days_concerned(responses: DataFrame, any_level: bool = False) -> DataFrame:
+    """Each response once for every ``date`` that it has rows of, or that it spoils."""
+    records = F.col("records")
+
+    def days_of(record: Column) -> Column:
+        inner = F.transform(record["data"], lambda element: _text(element["date"]))
+        return F.array_append(F.coalesce(F.when(F.lit(any_level), inner), F.array()), _text(record["date"]))
+
+    held = F.array_distinct(F.flatten(F.transform(records, days_of))).cast("array<date>")
+    days = F.coalesce(held, days_between(F.col("start_date"), F.col("end_date")))
+    return check_responses(responses, any_level).withColumn("date", F.explode_outer(days))
+
+
+def read_stats(
+    responses: DataFrame,
+    scratch: Scratch,
+    requests: DataFrame | None = None,
+    any_level: bool = False,
+) -> Fetched:
     """Flatten responses to one row per ``data`` element, stamped with the time of their pull.
 
     A record without elements gives one row with null figures. Absent fields and empty strings
-    become null and unknown fields are dropped. Every body is parsed once, with no shuffle.
+    become null and unknown fields are dropped. Every body is parsed once, with no shuffle. Given
+    ``requests``, rows outside the span of their days are not kept.
+
+    A known field that stands on the record instead of in its elements, or the other way round, is
+    logged as a warning. It is read only with ``any_level``, and where its usual place has no value.
     """
-    record = F.col("record")
-    element = F.col("element")
-    reason = F.col("reason")
-    flat = scratch.keep(
-        check_responses(responses)
+    record, element, reason = F.col("record"), F.col("element"), F.col("reason")
+    unusual = dict.fromkeys(_ON_RECORD, element) | dict.fromkeys(_ON_ELEMENT, record)
+
+    def value(holder: Column, name: str) -> Column:
+        return holder[name] if name in STATS_MEASURES else _text(holder[name])
+
+    flat = (
+        check_responses(responses, any_level)
+        .withColumn("body", F.when(reason.isNotNull(), F.col("body")))
         .withColumn("record", F.explode_outer("records"))
         .where(record.isNotNull() | reason.isNotNull())
-        .withColumns({name: _text(record[name]) for name in ("date", *STATS_DIMENSIONS)})
+        .withColumns({name: value(record, name) for name in _ON_RECORD})
         .withColumn("element", F.explode_outer("record.data"))
-        .select(
-            F.col("response_id").alias("answer_id"),
-            F.col("start_date").alias("first_date"),
-            F.col("end_date").alias("last_date"),
-            reason,
-            F.col("date").cast("date"),
-            *STATS_DIMENSIONS,
-            *(element[name].alias(name) for name in STATS_MEASURES),
-            _text(element["countryCode"]).alias("countryCode"),
-            F.col("pulled_at").alias("import_time"),
+        .withColumns({name: value(element, name) for name in _ON_ELEMENT})
+    )
+    if any_level:
+        flat = flat.withColumns(
+            {name: F.coalesce(name, value(level, name)) for name, level in unusual.items()}
         )
+    moved = [F.when(level[name].isNotNull(), name) for name, level in unusual.items()]
+    flat = flat.withColumn("date", F.col("date").cast("date")).select(
+        F.col("response_id").alias("answer_id"),
+        F.col("start_date").alias("first_date"),
+        F.col("end_date").alias("last_date"),
+        F.col("pulled_at").alias("import_time"),
+        F.concat_ws(" ", *moved).alias("moved"),
+        "reason",
+        "status_code",
+        "body",
+        *_ON_RECORD,
+        *_ON_ELEMENT,
     )
+    if requests is not None:
+        span = requests.agg(F.min("date"), F.max("date")).first()
+        flat = flat.where(reason.isNotNull() | F.col("date").between(*span))
+    flat = scratch.keep(flat)
+    _warn_of_moved_fields(flat, any_level)
     problems = flat.where(reason.isNotNull()).select(
         "answer_id",
         "appKey",
@@ -93,30 +141,52 @@ def read_stats(responses: DataFrame, scratch: Scratch) -> Fetched:
         "reason",
         F.lit(None).cast("string").alias("url"),
         F.lit(None).cast("long").alias("line_no"),
+        F.lit(None).cast("int").alias("file_status"),
+        "status_code",
+        *error_texts(F.col("body")),
     )
     return Fetched(flat.where(reason.isNull()).select("answer_id", *STATS.columns), problems)
 
 
+def _record_type(any_level: bool) -> StructType:
+    """Both levels with all known fields. Those that are only to be noticed take any JSON value."""
+
+    def level(own: list[StructField], other: list[StructField]) -> list[StructField]:
+        return own + (other if any_level else [StructField(each.name, StringType()) for each in other])
+
+    on_record, on_element = RECORD.fields[:-1], ELEMENT.fields
+    data = StructField("data", ArrayType(StructType(level(on_element, on_record))))
+    return StructType([*level(on_record, on_element), data])
+
+
+def _warn_of_moved_fields(flat: DataFrame, any_level: bool) -> None:
+    moved = flat.where(F.col("moved") != "").select(F.explode(F.split("moved", " ")).alias("field"))
+    outcome = "is read there" if any_level else "is not read there, so rows may collapse"
+    for field, rows in sorted(moved.groupBy("field").count().collect()):
+        log.warning("stats field %s stands at the unusual level in %d rows and %s", field, rows, outcome)
+
+
 def _text(variant: Column) -> Column:
     return empty_as_null(variant.cast("string"))
 
 
-def _is_text(variant: Column) -> Column:
-    return is_absent(variant) | is_string(variant)
+def _is_record(record: Column, any_level: bool) -> Column:
+    def is_element(element: Column) -> Column:
+        return _holds(element, _ON_ELEMENT + _ON_RECORD * any_level)
+
+    has_elements = record["data"].isNull() | F.forall(record["data"], is_element)
+    return _holds(record, _ON_RECORD + _ON_ELEMENT * any_level) & has_elements
 
 
-def _is_record(record: Column) -> Column:
-    day = parse_value(record["date"].try_cast("string"), DateType())
-    checks = [
-        record.isNotNull(),
-        is_absent(record["date"]) | day.isNotNull(),
-        *(_is_text(record[name]) for name in STATS_DIMENSIONS if name != "instanceId"),
-        _is_text(record["instanceId"]) | is_integer(record["instanceId"]),
-        record["data"].isNull() | F.forall(record["data"], _is_element),
-    ]
-    return reduce(and_, checks)
+def _holds(holder: Column, names: tuple[str, ...]) -> Column:
+    """Whether a record or element is an object whose named fields are absent or well typed."""
+    return reduce(and_, (_is_well_typed(holder[name], name) for name in names), holder.isNotNull())
 
 
-def _is_element(element: Column) -> Column:
-    largest = F.greatest(F.lit(0.0), *(F.abs(element[name]) for name in STATS_MEASURES))
-    return element.isNotNull() & _is_text(element["countryCode"]) & is_finite(largest)
+def _is_well_typed(field: Column, name: str) -> Column:
+    if name in STATS_MEASURES:
+        return field.isNull() | is_finite(field)
+    if name == "date":
+        return is_absent(field) | parse_value(field.try_cast("string"), DateType()).isNotNull()
+    is_text = is_absent(field) | is_string(field)
+    return is_text | is_integer(field) if name == "instanceId" else is_text

@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import re
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ class DayTable:
 
     A partition is named by its folder, such as ``date=2024-03-01``. A table has one writer at a
     time, and a reader that runs beside a replacement may see some days before and some after it.
+    Replaced days are not deleted but kept under ``_meta/retired``; give that an expiry rule.
     """
 
     def __init__(
@@ -42,19 +44,19 @@ class DayTable:
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
-        self._staging_path = f"{path}/_meta/staging"
-        self._pending = SharedPath(spark, f"{path}/_meta/pending.json")
+        self._folder = SharedPath(spark, path)
+        self._pending = self._folder / "_meta/pending.json"
 
     def create(self) -> None:
-        """Create the table, without rows, unless it exists."""
-        SharedPath(self.spark, self.path).make_folder()
+        """Create the table, so that any reader finds its columns and no rows, unless it exists."""
+        self._folder.declare_schema(self.schema)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of the others."""
         if partitions is not None:
             paths = [f"{self.path}/{name}" for name in sorted(self._existing(partitions))]
         else:
-            paths = [self.path] if SharedPath(self.spark, self.path).exists() else []
+            paths = [self.path] if self._folder.exists() else []
         if not paths:
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -76,62 +78,73 @@ class DayTable:
         """Add rows, creating the table if needed. A job that fails adds none."""
         self.recover()
         self.create()
-        writer = self._clustered(conform(rows, self.schema)).write.mode("append")
+        writer = self._clustered(rows).write.mode("append")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Write rows straight over their partitions, for when those hold nothing worth keeping."""
-        self._publish(self._clustered(conform(rows, self.schema)))
+        """Make ``rows`` the content of whichever partitions they belong in."""
+        self.replace(None, rows)
 
-    def replace(self, partitions: set[str], rows: DataFrame) -> None:
+    def replace(self, partitions: set[str] | None, rows: DataFrame) -> None:
         """Make ``rows``, which may be a query over this table, the content of ``partitions``."""
-        with self.replacing(partitions, conform(rows, self.schema)):
-            log.info("replacing %d partitions of %s", len(partitions), self.path)
+        self._swap_in(partitions, rows)
 
-    @contextmanager
-    def replacing(self, partitions: set[str], rows: DataFrame) -> Iterator[DataFrame]:
-        """Stage the rows, let the caller look at the staged copy, then publish it.
+    def recover(self) -> None:
+        """Finish a replacement that was stopped midway."""
+        if note := self._pending_note():
+            log.warning("finishing the interrupted write of %s from %s", self.path, note["staged"])
+            self._finish(**note)
 
-        Spark overwrites partitions one by one, so a crash can leave a day half gone. The staged
-        copy, and a note that points to it, therefore stay until every partition is published.
-        """
+    def check_published(self) -> None:
         if self._pending_note():
             raise RuntimeError(f"{self.path} is partly published; recover() it before reading it")
-        staging = Scratch(self.spark, parent=self._staging_path)
+
+    def _swap_in(
+        self,
+        partitions: set[str] | None,
+        rows: DataFrame,
+        inspect: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Write the rows once, to a staging folder, and then move its partitions into place.
+
+        Folders move one by one, so a note points to the staged ones until the last has moved.
+        """
+        self.check_published()
+        staging = Scratch(self.spark, parent=f"{self.path}/_meta/staging")
         try:
-            self._clustered(rows).write.parquet(staging.path)
-            staged = self.spark.read.schema(rows.schema).parquet(staging.path)
-            filled = self.partitions_of(staged)
-            if outside := filled - partitions:
+            self._clustered(rows).write.partitionBy(*self.partition_by).parquet(staging.path)
+            filled = self._partitions_under(staging)
+            # These are the names that Spark gave, so this also guards the rule of partition_name.
+            if partitions is not None and (outside := filled - partitions):
                 raise ValueError(f"rows lie in {min(outside)}, which is not to be replaced")
-            yield staged
+            if inspect:
+                inspect(self.spark.read.schema(self.schema).parquet(staging.path))
         except BaseException:
             staging.discard()
             raise
-        note = {"staged": staging.name, "emptied": sorted(self._existing(partitions - filled))}
+        note = {"staged": staging.name, "emptied": sorted((partitions or filled) - filled)}
         self._pending.write_text(json.dumps(note))
         self._finish(**note)
         staging.discard()
 
-    def recover(self) -> None:
-        """Finish a replacement that was stopped midway. Its staged copy is left where it is."""
-        if note := self._pending_note():
-            log.warning("finishing the interrupted write of %s from %s", self.path, note["staged"])
-            self._finish(**note)
-
     def _finish(self, staged: str, emptied: list[str]) -> None:
-        """Copy the staged rows into place. Safe to repeat, and needs no shuffle."""
-        rows = self.spark.read.schema(self.schema).parquet(f"{self._staging_path}/{staged}")
-        self._publish(rows)
-        # A dynamic overwrite skips the partitions for which it has no rows.
-        for name in emptied:
-            no_rows = rows.drop(*self.partition_by).limit(0)
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        """Publish the partitions that are still staged. Safe to repeat."""
+        staging = self._folder / f"_meta/staging/{staged}"
+        self._publish(staging, self._partitions_under(staging), set(emptied))
         self._pending.write_text("")
 
-    def _publish(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+    def _publish(self, staging: SharedPath, filled: set[str], emptied: set[str]) -> None:
+        retired = self._folder / f"_meta/retired/{uuid.uuid4().hex}"
+        outdated = self._existing(filled | emptied)
+        for folder, names in ((retired, outdated), (self._folder, filled)):
+            for parent in {name.rpartition("/")[0] for name in names}:
+                (folder / parent).make_folder()
+        for name in sorted(filled | outdated):
+            place = self._folder / name
+            if name in outdated:
+                place.move_to(retired / name)
+            if name in filled:
+                (staging / name).move_to(place)
 
     def _pending_note(self) -> dict | None:
         try:
@@ -142,7 +155,11 @@ class DayTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per day; the rebalance splits an outsized day over as many tasks as needed."""
-        return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by)
+        balanced = conform(rows, self.schema).hint("rebalance", *self.partition_by)
+        return balanced.sortWithinPartitions(*self.partition_by)
+
+    def _partitions_under(self, folder: SharedPath) -> set[str]:
+        return folder.find("/".join(f"{column}=*" for column in self.partition_by))
 
     def _existing(self, partitions: Iterable[str]) -> set[str]:
         """Those of the partitions that have a folder, found with one listing per parent folder."""
@@ -153,10 +170,16 @@ class DayTable:
         return {
             parent + leaf
             for parent, leaves in folders.items()
-            for leaf in SharedPath(self.spark, f"{self.path}/{parent}").children(among=leaves)
+            for leaf in (self._folder / parent).children().intersection(leaves)
         }
 
 
+def partition_values(name: str) -> list[str]:
+    """The values in a partition's name, as text; a null is empty."""
+    values = [folder.partition("=")[2] for folder in name.split("/")]
+    return ["" if value == _NULL_FOLDER else unquote(value) for value in values]
+
+
 def _folder_value(value: object) -> str:
     if value is None or value == "":
         return _NULL_FOLDER

@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+import copy
+import io
 import re
-from collections.abc import Iterable
 
+import pyarrow.parquet as pq
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{},]")
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+
+
+def literal_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return _GLOB_SYNTAX.sub(r"\\\g<0>", path)
 
 
 class SharedPath:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._text = path
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> SharedPath:
+        child = copy.copy(self)
+        child._text = f"{self._text}/{name}"
+        child._path = self._new_path(child._text)
+        return child
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -25,21 +43,29 @@ class SharedPath:
         """Whether the path, read as a glob pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))
 
-    def children(self, among: Iterable[str] | None = None) -> set[str]:
-        """The names in this folder, or those of them that are ``among`` some names."""
-        if not self.exists():
-            return set()
-        # Filtered in the JVM, because fetching entries one by one is slow for years of days.
-        names = ["*"] if among is None else [_GLOB_SYNTAX.sub(r"\\\g<0>", name) for name in among]
-        wanted = self._hadoop.GlobFilter("{" + ",".join(names) + "}")
-        return {status.getPath().getName() for status in self._fs.listStatus(self._path, wanted)}
+    def children(self) -> set[str]:
+        """The names in this folder, if it exists."""
+        return self._names(self._fs.listStatus(self._path), 1) if self.exists() else set()
+
+    def find(self, pattern: str) -> set[str]:
+        """The relative paths under this folder that match a pattern with wildcards."""
+        matches = self._fs.globStatus(self._new_path(f"{literal_glob(self._text)}/{pattern}"))
+        return self._names(matches, pattern.count("/") + 1)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def declare_schema(self, schema: StructType) -> None:
+        """Leave a Parquet summary file, by which a folder without data reads as an empty table."""
+        summary = self / "_common_metadata"
+        if not summary.exists():
+            content = io.BytesIO()
+            pq.write_metadata(to_arrow_schema(schema), content)
+            summary.write_bytes(content.getvalue())
+
     def move_to(self, target: SharedPath) -> None:
         if not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot move {self._path} to {target._path}")
+            raise OSError(f"cannot move {self._text} to {target._text}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -49,8 +75,18 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def _names(self, statuses: JavaArray, depth: int) -> set[str]:
+        # Joined in the JVM, because fetching entries one by one is slow for years of days.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        joined = listed.mkString("\n//")
+        return {"/".join(path.split("/")[-depth:]) for path in joined.split("\n//") if path}

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import day_of, week_start
-from adtally.functions.measures import revenue_micros, totals
+from adtally.functions.measures import micros, revenue_micros, total, totals
 from adtally.operators.frames import join_null_safe, stack
-from adtally.plans.windows import utc_now
-from adtally.reports import IMPRESSIONS, STATS, USERS, Report
-from adtally.session import local_frame
+from adtally.plans.windows import marks, utc_now
+from adtally.reports import DETAIL_REPORTS, IMPRESSIONS, REPORTS, STATS, USERS, Report
+from adtally.session import concurrently, local_frame
 from adtally.snapshot import Snapshot
+from adtally.storage.history import History, within
 from adtally.storage.journal import ImportLog, log_entries, past_loads
 from adtally.storage.report_table import ReportTable
 from adtally.storage.rollup import DailyRollup
 from adtally.storage.scratch import Scratch, materialize
+from adtally.storage.withholding import rulings, withhold
 
 _BATCH_FROM = date(2024, 3, 1)
 _REPLAY_STEP = (
@@ -46,7 +48,7 @@ def upsert_touched_days(
 ) -> DataFrame:
     """Merge the impressions imported since ``batch_from`` into a table of the earlier ones, and
     account for the change to each day."""
-    rows = Snapshot(spark, data_dir).stored(IMPRESSIONS)
+    rows = Snapshot(spark, data_dir).versions(IMPRESSIONS)
     in_batch = day_of("import_time") >= batch_from
     table = ReportTable(spark, Scratch(spark).path, IMPRESSIONS)
     table.upsert(rows.where(~in_batch))
@@ -61,7 +63,7 @@ def upsert_touched_days(
 
 def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the user table by upserting its past loads week by week, recording each step."""
-    rows = Snapshot(spark, data_dir).stored(USERS)
+    rows = Snapshot(spark, data_dir).versions(USERS)
     folder = Scratch(spark).path
     table = ReportTable(spark, f"{folder}/table", USERS)
     import_log = ImportLog(spark, f"{folder}/import_log")
@@ -92,7 +94,7 @@ def refresh_daily_rollup(
 ) -> DataFrame:
     """Build a daily summary of the stats imported before ``batch_from``, then refresh it with the
     rest; return it beside its earlier revenue."""
-    rows = Snapshot(spark, data_dir).stored(STATS)
+    rows = Snapshot(spark, data_dir).versions(STATS)
     in_batch = day_of("import_time") >= batch_from
     group = ["date", "appKey", "providerName"]
     rollup = DailyRollup(
@@ -115,12 +117,83 @@ def refresh_daily_rollup(
 def rebuild_import_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover the loads from the stored rows, and write a log that adds those it was missing."""
     snapshot = Snapshot(spark, data_dir)
-    loads = materialize(past_loads(snapshot.all_stored(), snapshot.import_log))
+    versions = {report: snapshot.versions(report) for report in REPORTS}
+    loads = materialize(past_loads(versions, snapshot.import_log))
     completed = stack([snapshot.import_log, loads.where(~F.col("logged"))])
     ImportLog(spark, target or Scratch(spark).path).record("rebuilt", completed)
     return loads
 
 
+def rollback_load(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 3, 1),
+    end: datetime = datetime(2024, 3, 2),
+) -> DataFrame:
+    """Undo the loads from ``start`` up to ``end``, and show each day before and after.
+
+    ``removed`` counts the keys that are gone, ``restored`` those back at an earlier version, and
+    ``mark`` is where the app's next load will resume.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    folder = Scratch(spark).path
+    import_log = ImportLog(spark, f"{folder}/import_log")
+    import_log.record("stored", snapshot.import_log)
+    import_log.withdraw(within("import_date", start, end))
+
+    def undo(report: Report) -> DataFrame:
+        table = ReportTable(spark, f"{folder}/{report.name}", report)
+        history = History(table, f"{folder}/history/{report.name}")
+        history.record("stored", snapshot.versions(report))
+        table.upsert(snapshot.versions(report))
+        before = materialize(_day_totals(table.read(), "rows_before", "micros_before"))
+        undone = materialize(table.read().where(within("import_time", start, end)))
+        history.undo(start, end)
+
+        after, key = table.read(), list(report.key)
+        removed = join_null_safe(undone, after.select(*key), key, "left_anti")
+        restored = join_null_safe(after, undone.select(*key), key, "left_semi")
+        figures = [
+            before,
+            _day_totals(after, "rows_after", "micros_after"),
+            removed.select("appKey", "date", F.lit(1).alias("removed")),
+            restored.select("appKey", "date", F.lit(1).alias("restored")),
+        ]
+        return stack(figures).withColumn("report_name", F.lit(report.name))
+
+    sums = totals("rows_before", "rows_after", "removed", "restored", "micros_before", "micros_after")
+    days = stack(concurrently(spark, undo, REPORTS)).groupBy("report_name", "appKey", "date")
+    return days.agg(*sums).join(marks(import_log.read()), ["report_name", "appKey"], "left")
+
+
+def withhold_invalid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the rows of devices ruled invalid out of both detail tables, and sum up both sides."""
+    snapshot = Snapshot(spark, data_dir)
+    folder = Scratch(spark).path
+    invalid = rulings(snapshot.reviews).where(F.col("ruling") == "invalid")
+
+    def split(report: Report) -> DataFrame:
+        table = ReportTable(spark, f"{folder}/{report.name}", report)
+        withheld = ReportTable(spark, f"{folder}/withheld/{report.name}", report)
+        table.upsert(snapshot.stored(report))
+        withhold(table, withheld, invalid)
+        kept = _day_totals(table.read(), "kept_rows", "kept_micros", "ad_network")
+        by_device = _day_totals(
+            withheld.read(), "withheld_rows", "withheld_micros", "ad_network", "advertising_id"
+        )
+        sides = stack([kept, by_device.withColumn("withheld_devices", F.lit(1))])
+        return sides.withColumn("report_name", F.lit(report.name))
+
+    sums = totals("kept_rows", "kept_micros", "withheld_rows", "withheld_micros", "withheld_devices")
+    sides = stack(concurrently(spark, split, DETAIL_REPORTS))
+    return sides.groupBy("report_name", "appKey", "date", "ad_network").agg(*sums)
+
+
+def _day_totals(rows: DataFrame, count_as: str, micros_as: str, *by: str) -> DataFrame:
+    figures = [F.count("*").alias(count_as), total(micros()).alias(micros_as)]
+    return rows.groupBy("appKey", "date", *by).agg(*figures)
+
+
 def _replay_step(table: ReportTable, batch: DataFrame) -> DataFrame:
     """Upsert a batch and return what it changed for each app in it."""
     changes = table.upsert_and_count(batch)

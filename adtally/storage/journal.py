@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.functions.dates import day_of, moment
 from adtally.operators.frames import stack_reports
 from adtally.reports import Report
-from adtally.session import local_frame
-from adtally.storage.files import SharedPath
+from adtally.storage.day_table import DayTable
 
 LOG_SCHEMA = (
     "data_date date, import_date timestamp_ntz, report_name string, rows_imported bigint, "
@@ -27,17 +26,27 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
-        self._no_entries = local_frame(spark, [], f"{schema}, load_id string")
+        self._table = DayTable(
+            spark, path, StructType.fromDDL(f"{schema}, load_id string"), ["load_id"]
+        )
 
     def read(self) -> DataFrame:
         """All entries with their ``load_id``. A journal that was never written is empty."""
-        if not SharedPath(self.spark, self.path).exists():
-            return self._no_entries
-        return self.spark.read.schema(self._no_entries.schema).parquet(self.path)
+        self._table.check_published()
+        return self._table.read()
+
+    def folder(self, load_id: str) -> str:
+        return f"{self.path}/{self._table.partition_name([load_id])}"
 
     def record(self, load_id: str, entries: DataFrame) -> None:
-        declared = entries.select(*self._no_entries.columns[:-1])
-        declared.write.mode("overwrite").parquet(f"{self.path}/load_id={quote(load_id, safe='')}")
+        declared = entries.select(*self._table.schema.fieldNames()[:-1])
+        declared.write.mode("overwrite").parquet(self.folder(load_id))
+
+    def withdraw(self, condition: Column) -> None:
+        """Take out the entries that meet a condition. If this is stopped, run it again."""
+        self._table.recover()
+        if loads := self._table.partitions_of(self.read().where(condition)):
+            self._table.replace(loads, self._table.read(loads).where(~condition))
 
 
 class ImportLog(Journal):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -13,7 +13,6 @@ from adtally.operators.conform import conform
 from adtally.operators.versions import changes_per_day, keep_latest, trace_merge
 from adtally.reports import Report
 from adtally.storage.day_table import DayTable
-from adtally.storage.files import SharedPath
 from adtally.storage.scratch import materialize
 
 
@@ -24,9 +23,10 @@ class ReportTable(DayTable):
     follows the batch and not the table.
 
     An impression's key has no date, so its stored version can lie under any day. Nearly always
-    that is the day it was shown. The exceptions, called strays, are noted by key hash in a small
-    side table, which spares every load a search of the whole history. Notes are written before
-    their rows; one that is outdated, or whose hash collides, only causes a needless rewrite.
+    that is the day it was shown. The exceptions, called strays, are noted once each by key hash
+    in a small side table, partitioned by the month of showing, which spares every load a search of
+    the whole history. Every write notes its strays before its rows; a note that is outdated, or
+    whose hash collides, only causes a needless rewrite.
     """
 
     def __init__(
@@ -37,44 +37,53 @@ class ReportTable(DayTable):
         self.report = report
         self.split_by = list(split_by)
         self._keys_span_days = "date" not in report.key
-        self._strays_path = f"{path}/_meta/strays"
-        self._strays_complete = SharedPath(spark, f"{self._strays_path}/_COMPLETE")
+        self._strays_path = f"{path}/_meta/strays_by_month"
+        self._strays_complete = self._folder / "_meta/strays_by_month/_COMPLETE"
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._note_strays(rows)
         super().append(rows)
 
-    def upsert(self, batch: DataFrame) -> set[str]:
+    def replace(self, partitions: set[str] | None, rows: DataFrame) -> None:
+        self._swap_in(partitions, rows, self._note_strays if self._keys_span_days else None)
+
+    def upsert(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
         """Merge a batch into the table and return the partitions that were rewritten.
 
         Stored keys that the batch lacks stay, and repeating an upsert changes no row. The batch is
-        read more than once, so it should be a plain scan.
+        read more than once, so it should be a plain scan; a caller who knows its partitions can
+        save one pass by naming them as ``delivered``.
         """
+        self.recover()
         batch = conform(batch, self.schema)
-        affected = self._affected_by(batch)
-        if not affected:
-            return affected
-        self._note_strays(batch)
-        merged = keep_latest(self.read(affected).unionByName(batch), self.report, self.split_by)
-        if self._existing(affected):
-            self.replace(affected, merged)
-        else:
-            self.overwrite(merged)
+        if affected := self._affected_by(batch, delivered):
+            self._note_strays(batch)
+            both = self.read(affected).unionByName(batch)
+            self._swap_in(affected, keep_latest(both, self.report, self.split_by))
         return affected
 
     def upsert_and_count(self, batch: DataFrame, dry_run: bool = False) -> DataFrame:
-        """Upsert a batch and return what it changed per app and day, from the same pass.
+        """Upsert a batch and return what it changed per app and day, from the same merge.
 
-        A ``dry_run`` returns the same figures and changes no row.
+        A ``dry_run`` returns the same figures and changes no file. It therefore cannot finish an
+        interrupted write, and refuses a table that has one.
         """
+        if not dry_run:
+            self.recover()
+        self.check_published()
         batch = conform(batch, self.schema)
         affected = self._affected_by(batch)
         traced = trace_merge(self.read(affected), batch, self.report, self.split_by)
         if dry_run:
             return materialize(changes_per_day(traced))
         self._note_strays(batch)
-        with self.replacing(affected, traced) as staged:
-            return materialize(changes_per_day(staged))
+        try:
+            changes = materialize(changes_per_day(traced.persist()))
+            self._swap_in(affected, traced)
+        finally:
+            traced.unpersist()
+        return changes
 
     def deduplicate(self) -> None:
         """Leave only the newest version of each row in the whole table.
@@ -82,25 +91,28 @@ class ReportTable(DayTable):
         A cheap count of key hashes comes first, so that days without repeats are not rewritten.
         """
         self.recover()
-        keys = self.read().groupBy(*self.partition_by, self._key_hash()).count()
+        versions = F.count("*").alias("versions")
         if self._keys_span_days:
-            all_days = Window.partitionBy("key_hash", *self.split_by)
-            keys = keys.withColumn("count", F.sum("count").over(all_days))
-        if days := self.partitions_of(keys.where(F.col("count") > 1)):
-            self.replace(days, keep_latest(self.read(days), self.report, self.split_by))
+            dates = F.collect_set(F.struct("date")).alias("dates")
+            keys = self.read().groupBy(*self.split_by, self._key_hash()).agg(versions, dates)
+            keys = keys.select("*", F.inline("dates"))
+        else:
+            keys = self.read().groupBy(*self.partition_by, self._key_hash()).agg(versions)
+        if days := self.partitions_of(keys.where(F.col("versions") > 1)):
+            self._swap_in(days, keep_latest(self.read(days), self.report, self.split_by))
 
-    def _affected_by(self, batch: DataFrame) -> set[str]:
+    def _affected_by(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
         """The batch's own partitions, and those that hold other versions of its keys."""
-        self.recover()
-        if not self._keys_span_days:
-            return self.partitions_of(batch)
+        if not self._keys_span_days or not self._folder.exists():
+            return self.partitions_of(batch) if delivered is None else delivered
         offered = self._locations(batch)
-        days = offered.drop("key_hash").distinct().collect()
-        delivered = {self.partition_name((*split, date)) for *split, date, _ in days}
-        shown = {self.partition_name((*split, day)) for *split, _, day in days if day}
-        same_days = F.col("shown_on").isin({day for *_, day in days if day})
-        strays = self._strays().where(same_days | F.isnull("shown_on"))
-        elsewhere = self._locations(self.read(shown - delivered)).unionByName(strays)
+        either_day = F.posexplode(F.array("date", "shown_on"))
+        days = offered.select(*self.split_by, either_day).distinct().collect()
+        delivered, shown = (
+            {self.partition_name((*split, day)) for *split, which, day in days if which == wanted}
+            for wanted in (0, 1)
+        )
+        elsewhere = self._locations(self.read(shown - delivered)).unionByName(self._strays(offered))
         keys = offered.select(*self.split_by, "key_hash").distinct()
         return delivered | self.partitions_of(elsewhere.join(keys, keys.columns, "left_semi"))
 
@@ -108,25 +120,29 @@ class ReportTable(DayTable):
         return F.xxhash64(*self.report.key).alias("key_hash")
 
     def _locations(self, rows: DataFrame) -> DataFrame:
-        shown_on = day_of("event_timestamp").alias("shown_on")
-        return rows.select(*self.partition_by, shown_on, self._key_hash())
+        shown_on = day_of("event_timestamp")
+        month = F.coalesce(F.year(shown_on) * 100 + F.month(shown_on), F.lit(0)).alias("month")
+        return rows.select(*self.partition_by, shown_on.alias("shown_on"), self._key_hash(), month)
 
     def _strays_among(self, rows: DataFrame) -> DataFrame:
-        return self._locations(rows).where(~F.col("shown_on").eqNullSafe(F.col("date"))).distinct()
+        return self._locations(rows).where(~F.col("shown_on").eqNullSafe(F.col("date")))
 
-    def _strays(self) -> DataFrame:
+    def _strays(self, near: DataFrame) -> DataFrame:
+        """The stored strays, at least those shown in the same months as some locations."""
         if not self._strays_complete.exists():
             # The table is new, or another tool wrote it and it has to be searched this once.
             return self._strays_among(self.read())
-        schema = self._locations(self.read([])).schema
-        return self.spark.read.schema(schema).parquet(self._strays_path)
+        notes = DayTable(self.spark, self._strays_path, near.schema, ["month"])
+        return notes.read(notes.partitions_of(near))
 
     def _note_strays(self, rows: DataFrame) -> None:
         if not self._keys_span_days:
             return
-        strays = self._strays_among(conform(rows, self.schema))
-        if not self._strays_complete.exists():
-            self.recover()
-            strays = strays.unionByName(self._strays())
-        strays.write.mode("append").parquet(self._strays_path)
+        arriving = self._strays_among(conform(rows, self.schema))
+        stored = self._strays(arriving)
+        if self._strays_complete.exists():
+            notes = arriving.subtract(stored)
+        else:
+            notes = arriving.unionByName(stored).distinct()
+        notes.write.mode("append").partitionBy("month").parquet(self._strays_path)
         self._strays_complete.write_text("")

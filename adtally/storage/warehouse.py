@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.text import without_queries
 from adtally.plans.windows import utc_now
-from adtally.reports import Report
+from adtally.reports import REPORTS, Report
+from adtally.session import concurrently
 from adtally.sources.fetched import PROBLEM_SCHEMA
+from adtally.storage.day_table import partition_values
 from adtally.storage.files import SharedPath
+from adtally.storage.history import History, within
 from adtally.storage.journal import ImportLog, Journal, batch_totals, log_entries
 from adtally.storage.report_table import ReportTable
 
@@ -19,14 +28,18 @@ class Warehouse:
         <report>/table_name=<destination>/date=<day>/*.parquet
         import_log/load_id=<load>/*.parquet
         rejects/load_id=<load>/*.parquet
+        history/<report>/load_id=<load>/date=<day>/*.parquet      (if it keeps history)
 
     Each ``table_name=`` folder is a day-partitioned table in its own right. Keeping a report's
-    destinations side by side lets one Spark job load all apps, however many there are.
+    destinations side by side lets one Spark job load all apps, however many there are. Given a
+    ``database``, every write also keeps the destinations that it touches up to date in the
+    catalog, under their :meth:`catalog_name`.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root
+        self.database = database
         self._log_path = f"{root}/import_log"
 
     def exists(self) -> bool:
@@ -41,30 +54,99 @@ class Warehouse:
     def rejects(self) -> Journal:
         return Journal(self.spark, f"{self.root}/rejects", f"report_name string, {PROBLEM_SCHEMA}")
 
+    @property
+    def landing_index(self) -> str:
+        """Where loads remember which landed files hold what."""
+        return f"{self.root}/_landed"
+
     def destinations(self, report: Report) -> ReportTable:
         """All destinations of a report, told apart by the column ``table_name``."""
         return ReportTable(self.spark, f"{self.root}/{report.name}", report, ["table_name"])
 
-    def register(self, report: Report, table_name: str, catalog_name: str) -> None:
-        """Offer a destination to SQL as a day-partitioned table, creating it if it is absent.
-
-        Call it again after a load, so that the catalog learns of the new days.
-        """
+    def location(self, report: Report, table_name: str) -> str:
         destinations = self.destinations(report)
-        location = f"{destinations.path}/{destinations.partition_name([table_name])}"
+        return f"{destinations.path}/{destinations.partition_name([table_name])}"
+
+    def catalog_name(self, report: Report, table_name: str) -> str:
+        """``<database>.<report>__<table>``; a name that SQL cannot spell gets a hash instead."""
+        plain = re.sub("[^a-z0-9_]", "_", table_name.lower())
+        if plain != table_name:
+            plain += f"_{hashlib.sha256(table_name.encode()).hexdigest()[:8]}"
+        return f"{self.database}.{report.name}__{plain}"
+
+    def create(self, report: Report, table_names: Iterable[str]) -> None:
+        """Create those of some destinations that are missing, with their columns and no rows."""
+        names = sorted(set(table_names))
+        for name in names:
+            SharedPath(self.spark, self.location(report, name)).declare_schema(report.schema)
+        if self.database:
+            known = self.spark.catalog.tableExists
+            self._offer(report, [name for name in names if not known(self.catalog_name(report, name))])
+
+    def register(self, report: Report, table_name: str, catalog_name: str) -> None:
+        """Offer a destination to SQL as a day-partitioned table with the days that it has now."""
+        location = self.location(report, table_name)
         SharedPath(self.spark, location).make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({report.schema.toDDL()}) "
             "USING parquet PARTITIONED BY (date) LOCATION :location",
             args={"name": catalog_name, "location": location},
         )
-        self.spark.catalog.recoverPartitions(catalog_name)
+        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": catalog_name})
+
+    def start_history(self) -> None:
+        """Keep every version of every row, for audits of restatements and for :meth:`undo`."""
+        if self.exists() and not self.keeps_history():
+            raise ValueError(f"{self.root} has been loaded before, so its history would have gaps")
+        SharedPath(self.spark, f"{self.root}/history/_KEPT").write_text("")
+
+    def keeps_history(self) -> bool:
+        return SharedPath(self.spark, f"{self.root}/history/_KEPT").exists()
+
+    def history(self, report: Report) -> History:
+        if not self.keeps_history():
+            raise ValueError(
+                f"{self.root} holds only the newest version of each row; "
+                "this needs all versions, which a warehouse has only if it keeps history"
+            )
+        return History(self.destinations(report), f"{self.root}/history/{report.name}")
+
+    def upsert(
+        self, load_id: str, report: Report, batch: DataFrame, delivered: set[str] | None = None
+    ) -> bool:
+        """Merge rows that carry their ``table_name``, and say whether there were any."""
+        if self.keeps_history():
+            self.history(report).record(load_id, batch)
+        rewritten = self.destinations(report).upsert(batch, delivered)
+        self._offer(report, {partition_values(name)[0] for name in rewritten})
+        return bool(rewritten)
 
     def load(self, load_id: str, report: Report, batch: DataFrame) -> None:
         """Upsert rows that carry their ``table_name``, then log them once under ``load_id``."""
-        if self.destinations(report).upsert(batch):
+        if self.upsert(load_id, report, batch):
             self.log.record(load_id, log_entries(batch_totals(batch), report, utc_now()))
 
+    def undo(self, start: datetime, end: datetime) -> None:
+        """Take back all loads from ``start`` up to ``end``, and keep the later ones.
+
+        The log goes first, so that at no moment does it claim days that the tables have lost.
+        """
+        histories = {report: self.history(report) for report in REPORTS}
+        self.log.withdraw(within("import_date", start, end))
+        for report, history in histories.items():
+            self._offer(report, {partition_values(name)[0] for name in history.undo(start, end)})
+
     def set_aside(self, load_id: str, report: Report, problems: DataFrame) -> None:
-        """Record the answers and files that a load could not use, with their causes."""
-        self.rejects.record(load_id, problems.withColumn("report_name", F.lit(report.name)))
+        """Record the answers and files that a load could not use, with their causes.
+
+        URLs lose their query part, so that no signature is kept.
+        """
+        columns = {"report_name": F.lit(report.name), "url": without_queries(F.col("url"))}
+        self.rejects.record(load_id, problems.withColumns(columns))
+
+    def _offer(self, report: Report, table_names: Iterable[str]) -> None:
+        def register(name: str) -> None:
+            self.register(report, name, self.catalog_name(report, name))
+
+        if self.database:
+            concurrently(self.spark, register, sorted(table_names))

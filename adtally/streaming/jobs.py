@@ -44,9 +44,10 @@ def stream_ingest_user(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse(spark, Scratch(spark).path)
     adopt(snapshot, warehouse, [USERS])
+    feed = snapshot.feed_for(warehouse)
     replay(
         lambda manifests: loads.load_manifests(
-            manifests, lambda: snapshot.files, USERS, warehouse, snapshot.apps, "users"
+            manifests, feed.files_of, USERS, warehouse, snapshot.apps, "users"
         ),
         (snapshot.manifests, "manifest_id"),
     )

@@ -41,7 +41,7 @@ def load_stats_answers(
 
 def load_manifests(
     manifests: DataFrame,
-    files: Callable[[], DataFrame],
+    files: Callable[[DataFrame], DataFrame],
     report: Report,
     warehouse: Warehouse,
     apps: Apps,
@@ -49,12 +49,13 @@ def load_manifests(
 ) -> DataStreamWriter:
     """Load a detail report's files whenever their manifest arrives; set bad manifests aside.
 
-    ``files`` is called for every batch, so that it sees the downloads that have landed since.
+    ``files`` is given every batch's manifests and returns the downloads that have landed for them
+    by then, as :meth:`IndexedFeed.files_of` does without reading the others.
     """
 
     def read(batch: DataFrame, scratch: Scratch) -> Fetched:
         wanted = batch.join(apps.mapped(batch.sparkSession, report), "appKey", "left_semi")
-        return read_details(report, wanted, files(), scratch)
+        return read_details(report, wanted, files(wanted), scratch)
 
     return _load_answers(manifests, read, report, warehouse, apps, name)
 

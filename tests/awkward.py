@@ -8,6 +8,7 @@ import io
 import json
 from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -33,6 +34,8 @@ _DAY = pa.date32()
 _TIME = pa.timestamp("us")
 _ID = pa.int64()
 _ANSWER = {"pulled_at": _TIME, "status_code": pa.int32(), "body": _TEXT}
+_MARKET = {"appKey": _TEXT, "ad_unit": _TEXT, "country": _TEXT}
+_LINE = {"ad_network": _TEXT, "instance_name": _TEXT}
 _SCHEMAS = {
     **{name: to_arrow_schema(report.schema) for report, name in ROW_TABLES.items()},
     "stats_responses": {"response_id": _ID, "start_date": _DAY, "end_date": _DAY, **_ANSWER},
@@ -53,6 +56,19 @@ _SCHEMAS = {
     },
     "app_registry": {"appKey": _TEXT, "report_name": _TEXT, "table_name": _TEXT},
     "app_list": {"appKey": _TEXT},
+    "ad_requests": {
+        "request_id": _ID,
+        "requested_at": _TIME,
+        **_MARKET,
+        "offers": pa.list_(pa.struct({**_LINE, "bid_micros": _ID})),
+    },
+    "waterfall_lines": {**_MARKET, **_LINE, "position": pa.int32(), "floor_micros": _ID},
+    "device_reviews": {
+        "review_id": _ID,
+        "advertising_id": _TEXT,
+        "reviewed_at": _TIME,
+        "verdict": _TEXT,
+    },
 }
 
 _DESTINATIONS = {"007": "1.50", "1e3": "1.50", "A b/c=%": "x/y: {z,(w)}*+$", "unlisted": "spare"}
@@ -91,9 +107,44 @@ def write_awkward_snapshot(folder: Path, seed: int) -> str:
         }
         for _ in range(24)
     ]
+    tables["ad_requests"], tables["waterfall_lines"] = _requests_and_waterfalls(random)
+    tables["device_reviews"] = [
+        {
+            "review_id": number,
+            "advertising_id": random.choice(_DEVICES[:30]),
+            "reviewed_at": _pull(random, _DAYS[0]),
+            "verdict": random.choice([None, "unclear", "Invalid", "valid", "invalid"]),
+        }
+        for number in range(120)
+    ]
     return _write(folder, tables)
 
 
+def _requests_and_waterfalls(random: Random) -> tuple[list[dict], list[dict]]:
+    def offer() -> dict | None:
+        line = {"ad_network": random.choice(_NETWORKS), "instance_name": random.choice(_NAMES[:3])}
+        return _rarely(random, [None], line | {"bid_micros": random.choice([-1, *_COUNTS])})
+
+    requests = [
+        {
+            "request_id": number,
+            "requested_at": _pull(random, _day(random)),
+            "appKey": random.choice(_APPS),
+            "ad_unit": _rarely(random, [None], "banner"),
+            "country": random.choice(_NAMES[:3]),
+            "offers": _rarely(random, [None], [offer() for _ in range(random.randrange(9))]),
+        }
+        for number in range(600)
+    ]
+    lines = [
+        dict(zip([*_MARKET, *_LINE], line, strict=True))
+        | {"position": random.choice([1, 2, 5]), "floor_micros": random.choice(_COUNTS)}
+        for line in product(_APPS[1:4], ["banner"], _NAMES[1:3], _NETWORKS[1:], _NAMES[1:4])
+        if random.random() < 0.8
+    ]
+    return requests, lines
+
+
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, schema in _SCHEMAS.items():
         table = pa.Table.from_pylist(tables.get(name, []), pa.schema(schema))

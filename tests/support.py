@@ -52,7 +52,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files of a table's partitions."""
-    return set(Path(folder).glob("**/date=*/*.parquet"))
+    return {file for file in Path(folder).glob("**/date=*/*.parquet") if "_meta" not in file.parts}
 
 
 def _same(got: object, wanted: object) -> bool:

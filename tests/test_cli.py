@@ -3,10 +3,23 @@ import pytest
 from adtally.catalog import ready_made_jobs
 from adtally.cli import main
 from adtally.definitions import definitions
+from adtally.operators.versions import keep_latest
 from adtally.reports import USERS
+from adtally.snapshot import Snapshot
 from adtally.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql, values
 
+HISTORY_JOBS = (
+    "collapsed_impressions",
+    "late_arrival_profile",
+    "rebuild_import_log",
+    "replay_load_history",
+    "restatement_impact",
+    "revenue_as_known_at",
+    "stats_version_history",
+    "vanished_keys",
+)
+
 
 def test_adopt_then_ingest_fills_the_warehouse_and_signals_unmapped_apps(spark, awkward, tmp_path):
     places = ["--data", awkward, "--warehouse", str(tmp_path)]
@@ -27,6 +40,33 @@ def test_jobs_read_a_warehouse_as_they_read_a_snapshot(spark, awkward, tmp_path)
         main(["adopt", "--data", str(tmp_path), "--warehouse", str(tmp_path)])
 
 
+def test_history_audits_refuse_a_warehouse_without_history(spark, awkward, tmp_path, caplog):
+    main(["adopt", "--data", awkward, "--warehouse", str(tmp_path)])
+    assert "rows are left out, since app unmapped has no destination" in caplog.text
+    for name in HISTORY_JOBS:
+        with pytest.raises(ValueError, match="needs all versions"):
+            ready_made_jobs()[name](spark, str(tmp_path))
+
+
+def test_a_warehouse_with_history_serves_audits_and_undoes_loads(spark, awkward, tmp_path):
+    place = ["--warehouse", str(tmp_path)]
+    main(["adopt", "--data", awkward, *place, "--keep-history"])
+    job = ready_made_jobs()["stats_version_history"]
+    assert values(job(spark, str(tmp_path))) == values(job(spark, awkward).where("appKey <> 'unmapped'"))
+
+    main(["undo", *place, "--start", "2024-02-20", "--end", "2025-01-01"])
+    before, after = Snapshot(spark, awkward), Snapshot(spark, str(tmp_path))
+    remaining = before.stored(USERS).where("appKey <> 'unmapped' AND import_time < '2024-02-20'")
+    assert values(after.current(USERS)) == values(keep_latest(remaining, USERS))
+    assert values(after.import_log) == values(before.import_log.where("import_date < '2024-02-20'"))
+
+
+def test_a_dry_run_signals_the_failures_of_the_real_one(spark, awkward, tmp_path):
+    options = ["--run-day", "2024-03-05", "--report", USERS.name, "--dry-run", "--strict"]
+    assert main(["ingest", "--data", awkward, "--warehouse", str(tmp_path), *options]) == 1
+    assert not any(tmp_path.iterdir())
+
+
 def test_an_inverted_range_writes_nothing(awkward, tmp_path):
     days = ["--start-date", "2024-03-02", "--end-date", "2024-03-01"]
     with pytest.raises(ValueError, match="after the end"):

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -14,7 +15,7 @@ from adtally.plans.windows import Run, load_windows, marks, request_grid
 from adtally.reports import REPORTS, STATS, USERS
 from adtally.session import local_frame
 from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA
-from adtally.sources.landed import LandedFeed
+from adtally.sources.landed import IndexedFeed, LandedFeed
 from adtally.sources.stats_answers import RESPONSE_SCHEMA
 from adtally.storage.journal import LOG_SCHEMA
 from adtally.storage.warehouse import Warehouse
@@ -100,7 +101,7 @@ def test_a_preview_tells_the_change_and_makes_none(spark, warehouse, tmp_path):
     Loader(warehouse, user_feed(spark, {("a", 3): "5"}), APPS).run(Run(TODAY), [USERS])
     before = set(tmp_path.rglob("*"))
     restated = user_feed(spark, {("a", 3): "2", ("b", 3): "1"}, pulled_at=datetime(2024, 3, 6))
-    changes = Loader(warehouse, restated, APPS).preview(Run(TODAY))
+    changes = Loader(warehouse, restated, APPS).preview(Run(TODAY)).changes
     assert values(changes, "appKey", "inserted", "replaced", "change_micros") == [
         ("a", 0, 1, -3_000_000),
         ("b", 1, 0, 1_000_000),
@@ -152,3 +153,78 @@ def test_a_run_logs_once_however_often_it_is_restarted(spark, warehouse):
         assert values(table.read(), "user_id", "revenue") == [("kept", None), ("u", 1), ("u", 3)]
         logged = values(warehouse.log.read(), "data_date", "rows_imported")
         assert logged == [(march(1), 1), (march(3), 4)]
+
+
+def test_a_preview_after_a_stopped_load_refuses_and_changes_no_file(spark, warehouse, tmp_path):
+    loader = Loader(warehouse, user_feed(spark, {("a", 2): "1", ("a", 3): "3"}), APPS)
+    run = Run(TODAY, start=march(2))
+    with pytest.raises(Stopped):
+        replace(loader, warehouse=StopsWhilePublishing(spark, warehouse.root)).run(run, [USERS])
+    before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")}
+    with pytest.raises(RuntimeError, match="partly published"):
+        loader.preview(run, [USERS])
+    assert {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")} == before
+
+
+def test_destinations_exist_before_their_first_row_and_follow_each_load(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database="default")
+    warehouse.create(USERS, APPS.table_names(USERS))
+    Loader(warehouse, user_feed(spark, {("a", 3): "5"}), APPS).run(Run(TODAY), [USERS])
+    warehouse.create(USERS, APPS.table_names(USERS))
+    for name, rows in (("a_table", [(DAY, 5.0)]), ("b_table", [])):
+        plain = spark.read.parquet(warehouse.location(USERS, name))
+        assert plain.schema == USERS.schema and values(plain, "date", "revenue") == rows
+        assert values(spark.sql(f"SELECT date, revenue FROM user_level__{name}")) == rows
+
+
+def test_a_refusal_is_kept_in_the_platforms_words_without_signatures(spark, warehouse, caplog):
+    body = '{"code": 7, "message": "see https://help.invalid/quota?token=made-up first"}'
+    refusal = local_frame(spark, [(1, USERS.name, "a", DAY, PULL, 429, body)], MANIFEST_SCHEMA)
+    feed = replace(user_feed(spark, {}), manifests=refusal)
+    Loader(warehouse, feed, APPS).run(Run(TODAY), [USERS])
+    message = "see https://help.invalid/quota first"
+    assert values(warehouse.rejects.read(), "status_code", "error_body", "error_message") == [
+        (429, body.replace("?token=made-up", ""), message)
+    ]
+    assert f"(HTTP 429: {message})" in caplog.text and "made-up" not in caplog.text
+
+
+@pytest.mark.parametrize(("asked", "start"), [(False, DAY), (True, march(1))])
+def test_a_log_without_apps_warns_and_counts_only_on_request(spark, warehouse, caplog, asked, start):
+    entries = [(march(1), PULL, USERS.name, 1, None), (march(2), PULL, USERS.name, 1, "a")]
+    warehouse.log.record("adopted", local_frame(spark, entries, LOG_SCHEMA))
+    loader = Loader(warehouse, user_feed(spark, {}), APPS)
+    loads = loader.run(Run(TODAY, shared_marks=asked), [USERS]).where("appKey < 'c'")
+    assert values(loads, "appKey", "start_date") == [("a", march(2)), ("b", start)]
+    assert "entries up to 2024-03-01 that name no app" in caplog.text
+
+
+def test_landed_files_outside_the_window_are_not_opened_again(spark, tmp_path):
+    def land(day: int) -> None:
+        # The stats body holds another day than the one that was asked for.
+        stats = json.dumps([{"date": str(march(day)), "appKey": "a", "data": [{"revenue": day}]}])
+        tables = {
+            "stats_responses": ((day, march(9), march(9), PULL, 200, stats), RESPONSE_SCHEMA),
+            "report_manifests": (
+                (day, USERS.name, "a", march(day), PULL, 200, json.dumps({"urls": [str(day)]})),
+                MANIFEST_SCHEMA,
+            ),
+            "report_files": ((str(day), PULL, f"revenue\n{day}"), FILE_SCHEMA),
+        }
+        for name, (row, schema) in tables.items():
+            local_frame(spark, [row], schema).write.mode("append").parquet(f"{landed}/{name}.parquet")
+
+    landed, warehouse = tmp_path / "landed here", Warehouse(spark, str(tmp_path / "warehouse"))
+    loader = Loader(warehouse, IndexedFeed(spark, str(landed), warehouse.landing_index), APPS)
+    land(1)
+    loader.run(Run(TODAY, march(1), march(1)), [STATS, USERS])
+    # Wiped on purpose, with size and time unchanged, so that opening one of them would fail.
+    for file in landed.rglob("part-*.parquet"):
+        known = file.stat()
+        file.write_bytes(bytes(known.st_size))
+        os.utime(file, ns=(known.st_atime_ns, known.st_mtime_ns))
+    land(3)
+    loader.run(Run(TODAY, start=march(2)), [STATS, USERS])
+    for report in (STATS, USERS):
+        rows = values(warehouse.destinations(report).read(), "date", "revenue")
+        assert rows == [(march(1), 1.0), (march(3), 3.0)]

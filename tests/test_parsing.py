@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -198,3 +199,19 @@ def test_values_that_a_plain_cast_would_accept_are_bad(spark):
     bodies = ["\n".join([column, *texts]) for column, texts in wrong.items()]
     expected = sorted((text, "bad_value") for texts in wrong.values() for text in texts)
     assert values(bad_lines(files(spark, *bodies)), "line", "reason") == expected
+
+
+@pytest.mark.parametrize(
+    ("any_level", "expected"),
+    [(False, [(None, None, 3.0), (None, None, 5.0)]), (True, [("DE", "7", 3.0), ("US", None, 5.0)])],
+)
+def test_a_field_at_the_other_level_warns_and_is_read_on_request(spark, caplog, any_level, expected):
+    body = (
+        '[{"countryCode": "US", "data": [{"revenue": 5}]},'
+        ' {"countryCode": "DE", "revenue": 9, "data": [{"revenue": 3, "instanceId": 7}]}]'
+    )
+    with Scratch(spark) as scratch:
+        rows = read_stats(responses(spark, body), scratch, any_level=any_level).rows
+        assert values(rows, "countryCode", "instanceId", "revenue") == expected
+    warned = [record.args[:2] for record in caplog.records]
+    assert warned == [("countryCode", 2), ("instanceId", 1), ("revenue", 1)]

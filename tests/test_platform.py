@@ -80,8 +80,8 @@ def test_detail_requests_carry_the_token_and_downloads_do_not(spark, feed, journ
         ("a&b c", date(2024, 3, 2), "007", PULL),
         ("a&b c", DAY, "007", PULL),
     ]
-    problems = set(values(fetched.problems, "appKey", "reason"))
-    assert problems == {("refused", "error_code"), ("lost", "missing_file")}
+    problems = set(values(fetched.problems, "appKey", "reason", "file_status"))
+    assert problems == {("refused", "error_code", None), ("lost", "missing_file", 404)}
     asked = requests_to(journal, f"/{USERS.name}")
     assert [(query["reportType"], headers) for query, headers in asked] == [("1", BEARER)] * 6
     assert requests_to(journal, "/file") == [({}, {})]
@@ -131,6 +131,15 @@ def test_secrets_stay_out_of_text_and_errors(feed):
     assert "made-up" not in f"{feed!r} {refusal.value}"
 
 
+def test_secrets_that_an_answer_echoes_are_blanked():
+    def echo(url, headers):
+        said = "made-up-token" if url == HOST else f"{headers['Authorization']} {KEYS.secret_key}"
+        return Answer(200, json.dumps(said).encode(), PULL)
+
+    answer = PlatformClient(HOST, KEYS, echo).request(f"{HOST}/report")
+    assert answer.text() == '"Bearer [secret] [secret]"'
+
+
 def test_an_expired_token_is_renewed():
     answers = iter([(200, '"old"'), (200, "1"), (401, "{}"), (200, '"new"'), (200, "2")])
     sent = []

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from adtally.functions.measures import revenue_micros
 from adtally.operators.versions import keep_latest
 from adtally.reports import IMPRESSIONS, REPORTS, STATS, USERS
-from adtally.session import local_frame
+from adtally.session import concurrently, local_frame
 from adtally.snapshot import Snapshot
+from adtally.storage.day_table import DayTable
+from adtally.storage.history import History
 from adtally.storage.journal import LOG_SCHEMA, ImportLog
 from adtally.storage.report_table import ReportTable
 from adtally.storage.rollup import DailyRollup
-from adtally.storage.scratch import Scratch, checkpoint_root
+from adtally.storage.scratch import Scratch, checkpoint_root, materialize, scratch_scope
+from adtally.storage.withholding import withhold
 from tests.support import DAY, PULL, data_files, report_rows, values
 
 EARLIER = datetime(2024, 3, 4)
@@ -99,8 +103,8 @@ def test_strays_are_found_in_a_table_that_another_tool_wrote(spark, tmp_path):
 
 
 def test_a_crash_that_wipes_a_day_loses_nothing(spark, tmp_path, monkeypatch):
-    def wipe_and_crash(table, staged):
-        staged.drop("date").limit(0).write.mode("overwrite").parquet(f"{table.path}/date={DAY}")
+    def wipe_and_crash(table, staging, filled, emptied):
+        DayTable._publish(table, staging, set(), filled)
         raise OSError("lost the connection")
 
     table = ReportTable(spark, str(tmp_path), USERS)
@@ -118,6 +122,75 @@ def test_a_crash_that_wipes_a_day_loses_nothing(spark, tmp_path, monkeypatch):
     assert values(restarted.read(), "user_id") == [("interrupted",), ("next",), ("stored",)]
 
 
+@pytest.mark.parametrize("days", [{"date=2024-03-05"}, None], ids=["named days", "its own days"])
+def test_a_misdated_row_is_found_however_it_was_written(spark, tmp_path, days):
+    table = ReportTable(spark, str(tmp_path), IMPRESSIONS)
+    table.upsert(report_rows(spark, IMPRESSIONS, ad(9, 9)))
+    misdated = report_rows(spark, IMPRESSIONS, ad(1, 5, import_time=EARLIER))
+    table.replace(days, misdated)
+    table.upsert(report_rows(spark, IMPRESSIONS, ad(1, 2)))
+    assert [day.day for (day,) in values(table.read(), "date")] == [2, 9]
+
+
+def test_a_repeated_upsert_notes_no_stray_twice(spark, tmp_path):
+    table = ReportTable(spark, str(tmp_path), IMPRESSIONS)
+    for _ in range(3):
+        table.upsert(report_rows(spark, IMPRESSIONS, ad(1, 2), ad(1, 2), ad(None, 2)))
+    notes = (tmp_path / "_meta" / "strays_by_month").rglob("*.parquet")
+    assert spark.read.parquet(*map(str, notes)).count() == 2
+
+
+def test_the_staged_files_are_the_published_ones(spark, tmp_path, monkeypatch):
+    staged = set()
+
+    def look_and_publish(table, *arguments):
+        staged.update(file.stat().st_ino for file in tmp_path.glob("_meta/staging/**/*.parquet"))
+        DayTable._publish(table, *arguments)
+
+    table = ReportTable(spark, str(tmp_path), USERS)
+    table.append(report_rows(spark, USERS, {"user_id": "stored"}))
+    monkeypatch.setattr(ReportTable, "_publish", look_and_publish)
+    table.upsert(report_rows(spark, USERS, {"user_id": "new"}))
+    assert staged == {file.stat().st_ino for file in data_files(tmp_path)}
+
+
+def test_undo_restores_replaced_versions_and_keeps_later_loads(spark, tmp_path):
+    later = datetime(2024, 3, 6)
+    loads = {
+        EARLIER: [ad(1, 1), ad(7, 7)],
+        PULL: [ad(1, 2), ad(3, 3), ad(4, 4)],
+        later: [ad(4, 4)],
+    }
+    table = ReportTable(spark, str(tmp_path / "table"), IMPRESSIONS)
+    history = History(table, str(tmp_path / "history"))
+    for pulled_at, ads in loads.items():
+        batch = report_rows(spark, IMPRESSIONS, *({**a, "import_time": pulled_at} for a in ads))
+        history.record(str(pulled_at), batch)
+        table.upsert(batch)
+    before = data_files(table.path)
+
+    history.undo(PULL, later)
+
+    assert values(table.read(), F.day("date"), "import_time") == [(1, EARLIER), (4, later), (7, EARLIER)]
+    assert days_of(before & data_files(table.path)) == {4, 7}
+    assert history.undo(PULL, later) == set()
+    history.undo(later, datetime.max)
+    assert values(table.read(), F.day("date")) == [(1,), (7,)]
+
+
+def test_withholding_moves_rows_once_and_touches_no_other_day(spark, tmp_path):
+    table, withheld = (ReportTable(spark, str(tmp_path / name), IMPRESSIONS) for name in "tw")
+    ads = [ad(day, day, advertising_id=device) for day, device in [(1, "bot"), (2, "bot"), (2, "d"), (3, "BOT")]]
+    table.upsert(report_rows(spark, IMPRESSIONS, *ads))
+    before, invalid = data_files(tmp_path), local_frame(spark, [("bot",)], "advertising_id string")
+    withhold(table, withheld, invalid)
+    after = data_files(tmp_path)
+    withhold(table, withheld, invalid)
+    assert values(table.read(), F.day("date"), "advertising_id") == [(2, "d"), (3, "BOT")]
+    assert values(withheld.read(), F.day("date")) == [(1,), (2,)]
+    assert days_of(before & after) == {3} and data_files(tmp_path) == after
+
+
 def test_a_replacement_cannot_reach_other_days(spark, tmp_path):
     table = ReportTable(spark, str(tmp_path), USERS)
     table.append(report_rows(spark, USERS, {"user_id": "stored"}))
@@ -165,3 +238,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark, tm
     with Scratch(spark, parent=str(tmp_path)) as scratch:
         assert scratch.keep(spark.range(3)).count() == 3
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
+def test_a_scope_frees_what_was_materialized_inside_it(spark):
+    with scratch_scope(spark):
+        (rows,) = concurrently(spark, materialize, [spark.range(3)])
+        files = [Path(urlsplit(file).path) for file in rows.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
