@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import mul
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.measures import array_median, ratio, revenue_micros, totals
-from adtally.storage.scratch import Scratch
+from adtally.operators.frames import join_null_safe, stack
+from adtally.storage.scratch import Scratch, materialize
 
 # The place in which networks compete: an app, an ad format and a country.
 MARKET = ["appKey", "adUnits", "countryCode"]
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MIX_DIMENSIONS = ("providerName", "countryCode", "adUnits")
-_CELLS_PER_TASK = 50_000
 
 
 def instance_ranking(stats: DataFrame) -> DataFrame:
@@ -91,39 +88,27 @@ def mix_factors(stats: DataFrame, sweeps: int = 15) -> DataFrame:
 
     The factors come from iterative proportional fitting: each sweep rescales the three dimensions
     in turn so that every value's fitted revenue meets its real one. Rows are read once; the sweeps
-    see one total per combination of the three.
+    see one total per combination of the three, and keep one table of factors per dimension.
     """
-    scratch = Scratch(stats.sparkSession)
-    cells = scratch.keep(_paid_cells(stats, *_MIX_DIMENSIONS))
-    mean_price = ratio(F.sum("revenue_micros"), F.sum("impressions"))
-    base, count = cells.agg(mean_price, F.count("*")).first()
-    # Few totals in one partition need no shuffles, and a lineage that is cheap to run again.
-    few = count <= _CELLS_PER_TASK
-    cells = cells.coalesce(1) if few else cells
-
-    factors = {dimension: f"{dimension}_factor" for dimension in _MIX_DIMENSIONS}
-    fit = reduce(mul, map(F.col, factors.values()), F.col("impressions") * base)
-    cells = cells.withColumns({factor: F.lit(1.0) for factor in factors.values()})
-    for _ in range(sweeps):
-        for dimension, factor in factors.items():
-            value = Window.partitionBy(dimension)
-            correction = ratio(F.sum("revenue_micros").over(value), F.sum(fit).over(value))
-            cells = cells.withColumn(factor, F.col(factor) * correction)
-        cells = cells if few else scratch.keep(cells)
-
-    values = [
-        F.struct(
-            F.lit(dimension).alias("dimension"),
-            F.col(dimension).alias("dimension_value"),
-            F.col(factor).alias("factor"),
+    with Scratch(stats.sparkSession) as scratch:
+        cells = scratch.keep(_paid_cells(stats, *_MIX_DIMENSIONS))
+        (base,) = cells.agg(ratio(F.sum("revenue_micros"), F.sum("impressions"))).first()
+        tables: dict[str, DataFrame] = {}
+        for dimension in _MIX_DIMENSIONS * sweeps:
+            # A value's old factor cancels out of its new one, so only the other two are joined.
+            tables.pop(dimension, None)
+            fitted = cells.withColumn("fit", F.col("impressions") * base)
+            for other, table in tables.items():
+                fitted = join_null_safe(fitted, table.select(other, "factor"), [other])
+                fitted = fitted.withColumn("fit", F.col("fit") * F.col("factor")).drop("factor")
+            factor = ratio(F.sum("revenue_micros"), F.sum("fit")).alias("factor")
+            by_value = fitted.groupBy(dimension).agg(*totals("impressions", "revenue_micros"), factor)
+            tables[dimension] = scratch.keep(by_value)
+        named = (
+            table.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "dimension_value")
+            for name, table in tables.items()
         )
-        for dimension, factor in factors.items()
-    ]
-    return (
-        cells.select("impressions", "revenue_micros", F.inline(F.array(*values)))
-        .groupBy("dimension", "dimension_value")
-        .agg(*totals("impressions", "revenue_micros"), F.max("factor").alias("factor"))
-    )
+        return materialize(stack(named))
 
 
 def price_quantiles(impressions: DataFrame, accuracy: int = 2000) -> DataFrame:

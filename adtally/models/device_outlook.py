@@ -13,6 +13,8 @@ from adtally.functions.measures import log_scale, total
 from adtally.models.fitting import Features, classify, regress
 from adtally.storage.scratch import materialize
 
+TRAINING_WEEKS = 3
+
 _EARLY_DAYS = 3
 _HORIZON_DAYS = 14
 _WEEK = 7
@@ -59,11 +61,12 @@ def predict_value(users: DataFrame, learn_until: date, predict_until: date) -> D
     )
 
 
-def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = 3) -> DataFrame:
+def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """Score each device seen in the week up to ``cutoff`` by its risk of seeing no ad in the next.
 
-    Learns from the same question at earlier weekly cutoffs, whose answers were known by
-    ``cutoff``. Covers the apps that reported the following week, so that ``lapsed`` can be shown.
+    Learns from the same question at the ``training_weeks`` weekly cutoffs before, whose answers
+    were known by ``cutoff``; that bounds the labelled rows, and every device of those weeks is
+    used. Covers the apps that reported the following week, so that ``lapsed`` can be shown.
     """
     day = F.col("date")
     ago = F.datediff("cutoff", "date")

@@ -5,35 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CATEGORY_SLOTS = 1024
-
 
 @dataclass(frozen=True)
 class Features:
     """The input columns of a model.
 
-    Categories are hashed, so no vocabulary is built and null or unseen values are harmless.
+    Every value of a category that training meets, null included, gets a coefficient of its own.
+    A value that it has not met adds nothing.
     """
 
     numbers: Sequence[str] = ()
     categories: Sequence[str] = ()
 
-    def assemble(self, rows: DataFrame) -> DataFrame:
-        parts = list(self.numbers)
-        if self.categories:
-            hasher = FeatureHasher(
-                inputCols=list(self.categories), outputCol="hashed", numFeatures=_CATEGORY_SLOTS
-            )
-            rows = hasher.transform(rows)
-            parts.append("hashed")
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+    def before(self, learner: Estimator) -> Pipeline:
+        """The learner behind the steps that make its ``features`` vector."""
+        texts, numbers, flags = (
+            [f"_{step}_{name}" for name in self.categories] for step in ("text", "number", "flags")
+        )
+        quoted = [f"to_json(array(`{name}`)) AS `_text_{name}`" for name in self.categories]
+        encoding = [
+            SQLTransformer(statement=f"SELECT *, {', '.join(quoted)} FROM __THIS__"),
+            StringIndexer(inputCols=texts, outputCols=numbers, handleInvalid="keep"),
+            OneHotEncoder(inputCols=numbers, outputCols=flags),
+        ]
+        assembler = VectorAssembler(inputCols=[*self.numbers, *flags], outputCol="features")
+        return Pipeline(stages=[*(encoding if self.categories else []), assembler, learner])
 
 
 def regress(training: DataFrame, cases: DataFrame, features: Features, ridge: float) -> DataFrame:
@@ -44,9 +48,11 @@ def regress(training: DataFrame, cases: DataFrame, features: Features, ridge: fl
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return cases.withColumn("prediction", F.lit(lowest or 0.0))
-    learner = LinearRegression(solver="normal", weightCol="weight", regParam=ridge)
-    model = learner.fit(features.assemble(training))
-    return model.transform(features.assemble(cases)).select(*cases.columns, "prediction")
+    # The normal equations grow with the square of the coefficients, and categories have no bound.
+    solver = "l-bfgs" if features.categories else "normal"
+    learner = LinearRegression(solver=solver, weightCol="weight", regParam=ridge)
+    model = features.before(learner).fit(training)
+    return model.transform(cases).select(*cases.columns, "prediction")
 
 
 def classify(training: DataFrame, cases: DataFrame, features: Features, ridge: float) -> DataFrame:
@@ -57,6 +63,6 @@ def classify(training: DataFrame, cases: DataFrame, features: Features, ridge: f
     rows, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, rows):
         return cases.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
-    model = LogisticRegression(regParam=ridge, tol=1e-4).fit(features.assemble(training))
-    scored = model.transform(features.assemble(cases))
+    model = features.before(LogisticRegression(regParam=ridge, tol=1e-4)).fit(training)
+    scored = model.transform(cases)
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("probability"))

@@ -29,8 +29,8 @@ _STEPS = 8
 def score_devices(impressions: DataFrame, users: DataFrame) -> DataFrame:
     """Score every trackable device by how far its behaviour lies out in the population's tails.
 
-    There are no labels, so normal is what most devices do (ECOD; Li et al., TKDE 2022). For each
-    signal, the share of devices that are at least as extreme is read off a histogram.
+    Few devices are ever reviewed, so normal is what most devices do (ECOD; Li et al., TKDE 2022).
+    For each signal, the share of devices that are at least as extreme is read off a histogram.
     ``surprise`` adds up the negative logs of these shares, ``main_signal`` is the largest part,
     and ``invalid_score`` maps the sum to a range from 0 to 1. It ranks devices for review and is
     no calibrated probability.

@@ -9,16 +9,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtally.models.device_outlook import predict_lapse, predict_value
+from adtally.analytics.waterfalls import MARKET, replay_requests
+from adtally.functions.dates import day_of
+from adtally.models.device_outlook import TRAINING_WEEKS, predict_lapse, predict_value
 from adtally.models.forecast import forecast_revenue
 from adtally.models.impression_price import impute_prices
 from adtally.models.invalid_traffic import score_devices
-from adtally.models.price_floors import recommend_floors
+from adtally.models.price_floors import recommend_floors, waterfalls_from_bids
 from adtally.models.segments import segment_devices
+from adtally.operators.frames import join_null_safe
 from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.snapshot import Snapshot
 from adtally.storage.scratch import materialize
+from adtally.storage.withholding import rulings
 
 _CUTOFF = date(2024, 2, 21)
 
@@ -33,18 +38,21 @@ def predict_device_value(
     return predict_value(Snapshot(spark, data_dir).current(USERS), learn_until, predict_until)
 
 
-def predict_device_lapse(spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF) -> DataFrame:
-    """Score how likely each recent ad viewer is to see no ad in the coming week."""
-    return predict_lapse(Snapshot(spark, data_dir).current(USERS), cutoff)
+def predict_device_lapse(
+    spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
+    """Score how likely each recent ad viewer is to see no ad in the coming week.
+
+    The classifier learns from the viewers of the ``training_weeks`` weeks before the cutoff.
+    """
+    return predict_lapse(Snapshot(spark, data_dir).current(USERS), cutoff, training_weeks)
 
 
 def impute_impression_price(
     spark: SparkSession, data_dir: str, predict_from: date = date(2024, 2, 22)
 ) -> DataFrame:
     """Estimate impression prices from their context, also where they are sealed or missing."""
-    # Read once to learn and once to predict, but deduplicated only once.
-    impressions = materialize(Snapshot(spark, data_dir).current(IMPRESSIONS))
-    return impute_prices(impressions, predict_from)
+    return impute_prices(Snapshot(spark, data_dir).current(IMPRESSIONS), predict_from)
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +71,37 @@ def recommend_price_floors(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_floors(current(IMPRESSIONS), current(STATS))
 
 
+def backtest_waterfalls(spark: SparkSession, data_dir: str, cutoff: date = _CUTOFF) -> DataFrame:
+    """Learn waterfalls from the bids up to ``cutoff``, and replay the later requests through them.
+
+    Per market, ``tuned_micros`` is what they earn and ``earned_micros`` what those in force do. A
+    market without earlier bids keeps its waterfall.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    early = day_of("requested_at") <= cutoff
+    learnt = materialize(waterfalls_from_bids(snapshot.ad_requests.where(early)))
+    unchanged = join_null_safe(snapshot.waterfalls, learnt.select(*MARKET), MARKET, "left_anti")
+    later = snapshot.ad_requests.where(~early)
+    tuned = replay_requests(later, learnt.unionByName(unchanged))
+    tuned = tuned.select(*MARKET, F.col("earned_micros").alias("tuned_micros"))
+    return join_null_safe(replay_requests(later, snapshot.waterfalls), tuned, MARKET)
+
+
 def score_invalid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every device by how unusual its ad viewing is."""
     current = Snapshot(spark, data_dir).current
     return score_devices(current(IMPRESSIONS), current(USERS))
+
+
+def review_invalid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count devices and manual rulings per tenth of the invalid-traffic score, to set a cut-off."""
+    scored = score_invalid_traffic(spark, data_dir)
+    judged = scored.join(rulings(Snapshot(spark, data_dir).reviews), "advertising_id", "left")
+    score_from = F.least(F.floor(F.col("invalid_score") * 10), F.lit(9)) / 10
+    invalid = F.col("ruling") == "invalid"
+    return judged.groupBy(score_from.alias("score_from")).agg(
+        F.count("*").alias("devices"),
+        F.count("ruling").alias("ruled"),
+        F.count_if(invalid).alias("ruled_invalid"),
+        F.avg(invalid.cast("int")).alias("invalid_share"),
+    )

@@ -1,8 +1,7 @@
 """The order in which to ask network instances for an ad, and the least to accept from each.
 
-A request goes down the list until an instance offers an ad at or above its floor. That is an
-optimal stopping problem: an offer is worth taking exactly when it beats what the rest of the list
-is expected to bring, so the best floors follow by working up from the bottom.
+A request goes down the list until an instance offers an ad at or above its floor. What each instance
+offers is learnt here, and :mod:`adtally.models.waterfall_order` finds the list that earns the most.
 
 Offers are taken to be independent, log-normal and unaffected by the floors. Networks do react to
 floors, so try a recommendation on a test arm first.
@@ -10,21 +9,34 @@ floors, so try a recommendation on a test arm first.
 
 from __future__ import annotations
 
-from statistics import NormalDist
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from adtally.analytics.waterfalls import LINE, MARKET, bids
 from adtally.functions.identifiers import comparable_name
 from adtally.functions.measures import ratio, totals
-from adtally.operators.frames import stack
+from adtally.models import waterfall_order
+from adtally.models.waterfall_order import Offer, best_order, worths
+from adtally.operators.frames import join_null_safe, stack
+
+# The search travels with its tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(waterfall_order)
 
 _MARKET = ["appKey", "ad_format", "country"]
 _INSTANCE = ["network", "instance_name"]
+_PLAN = (
+    "appKey string, ad_format string, country string, position int, network string, "
+    "instance_name string, impressions bigint, fill_rate double, mean_ecpm double, "
+    "floor_ecpm double, expected_ecpm double, unfloored_ecpm double"
+)
 # A market's own record of an instance gets half the say once it has this many ads or requests.
 _PRIOR_WEIGHT = 10
-# Equally likely points of the standard normal distribution, to average over an instance's offers.
-_NORMAL_POINTS = [NormalDist().inv_cdf((point + 0.5) / 40) for point in range(40)]
 
 
 def recommend_floors(impressions: DataFrame, stats: DataFrame) -> DataFrame:
@@ -35,90 +47,124 @@ def recommend_floors(impressions: DataFrame, stats: DataFrame) -> DataFrame:
 def learn_offers(impressions: DataFrame, stats: DataFrame) -> DataFrame:
     """Per market and instance, the ``fill_rate`` and the ``location`` and ``spread`` of log eCPM.
 
-    Prices come from the impressions and fill rates from the stats; formats and networks are named
-    in the spelling that the two have in common. Where a market has seen little of an instance,
-    the instance's record in all markets fills in.
+    Covers every instance that earned anything in either report. Prices come from the impressions
+    or, where those are sealed or missing, from the stats' totals; fill rates come from the stats.
+    Formats and networks are named in the spelling that the two have in common.
     """
-    cell = [*_MARKET, *_INSTANCE]
-    price = F.log(F.col("revenue") * 1000)
     paid = impressions.where(F.col("revenue") > 0)
     prices = _by_cell(paid, "ad_unit", "country", "ad_network", "instance_name").agg(
-        F.count("*").alias("ads"),
-        F.sum(price).alias("log_sum"),
-        (F.var_pop(price) * F.count("*")).alias("squares"),
+        *_price_moments(F.col("revenue") * 1000)
     )
+    earning = F.col("revenue") > 0
     requests = _by_cell(stats, "adUnits", "countryCode", "providerName", "instanceName").agg(
-        F.sum("adSourceChecks").alias("asked"), F.sum("adSourceResponses").alias("filled")
+        F.sum("adSourceChecks").alias("asked"),
+        F.sum("adSourceResponses").alias("filled"),
+        F.sum(F.when(earning, F.col("revenue"))).alias("earned"),
+        F.sum(F.greatest("impressions", earning.cast("int"))).alias("shown"),
     )
-    figures = ["ads", "log_sum", "squares", "asked", "filled"]
-    ads, log_sum, squares, asked, filled = map(F.col, figures)
-    cells = stack([prices, requests]).groupBy(*cell).agg(*totals(*figures)).where(ads > 0)
+    figures = totals("ads", "log_sum", "squares", "asked", "filled", "earned", "shown")
+    cells = stack([prices, requests]).groupBy(*_MARKET, *_INSTANCE).agg(*figures)
+    return _estimate(cells.where((F.col("ads") > 0) | (F.col("earned") > 0)))
 
-    market = Window.partitionBy(*_MARKET)
-    instance = Window.partitionBy("ad_format", *_INSTANCE)
 
-    def pooled(amount: Column, weight: Column) -> Column:
-        return ratio(F.sum(amount).over(instance), F.sum(weight).over(instance))
+def waterfalls_from_bids(requests: DataFrame) -> DataFrame:
+    """A waterfall for each market of logged ad requests, in the columns of the waterfalls in force.
 
-    def shrunk(amount: Column, weight: Column, prior: Column) -> Column:
-        return ratio(amount + _PRIOR_WEIGHT * prior, weight + _PRIOR_WEIGHT)
-
-    level = F.col("level")
-    # The rule of succession gives an instance that the stats do not know an even chance.
-    usual_fill = ratio(F.sum(filled).over(instance) + 1, F.sum(asked).over(instance) + 2)
-    fill_rate = F.least(F.greatest(shrunk(filled, asked, usual_fill), F.lit(0)), F.lit(1))
-    return cells.withColumn("level", F.sum(log_sum).over(market) / F.sum(ads).over(market)).select(
-        *cell,
-        ads.alias("impressions"),
-        fill_rate.alias("fill_rate"),
-        shrunk(log_sum, ads, level + pooled(log_sum - ads * level, ads)).alias("location"),
-        F.sqrt(pooled(squares, ads - 1)).alias("spread"),
+    Unlike the reports, the log also has the bids that lost, so the floors in force do not bias it.
+    """
+    prices = bids(requests).groupBy(*MARKET, *LINE).agg(*_price_moments(F.col("bid_micros") / 1000))
+    asked = requests.groupBy(*MARKET).agg(F.count("*").alias("asked"))
+    cells = join_null_safe(prices, asked, MARKET).withColumns(
+        {"filled": F.col("ads"), "earned": F.lit(0), "shown": F.lit(0)}
     )
+    names = {"ad_unit": "ad_format", "ad_network": "network"}
+    plan = plan_waterfalls(_estimate(cells.withColumnsRenamed(names)))
+    floor = F.round(F.col("floor_ecpm") * 1000).cast("long").alias("floor_micros")
+    plan = plan.withColumnsRenamed({new: old for old, new in names.items()})
+    return plan.select(*MARKET, *LINE, "position", floor)
 
 
 def plan_waterfalls(offers: DataFrame) -> DataFrame:
-    """Order each market's instances by ``mean_ecpm`` and give each its best ``floor_ecpm``.
+    """Put each market's instances in the order that earns most, each with its best ``floor_ecpm``.
 
     ``expected_ecpm`` is what a thousand requests that reach the position should earn, and
     ``unfloored_ecpm`` what they would earn in the same order without floors.
     """
-    bids = F.transform(F.lit(_NORMAL_POINTS), lambda z: F.exp(offers.location + offers.spread * z))
-    line = F.struct(
-        _gain(bids, F.lit(0.0)).alias("mean_ecpm"),
-        *_INSTANCE,
-        "impressions",
-        "fill_rate",
-        bids.alias("bids"),
-    )
-
-    def put_on_top(below: Column, offer: Column) -> Column:
-        floored = below[0]["floored"]
-        unfloored = below[0]["unfloored"]
-        value = _value(
-            floored + offer["fill_rate"] * _gain(offer["bids"], floored),
-            unfloored + offer["fill_rate"] * (offer["mean_ecpm"] - unfloored),
-        )
-        return F.array_prepend(below, value)
+    schema = to_arrow_schema(StructType.fromDDL(_PLAN))
+
+    def steps(market: dict) -> Iterator[dict]:
+        lines = market["lines"]
+        offers = [Offer(*map(line.get, Offer._fields)) for line in lines]
+        order = best_order(offers)
+        worth, unfloored = worths([offers[index] for index in order]), 0.0
+        for height, index in enumerate(order):
+            unfloored += offers[index].fill_rate * (offers[index].mean - unfloored)
+            step = {
+                "position": len(order) - height,
+                "mean_ecpm": offers[index].mean,
+                "floor_ecpm": worth[height],
+                "expected_ecpm": worth[height + 1],
+                "unfloored_ecpm": unfloored,
+            }
+            yield market | lines[index] | step
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [step for market in batch.to_pylist() for step in steps(market)]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
     # A list holds the instances set up for one market, however many ads they served.
-    lists = offers.groupBy(*_MARKET).agg(F.sort_array(F.collect_list(line)).alias("bottom_up"))
-    values = F.aggregate("bottom_up", F.array(_value(F.lit(0.0), F.lit(0.0))), put_on_top)
-    here = F.col("values")[F.col("at")]
-    below = F.col("values")[F.col("at") + 1]
+    line = F.struct(*_INSTANCE, "impressions", *Offer._fields)
+    lists = offers.groupBy(*_MARKET).agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    cores = offers.sparkSession.sparkContext.defaultParallelism
+    return lists.repartition(cores).mapInArrow(plan, _PLAN)
+
+
+def _estimate(cells: DataFrame) -> DataFrame:
+    """Where a market has seen little of an instance, its record in all markets fills in."""
+    ads, squares, asked, filled = map(F.col, ("ads", "squares", "asked", "filled"))
+    spread, weight, own, level = map(F.col, ("spread", "weight", "own", "level"))
+    market = Window.partitionBy(*_MARKET)
+    instance = Window.partitionBy("ad_format", *_INSTANCE)
+
+    def pooled(amount: Column, weight: Column, among: WindowSpec) -> Column:
+        return F.try_divide(F.sum(amount).over(among), F.sum(weight).over(among))
+
+    def shrunk(amount: Column, weight: Column, prior: Column) -> Column:
+        return ratio(amount + _PRIOR_WEIGHT * prior, weight + _PRIOR_WEIGHT)
+
+    freedom = F.greatest(ads - 1, F.lit(0))
+    variance = F.coalesce(*(pooled(squares, freedom, among) for among in (instance, market)), F.lit(0))
+    # The stats give a mean price, which lies above the location by half the variance.
+    from_totals = F.log(1000 * F.try_divide("earned", "shown")) - spread**2 / 2
+    # The rule of succession gives an instance that the stats do not know an even chance.
+    usual_fill = ratio(F.sum(filled).over(instance) + 1, F.sum(asked).over(instance) + 2)
+    fill_rate = F.least(F.greatest(shrunk(filled, asked, usual_fill), F.lit(0)), F.lit(1))
+    usual_location = level + pooled(weight * (own - level), weight, instance)
     return (
-        lists.withColumn("values", values)
-        .select("*", F.posexplode(F.reverse("bottom_up")).alias("at", "line"))
+        cells.withColumn("spread", F.sqrt(variance))
+        .withColumn("weight", F.when(ads > 0, ads).otherwise(F.col("shown")))
+        .withColumn("own", F.coalesce(F.try_divide("log_sum", ads), from_totals))
+        .withColumn("level", pooled(weight * own, weight, market))
         .select(
             *_MARKET,
-            (F.col("at") + 1).alias("position"),
-            *(f"line.{name}" for name in (*_INSTANCE, "impressions", "fill_rate", "mean_ecpm")),
-            below["floored"].alias("floor_ecpm"),
-            here["floored"].alias("expected_ecpm"),
-            here["unfloored"].alias("unfloored_ecpm"),
+            *_INSTANCE,
+            weight.cast("long").alias("impressions"),
+            fill_rate.alias("fill_rate"),
+            shrunk(weight * own, weight, usual_location).alias("location"),
+            spread,
         )
     )
 
 
+def _price_moments(ecpm: Column) -> list[Column]:
+    return [
+        F.count("*").alias("ads"),
+        F.sum(F.log(ecpm)).alias("log_sum"),
+        (F.var_pop(F.log(ecpm)) * F.count("*")).alias("squares"),
+    ]
+
+
 def _by_cell(rows: DataFrame, unit: str, country: str, network: str, instance: str) -> GroupedData:
     return rows.groupBy(
         "appKey",
@@ -127,13 +173,3 @@ def _by_cell(rows: DataFrame, unit: str, country: str, network: str, instance: s
         comparable_name(network).alias("network"),
         F.col(instance).alias("instance_name"),
     )
-
-
-def _gain(bids: Column, floor: Column) -> Column:
-    """By how much an offer beats the floor on average, counting a lower one as 0."""
-    excess = F.transform(bids, lambda bid: F.greatest(bid - floor, F.lit(0)))
-    return F.aggregate(excess, F.lit(0.0), lambda so_far, more: so_far + more) / F.size(bids)
-
-
-def _value(floored: Column, unfloored: Column) -> Column:
-    return F.struct(floored.alias("floored"), unfloored.alias("unfloored"))

@@ -45,11 +45,11 @@ def test_mix_factors_equal_a_row_by_row_fit(snapshot):
     assert_same_rows(values(jobs.ecpm_mix_factors(snapshot.spark, snapshot.path)), expected)
 
 
-def test_mix_factors_are_the_same_when_the_totals_are_spread_out(spark, awkward, monkeypatch):
+def test_mix_factors_are_the_same_when_the_totals_are_spread_out(spark, awkward, request):
     stats = Snapshot(spark, awkward).current(STATS)
-    in_one_task = values(prices.mix_factors(stats, sweeps=3))
-    monkeypatch.setattr(prices, "_CELLS_PER_TASK", 0)
-    assert_same_rows(values(prices.mix_factors(stats, sweeps=3)), in_one_task)
+    in_few_tasks = values(prices.mix_factors(stats, sweeps=3))
+    request.getfixturevalue("many_small_tasks")
+    assert_same_rows(values(prices.mix_factors(stats, sweeps=3)), in_few_tasks)
 
 
 def test_burst_neighbourhood_equals_a_plain_search(snapshot):

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from itertools import permutations, starmap
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from adtally.models.impression_price import impute_prices
 from adtally.models.invalid_traffic import score_devices
 from adtally.models.price_floors import learn_offers, plan_waterfalls
 from adtally.models.segments import segment_devices
+from adtally.models.waterfall_order import Offer, best_order, worths
 from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.session import local_frame
 from adtally.snapshot import Snapshot
@@ -229,15 +231,71 @@ def test_forecast_ignores_later_revenue(spark, typical):
     assert_same_rows(*(values(each.drop("actual_micros")) for each in (before, after)))
 
 
-def test_waterfall_earns_what_it_promises_and_other_floors_earn_less(spark):
-    instances = {"a": (0.5, 2.0, 0.6), "b": (0.9, 1.5, 0.9), "c": (0.7, 1.0, 0.3)}
+def planned(spark, instances: dict[str, tuple]) -> list:
     offers = local_frame(
         spark,
         [("app", "banner", None, "net", name, 1, *offer) for name, offer in instances.items()],
         "appKey string, ad_format string, country string, network string, instance_name string, "
         "impressions bigint, fill_rate double, location double, spread double",
     )
-    plan = plan_waterfalls(offers).orderBy("position").collect()
+    return plan_waterfalls(offers).orderBy("position").collect()
+
+
+def random_offers(seed: int, count: int) -> list[Offer]:
+    return [Offer(*row) for row in np.random.default_rng(seed).uniform(0, [1, 2, 1.5], (count, 3))]
+
+
+def test_a_risky_offer_goes_before_a_steady_one_with_a_higher_mean(spark):
+    plan = planned(spark, {"steady": (1.0, math.log(10), 0.0), "risky": (1.0, math.log(9) - 0.5, 1.0)})
+    assert [step.instance_name for step in plan] == ["risky", "steady"]
+    risky = np.random.default_rng(0).lognormal(math.log(9) - 0.5, 1, 1_000_000)
+    assert (plan[0].mean_ecpm, plan[0].floor_ecpm) == pytest.approx((9, 10))
+    assert plan[0].expected_ecpm == pytest.approx(np.maximum(risky, 10).mean(), rel=0.005)
+
+
+@pytest.mark.parametrize("count", range(1, 8))
+def test_the_order_of_a_small_market_is_the_best_of_all(count):
+    for seed in range(5):
+        offers = random_offers(seed, count)
+        best = max(worths(order)[-1] for order in permutations(offers))
+        assert worths([offers[index] for index in best_order(offers)])[-1] == pytest.approx(best)
+
+
+def test_no_swap_of_neighbours_improves_a_long_list():
+    offers = random_offers(0, 60)
+    chosen = [offers[index] for index in best_order(offers)]
+    assert sorted(chosen) == sorted(offers)
+    for at in range(59):
+        swapped = [*chosen[:at], chosen[at + 1], chosen[at], *chosen[at + 2 :]]
+        assert worths(swapped)[-1] <= worths(chosen)[-1] * (1 + 1e-9)
+
+
+def test_an_instance_with_sealed_prices_is_priced_from_the_stats(spark):
+    sealed = report_rows(spark, IMPRESSIONS, {"ad_network": "net", "revenue": None})
+    stats = report_rows(spark, STATS, {"providerName": "Net", "revenue": 6.0, "impressions": 500.0})
+    plan = plan_waterfalls(learn_offers(sealed, stats))
+    assert_same_rows(values(plan, "network", "impressions", "mean_ecpm"), [("net", 500, 12.0)])
+
+
+def test_waterfalls_learnt_from_bids_earn_more_on_later_requests(spark, large):
+    totals = jobs.backtest_waterfalls(spark, large).toPandas().sum(numeric_only=True)
+    assert totals.earned_micros < totals.tuned_micros < totals.best_bid_micros
+
+
+def test_five_thousand_instances_each_recover_their_own_price(spark):
+    prices = np.random.default_rng(0).lognormal(-5, 1, 5000)
+    ads = [
+        {"instance_name": f"line {number}", "revenue": price, "date": day}
+        for number, price in enumerate(prices)
+        for day in (CUTOFF, date(2024, 2, 22))
+    ]
+    result = impute_prices(report_rows(spark, IMPRESSIONS, *ads), date(2024, 2, 22)).toPandas()
+    assert len(result) == 5000 and np.allclose(result.predicted_revenue, result.revenue, rtol=0.03)
+
+
+def test_waterfall_earns_what_it_promises_and_other_floors_earn_less(spark):
+    instances = {"a": (0.5, 2.0, 0.6), "b": (0.9, 1.5, 0.9), "c": (0.7, 1.0, 0.3)}
+    plan = planned(spark, instances)
 
     def earned(floor_factor: float) -> float:
         random = np.random.default_rng(0)
@@ -249,7 +307,8 @@ def test_waterfall_earns_what_it_promises_and_other_floors_earn_less(spark):
             paid = np.where(offered & (bids >= floor_factor * step.floor_ecpm), bids, paid)
         return paid.mean()
 
-    assert [step.instance_name for step in plan] == ["a", "b", "c"] and plan[-1].floor_ecpm == 0
+    best = max(worths(order)[-1] for order in permutations(starmap(Offer, instances.values())))
+    assert plan[0].expected_ecpm == pytest.approx(best) and plan[-1].floor_ecpm == 0
     assert earned(1) == pytest.approx(plan[0].expected_ecpm, rel=0.03)
     assert earned(0) == pytest.approx(plan[0].unfloored_ecpm, rel=0.03)
     assert earned(1) > max(earned(0), earned(0.7), earned(1.4))
