@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.frames import join_null_safe
 from adtally.session import local_frame
 from adtally.storage.files import SharedPath
 
@@ -19,61 +17,29 @@ class Changelog:
     """Parquet in one ``changes/batch_id=`` folder per batch, which a replayed batch overwrites.
 
     Consumers follow the folders for changes, or ask for the :meth:`latest` row of each ``key``.
-    Every ``compact_every`` batches, all latest rows are also written to ``full/batch_id=``, so
-    that a lookup never reads more than one full copy and the changes since.
+    The stream that writes it never reads it.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    compact_every: int = 20
 
     def publish(self, changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(self._folder("changes", batch_id))
-        if (batch_id + 1) % self.compact_every == 0:
-            own = self._read("changes", [batch_id])
-            latest = self._newest(self._history(before=batch_id).unionByName(own))
-            latest.write.mode("overwrite").parquet(self._folder("full", batch_id))
+        changes.write.mode("overwrite").parquet(self._folder(batch_id))
 
     def changes(self) -> DataFrame:
         """All that was published, with its ``batch_id``."""
-        return self._read("changes", self._batches("changes"))
+        schema, folder = f"{self.schema}, batch_id bigint", f"{self.path}/changes"
+        if not SharedPath(self.spark, folder).exists():
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def latest(self) -> DataFrame:
-        return self._newest(self._history(before=math.inf))
-
-    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows of some keys as they stood before a batch, also when that batch is replayed."""
-        earlier = self._history(before=batch_id)
-        return self._newest(join_null_safe(earlier, keys.select(*self.key), self.key, "left_semi"))
-
-    def _history(self, before: float) -> DataFrame:
-        """The last complete full copy ahead of a batch, and the changes from there to the batch."""
-        copies = (batch for batch in reversed(self._batches("full")) if batch < before)
-        start = next(filter(self._is_complete, copies), -1)
-        since = [batch for batch in self._batches("changes") if start < batch < before]
-        copy = self._read("full", [start] if start >= 0 else [])
-        return copy.unionByName(self._read("changes", since))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        rows = self.changes()
         values = [name for name in rows.columns if name not in (*self.key, "batch_id")]
         newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
         return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}/batch_id={batch_id}"
-
-    def _batches(self, kind: str) -> list[int]:
-        names = SharedPath(self.spark, f"{self.path}/{kind}").children()
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith("batch_id="))
-
-    def _is_complete(self, batch_id: int) -> bool:
-        return SharedPath(self.spark, f"{self._folder('full', batch_id)}/_SUCCESS").exists()
-
-    def _read(self, kind: str, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, batch_id bigint"
-        if not batches:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, batch) for batch in batches))
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/changes/batch_id={batch_id}"

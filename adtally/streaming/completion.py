@@ -4,66 +4,102 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from adtally.functions.measures import totals
 from adtally.operators.frames import rows_with, stack
 from adtally.sources.detail_files import check_manifests
+from adtally.storage.day_table import DayTable
 from adtally.storage.scratch import Scratch
 from adtally.streaming.changelog import Changelog
 
 _STATES = (
     "manifest_id bigint, expected_files bigint, arrived_files bigint, completed_at timestamp_ntz, "
-    "status string, pulled_at timestamp_ntz, fetched_at timestamp_ntz"
+    "status string"
 )
+_ARRIVALS = "url string, fetched_at timestamp_ntz, batch_id bigint, bucket int"
+_OPEN = "manifest_id bigint, pulled_at timestamp_ntz, url string, arrived_at timestamp_ntz, turn int"
 
 
 class ManifestCompletion:
     """Whether all files of each manifest have been downloaded, and whether that was in time.
 
-    The two streams are joined on the URL, so either side may come first. The join reports each
-    match once, and those reports carry a manifest's published state forward. Every manifest and
-    file must be delivered just once. The join remembers URLs, not bodies; for many millions of
-    them, give the session the RocksDB state store.
+    Either side may come first, however late. A URL's first download counts, so a file or manifest
+    that is delivered again changes nothing. The state lies in two tables: the listings of the
+    manifests that are still open, and the URLs that have arrived, in hash ``buckets`` of which a
+    batch reads only those that its new manifests point into. Keep their number for a stream's life.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, deadline: timedelta = timedelta(minutes=10)
+        self,
+        spark: SparkSession,
+        path: str,
+        deadline: timedelta = timedelta(minutes=10),
+        buckets: int = 16,
     ) -> None:
         self._spark = spark
         self._deadline = deadline
+        self._bucket = F.pmod(F.hash("url"), F.lit(buckets)).alias("bucket")
+        self._arrivals = DayTable(spark, f"{path}/arrivals", StructType.fromDDL(_ARRIVALS), ["bucket"])
+        self._open = DayTable(spark, f"{path}/open", StructType.fromDDL(_OPEN), ["turn"])
         self.states = Changelog(spark, path, _STATES, ["manifest_id"])
 
     def writer(self, manifests: DataFrame, files: DataFrame) -> DataStreamWriter:
-        announced = (
-            rows_with(check_manifests(manifests), "urls")
-            .select("manifest_id", "pulled_at", F.array_distinct("urls").alias("urls"))
-            .withColumn("expected_files", F.size("urls").cast("long"))
+        listings = rows_with(check_manifests(manifests), "urls").select(
+            "manifest_id", "pulled_at", F.explode_outer("urls").alias("url")
         )
-        awaited = announced.withColumn("url", F.explode("urls")).drop("urls")
-        downloads = files.select("url", "fetched_at", F.lit(1).alias("arrived_files"))
-        events = stack([announced.drop("urls"), awaited.join(downloads, "url").drop("url")])
+        events = stack([listings, files.select("url", "fetched_at")])
         return events.writeStream.foreachBatch(self._advance)
 
     def result(self) -> DataFrame:
-        return self.states.latest().drop("pulled_at", "fetched_at")
+        return self.states.latest()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        complete = F.col("arrived_files") == F.col("expected_files")
-        completed_at = F.when(complete, F.greatest("pulled_at", "fetched_at"))
+        # Batches write the open listings to two folders in turn, so a replay finds what it found.
+        waiting = self._open.read([f"turn={batch_id % 2}"]).drop("turn")
+        with Scratch(self._spark) as scratch:
+            events = scratch.keep(batch)
+            files = events.where(F.isnull("manifest_id")).groupBy("url")
+            files = scratch.keep(files.agg(F.min("fetched_at").alias("fetched_at")))
+            announced = events.dropna(subset="manifest_id").drop("fetched_at").distinct()
+            fresh = announced.join(waiting, "manifest_id", "left_anti").withColumn("fresh", F.lit(True))
+            fresh = fresh.join(scratch.keep(self._arrived_before(batch_id, fresh)), "url", "left")
+
+            arrives = F.isnull("arrived_at") & F.isnotnull("fetched_at")
+            listings = scratch.keep(
+                stack([waiting, fresh])
+                .join(files, "url", "left")
+                .withColumn("changed", F.isnotnull("fresh") | arrives)
+                .withColumn("arrived_at", F.coalesce("arrived_at", "fetched_at"))
+            )
+            states = listings.groupBy("manifest_id").agg(*self._state(), F.bool_or("changed").alias("changed"))
+            self.states.publish(states.where("changed").drop("changed"), batch_id)
+
+            incomplete = states.where(F.col("status") == "incomplete")
+            still_open = listings.join(incomplete, "manifest_id", "left_semi").select(waiting.columns)
+            still_open.write.mode("overwrite").parquet(f"{self._open.path}/turn={(batch_id + 1) % 2}")
+            self._arrivals.append(files.select("*", F.lit(batch_id).alias("batch_id"), self._bucket))
+
+    def _arrived_before(self, batch_id: int, listings: DataFrame) -> DataFrame:
+        """When the listed URLs first arrived, if that was in an earlier batch."""
+        known = self._arrivals.read(self._arrivals.partitions_of(listings.select(self._bucket)))
+        earlier = known.where(F.col("batch_id") < batch_id).join(listings, "url", "left_semi")
+        first = F.min(F.struct("batch_id", "fetched_at"))["fetched_at"]
+        return earlier.groupBy("url").agg(first.alias("arrived_at"))
+
+    def _state(self) -> list[Column]:
+        complete = F.count("arrived_at") == F.count("url")
+        completed_at = F.when(complete, F.max(F.greatest("pulled_at", "arrived_at")))
         status = (
             F.when(~complete, "incomplete")
-            .when(completed_at > F.col("pulled_at") + self._deadline, "late")
+            .when(completed_at > F.max("pulled_at") + self._deadline, "late")
             .otherwise("on_time")
         )
-        with Scratch(self._spark) as scratch:
-            events = scratch.keep(batch)
-            states = (
-                stack([events, self.states.before(batch_id, events)])
-                .groupBy("manifest_id", "pulled_at", "expected_files")
-                .agg(*totals("arrived_files"), F.max("fetched_at").alias("fetched_at"))
-                .withColumns({"completed_at": completed_at, "status": status})
-            )
-            self.states.publish(states, batch_id)
+        return [
+            F.count("url").alias("expected_files"),
+            F.count("arrived_at").alias("arrived_files"),
+            completed_at.alias("completed_at"),
+            status.alias("status"),
+        ]

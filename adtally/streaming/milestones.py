@@ -2,78 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from adtally.functions.dates import moment
 from adtally.functions.identifiers import VIEWER, is_trackable
 from adtally.reports import IMPRESSION_DIMENSIONS
-from adtally.storage.scratch import Scratch
 from adtally.streaming.changelog import Changelog
 
-_EARLIEST = (
-    "appKey string, advertising_id string, "
-    "ads array<struct<event_timestamp: timestamp_ntz, fingerprint: bigint>>"
-)
-_REACHED = "appKey string, advertising_id string, milestone int, reached_at timestamp_ntz"
+_MOVED = "appKey string, advertising_id string, milestone int"
+_EPOCH = datetime(1970, 1, 1)
 
 
 class ImpressionMilestones:
     """The times at which each device saw its 10th, 50th and 100th ad in an app.
 
     Only a device's earliest ads can move a milestone, so no others are remembered, whatever the
-    device's volume. A late ad that moves a milestone is published as a correction.
+    device's volume. They are kept in Spark's keyed state, of which a batch touches only its own
+    devices. A late ad that moves a milestone is published as a correction.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, milestones: Sequence[int] = (10, 50, 100)
     ) -> None:
-        self._spark = spark
         self._milestones = list(milestones)
-        self._earliest = Changelog(spark, f"{path}/earliest", _EARLIEST, VIEWER)
-        self.reached = Changelog(spark, f"{path}/reached", _REACHED, [*VIEWER, "milestone"])
+        self.reached = Changelog(
+            spark, f"{path}/reached", f"{_MOVED}, reached_at timestamp_ntz", [*VIEWER, "milestone"]
+        )
 
     def writer(self, impressions: DataFrame) -> DataStreamWriter:
-        # Only has to tell apart one device's ads of one instant. Hashing skips nulls, so it is
-        # also told where they are.
-        fingerprint = F.xxhash64(*IMPRESSION_DIMENSIONS, *map(F.isnull, IMPRESSION_DIMENSIONS))
-        timed = impressions.where(is_trackable() & F.col("event_timestamp").isNotNull())
-        ads = timed.select(*VIEWER, "event_timestamp", fingerprint.alias("fingerprint"))
-        return ads.writeStream.foreachBatch(self._advance)
+        milestones, depth = self._milestones, max(self._milestones)
 
-    def result(self) -> DataFrame:
-        return self.reached.latest()
+        def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """Before the shuffle, so that a device with most of the rows sends only a few."""
+            for ads in batches:
+                yield ads.drop_duplicates().sort_values(["shown", "ad"]).groupby(VIEWER).head(depth)
 
-    def _advance(self, ads: DataFrame, batch_id: int) -> None:
-        depth = max(self._milestones)
-        ad = ["event_timestamp", "fingerprint"]
-        position = F.row_number().over(Window.partitionBy(*VIEWER).orderBy(*ad))
-        with Scratch(self._spark) as scratch:
-            # With the filter straight after the ranking, each task passes on only its earliest.
-            arrivals = scratch.keep(
-                ads.distinct()
-                .withColumn("position", position)
-                .where(F.col("position") <= depth)
-                .groupBy(*VIEWER)
-                .agg(F.collect_list(F.struct(*ad)).alias("new"))
-            )
-            known = self._earliest.before(batch_id, arrivals).withColumnRenamed("ads", "old")
-            in_time = F.sort_array(F.coalesce(F.array_union("old", "new"), "new"))
-            changed = scratch.keep(
-                arrivals.join(known, VIEWER, "left")
-                .select(*VIEWER, "old", F.slice(in_time, 1, depth).alias("ads"))
-                .where(~F.col("ads").eqNullSafe(F.col("old")))
-            )
-            moved = (
-                changed.withColumn("milestone", F.explode(F.lit(self._milestones)))
-                .where(~_reached_at("ads").eqNullSafe(_reached_at("old")))
-                .select(*VIEWER, "milestone", _reached_at("ads").alias("reached_at"))
+        def advance(
+            viewer: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            before, known_ads = state.get if state.exists else ([], [])
+            earliest = list(zip(before, known_ads, strict=True))
+            for ads in batches:
+                arrived = zip(ads["shown"].tolist(), ads["ad"].tolist(), strict=True)
+                earliest = sorted({*earliest, *arrived})[:depth]
+            after, kept_ads = map(list, zip(*earliest, strict=True))
+            state.update((after, kept_ads))
+            if moved := [n for n in milestones if after[n - 1 : n] != list(before[n - 1 : n])]:
+                rows = [(*viewer, n, after[n - 1]) for n in moved]
+                yield pd.DataFrame(rows, columns=[*VIEWER, "milestone", "shown"])
+
+        ads = _ads(impressions)
+        moved = (
+            ads.mapInPandas(thin_out, ads.schema)
+            .groupBy(*VIEWER)
+            .applyInPandasWithState(
+                advance,
+                f"{_MOVED}, shown bigint",
+                "shown array<bigint>, ad array<bigint>",
+                "update",
+                GroupStateTimeout.NoTimeout,
             )
-            self._earliest.publish(changed.drop("old"), batch_id)
-            self.reached.publish(moved, batch_id)
+        )
+        reached_at = moment(_EPOCH) + F.col("shown") * F.expr("INTERVAL 1 MICROSECOND")
+        reached = moved.withColumn("reached_at", reached_at).drop("shown")
+        return reached.writeStream.outputMode("update").foreachBatch(self.reached.publish)
+
+    def result(self) -> DataFrame:
+        return self.reached.latest()
 
 
-def _reached_at(ads: str) -> Column:
-    return F.try_element_at(ads, "milestone")["event_timestamp"]
+def _ads(impressions: DataFrame) -> DataFrame:
+    """Each ad's viewer, when it was ``shown`` in microseconds, and a hash of the rest of its key."""
+    # The hash only has to tell apart one device's ads of one instant. Hashing skips nulls, so it
+    # is also told where they are.
+    ad = F.xxhash64(*IMPRESSION_DIMENSIONS, *map(F.isnull, IMPRESSION_DIMENSIONS))
+    seconds = (F.col("event_timestamp") - moment(_EPOCH)).cast("decimal(20,6)")
+    timed = impressions.where(is_trackable() & F.col("event_timestamp").isNotNull())
+    return timed.select(*VIEWER, (seconds * 1_000_000).cast("long").alias("shown"), ad.alias("ad"))

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from adtally.functions.dates import day_of
 from adtally.functions.identifiers import is_zero_id
-from adtally.functions.measures import totals
-from adtally.operators.frames import stack
 from adtally.reports import IMPRESSIONS
-from adtally.storage.day_table import DayTable
-from adtally.storage.scratch import Scratch
 from adtally.streaming.changelog import Changelog
 
 _HOUR = ["appKey", "ad_unit", "placement", "hour_start"]
@@ -25,46 +20,27 @@ _COUNTS = (
 class HourlyPlacements:
     """Ads per placement and hour of showing, each counted once however often it is delivered.
 
-    An impression may come again weeks later, so every key has to be remembered. That is too much
-    for a state store, which executors hold whole. The keys lie in a table by day of showing
-    instead, and a batch reads only the days that it has ads of.
+    An impression may come again weeks later, so every key is remembered in Spark's keyed state,
+    without a watermark. A batch looks up only its own keys and hours. Use the RocksDB state store,
+    which holds the rest on disk.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._seen_path = f"{path}/seen"
         self.counts = Changelog(spark, f"{path}/counts", _COUNTS, _HOUR)
 
     def writer(self, impressions: DataFrame) -> DataStreamWriter:
-        timed = impressions.where(F.col("event_timestamp").isNotNull())
-        return timed.select(*IMPRESSIONS.key).writeStream.foreachBatch(self._advance)
+        counts = (
+            impressions.where(F.col("event_timestamp").isNotNull())
+            .select(*IMPRESSIONS.key)
+            .dropDuplicates()
+            .withColumn("hour_start", F.window("event_timestamp", "1 hour")["start"])
+            .groupBy(*_HOUR)
+            .agg(
+                F.count("*").alias("impressions"),
+                F.count_if(is_zero_id()).alias("zero_id_impressions"),
+            )
+        )
+        return counts.writeStream.outputMode("update").foreachBatch(self.counts.publish)
 
     def result(self) -> DataFrame:
         return self.counts.latest()
-
-    def _advance(self, keys: DataFrame, batch_id: int) -> None:
-        with Scratch(self._spark) as scratch:
-            added = scratch.keep(
-                self._admit(keys, batch_id)
-                .withColumn("hour_start", F.window("event_timestamp", "1 hour")["start"])
-                .groupBy(*_HOUR)
-                .agg(
-                    F.count("*").alias("impressions"),
-                    F.count_if(is_zero_id()).alias("zero_id_impressions"),
-                )
-            )
-            both = stack([self.counts.before(batch_id, added), added])
-            counts = both.groupBy(*_HOUR).agg(*totals("impressions", "zero_id_impressions"))
-            self.counts.publish(counts, batch_id)
-
-    def _admit(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """Remember and return the keys that no earlier batch had."""
-        first_batch = F.col("batch_id")
-        offered = keys.withColumns({"date": day_of("event_timestamp"), "batch_id": F.lit(batch_id)})
-        seen = DayTable(self._spark, self._seen_path, offered.schema, ["date", "batch_id"])
-        own = seen.partitions_of(offered)
-        earlier = seen.read({name.partition("/")[0] for name in own}).where(first_batch < batch_id)
-        both = stack([earlier, offered])
-        firsts = both.groupBy(*IMPRESSIONS.key, "date").agg(F.min(first_batch).alias("batch_id"))
-        seen.overwrite(firsts.where(first_batch == batch_id))
-        return seen.read(own)

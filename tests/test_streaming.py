@@ -95,16 +95,12 @@ def test_replayed_answers_are_logged_and_set_aside_once(spark, inbox, output):
     assert values(warehouse.rejects.read(), "reason") == [("not_json",)] * 2
 
 
-def test_changelog_reads_on_from_its_last_full_copy(spark, output):
-    changelog = Changelog(spark, output, "name string, n int", ["name"], compact_every=3)
+def test_changelog_gives_the_latest_row_of_each_key(spark, output):
+    changelog = Changelog(spark, output, "name string, n int", ["name"])
     names = [None, "a", "b", "a", "c", "a", "d"]
     for batch_id, name in enumerate(names):
         changelog.publish(local_frame(spark, [(name, batch_id)], changelog.schema), batch_id)
-    latest = changelog.latest()
-    keys = local_frame(spark, [(None,), ("a",)], "name string")
-    assert values(latest) == [(None, 0), ("a", 5), ("b", 2), ("c", 4), ("d", 6)]
-    assert {Path(file).parent.name for file in latest.inputFiles()} == {"batch_id=5", "batch_id=6"}
-    assert values(changelog.before(5, keys)) == [(None, 0), ("a", 3)]
+    assert values(changelog.latest()) == [(None, 0), ("a", 5), ("b", 2), ("c", 4), ("d", 6)]
     assert changelog.changes().count() == len(names)
 
 
@@ -153,3 +149,14 @@ def test_files_count_whether_they_come_before_or_after_their_manifest(spark, inb
     )
     published = values(completion.states.changes(), "batch_id", "arrived_files", "status")
     assert published == [(1, 1, "incomplete"), (2, 2, "late")]
+
+
+def test_a_repeated_download_or_manifest_changes_nothing(spark, inbox, output):
+    completion = ManifestCompletion(spark, output)
+    listing = (1, USERS.name, "a", DAY, PULL, 200, '{"urls": ["x", "y"]}')
+    manifest = local_frame(spark, [listing], MANIFEST_SCHEMA)
+    twice = local_frame(spark, [("x", PULL, None)] * 2, FILE_SCHEMA)
+    inbox.deliver_with_crash(completion.writer, manifest, twice, after=(ManifestCompletion, "_advance"))
+    inbox.deliver(completion.writer, manifest, twice)
+    published = values(completion.states.changes(), "batch_id", "arrived_files", "status")
+    assert published == [(0, 1, "incomplete")]
