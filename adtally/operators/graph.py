@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from adtally.storage.scratch import Scratch
 
+_FIRST_PRUNING = 8
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``, named after one
@@ -47,6 +49,9 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
 
     ``ties`` (``node``, ``tie``) makes neighbours of all nodes that share a tie. Returns each
     reachable ``node`` with its least ``hops`` and the smallest ``source`` at that distance.
+
+    Most searches end within a few hops. One that goes on is worth narrowing down: it is confined to
+    the components that it is still in, and sheds its spent ties whenever its length has doubled.
     """
     # Most ties belong to a single node and lead nowhere; no pass needs to read those.
     ties = scratch.keep(ties)
@@ -62,6 +67,11 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
         frontier = reader.parquet(f"{folder}/hops={hops}")
         if frontier.isEmpty():
             return reader.parquet(folder)
+        if hops >= _FIRST_PRUNING and hops.bit_count() == 1:
+            passed = reader.parquet(folder).where(F.col("hops") < hops)
+            ties = scratch.keep(ties.join(passed, "node", "left_anti"))
+        if hops == _FIRST_PRUNING:
+            ties = scratch.keep(_connected_to(frontier, ties, scratch))
         nearest = F.min("source").alias("source")
         crossed = frontier.join(ties, "node").groupBy("tie").agg(nearest)
         reached = scratch.keep(crossed).join(ties, "tie").groupBy("node").agg(nearest)
@@ -70,6 +80,14 @@ def nearest_sources(ties: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
         previous = frontier
 
 
+def _connected_to(nodes: DataFrame, ties: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ties in the components that hold one of the nodes."""
+    hubs = scratch.keep(ties.groupBy("tie").agg(F.min("node").alias("b")))
+    members = connected_components(ties.join(hubs, "tie").withColumnRenamed("node", "a"), scratch)
+    live = members.join(nodes, "node", "left_semi").select("component").distinct()
+    return ties.join(members.join(live, "component", "left_semi"), "node", "left_semi")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     backwards = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     return edges.select(F.inline(F.array(F.struct("a", "b"), backwards))).distinct()
