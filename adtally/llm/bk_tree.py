@@ -48,7 +48,7 @@ class Forest(NamedTuple):
     def search(
         self, buckets: np.ndarray, keys: np.ndarray, radius: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield, in batches of bounded size, every (query, node) of one bucket within ``radius``."""
+        """Yield, in bounded batches, every (query, node) of one bucket within ``radius``."""
         n_roots = len(self.keys) - len(self.edges)
         queries = np.flatnonzero(np.isin(buckets, self.buckets[:n_roots]))
         pending = [(queries, np.searchsorted(self.buckets[:n_roots], buckets[queries]))]

@@ -92,7 +92,8 @@ class ContextMixer:
     def bits(self, texts: Ragged) -> np.ndarray:
         """The code length of each text. The model does not learn from them."""
         coded = pa.array(events_of(texts)).dictionary_encode()
-        events, of_byte = coded.dictionary.to_numpy(), Ragged(coded.indices.to_numpy(), texts.offsets)
+        events = coded.dictionary.to_numpy()
+        of_byte = Ragged(coded.indices.to_numpy(), texts.offsets)
         nats = np.empty(len(events))
         for start in range(0, len(events), _EVENTS_AT_ONCE):
             some = events[start : start + _EVENTS_AT_ONCE]
@@ -105,7 +106,7 @@ class ContextMixer:
         return np.concatenate(totals) / np.log(2)
 
     def slots(self, events: np.ndarray) -> np.ndarray:
-        """Rows of ``counts`` by predictor, bit and event. Those of half a byte lie close together."""
+        """Rows of ``counts`` by predictor, bit and event. Those of half a byte lie close."""
         contexts = events & _CONTEXT_MASKS | _PREDICTOR_TAGS
         halves = np.stack([contexts, contexts + (1 + (events >> 4 & 15))], axis=1)
         bases = (scramble(halves) >> 65 - len(self.counts).bit_length()).view(np.int64)
@@ -120,7 +121,8 @@ class ContextMixer:
         seen = np.log(zeros[-2:] + ones[-2:] + 1) + 0.4
         longest, word = np.minimum(seen, _N_LEVELS - 1).astype(np.int32)
         gates = (longest * _N_LEVELS + word) * 8 + _PLACES
-        mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        weighted = self.weights.take(gates, axis=1) * inputs
+        mixed = weighted.sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
         steps = np.rint(mixed + _MAX_LOGIT).astype(np.int32)
         cells = _by_byte(_KNOWN_OF_BYTE, events) * _MAP_STEPS + steps
         return _Prediction(inputs, gates, mixed, cells, mixed + self.refinements.take(cells))
@@ -137,13 +139,14 @@ class Learner:
         self._random = np.random.default_rng(0)
 
     def learn(self, texts: Ragged) -> None:
-        """Predict the texts, correct mixer and map by the errors, and then count the texts' bits."""
+        """Predict the texts, correct mixer and map by the errors, and then count the bits."""
         events, repeats = np.unique(events_of(texts), return_counts=True)
         repeats = repeats.astype(np.float32)
         n_steps = max(min(len(events), 64), len(events) // _EVENTS_AT_ONCE, 1)
         steps = np.array_split(self._random.permutation(len(events)), n_steps)
         for step in steps:
-            self._correct(self.model.predict(events[step]), _by_byte(_BITS, events[step]), repeats[step])
+            prediction = self.model.predict(events[step])
+            self._correct(prediction, _by_byte(_BITS, events[step]), repeats[step])
         for step in steps:
             cells = 2 * self.model.slots(events[step]) + _by_byte(_BITS, events[step])
             amounts = np.broadcast_to(repeats[step], cells.shape)
@@ -154,7 +157,8 @@ class Learner:
             return (repeats * (bits - 1 / (1 + np.exp(-log_odds)))).ravel()
 
         gates, mixing_errors = prediction.gates.ravel(), errors(prediction.mixed)
-        slopes = [np.bincount(gates, mixing_errors * x.ravel(), _N_GATES) for x in prediction.inputs]
+        inputs = prediction.inputs.reshape(_N_PREDICTORS, -1)
+        slopes = [np.bincount(gates, mixing_errors * row, _N_GATES) for row in inputs]
         self._step(self.model.weights, self._weight_squares, np.array(slopes))
         refinements = self.model.refinements
         slopes = np.bincount(prediction.cells.ravel(), errors(prediction.refined), len(refinements))

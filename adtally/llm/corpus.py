@@ -21,7 +21,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeated; only true copies share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_bytes()).alias("hash"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("id"), F.xxhash64(text_bytes()).alias("hash"))
 
 
 def in_fold(remainder: int, folds: int = 5) -> Column:

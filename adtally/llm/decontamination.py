@@ -150,7 +150,7 @@ def _bitmap(wanted: DataFrame, n_windows: int) -> Callable[[np.ndarray], np.ndar
 
 
 def _occurrences(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per document, item and alignment: the item's matched ``places`` and the slots' consistency."""
+    """Per document, item and alignment: the matched ``places`` and the slots' consistency."""
     doc, item = candidates.alias("doc"), wanted.alias("item")
     hits = doc.join(item, "window").select(
         "doc.row",

@@ -37,7 +37,8 @@ URL_RULES = (
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it stands or with other values in it."""
     flagged = flag_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised")
+    best_item = ("item_id", "coverage", "reparameterised")
+    return flagged.select("doc_id", "contaminated", "n_items", *best_item)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     scored = score_texts(spread(docs), train_language_model(training))
     base = ("n_tokens", "n_known", "train_tokens", "base_score")
-    return unigram_scores(scored, training).select("doc_id", "held_out", *base, "score", "bits_per_byte")
+    both = unigram_scores(scored, training)
+    return both.select("doc_id", "held_out", *base, "score", "bits_per_byte")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     scored = classify(spread(docs), train_classifier(docs, labels.where(~in_fold(0))))
     predicted = (F.col("score") >= 0.3).cast("int")
-    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = in_fold(0).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted.alias("predicted"))
 
 
 def packing_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> SharedTokenizer:

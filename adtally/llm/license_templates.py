@@ -35,7 +35,12 @@ _GNU = {
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
 }
 _CREATIVE_COMMONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 
 # The paragraph by which a licence, or its standard file header, is known.
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the

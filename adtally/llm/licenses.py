@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from adtally.llm.corpus import once, row_key, with_findings
 from adtally.llm.license_templates import standard_templates
-from adtally.operators.frames import spread
 from adtally.session import local_frame
 
 _BLANK_LINE = r"\n[ \t\r#*/;-]*\n"
@@ -66,7 +65,7 @@ def _passages(docs: DataFrame, vocabulary: Sequence[int], ratio: float) -> DataF
     text = F.col("text").cast("string")
     blocks = F.array_union(F.array(text), F.split(text, _BLANK_LINE))
     passage = F.explode(F.concat(blocks, F.split(text, _SENTENCE_END)))
-    keyed = spread(docs.select("doc_id", "text")).select(row_key().alias("row"), "text")
+    keyed = docs.select(row_key().alias("row"), "text")
     passages = keyed.select("row", passage.alias("passage"))
 
     def candidate(bigrams: Column) -> Column:

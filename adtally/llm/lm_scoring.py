@@ -1,7 +1,7 @@
 """Scoring documents with a context-mixing model that is trained on a whole corpus.
 
 Online learning is sequential, so the corpus is dealt by hash into *streams*. Each stream trains a
-model of its own in one pass, and the models are averaged slice by slice on the executors. The result
+model of its own in one pass, and the models are averaged in slices on the executors. The result
 depends on the texts alone, not on their order or partitioning.
 """
 
@@ -71,7 +71,8 @@ def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
 
 
 def _normalise(texts: pa.Array) -> Ragged:
-    return Ragged.of_bytes([b" ".join([*data.lower().split(), b"\n"]) for data in texts.to_pylist()])
+    words = (data.lower().split() for data in texts.to_pylist())
+    return Ragged.of_bytes([b" ".join([*each, b"\n"]) for each in words])
 
 
 def _learn_stream(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

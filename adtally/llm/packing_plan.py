@@ -77,7 +77,9 @@ class Knapsack:
     first, the best sequence that each bundle completes, so its head is the optimum.
     """
 
-    def __init__(self, prices: Mapping[int, float], limits: Mapping[int, int], capacity: int) -> None:
+    def __init__(
+        self, prices: Mapping[int, float], limits: Mapping[int, int], capacity: int
+    ) -> None:
         self._capacity = capacity
         self._bundles = [
             (length, copies)

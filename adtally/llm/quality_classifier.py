@@ -90,7 +90,8 @@ def train_classifier(
     Other labels, null ones and those without a document are ignored. An id is used once: with the
     lower label and the first text in sort order, if it has several. No labels give a blank model.
     """
-    usable = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    binary = labels.where(F.col("label").isin(0, 1))
+    usable = binary.join(docs.select("doc_id"), "doc_id", "left_semi")
     by_id = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     texts = docs.select("doc_id", text_bytes().alias("data")).join(F.broadcast(chosen), "doc_id")
@@ -101,10 +102,12 @@ def train_classifier(
             return Classifier.blank(training)
         epochs = max(training.epochs, math.ceil(training.min_updates / n_rows))
         # Descent is sequential. The bounded sample streams through one task, shuffled per epoch.
-        turns = sample.repartition(1).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+        epoch = F.explode(F.sequence(F.lit(1), F.lit(epochs)))
+        turns = sample.repartition(1).withColumn("epoch", epoch)
         turns = turns.sortWithinPartitions("epoch", F.xxhash64("epoch", "doc_id"))
         descend = partial(_descend, training, epochs * n_rows)
-        embeddings, output = turns.mapInArrow(descend, "embeddings binary, output binary").collect()[0]
+        learnt = turns.mapInArrow(descend, "embeddings binary, output binary")
+        ((embeddings, output),) = learnt.collect()
     return Classifier(
         np.frombuffer(embeddings, np.float32).reshape(-1, training.dimensions),
         np.frombuffer(output, np.float32).reshape(training.dimensions, -1),

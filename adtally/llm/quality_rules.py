@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adtally.llm.corpus import map_texts, text_bytes, with_fields
 
@@ -143,7 +142,7 @@ def apply_quality_rules(
 
 
 def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int) -> list[Step]:
-    """Try every rule on about ``sample_rows`` documents from all over the corpus, and order them."""
+    """Order the rules by trying each on about ``sample_rows`` documents from all over."""
     outcome = pa.list_(pa.struct([("rejects", pa.bool_()), ("seconds", pa.float64())]))
 
     def trial(rejects: Rule, data: bytes) -> tuple[bool, float]:

@@ -95,7 +95,8 @@ def _covered_ranges(
     if buckets.where("overfull").isEmpty():
         return covered
     rest = excerpts.where("overfull").select("row", "origin", "data")
-    return covered.unionByName(_covered_ranges(rest, length, max(reach // 8, 1), bucket_bytes, work))
+    deeper = _covered_ranges(rest, length, max(reach // 8, 1), bucket_bytes, work)
+    return covered.unionByName(deeper)
 
 
 def _cut(length: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

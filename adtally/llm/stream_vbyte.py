@@ -32,7 +32,8 @@ def encode(rows: Ragged) -> tuple[Ragged, Ragged]:
     control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
     data = values.view(np.uint8)[_USED_BYTES.take(control, axis=0)]
     first_groups = offsets_of(groups)
-    return Ragged(control, first_groups), Ragged(data, offsets_of(_GROUP_BYTES[control])[first_groups])
+    first_bytes = offsets_of(_GROUP_BYTES[control])[first_groups]
+    return Ragged(control, first_groups), Ragged(data, first_bytes)
 
 
 def decode(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> Ragged:

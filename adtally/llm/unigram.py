@@ -25,7 +25,9 @@ _STEP_BYTES = 16 << 20
 _LOOKED_UP = "n_words long, n_known long, gain double, rare array<binary>"
 
 
-def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 500_000) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, frequent_words: int = 500_000
+) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The tokens of a text are its words, split at ASCII white space and with A-Z lower-cased, and
@@ -77,10 +79,12 @@ def _sum_over_words(
     frequent = (F.col("count") >= least_count) & (F.length("word") <= 32)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.where(frequent).toArrow())
     looked_up = map_texts(partial(_look_up, shared), text_bytes(), _LOOKED_UP, _STEP_BYTES // 2)
-    rows = spread(docs.select("doc_id", "text")).select(row_key().alias("row"), looked_up.alias("it"))
+    texts = spread(docs.select("doc_id", "text"))
+    rows = texts.select(row_key().alias("row"), looked_up.alias("it"))
     rows = work.keep(rows.select("row", "it.*").dropDuplicates(["row"]))
 
-    rare = rows.select("row", F.explode("rare").alias("word")).join(vocabulary.where(~frequent), "word")
+    rare = rows.select("row", F.explode("rare").alias("word"))
+    rare = rare.join(vocabulary.where(~frequent), "word")
     gain = F.log10(2 * F.col("count") + 1)
     terms = rows.drop("rare").union(rare.select("row", F.lit(0), F.lit(1), gain))
     return terms.groupBy("row").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))

@@ -44,7 +44,7 @@ def filter_urls(
     table_bits: int = 21,
     block_above: float = 0.5,
 ) -> DataFrame:
-    """Judge each ``url``: add ``host``, ``path``, ``rule``, ``log_ratio``, ``p_block``, ``verdict``.
+    """Add each ``url``'s host, path, ``rule``, ``log_ratio``, ``p_block`` and ``verdict``.
 
     The longest fitting rule decides, of equally long ones the first. Without one, a URL is blocked
     if ``p_block`` exceeds ``block_above``. A null URL is an empty one; it has an empty host and
@@ -60,7 +60,8 @@ def filter_urls(
     rule = _longest_rule(rules)
 
     data = url.cast("binary")
-    examples = parsed.select(data.alias("data"), (rule.verdict == "block").alias("blocked")).dropna()
+    blocked = rule.verdict == "block"
+    examples = parsed.select(data.alias("data"), blocked.alias("blocked")).dropna()
     unseen = F.pmod(F.xxhash64("data"), F.lit(_CALIBRATION_FOLDS)) == 0
     counts = _count_grams(examples.where(~unseen), max_order, table_bits)
     score = partial(_log_ratios, pages.sparkSession.sparkContext.broadcast(counts), max_order)

@@ -13,7 +13,9 @@ QUESTION = (
     "If the way back is also {m} {unit}, how many {unit} does {pronoun} walk in all?"
 )
 ORIGINAL = dict(a="Tom", b="Ann", c="Tom", d="Ann", n=3, m=3, unit="miles", pronoun="he")
-CHANGED = dict(a="Zoë", b="Raj", c="Zoë", d="Raj", n="1,200.5", m="1,200.5", unit="km", pronoun="she")
+CHANGED = dict(
+    a="Zoë", b="Raj", c="Zoë", d="Raj", n="1,200.5", m="1,200.5", unit="km", pronoun="she"
+)
 ITEMS = [
     (1, QUESTION.format(**ORIGINAL)),
     (1, QUESTION.format(**ORIGINAL)),
@@ -27,7 +29,7 @@ CASES = {
     "verbatim": (QUESTION.format(**ORIGINAL), 1, False),
     "shouted": (QUESTION.format(**ORIGINAL).upper().replace(" ", " \n"), 1, False),
     "new values": (QUESTION.format(**CHANGED), 1, True),
-    "new numbers, no capitals": (QUESTION.format(**ORIGINAL | dict(n="ten", m="ten")).lower(), 1, True),
+    "new numbers, lower-cased": (QUESTION.format(**ORIGINAL).replace("3", "ten").lower(), 1, True),
     "a word added": (QUESTION.format(**CHANGED).replace("alone", "all alone"), 1, True),
     "short item": ("“Which river flows through Cairo?”", 2, True),
     "figures as they stand": (ITEMS[3][1], 3, False),
@@ -60,7 +62,8 @@ def flagged(spark, benchmark):
 @pytest.mark.parametrize("name", CASES)
 def test_a_leak_is_found(flagged, name):
     row = flagged[name]
-    assert (row.contaminated, row.n_items, row.item_id, row.reparameterised) == (True, 1, *CASES[name][1:])
+    assert (row.contaminated, row.n_items) == (True, 1)
+    assert (row.item_id, row.reparameterised) == CASES[name][1:]
     assert row.coverage == 1
 
 
@@ -77,4 +80,5 @@ def test_two_fillings_in_one_long_document_are_judged_apart(spark, benchmark):
 def test_tokens_are_typed_and_stay_within_their_texts():
     tokens = Tokens.of(pa.array(["If Émile ran 2.5km—she did 4", None, ".5 x"]))
     assert tokens.words.lengths.tolist() == [8, 0, 2]
-    assert tokens.kinds.tolist() == [WORD, NAME, WORD, NUMBER, UNIT, PRONOUN, WORD, NUMBER, NUMBER, WORD]
+    first = [WORD, NAME, WORD, NUMBER, UNIT, PRONOUN, WORD, NUMBER]
+    assert tokens.kinds.tolist() == [*first, NUMBER, WORD]

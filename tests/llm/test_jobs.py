@@ -7,7 +7,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from adtally.llm import jobs
@@ -48,7 +47,7 @@ def write_corpus(folder: Path, rows: list[tuple]) -> str:
     lengths = pa.array([text and len(text) or None for _, text in rows], pa.int64())
     extra = dict.fromkeys(CLASHING, pa.array(["extra"] * len(rows), pa.string()))
     tables = {
-        "documents": {"doc_id": ids, "text": texts, "lang": nulls, "source": nulls, "n_chars": lengths},
+        "documents": dict(doc_id=ids, text=texts, lang=nulls, source=nulls, n_chars=lengths),
         "pages": {"page_id": ids, "url": texts, "html": nulls},
         "labels": {"doc_id": ids, "quality": pa.array(np.arange(len(rows)) % 2, pa.int32())},
         "benchmark": {"item_id": ids, "text": pa.array([ITEM] * len(rows), pa.string())},
@@ -117,13 +116,14 @@ def test_unigram_scores_match_their_definition(spark, typical, tmp_path):
     docs = pq.read_table(f"{typical}/documents.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in docs["doc_id"]]
     pq.write_table(docs, tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": docs["doc_id"], "held_out": held_out}), tmp_path / "folds.parquet")
+    folds = pa.table({"doc_id": docs["doc_id"], "held_out": held_out})
+    pq.write_table(folds, tmp_path / "folds.parquet")
     scores = jobs.language_model_scores(spark, str(tmp_path)).drop("score", "bits_per_byte")
     assert_matches_sql(scores, UNIGRAM_SCORES_SQL, str(tmp_path))
 
 
 def test_the_documents_that_quote_an_item_are_the_contaminated_ones(spark, typical):
-    items = [text.lower() for (text,) in values(jobs.read_table(spark, typical, "benchmark"), "text")]
+    items = [item.text.lower() for item in jobs.read_table(spark, typical, "benchmark").collect()]
     texts = values(jobs.read_table(spark, typical, "documents"), "doc_id", "text")
     quoting = [(i,) for i, text in texts if any(map(text.lower().__contains__, items))]
     assert quoting
@@ -132,6 +132,7 @@ def test_the_documents_that_quote_an_item_are_the_contaminated_ones(spark, typic
 
 def test_held_out_quality_labels_are_predicted(spark, typical):
     scores = jobs.quality_scores(spark, typical).where("held_out")
-    pairs = values(scores.join(jobs.read_table(spark, typical, "labels"), "doc_id"), "quality", "predicted")
+    labelled = scores.join(jobs.read_table(spark, typical, "labels"), "doc_id")
+    pairs = values(labelled, "quality", "predicted")
     for label in (0, 1):
-        assert np.mean([predicted == label for actual, predicted in pairs if actual == label]) >= 0.9
+        assert np.mean([guess == label for actual, guess in pairs if actual == label]) >= 0.9

@@ -40,7 +40,8 @@ def test_notices_are_recognised_inside_other_text(spark):
 
 def test_pruning_loses_no_match(spark):
     rng = random.Random(0)
-    templates = [(f"L{i:02}", " ".join(rng.choices("abcde", k=rng.randint(1, 12)))) for i in range(20)]
+    wordings = [" ".join(rng.choices("abcde", k=rng.randint(1, 12))) for _ in range(20)]
+    templates = [(f"L{i:02}", wording) for i, wording in enumerate(wordings)]
     rows = [(i, " ".join(rng.choices("abcdef", k=rng.randint(2, 20)))) for i in range(500)]
 
     def closest(text):
@@ -52,7 +53,8 @@ def test_pruning_loses_no_match(spark):
         return (name, -dice) if -dice >= 0.5 else (None, None)
 
     scanned = scan_licenses(documents(spark, rows), templates, threshold=0.5)
-    assert_same_rows(values(scanned, "doc_id", "license", "dice"), [(i, *closest(t)) for i, t in rows])
+    expected = [(doc_id, *closest(text)) for doc_id, text in rows]
+    assert_same_rows(values(scanned, "doc_id", "license", "dice"), expected)
 
 
 def test_no_wording_stands_for_two_licences():

@@ -14,9 +14,11 @@ from adtally.llm.packing_plan import Knapsack, best_fit, plan_sequences, solve_p
 from adtally.llm.tokenizer import SharedTokenizer
 from tests.llm.support import ODD_ROWS, assert_packed, documents, prose, tokenizer_file
 
+PRICE_AND_LIMIT = st.tuples(st.integers(1, 50), st.integers(1, 5))
+
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 20), st.tuples(st.integers(1, 50), st.integers(1, 5)), min_size=1, max_size=4))
+@given(st.dictionaries(st.integers(1, 20), PRICE_AND_LIMIT, min_size=1, max_size=4))
 def test_the_knapsack_finds_the_dearest_sequence(items):
     prices = {length: price for length, (price, _) in items.items()}
     limits = {length: limit for length, (_, limit) in items.items()}

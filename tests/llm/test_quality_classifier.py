@@ -46,4 +46,5 @@ def test_odd_rows_and_labels(spark):
 
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, ODD_ROWS[:5])
-    assert set(values(classify(docs, train_classifier(docs, labels(spark, []))), "score")) == {(0.5,)}
+    model = train_classifier(docs, labels(spark, []))
+    assert set(values(classify(docs, model), "score")) == {(0.5,)}

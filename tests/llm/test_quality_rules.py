@@ -1,6 +1,12 @@
 import time
 
-from adtally.llm.quality_rules import RULES, Document, apply_quality_rules, order_rules, plan_cascade
+from adtally.llm.quality_rules import (
+    RULES,
+    Document,
+    apply_quality_rules,
+    order_rules,
+    plan_cascade,
+)
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, values
 

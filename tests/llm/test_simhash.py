@@ -86,7 +86,8 @@ def test_groups_match_brute_force_on_odd_rows_and_near_copies(spark):
     assert max(map(len, group.values())) > 5
 
     def smallest_id(key):
-        return min((i for i, other in prints if other in group[key] and i is not None), default=None)
+        ids = {doc_id for doc_id, other in prints if other in group[key]}
+        return min(ids - {None}, default=None)
 
     expected = [(doc_id, key, smallest_id(key)) for doc_id, key in prints]
     assert_same_rows(values(near_duplicate_groups(documents(spark, rows))), expected)

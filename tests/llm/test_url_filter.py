@@ -46,7 +46,8 @@ def test_urls_without_a_rule_follow_the_ruled_ones(spark):
     unruled = made_up_urls("a.example", wholesome, 50) + made_up_urls("b.example", seedy, 50)
     frame = pages(spark, ruled + unruled)
     judged = filter_urls(frame, RULES, max_order=3, table_bits=22).where("rule is null")
-    assert set(values(judged, "host", "verdict")) == {("a.example", "allow"), ("b.example", "block")}
+    verdicts = set(values(judged, "host", "verdict"))
+    assert verdicts == {("a.example", "allow"), ("b.example", "block")}
 
     learnt = [row.url for row in frame.where(F.pmod(F.xxhash64("url"), F.lit(5)) > 0).collect()]
 
