@@ -84,7 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrap(docs: DataFrame) -> DataFrame:
-    """Put each row, less its text, into ``doc``, where no operator's output can replace a column."""
+    """Put each row, less its text, into ``doc``, where no operator can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
 
 
