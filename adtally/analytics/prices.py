@@ -102,10 +102,14 @@ def mix_factors(stats: DataFrame, sweeps: int = 15) -> DataFrame:
                 fitted = join_null_safe(fitted, table.select(other, "factor"), [other])
                 fitted = fitted.withColumn("fit", F.col("fit") * F.col("factor")).drop("factor")
             factor = ratio(F.sum("revenue_micros"), F.sum("fit")).alias("factor")
-            by_value = fitted.groupBy(dimension).agg(*totals("impressions", "revenue_micros"), factor)
+            by_value = fitted.groupBy(dimension).agg(
+                *totals("impressions", "revenue_micros"), factor
+            )
             tables[dimension] = scratch.keep(by_value)
         named = (
-            table.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "dimension_value")
+            table.withColumnRenamed(name, "dimension_value").select(
+                F.lit(name).alias("dimension"), "*"
+            )
             for name, table in tables.items()
         )
         return materialize(stack(named))

@@ -57,5 +57,6 @@ def run_with_stops(loader: Loader, run: Run, reports: Sequence[Report]) -> DataF
     root = loader.warehouse.root
     for stopping in (StopsWhilePublishing, StopsBeforeLogging):
         with suppress(Stopped):
-            replace(loader, warehouse=stopping(spark, root, loader.warehouse.database)).run(run, reports)
+            warehouse = stopping(spark, root, loader.warehouse.database)
+            replace(loader, warehouse=warehouse).run(run, reports)
     return loader.run(run, reports)

@@ -22,9 +22,11 @@ def failing_answers(fetched: Fetched, requests: DataFrame, bodies: DataFrame) ->
     ``missing_file``, else ``bad_file``, and ``file_url`` the smallest URL with that cause.
     """
     missing = F.col("reason") == "missing_file"
-    cause = F.when(F.isnull("url"), "bad_answer").when(missing, "missing_file").otherwise("bad_file")
+    of_file = F.when(missing, "missing_file").otherwise("bad_file")
+    cause = F.when(F.isnull("url"), "bad_answer").otherwise(of_file)
     first = F.min(F.struct(~missing, "url", cause.alias("cause"))).alias("first")
-    answers = fetched.problems_for(requests).groupBy("appKey", "answer_id", "status_code").agg(first)
+    problems = fetched.problems_for(requests)
+    answers = problems.groupBy("appKey", "answer_id", "status_code").agg(first)
     return answers.join(bodies, "answer_id").select(
         "appKey",
         "answer_id",

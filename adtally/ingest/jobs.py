@@ -204,7 +204,9 @@ def load_named_tables(
     return stack(concurrently(spark, load_twice, REPORTS))
 
 
-def resume_from_shared_log(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+def resume_from_shared_log(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
+) -> DataFrame:
     """Take over a log that names no apps, resume from its marks, and show the days that skips."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = _new_warehouse(spark)
@@ -216,7 +218,8 @@ def resume_from_shared_log(spark: SparkSession, data_dir: str, run_day: date = R
     loader = Loader(warehouse, snapshot.feed_for(warehouse), snapshot.apps)
     loads = loader.run(Run(run_day, shared_marks=True)).where(F.col("table_name").isNotNull())
     gap = F.datediff("start_date", "newest") - 1
-    loads = loads.join(newest, _PAIR, "left").withColumn("skipped_days", F.when(gap < 0, 0).otherwise(gap))
+    skipped = F.when(gap < 0, 0).otherwise(gap)
+    loads = loads.join(newest, _PAIR, "left").withColumn("skipped_days", skipped)
     for lagging in loads.where(F.col("skipped_days") > 0).select(*_PAIR, "skipped_days").collect():
         log.warning("%s of app %s skips %d days before the shared mark", *lagging)
     return (
@@ -241,7 +244,8 @@ def explain_failed_loads(
             requests = grid.where(F.col("report_name") == report.name).select("appKey", "date")
             answers = snapshot.responses if report is STATS else snapshot.manifests
             bodies = answers.select(F.col(answers.columns[0]).alias("answer_id"), "body")
-            found = failing_answers(snapshot.feed.fetch(report, requests, scratch), requests, bodies)
+            fetched = snapshot.feed.fetch(report, requests, scratch)
+            found = failing_answers(fetched, requests, bodies)
             return found.withColumn("report_name", F.lit(report.name))
 
         journal.record(run.id, stack(concurrently(spark, failures, REPORTS)))
@@ -264,7 +268,8 @@ def _named_contents(warehouse: Warehouse, report: Report, names: Sequence[str])
     )
     pairs = [(report.name, name) for name in names]
     destinations = local_frame(spark, pairs, "report_name string, table_name string")
-    return destinations.join(days, "table_name", "left").select("report_name", *days.columns).fillna(0)
+    every_table = destinations.join(days, "table_name", "left")
+    return every_table.select("report_name", *days.columns).fillna(0)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

@@ -83,7 +83,9 @@ class Loader:
         """
         return self._by_report(run, reports, strict, partial(self._load, run))
 
-    def preview(self, run: Run, reports: Sequence[Report] = REPORTS, strict: bool = False) -> Preview:
+    def preview(
+        self, run: Run, reports: Sequence[Report] = REPORTS, strict: bool = False
+    ) -> Preview:
         """Fetch and validate as :meth:`run` does, but change no table and no log."""
         changes = []
 
@@ -206,7 +208,7 @@ def _warn_of_shared_marks(windows: list[Row], run: Run) -> None:
         for row in windows
         if row.shared_mark and row.table_name and not row.mark and not run.start
     )
-    outcome = "resume from it" if run.shared_marks else "ignore it unless shared marks are asked for"
+    outcome = "resume there" if run.shared_marks else "ignore them, as shared marks are off"
     for (report_name, mark), apps in sorted(unnamed.items()):
         log.warning(
             "%s: the log has entries up to %s that name no app; %d apps without a mark of their "

@@ -61,7 +61,9 @@ def predict_value(users: DataFrame, learn_until: date, predict_until: date) -> D
     )
 
 
-def predict_lapse(users: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
+def predict_lapse(
+    users: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Score each device seen in the week up to ``cutoff`` by its risk of seeing no ad in the next.
 
     Learns from the same question at the ``training_weeks`` weekly cutoffs before, whose answers

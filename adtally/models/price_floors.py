@@ -1,6 +1,6 @@
 """The order in which to ask network instances for an ad, and the least to accept from each.
 
-A request goes down the list until an instance offers an ad at or above its floor. What each instance
+A request goes down the list until an instance offers an ad at or above its floor. What each one
 offers is learnt here, and :mod:`adtally.models.waterfall_order` finds the list that earns the most.
 
 Offers are taken to be independent, log-normal and unaffected by the floors. Networks do react to
@@ -134,7 +134,8 @@ def _estimate(cells: DataFrame) -> DataFrame:
         return ratio(amount + _PRIOR_WEIGHT * prior, weight + _PRIOR_WEIGHT)
 
     freedom = F.greatest(ads - 1, F.lit(0))
-    variance = F.coalesce(*(pooled(squares, freedom, among) for among in (instance, market)), F.lit(0))
+    variances = [pooled(squares, freedom, among) for among in (instance, market)]
+    variance = F.coalesce(*variances, F.lit(0))
     # The stats give a mean price, which lies above the location by half the variance.
     from_totals = F.log(1000 * F.try_divide("earned", "shown")) - spread**2 / 2
     # The rule of succession gives an instance that the stats do not know an even chance.

@@ -28,7 +28,7 @@ class Offer(NamedTuple):
         return math.exp(self.location + self.spread**2 / 2)
 
     def on_top_of(self, below: float) -> float:
-        """The worth of a list that starts with this instance and goes on with one worth ``below``."""
+        """The worth of a list that has this instance on top of one worth ``below``."""
         if not self.spread or not below:
             return below + self.fill_rate * max(self.mean - below, 0)
         margin = (self.location - math.log(below)) / self.spread
@@ -63,8 +63,9 @@ def best_order(offers: Sequence[Offer]) -> list[int]:
 def _arrange(offers: Sequence[Offer], among: list[int], below: float) -> tuple[float, list[int]]:
     best = [(below, [])]
     for subset in range(1, 1 << len(among)):
-        rests = [(index, best[subset ^ 1 << bit]) for bit, index in enumerate(among) if subset >> bit & 1]
-        best.append(max((offers[top].on_top_of(worth), [*rest, top]) for top, (worth, rest) in rests))
+        bits = (bit for bit in range(len(among)) if subset >> bit & 1)
+        rests = [(among[bit], *best[subset ^ 1 << bit]) for bit in bits]
+        best.append(max((offers[top].on_top_of(worth), [*rest, top]) for top, worth, rest in rests))
     return best[-1]
 
 

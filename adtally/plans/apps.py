@@ -40,7 +40,8 @@ class Apps:
 
     def table_names(self, report: Report) -> set[str]:
         """The destinations of the listed apps."""
-        return {self.tables[app, report.name] for app in self.listed.difference(self.unmapped(report))}
+        mapped = self.listed.difference(self.unmapped(report))
+        return {self.tables[app, report.name] for app in mapped}
 
     def pairs(self, spark: SparkSession, reports: Sequence[Report]) -> DataFrame:
         """One row per report and listed app, with its ``table_name`` or null."""

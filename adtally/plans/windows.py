@@ -78,7 +78,8 @@ def load_windows(pairs: DataFrame, log: DataFrame, run: Run) -> DataFrame:
     fallback = F.when(F.lit(run.shared_marks), F.col("shared_mark"))
     wanted = F.coalesce(F.lit(run.start), "mark", fallback, F.lit(settled))
     start = F.greatest(wanted, earliest_day(run))
-    shared = marks(log.where(F.isnull("appKey"))).select("report_name", F.col("mark").alias("shared_mark"))
+    shared = marks(log.where(F.isnull("appKey")))
+    shared = shared.select("report_name", F.col("mark").alias("shared_mark"))
     marked = pairs.join(shared, "report_name", "left")
     return marked.join(marks(log), ["report_name", "appKey"], "left").withColumns(
         {

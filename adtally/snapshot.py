@@ -89,7 +89,7 @@ class Snapshot:
         return self._table("waterfall_lines", WATERFALL_SCHEMA)
 
     def feed_for(self, warehouse: Warehouse, any_level: bool = False) -> IndexedFeed:
-        """The raw tables for repeated loads, indexed in the warehouse so that old files stay shut."""
+        """The raw tables for repeated loads, indexed in the warehouse to skip old files."""
         return IndexedFeed(self.spark, self.path, warehouse.landing_index, any_level)
 
     @cached_property

@@ -64,7 +64,8 @@ class Fetched:
     def spoiled(self, requests: DataFrame) -> DataFrame:
         """The requested pairs that a problem spoils, with one ``cause`` and what was ``said``."""
         cause = F.format_string("%s in answer %d", "reason", "answer_id").alias("cause")
-        download = F.concat(F.lit("HTTP "), F.col("file_status").cast("string"), F.lit(" for a file"))
+        status = F.col("file_status").cast("string")
+        download = F.concat(F.lit("HTTP "), status, F.lit(" for a file"))
         first = F.min(F.struct(cause, F.coalesce(download, platform_says()).alias("said")))
         days = self.problems_for(requests).groupBy("appKey", "date").agg(first.alias("first"))
         return days.select("appKey", "date", "first.*")

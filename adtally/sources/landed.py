@@ -23,6 +23,8 @@ from adtally.sources.stats_answers import RESPONSE_SCHEMA, days_concerned, read_
 from adtally.storage.files import SharedPath, literal_glob
 from adtally.storage.scratch import Scratch
 
+_ENTRIES = "file string, key long"
+
 
 @dataclass(frozen=True)
 class LandedFeed:
@@ -73,14 +75,14 @@ class FileIndex:
         if fresh := present - {name for name, indexed in names if indexed}:
             keys = self.keyed(self._read(fresh).select("*", file)).select("file", "key")
             # A file without keys is entered too, so that it is not opened again.
-            bare = local_frame(self.spark, [(name, None) for name in fresh], "file string, key long")
+            bare = local_frame(self.spark, [(name, None) for name in fresh], _ENTRIES)
             keys.union(bare).distinct().write.mode("append").parquet(self.path)
         return present
 
     def _entries(self) -> DataFrame:
         if not SharedPath(self.spark, self.path).exists():
-            return local_frame(self.spark, [], "file string, key long")
-        return self.spark.read.schema("file string, key long").parquet(self.path)
+            return local_frame(self.spark, [], _ENTRIES)
+        return self.spark.read.schema(_ENTRIES).parquet(self.path)
 
     def _read(self, files: set[str]) -> DataFrame:
         if not files:
@@ -100,7 +102,8 @@ class IndexedFeed:
         self, spark: SparkSession, folder: str, index_path: str, any_level: bool = False
     ) -> None:
         def index(table: str, schema: str, keyed: Callable[[DataFrame], DataFrame]) -> FileIndex:
-            path = f"{index_path}/{table}" + "_any_level" * (any_level and table == "stats_responses")
+            # Which days a response holds depends on how it is read.
+            path = f"{index_path}/{'any_level' if any_level else 'usual'}/{table}"
             return FileIndex(spark, path, f"{folder}/{table}.parquet", schema, keyed)
 
         def response_days(responses: DataFrame) -> DataFrame:

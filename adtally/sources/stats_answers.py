@@ -74,7 +74,8 @@ def days_concerned(responses: DataFrame, any_level: bool = False) -> DataFrame:
 
     def days_of(record: Column) -> Column:
         inner = F.transform(record["data"], lambda element: _text(element["date"]))
-        return F.array_append(F.coalesce(F.when(F.lit(any_level), inner), F.array()), _text(record["date"]))
+        own = F.array(_text(record["date"]))
+        return F.coalesce(F.concat(own, inner), own) if any_level else own
 
     held = F.array_distinct(F.flatten(F.transform(records, days_of))).cast("array<date>")
     days = F.coalesce(held, days_between(F.col("start_date"), F.col("end_date")))
@@ -152,7 +153,8 @@ def _record_type(any_level: bool) -> StructType:
     """Both levels with all known fields. Those that are only to be noticed take any JSON value."""
 
     def level(own: list[StructField], other: list[StructField]) -> list[StructField]:
-        return own + (other if any_level else [StructField(each.name, StringType()) for each in other])
+        untyped = [StructField(each.name, StringType()) for each in other]
+        return own + (other if any_level else untyped)
 
     on_record, on_element = RECORD.fields[:-1], ELEMENT.fields
     data = StructField("data", ArrayType(StructType(level(on_element, on_record))))
@@ -161,9 +163,9 @@ def _record_type(any_level: bool) -> StructType:
 
 def _warn_of_moved_fields(flat: DataFrame, any_level: bool) -> None:
     moved = flat.where(F.col("moved") != "").select(F.explode(F.split("moved", " ")).alias("field"))
-    outcome = "is read there" if any_level else "is not read there, so rows may collapse"
+    outcome = "read there" if any_level else "ignored, so rows may collapse"
     for field, rows in sorted(moved.groupBy("field").count().collect()):
-        log.warning("stats field %s stands at the unusual level in %d rows and %s", field, rows, outcome)
+        log.warning("stats field %s is at the unusual level in %d rows: %s", field, rows, outcome)
 
 
 def _text(variant: Column) -> Column:

@@ -18,7 +18,8 @@ from adtally.storage.scratch import Scratch
 
 def within(column: str, start: datetime, end: datetime) -> Column:
     """Whether a time lies from ``start`` up to, but not including, ``end``."""
-    return F.coalesce((F.col(column) >= moment(start)) & (F.col(column) < moment(end)), F.lit(False))
+    time = F.col(column)
+    return time.isNotNull() & (time >= moment(start)) & (time < moment(end))
 
 
 class History:

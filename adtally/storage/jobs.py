@@ -161,7 +161,8 @@ def rollback_load(
         ]
         return stack(figures).withColumn("report_name", F.lit(report.name))
 
-    sums = totals("rows_before", "rows_after", "removed", "restored", "micros_before", "micros_after")
+    counts = ("rows_before", "rows_after", "removed", "restored")
+    sums = totals(*counts, "micros_before", "micros_after")
     days = stack(concurrently(spark, undo, REPORTS)).groupBy("report_name", "appKey", "date")
     return days.agg(*sums).join(marks(import_log.read()), ["report_name", "appKey"], "left")
 
@@ -184,7 +185,8 @@ def withhold_invalid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         sides = stack([kept, by_device.withColumn("withheld_devices", F.lit(1))])
         return sides.withColumn("report_name", F.lit(report.name))
 
-    sums = totals("kept_rows", "kept_micros", "withheld_rows", "withheld_micros", "withheld_devices")
+    withheld_figures = ("withheld_rows", "withheld_micros", "withheld_devices")
+    sums = totals("kept_rows", "kept_micros", *withheld_figures)
     sides = stack(concurrently(spark, split, DETAIL_REPORTS))
     return sides.groupBy("report_name", "appKey", "date", "ad_network").agg(*sums)
 

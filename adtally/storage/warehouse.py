@@ -81,7 +81,8 @@ class Warehouse:
             SharedPath(self.spark, self.location(report, name)).declare_schema(report.schema)
         if self.database:
             known = self.spark.catalog.tableExists
-            self._offer(report, [name for name in names if not known(self.catalog_name(report, name))])
+            new = [name for name in names if not known(self.catalog_name(report, name))]
+            self._offer(report, new)
 
     def register(self, report: Report, table_name: str, catalog_name: str) -> None:
         """Offer a destination to SQL as a day-partitioned table with the days that it has now."""
@@ -92,7 +93,7 @@ class Warehouse:
             "USING parquet PARTITIONED BY (date) LOCATION :location",
             args={"name": catalog_name, "location": location},
         )
-        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": catalog_name})
+        self.spark.sql("REPAIR TABLE IDENTIFIER(?) SYNC PARTITIONS", args=[catalog_name])
 
     def start_history(self) -> None:
         """Keep every version of every row, for audits of restatements and for :meth:`undo`."""

@@ -20,7 +20,9 @@ _STATES = (
     "status string"
 )
 _ARRIVALS = "url string, fetched_at timestamp_ntz, batch_id bigint, bucket int"
-_OPEN = "manifest_id bigint, pulled_at timestamp_ntz, url string, arrived_at timestamp_ntz, turn int"
+_OPEN = (
+    "manifest_id bigint, pulled_at timestamp_ntz, url string, arrived_at timestamp_ntz, turn int"
+)
 
 
 class ManifestCompletion:
@@ -42,7 +44,9 @@ class ManifestCompletion:
         self._spark = spark
         self._deadline = deadline
         self._bucket = F.pmod(F.hash("url"), F.lit(buckets)).alias("bucket")
-        self._arrivals = DayTable(spark, f"{path}/arrivals", StructType.fromDDL(_ARRIVALS), ["bucket"])
+        self._arrivals = DayTable(
+            spark, f"{path}/arrivals", StructType.fromDDL(_ARRIVALS), ["bucket"]
+        )
         self._open = DayTable(spark, f"{path}/open", StructType.fromDDL(_OPEN), ["turn"])
         self.states = Changelog(spark, path, _STATES, ["manifest_id"])
 
@@ -58,29 +62,35 @@ class ManifestCompletion:
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         # Batches write the open listings to two folders in turn, so a replay finds what it found.
-        waiting = self._open.read([f"turn={batch_id % 2}"]).drop("turn")
+        turn, next_turn = batch_id % 2, (batch_id + 1) % 2
+        self._open.recover()
+        waiting = self._open.read([f"turn={turn}"])
         with Scratch(self._spark) as scratch:
             events = scratch.keep(batch)
             files = events.where(F.isnull("manifest_id")).groupBy("url")
             files = scratch.keep(files.agg(F.min("fetched_at").alias("fetched_at")))
             announced = events.dropna(subset="manifest_id").drop("fetched_at").distinct()
-            fresh = announced.join(waiting, "manifest_id", "left_anti").withColumn("fresh", F.lit(True))
+            fresh = announced.join(waiting, "manifest_id", "left_anti")
             fresh = fresh.join(scratch.keep(self._arrived_before(batch_id, fresh)), "url", "left")
 
             arrives = F.isnull("arrived_at") & F.isnotnull("fetched_at")
             listings = scratch.keep(
-                stack([waiting, fresh])
+                stack([waiting, fresh.withColumn("fresh", F.lit(True))])
                 .join(files, "url", "left")
                 .withColumn("changed", F.isnotnull("fresh") | arrives)
                 .withColumn("arrived_at", F.coalesce("arrived_at", "fetched_at"))
             )
-            states = listings.groupBy("manifest_id").agg(*self._state(), F.bool_or("changed").alias("changed"))
+            changed = F.bool_or("changed").alias("changed")
+            states = listings.groupBy("manifest_id").agg(*self._state(), changed)
             self.states.publish(states.where("changed").drop("changed"), batch_id)
 
             incomplete = states.where(F.col("status") == "incomplete")
-            still_open = listings.join(incomplete, "manifest_id", "left_semi").select(waiting.columns)
-            still_open.write.mode("overwrite").parquet(f"{self._open.path}/turn={(batch_id + 1) % 2}")
-            self._arrivals.append(files.select("*", F.lit(batch_id).alias("batch_id"), self._bucket))
+            still_open = listings.join(incomplete, "manifest_id", "left_semi")
+            still_open = still_open.withColumn("turn", F.lit(next_turn))
+            self._open.replace({f"turn={next_turn}"}, still_open)
+            self._arrivals.append(
+                files.select("*", F.lit(batch_id).alias("batch_id"), self._bucket)
+            )
 
     def _arrived_before(self, batch_id: int, listings: DataFrame) -> DataFrame:
         """When the listed URLs first arrived, if that was in an earlier batch."""

@@ -79,7 +79,7 @@ class ImpressionMilestones:
 
 
 def _ads(impressions: DataFrame) -> DataFrame:
-    """Each ad's viewer, when it was ``shown`` in microseconds, and a hash of the rest of its key."""
+    """Each ad's viewer, when it was ``shown`` in microseconds, and a hash of its other keys."""
     # The hash only has to tell apart one device's ads of one instant. Hashing skips nulls, so it
     # is also told where they are.
     ad = F.xxhash64(*IMPRESSION_DIMENSIONS, *map(F.isnull, IMPRESSION_DIMENSIONS))

@@ -190,7 +190,7 @@ def test_a_refusal_is_kept_in_the_platforms_words_without_signatures(spark, ware
 
 
 @pytest.mark.parametrize(("asked", "start"), [(False, DAY), (True, march(1))])
-def test_a_log_without_apps_warns_and_counts_only_on_request(spark, warehouse, caplog, asked, start):
+def test_a_log_without_apps_warns_and_counts_on_request(spark, warehouse, caplog, asked, start):
     entries = [(march(1), PULL, USERS.name, 1, None), (march(2), PULL, USERS.name, 1, "a")]
     warehouse.log.record("adopted", local_frame(spark, entries, LOG_SCHEMA))
     loader = Loader(warehouse, user_feed(spark, {}), APPS)
@@ -212,7 +212,8 @@ def test_landed_files_outside_the_window_are_not_opened_again(spark, tmp_path):
             "report_files": ((str(day), PULL, f"revenue\n{day}"), FILE_SCHEMA),
         }
         for name, (row, schema) in tables.items():
-            local_frame(spark, [row], schema).write.mode("append").parquet(f"{landed}/{name}.parquet")
+            rows = local_frame(spark, [row], schema)
+            rows.write.mode("append").parquet(f"{landed}/{name}.parquet")
 
     landed, warehouse = tmp_path / "landed here", Warehouse(spark, str(tmp_path / "warehouse"))
     loader = Loader(warehouse, IndexedFeed(spark, str(landed), warehouse.landing_index), APPS)

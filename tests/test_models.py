@@ -246,7 +246,8 @@ def random_offers(seed: int, count: int) -> list[Offer]:
 
 
 def test_a_risky_offer_goes_before_a_steady_one_with_a_higher_mean(spark):
-    plan = planned(spark, {"steady": (1.0, math.log(10), 0.0), "risky": (1.0, math.log(9) - 0.5, 1.0)})
+    instances = {"steady": (1.0, math.log(10), 0.0), "risky": (1.0, math.log(9) - 0.5, 1.0)}
+    plan = planned(spark, instances)
     assert [step.instance_name for step in plan] == ["risky", "steady"]
     risky = np.random.default_rng(0).lognormal(math.log(9) - 0.5, 1, 1_000_000)
     assert (plan[0].mean_ecpm, plan[0].floor_ecpm) == pytest.approx((9, 10))

@@ -203,9 +203,12 @@ def test_values_that_a_plain_cast_would_accept_are_bad(spark):
 
 @pytest.mark.parametrize(
     ("any_level", "expected"),
-    [(False, [(None, None, 3.0), (None, None, 5.0)]), (True, [("DE", "7", 3.0), ("US", None, 5.0)])],
+    [
+        (False, [(None, None, 3.0), (None, None, 5.0)]),
+        (True, [("DE", "7", 3.0), ("US", None, 5.0)]),
+    ],
 )
-def test_a_field_at_the_other_level_warns_and_is_read_on_request(spark, caplog, any_level, expected):
+def test_a_moved_field_warns_and_is_read_on_request(spark, caplog, any_level, expected):
     body = (
         '[{"countryCode": "US", "data": [{"revenue": 5}]},'
         ' {"countryCode": "DE", "revenue": 9, "data": [{"revenue": 3, "instanceId": 7}]}]'

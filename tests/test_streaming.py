@@ -156,7 +156,8 @@ def test_a_repeated_download_or_manifest_changes_nothing(spark, inbox, output):
     listing = (1, USERS.name, "a", DAY, PULL, 200, '{"urls": ["x", "y"]}')
     manifest = local_frame(spark, [listing], MANIFEST_SCHEMA)
     twice = local_frame(spark, [("x", PULL, None)] * 2, FILE_SCHEMA)
-    inbox.deliver_with_crash(completion.writer, manifest, twice, after=(ManifestCompletion, "_advance"))
+    whole_batch = (ManifestCompletion, "_advance")
+    inbox.deliver_with_crash(completion.writer, manifest, twice, after=whole_batch)
     inbox.deliver(completion.writer, manifest, twice)
     published = values(completion.states.changes(), "batch_id", "arrived_files", "status")
     assert published == [(0, 1, "incomplete")]

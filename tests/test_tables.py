@@ -171,7 +171,8 @@ def test_undo_restores_replaced_versions_and_keeps_later_loads(spark, tmp_path):
 
     history.undo(PULL, later)
 
-    assert values(table.read(), F.day("date"), "import_time") == [(1, EARLIER), (4, later), (7, EARLIER)]
+    left = values(table.read(), F.day("date"), "import_time")
+    assert left == [(1, EARLIER), (4, later), (7, EARLIER)]
     assert days_of(before & data_files(table.path)) == {4, 7}
     assert history.undo(PULL, later) == set()
     history.undo(later, datetime.max)
@@ -180,7 +181,8 @@ def test_undo_restores_replaced_versions_and_keeps_later_loads(spark, tmp_path):
 
 def test_withholding_moves_rows_once_and_touches_no_other_day(spark, tmp_path):
     table, withheld = (ReportTable(spark, str(tmp_path / name), IMPRESSIONS) for name in "tw")
-    ads = [ad(day, day, advertising_id=device) for day, device in [(1, "bot"), (2, "bot"), (2, "d"), (3, "BOT")]]
+    seen = [(1, "bot"), (2, "bot"), (2, "d"), (3, "BOT")]
+    ads = [ad(day, day, advertising_id=device) for day, device in seen]
     table.upsert(report_rows(spark, IMPRESSIONS, *ads))
     before, invalid = data_files(tmp_path), local_frame(spark, [("bot",)], "advertising_id string")
     withhold(table, withheld, invalid)
