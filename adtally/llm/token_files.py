@@ -4,15 +4,16 @@ Ids are replaced by their rank in the corpus, so that the most frequent take one
 by :mod:`adtally.llm.stream_vbyte`. A folder holds:
 
 - ``vocabulary``: a Parquet table of ``rank``, ``token_id`` and ``count``;
-- ``index``: a Parquet table of each shard's ``file``, its ``n_tokens`` and the ``start`` of them;
 - ``shards``: binary files of a header, one entry per document, all control bytes, all data bytes
-  and a closing line feed. Numbers are little-endian.
+  and a closing line feed. The header says how many ids come before the shard. Numbers are
+  little-endian.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,47 +22,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm import stream_vbyte
-from adtally.llm.arrays import Ragged, offsets_of, slices, text_slices
-from adtally.llm.corpus import text_bytes
+from adtally.llm.arrays import Ragged, changes, offsets_of, slices, text_slices
+from adtally.llm.corpus import WorkTables, text_bytes
 from adtally.llm.tokenizer import SharedTokenizer
-from adtally.operators.frames import spread
-from adtally.operators.running import running_total
 
 _MAGIC = b"RANKSVB1"
-_HEADER = np.dtype([("magic", "S8"), ("ordinal", "<i8"), ("n_docs", "<i8")])
+_HEADER = np.dtype([("magic", "S8"), ("start", "<i8"), ("n_docs", "<i8")])
 _ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("n_tokens", "<u4"), ("n_bytes", "<u4")])
 _VOCABULARY = "rank long, token_id long, count long"
-_INDEX = "file string, n_tokens long, start long"
+_TOKENISED = "doc_id long, task int, start long, n_tokens long, ids binary"
 _STEP_BYTES = 4 << 20
+_STEP_TOKENS = 1 << 17
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: SharedTokenizer, shard_tokens: int = 1 << 23
+    docs: DataFrame, path: str, tokenizer: SharedTokenizer, shard_tokens: int = 1 << 22
 ) -> None:
     """Encode all documents into a new folder, in shards of about ``shard_tokens`` ids at most.
 
     A null or empty text gives the end id alone. Null ids come first, and rows with equal ids are
-    ordered by a hash of their text. Texts are encoded twice, to count and to write, so that the
-    ids need not be stored in between.
+    ordered by a hash of their text. Only a count per token id and a total per task are collected.
     """
-    spark = docs.sparkSession
+    spark, order = docs.sparkSession, ["doc_id", F.xxhash64("data")]
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
-    counts = _count_ids(spread(texts.select("data")), tokenizer)
-    by_rank = np.argsort(-counts, stable=True)
-    ranking = {"rank": np.arange(len(counts)), "token_id": by_rank, "count": counts[by_rank]}
-    spark.createDataFrame(pa.table(ranking), _VOCABULARY).write.parquet(f"{path}/vocabulary")
-
-    ordered = texts.repartitionByRange("doc_id", F.xxhash64("data"))
-    ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("data"))
-    write = partial(_shards, tokenizer, np.argsort(by_rank).astype(np.uint32), shard_tokens)
-    shards = ordered.mapInArrow(write, "shard binary").select(F.col("shard").cast("string"))
-    # The text writer copies bytes as they are, and brings Spark's file systems and task commits.
-    shards.write.option("maxRecordsPerFile", 1).text(f"{path}/shards", compression="none")
-
-    sizes = _shard_files(spark, path).mapInArrow(_sizes, "file string, ordinal long, n_tokens long")
-    placed = running_total(sizes.repartition("ordinal"), [], ["ordinal"], F.col("n_tokens"))
-    index = placed.select("file", "n_tokens", F.col("total_before").alias("start"))
-    index.write.parquet(f"{path}/index")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    with WorkTables(spark) as work:
+        tokenised = work.keep(ordered.mapInArrow(partial(_tokenise, tokenizer), _TOKENISED))
+        counts = _count_ids(tokenised, tokenizer.n_ids)
+        by_rank = np.argsort(-counts, stable=True)
+        ranking = {"rank": np.arange(len(counts)), "token_id": by_rank, "count": counts[by_rank]}
+        spark.createDataFrame(pa.table(ranking), _VOCABULARY).write.parquet(f"{path}/vocabulary")
+
+        totals = dict(tokenised.groupBy("task").sum("n_tokens").collect())
+        task_starts = offsets_of([totals.get(task, 0) for task in range(max(totals, default=0))])
+        code = partial(_shards, np.argsort(by_rank).astype(np.uint32), task_starts, shard_tokens)
+        shards = tokenised.mapInArrow(code, "shard binary").select(F.col("shard").cast("string"))
+        # The text writer copies bytes as they are, and brings Spark's file systems and commits.
+        shards.write.option("maxRecordsPerFile", 1).text(f"{path}/shards", compression="none")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -71,42 +68,79 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary").toArrow()
     by_rank = vocabulary.sort_by("rank")["token_id"].to_numpy().astype("<u4")
-    index = spark.read.schema(_INDEX).parquet(f"{path}/index")
-    shards = _shard_files(spark, path).join(index, "file")
+    shards = spark.read.format("binaryFile").load(f"{path}/shards").where(F.col("length") > 0)
     columns = "doc_id long, start long, n_tokens long, ids binary"
-    return shards.mapInArrow(partial(_documents, by_rank), columns)
+    return shards.select("path", "content").mapInArrow(partial(_documents, by_rank), columns)
+
+
+def _tokenise(
+    tokenizer: SharedTokenizer, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each document's ids, in the narrowest type, and their ``start`` among those of its task."""
+    before = 0
+    for batch in batches:
+        for rows in text_slices(batch["data"], _STEP_BYTES):
+            ids = tokenizer.encode(batch["data"][rows])
+            narrow = Ragged(ids.values.astype(np.min_scalar_type(tokenizer.n_ids)), ids.offsets)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"][rows],
+                    "task": np.full(len(ids.lengths), TaskContext.get().partitionId(), np.int32),
+                    "start": before + ids.offsets[:-1],
+                    "n_tokens": ids.lengths,
+                    "ids": narrow.to_binary(),
+                }
+            )
+            before += len(ids.values)
 
 
-def _count_ids(texts: DataFrame, tokenizer: SharedTokenizer) -> np.ndarray:
+def _stored_ids(ids: pa.Array, n_ids: int) -> np.ndarray:
+    return Ragged.of_bytes(ids).values.view(np.min_scalar_type(n_ids))
+
+
+def _count_ids(tokenised: DataFrame, n_ids: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(tokenizer.n_ids, np.int64)
+        totals = np.zeros(n_ids, np.int64)
         for batch in batches:
-            for rows in text_slices(batch["data"], _STEP_BYTES):
-                ids = tokenizer.encode(batch["data"][rows]).values
-                totals += np.bincount(ids, minlength=len(totals))
+            for rows in text_slices(batch["ids"], _STEP_BYTES):
+                totals += np.bincount(_stored_ids(batch["ids"][rows], n_ids), minlength=n_ids)
         yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    by_task = texts.mapInArrow(count, "id long, n long")
+    by_task = tokenised.select("ids").mapInArrow(count, "id long, n long")
     seen = by_task.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(tokenizer.n_ids, np.int64)
+    counts = np.zeros(n_ids, np.int64)
     counts[seen["id"].to_numpy()] = seen["n"].to_numpy()
     return counts
 
 
 def _shards(
-    tokenizer: SharedTokenizer, ranks: np.ndarray, limit: int, batches: Iterator[pa.RecordBatch]
+    ranks: np.ndarray, task_starts: np.ndarray, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks, n_tokens, ordinal = [], 0, TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for rows in text_slices(batch["data"], min(_STEP_BYTES, limit)):
-            ids = tokenizer.encode(batch["data"][rows])
-            if blocks and n_tokens + len(ids.values) > limit:
-                yield _shard(ordinal, blocks)
-                blocks, n_tokens, ordinal = [], 0, ordinal + 1
-            blocks.append(_block(batch["doc_id"][rows], Ragged(ranks[ids.values], ids.offsets)))
-            n_tokens += len(ids.values)
+    """A shard ends when it is full, or where the next document read is not the next in order."""
+    blocks, start, end = [], 0, 0
+    for place, docs in _consecutive(batches, task_starts, min(limit, _STEP_TOKENS)):
+        offsets = offsets_of(docs["n_tokens"].to_numpy())
+        if blocks and (place != end or end + offsets[-1] - start > limit):
+            yield _shard(start, blocks)
+            blocks = []
+        start, end = start if blocks else place, place + offsets[-1]
+        ranked = Ragged(ranks[_stored_ids(docs["ids"], len(ranks))], offsets)
+        blocks.append(_block(docs["doc_id"], ranked))
     if blocks:
-        yield _shard(ordinal, blocks)
+        yield _shard(start, blocks)
+
+
+def _consecutive(
+    batches: Iterator[pa.RecordBatch], task_starts: np.ndarray, n_tokens: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of neighbouring documents with about ``n_tokens`` ids, and the ids before each run."""
+    for batch in batches:
+        starts = task_starts[batch["task"].to_numpy()] + batch["start"].to_numpy()
+        lengths = batch["n_tokens"].to_numpy()
+        opens = changes(starts - offsets_of(lengths)[:-1])
+        opens[[rows.start for rows in slices(lengths, n_tokens)]] = True
+        for first, last in pairwise([*np.flatnonzero(opens), len(batch)]):
+            yield starts[first], batch[first:last]
 
 
 def _block(doc_ids: pa.Array, ranks: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,51 +150,36 @@ def _block(doc_ids: pa.Array, ranks: Ragged) -> tuple[np.ndarray, np.ndarray, np
     return entries, control.values, data.values
 
 
-def _shard(ordinal: int, blocks: list[tuple]) -> pa.RecordBatch:
+def _shard(start: int, blocks: list[tuple]) -> pa.RecordBatch:
     entries, control, data = zip(*blocks, strict=True)
-    header = np.array([(_MAGIC, ordinal, sum(map(len, entries)))], _HEADER)
+    header = np.array([(_MAGIC, start, sum(map(len, entries)))], _HEADER)
     return pa.record_batch({"shard": [b"".join([header, *entries, *control, *data])]})
 
 
-def _shard_files(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(f"{path}/shards").where(F.col("length") > 0)
-    return files.select(F.substring_index("path", "/", -1).alias("file"), "content")
-
-
-def _parse(shard: pa.RecordBatch) -> tuple[int, np.ndarray, Ragged, Ragged]:
-    """The ordinal and entries of a single shard file, and each document's control and data."""
-    content = np.frombuffer(shard["content"][0].as_buffer(), np.uint8)
-    magic, ordinal, n_docs = np.frombuffer(content, _HEADER, 1)[0]
+def _documents(by_rank: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            shard = np.frombuffer(content.as_buffer(), np.uint8)
+            start, entries, control, data = _parse(path, shard)
+            counts = entries["n_tokens"].astype(np.int64)
+            doc_ids = pa.array(entries["doc_id"].copy(), mask=entries["no_id"].copy())
+            starts = start + offsets_of(counts)
+            for rows in slices(counts, _STEP_TOKENS):
+                ranks = stream_vbyte.decode(control.flat(rows), data.flat(rows), counts[rows])
+                ids = Ragged(by_rank[ranks.values], ranks.offsets).to_binary()
+                place = {"doc_id": doc_ids[rows], "start": starts[rows], "n_tokens": counts[rows]}
+                yield pa.record_batch(place | {"ids": ids})
+
+
+def _parse(path: str, content: np.ndarray) -> tuple[int, np.ndarray, Ragged, Ragged]:
+    """A shard's start and entries, and each of its documents' control and data bytes."""
+    magic, start, n_docs = np.frombuffer(content, _HEADER, 1)[0]
     if magic != _MAGIC:
-        raise ValueError(f"{shard['file'][0]} is not a token shard")
+        raise ValueError(f"{path} is not a token shard")
     entries = np.frombuffer(content, _ENTRY, n_docs, _HEADER.itemsize)
     control = offsets_of(stream_vbyte.control_bytes(entries["n_tokens"]))
     data = offsets_of(entries["n_bytes"])
     body = content[_HEADER.itemsize + entries.nbytes : -1]
     if len(body) != control[-1] + data[-1]:
-        raise ValueError(f"{shard['file'][0]} does not have the length that its entries give")
-    return ordinal, entries, Ragged(body[: control[-1]], control), Ragged(body[control[-1] :], data)
-
-
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _one_by_one(batches):
-        ordinal, entries, _, _ = _parse(shard)
-        n_tokens = int(entries["n_tokens"].sum())
-        yield pa.record_batch({"file": shard["file"], "ordinal": [ordinal], "n_tokens": [n_tokens]})
-
-
-def _documents(by_rank: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in _one_by_one(batches):
-        _, entries, control, data = _parse(shard)
-        counts = entries["n_tokens"].astype(np.int64)
-        doc_ids = pa.array(entries["doc_id"].copy(), mask=entries["no_id"].copy())
-        starts = shard["start"][0].as_py() + offsets_of(counts)
-        for rows in slices(counts, 1 << 18):
-            ranks = stream_vbyte.decode(control.flat(rows), data.flat(rows), counts[rows])
-            ids = Ragged(by_rank[ranks.values], ranks.offsets).to_binary()
-            place = {"doc_id": doc_ids[rows], "start": starts[rows], "n_tokens": counts[rows]}
-            yield pa.record_batch(place | {"ids": ids})
+        raise ValueError(f"{path} does not have the length that its entries give")
+    return start, entries, Ragged(body[: control[-1]], control), Ragged(body[control[-1] :], data)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from adtally.llm.arrays import Ragged, shifted, text_slices
+from adtally.llm.arrays import Ragged, offsets_of, shifted
 
-_REMEMBERED_WORDS = 1 << 20
-_ID_LISTS = pa.list_(pa.uint32())
+_REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
+# An extra token that keeps words apart in one call. Texts are cut inside it, so no word holds it.
+_DIVIDER = "\x00a \x01"
 _SPACE, _STOP, _LETTER = 1, 2, 3
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[list(b" \t\n\v\f\r")] = _SPACE
@@ -36,41 +40,53 @@ class SharedTokenizer:
         self.end_id = end_id
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.by_words = _encodes_words_alone(tokenizer)
+        if self.by_words:
+            tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-        memory = {"words": pa.array([], pa.binary()), "ids": pa.array([], _ID_LISTS)}
-        self._state = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, **memory))
+        self._state = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, known={}))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each UTF-8 text, as unsigned 32-bit integers."""
-        if self.by_words:
-            words, first_words = _cut_into_words(Ragged.of_bytes(texts))
-            lists = self._encode_words(words)
-            offsets = lists.offsets.to_numpy()[first_words]
-        else:
-            lists = _encode_each(self._state.value.tokenizer, texts)
-            offsets = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), offsets[1:], self.end_id)
+        if not self.by_words:
+            tokenizer = self._state.value.tokenizer
+            lists = [[*_ids(tokenizer, text), self.end_id] for text in texts.to_pylist()]
+            return Ragged(np.fromiter(chain(*lists), np.uint32), offsets_of(list(map(len, lists))))
+        words, first_words = _cut_into_words(Ragged.of_bytes(texts))
+        coded = words.dictionary_encode()
+        packed = Ragged.of_bytes(self._encode_words(coded.dictionary).take(coded.indices))
+        offsets = packed.offsets[first_words] // 4
+        ids = np.insert(packed.values.view(np.uint32), offsets[1:], self.end_id)
         return Ragged(ids, offsets + np.arange(len(offsets)))
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        state = self._state.value
-        n_known = len(state.words)
-        coded = pa.concat_arrays([state.words, words]).dictionary_encode()
-        fresh = _encode_each(state.tokenizer, coded.dictionary[n_known:])
-        ids = pa.concat_arrays([state.ids, fresh])
-        # The words met first are the frequent ones, so a full memory keeps its older half.
-        kept = len(ids) if len(ids) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
-        state.words, state.ids = coded.dictionary[:kept], ids[:kept]
-        return ids.take(coded.indices[n_known:])
-
-
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    lists = [pa.array([], _ID_LISTS)]
-    for rows in text_slices(texts, 1 << 15):
-        strings = [data.decode(errors="replace") for data in texts[rows].to_pylist()]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
-    return pa.concat_arrays(lists)
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids as one binary value."""
+        tokenizer, known = self._state.value.tokenizer, self._state.value.known
+        words = distinct.to_numpy(zero_copy_only=False)
+        remembered = pa.array(list(map(known.get, words)), pa.binary())
+        unknown = words[np.asarray(remembered.is_null())]
+        fresh = _encode_apart(tokenizer, unknown)
+        pairs = zip(unknown, fresh.to_numpy(zero_copy_only=False), strict=True)
+        known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
+        if len(known) > _REMEMBERED_WORDS:
+            # The words met first are the frequent ones, so it is the newest that make room.
+            for _ in range(len(known) - 3 * _REMEMBERED_WORDS // 4):
+                known.popitem()
+        return pc.replace_with_mask(remembered, remembered.is_null(), fresh)
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    # A batch of one skips the tracking of offsets, and stays on the task's own core.
+    batch = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids
+
+
+def _encode_apart(tokenizer: Tokenizer, words: np.ndarray) -> pa.Array:
+    runs = (words[start : start + 256] for start in range(0, len(words), 256))
+    lists = (_ids(tokenizer, _DIVIDER.encode().join([*run, b""])) for run in runs)
+    ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+    dividers = np.flatnonzero(ids == tokenizer.token_to_id(_DIVIDER))
+    offsets = np.append(0, dividers - np.arange(len(dividers)))
+    return Ragged(np.delete(ids, dividers), offsets).to_binary()
 
 
 def _cut_into_words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
