@@ -76,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     undo.add_argument("--end", type=datetime.fromisoformat, required=True, help="not included")
     undo.set_defaults(command=_undo)
 
+    compact = commands.add_parser("compact-log", parents=[machine], help=_compact_log.__doc__)
+    compact.add_argument("--warehouse", required=True)
+    compact.add_argument("--before", type=datetime.fromisoformat, required=True)
+    compact.set_defaults(command=_compact_log)
+
     run = commands.add_parser("run", parents=[shared], help=_run.__doc__)
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("--output", help="a new folder for the result; default: show the first rows")
@@ -126,6 +131,12 @@ def _undo(options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact_log(options: argparse.Namespace) -> int:
+    """Merge the import log's folders of old loads, of which a stream adds one per batch."""
+    Warehouse(_session(options), options.warehouse).log.compact(options.before)
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
     """Run a ready-made job."""
     job = ready_made_jobs()[options.job]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from adtally.plans.apps import Apps
 from adtally.reports import REPORTS, Report
-from adtally.session import concurrently
+from adtally.session import concurrently, side_by_side
 from adtally.snapshot import Snapshot
 from adtally.storage.warehouse import Warehouse
 
@@ -38,7 +38,11 @@ def adopt_rows(
 
     def fill(report: Report) -> dict[str, int]:
         rows = snapshot.stored(report)
-        warehouse.upsert(ADOPTED, report, registered.route(rows, report))
-        return registered.report_left_out(rows, report)
+        _, left_out = side_by_side(
+            snapshot.spark,
+            lambda: warehouse.upsert(ADOPTED, report, registered.route(rows, report)),
+            lambda: registered.report_left_out(rows, report),
+        )
+        return left_out
 
     return dict(zip(reports, concurrently(snapshot.spark, fill, reports), strict=True))

@@ -17,7 +17,7 @@ from adtally.operators.frames import stack
 from adtally.plans.apps import Apps
 from adtally.plans.windows import Run, load_windows, request_grid
 from adtally.reports import REPORTS, Report
-from adtally.session import concurrently, local_frame
+from adtally.session import concurrently, local_frame, side_by_side
 from adtally.sources.fetched import Feed, Fetched
 from adtally.storage.journal import log_entries
 from adtally.storage.scratch import Scratch
@@ -137,11 +137,15 @@ class Loader:
         destinations.recover()
         with Scratch(self.warehouse.spark) as scratch:
             fetched, loads = self._fetch(report, planned, scratch, strict)
-            self.warehouse.set_aside(load_id, report, fetched.problems)
             decided = self._frame(loads)
             days = [(load.table_name, day) for load in loads for day in load.daily_rows or ()]
             delivered = set(map(destinations.partition_name, days))
-            if self.warehouse.upsert(load_id, report, _batch(fetched, decided), delivered):
+            _, wrote = side_by_side(
+                self.warehouse.spark,
+                lambda: self.warehouse.set_aside(load_id, report, fetched.problems),
+                lambda: self.warehouse.upsert(load_id, report, _batch(fetched, decided), delivered),
+            )
+            if wrote:
                 self.warehouse.log.record(load_id, log_entries(decided, report, run.started_at))
         return loads
 

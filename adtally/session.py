@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -69,3 +70,8 @@ def concurrently(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """:func:`concurrently` for actions that have nothing in common."""
+    return concurrently(spark, operator.call, actions)

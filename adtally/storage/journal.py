@@ -18,6 +18,7 @@ LOG_SCHEMA = (
     "data_date date, import_date timestamp_ntz, report_name string, rows_imported bigint, "
     "appKey string"
 )
+_COMPACTED = "compacted"
 
 
 class Journal:
@@ -61,6 +62,14 @@ class ImportLog(Journal):
             raise ValueError("every import log entry needs a data_date and an import_date")
         super().record(load_id, entries.repartition(1))
 
+    def compact(self, before: datetime) -> None:
+        """Merge the folders of the loads before a time, which must not be repeated afterwards."""
+        self._table.recover()
+        settled = self.read().where(F.col("import_date") < moment(before))
+        if old := self._table.partitions_of(settled):
+            old.add(self._table.partition_name([_COMPACTED]))
+            self._table.replace(old, self._table.read(old).withColumn("load_id", F.lit(_COMPACTED)))
+
 
 def batch_totals(batch: DataFrame) -> DataFrame:
     """Per app, the newest day of a batch and its size before duplicates are removed."""

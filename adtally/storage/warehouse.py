@@ -130,7 +130,8 @@ class Warehouse:
     def undo(self, start: datetime, end: datetime) -> None:
         """Take back all loads from ``start`` up to ``end``, and keep the later ones.
 
-        The log goes first, so that at no moment does it claim days that the tables have lost.
+        Rows go by their ``import_time`` and log entries by their ``import_date``. The log goes
+        first, so that at no moment does it claim days that the tables have lost.
         """
         histories = {report: self.history(report) for report in REPORTS}
         self.log.withdraw(within("import_date", start, end))

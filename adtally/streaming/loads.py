@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.plans.apps import Apps
 from adtally.reports import STATS, Report
+from adtally.session import side_by_side
 from adtally.sources.detail_files import read_details
 from adtally.sources.fetched import Fetched
 from adtally.sources.stats_answers import read_stats
@@ -72,8 +73,11 @@ def _load_answers(
         load_id = f"{name}-{batch_id}"
         with Scratch(warehouse.spark) as scratch:
             fetched = read(batch, scratch)
-            warehouse.set_aside(load_id, report, fetched.problems)
             dated = fetched.rows.where("date IS NOT NULL")
-            warehouse.load(load_id, report, apps.route(dated, report))
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse.set_aside(load_id, report, fetched.problems),
+                lambda: warehouse.load(load_id, report, apps.route(dated, report)),
+            )
 
     return answers.writeStream.foreachBatch(load)

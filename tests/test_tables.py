@@ -213,6 +213,17 @@ def test_log_refuses_incomplete_entries_and_keeps_one_copy_of_a_load(spark, tmp_
     assert values(log.read()) == [(*entry, "2024-03-05T06:00/a b")]
 
 
+def test_compaction_merges_old_loads_and_loses_no_entry(spark, tmp_path):
+    log = ImportLog(spark, str(tmp_path))
+    entries = [(DAY, datetime(2024, 3, day), USERS.name, day, "a") for day in (4, 5, 6)]
+    for number, entry in enumerate(entries):
+        log.record(f"batch-{number}", local_frame(spark, [entry], LOG_SCHEMA))
+        log.compact(before=entry[1])
+    assert values(log.read().drop("load_id")) == entries
+    folders = {path.name for path in tmp_path.glob("load_id=*")}
+    assert folders == {"load_id=compacted", "load_id=batch-2"}
+
+
 def test_rollup_refreshes_only_touched_days_and_ignores_a_repeated_load(spark, tmp_path):
     rollup = DailyRollup(
         spark, str(tmp_path), STATS, lambda rows: rows.groupBy("date").agg(revenue_micros())
