@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from adtally.ingest.loader import Loader
 from adtally.operators.frames import stack, stack_reports
 from adtally.plans.windows import Run, load_windows, marks, request_grid
 from adtally.reports import IMPRESSIONS, REPORTS, STATS, USERS, Report
-from adtally.session import concurrently, local_frame
+from adtally.session import concurrently, local_frame, side_by_side
 from adtally.snapshot import RUN_DAY, Snapshot
 from adtally.storage.journal import Journal, batch_totals
 from adtally.storage.scratch import Scratch, materialize
@@ -49,8 +48,7 @@ def incremental_ingest(
 
 def preview_next_load(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Show which rows the next run would add, restate or move, and what it would do to revenue."""
-    loader = replace(_adopted(spark, data_dir, REPORTS), feed=Snapshot(spark, data_dir).feed)
-    return loader.preview(Run(run_day)).changes
+    return _adopted(spark, data_dir, REPORTS).preview(Run(run_day)).changes
 
 
 def ingest_stats_report(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -279,8 +277,9 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 def _adopted(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> Loader:
     snapshot = Snapshot(spark, data_dir)
     warehouse = _new_warehouse(spark)
-    adopt(snapshot, warehouse, reports)
-    return Loader(warehouse, snapshot.feed_for(warehouse), snapshot.apps)
+    feed = snapshot.feed_for(warehouse)
+    side_by_side(spark, lambda: adopt(snapshot, warehouse, reports), lambda: feed.refresh(reports))
+    return Loader(warehouse, feed, snapshot.apps)
 
 
 def _ingest_report(spark: SparkSession, data_dir: str, report: Report, run_day: date) -> DataFrame:

@@ -43,7 +43,11 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("adtally")
-    return builder.config(map=settings).getOrCreate()
+    spark = builder.config(map=settings).getOrCreate()
+    # Parquet has checksums of its own, and a side file for each would double the files made.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(hadoop).setWriteChecksum(False)
+    return spark
 
 
 def local_frame(

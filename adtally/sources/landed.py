@@ -6,7 +6,7 @@ Parquet files is therefore indexed once, and a load opens only the files that it
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 from urllib.parse import unquote
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.frames import spread
 from adtally.reports import STATS, Report
-from adtally.session import local_frame
+from adtally.session import concurrently, local_frame
 from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA, list_urls, read_details
 from adtally.sources.fetched import Fetched
 from adtally.sources.stats_answers import RESPONSE_SCHEMA, days_concerned, read_stats
@@ -56,27 +56,31 @@ class FileIndex:
     schema: str
     keyed: Callable[[DataFrame], DataFrame]
     _lock: Lock = field(default_factory=Lock, repr=False)
+    _indexed: set[str] = field(default_factory=set, repr=False)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows of all files that have one of the keys; new files are indexed first."""
-        with self._lock:
-            present = self._refresh()
+        present = self.refresh()
         found = self._entries().join(keys, "key", "left_semi").select("file").distinct()
         return self._read(present & {file for (file,) in found.collect()})
 
-    def _refresh(self) -> set[str]:
+    def refresh(self) -> set[str]:
+        """Index the files that are new, and return all that the table has now."""
         about = F.col("_metadata")
         stamp = F.xxhash64(about.file_size, about.file_modification_time)
         file = F.concat_ws(" ", stamp.cast("string"), about.file_path).alias("file")
         listing = self.spark.read.format("binaryFile").load(self.table_path).select(file)
-        seen = self._entries().select("file", F.lit(True)).distinct()
-        names = listing.withColumn("indexed", F.lit(False)).union(seen).collect()
-        present = {name for name, indexed in names if not indexed}
-        if fresh := present - {name for name, indexed in names if indexed}:
-            keys = self.keyed(self._read(fresh).select("*", file)).select("file", "key")
-            # A file without keys is entered too, so that it is not opened again.
-            bare = local_frame(self.spark, [(name, None) for name in fresh], _ENTRIES)
-            keys.union(bare).distinct().write.mode("append").parquet(self.path)
+        present = {name for (name,) in listing.collect()}
+        with self._lock:
+            if present - self._indexed and SharedPath(self.spark, self.path).exists():
+                known = self._entries().select("file").distinct()
+                self._indexed.update(name for (name,) in known.collect())
+            if fresh := present - self._indexed:
+                keys = self.keyed(self._read(fresh).select("*", file)).select("file", "key")
+                # A file without keys is entered too, so that it is not opened again.
+                bare = local_frame(self.spark, [(name, None) for name in fresh], _ENTRIES)
+                keys.union(bare).distinct().write.mode("append").parquet(self.path)
+                self._indexed.update(fresh)
         return present
 
     def _entries(self) -> DataFrame:
@@ -113,6 +117,14 @@ class IndexedFeed:
         self._responses = index("stats_responses", RESPONSE_SCHEMA, response_days)
         self._manifests = index("report_manifests", MANIFEST_SCHEMA, _by_day)
         self._files = index("report_files", FILE_SCHEMA, _by_url)
+        self._spark = spark
+
+    def refresh(self, reports: Sequence[Report]) -> None:
+        """Index what has landed for the reports now, instead of during their next load."""
+        indexes = [self._responses] if STATS in reports else []
+        if any(report is not STATS for report in reports):
+            indexes += [self._manifests, self._files]
+        concurrently(self._spark, FileIndex.refresh, indexes)
 
     def fetch(self, report: Report, requests: DataFrame, scratch: Scratch) -> Fetched:
         if report is STATS:

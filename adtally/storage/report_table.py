@@ -12,6 +12,7 @@ from adtally.functions.dates import day_of
 from adtally.operators.conform import conform
 from adtally.operators.versions import changes_per_day, keep_latest, trace_merge
 from adtally.reports import Report
+from adtally.session import side_by_side
 from adtally.storage.day_table import DayTable
 from adtally.storage.scratch import materialize
 
@@ -59,12 +60,11 @@ class ReportTable(DayTable):
         batch = conform(batch, self.schema)
         if affected := self._affected_by(batch, delivered):
             self._note_strays(batch)
-            both = self.read(affected).unionByName(batch)
-            self._swap_in(affected, keep_latest(both, self.report, self.split_by))
+            self._merge(affected, batch)
         return affected
 
     def upsert_and_count(self, batch: DataFrame, dry_run: bool = False) -> DataFrame:
-        """Upsert a batch and return what it changed per app and day, from the same merge.
+        """Upsert a batch and return what it changed per app and day.
 
         A ``dry_run`` returns the same figures and changes no file. It therefore cannot finish an
         interrupted write, and refuses a table that has one.
@@ -74,16 +74,17 @@ class ReportTable(DayTable):
         self.check_published()
         batch = conform(batch, self.schema)
         affected = self._affected_by(batch)
-        traced = trace_merge(self.read(affected), batch, self.report, self.split_by)
+        # Only the batch's own keys can change, so no other stored row needs to be traced.
+        keyed = self.read(affected).select("*", self._key_hash())
+        offered = keyed.join(batch.select(self._key_hash()).distinct(), "key_hash", "left_semi")
+        changes = changes_per_day(trace_merge(offered, batch, self.report, self.split_by))
         if dry_run:
-            return materialize(changes_per_day(traced))
-        self._note_strays(batch)
-        try:
-            changes = materialize(changes_per_day(traced.persist()))
-            self._swap_in(affected, traced)
-        finally:
-            traced.unpersist()
-        return changes
+            return materialize(changes)
+        counted, _ = side_by_side(
+            self.spark, lambda: materialize(changes), lambda: self._note_strays(batch)
+        )
+        self._merge(affected, batch)
+        return counted
 
     def deduplicate(self) -> None:
         """Leave only the newest version of each row in the whole table.
@@ -101,18 +102,26 @@ class ReportTable(DayTable):
         if days := self.partitions_of(keys.where(F.col("versions") > 1)):
             self._swap_in(days, keep_latest(self.read(days), self.report, self.split_by))
 
+    def _merge(self, partitions: set[str], batch: DataFrame) -> None:
+        both = self.read(partitions).unionByName(batch)
+        self._swap_in(partitions, keep_latest(both, self.report, self.split_by))
+
     def _affected_by(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
         """The batch's own partitions, and those that hold other versions of its keys."""
         if not self._keys_span_days or not self._folder.exists():
             return self.partitions_of(batch) if delivered is None else delivered
         offered = self._locations(batch)
         either_day = F.posexplode(F.array("date", "shown_on"))
-        days = offered.select(*self.split_by, either_day).distinct().collect()
+        days, strays = side_by_side(
+            self.spark,
+            offered.select(*self.split_by, either_day).distinct().collect,
+            lambda: self._strays(offered),
+        )
         delivered, shown = (
             {self.partition_name((*split, day)) for *split, which, day in days if which == wanted}
             for wanted in (0, 1)
         )
-        elsewhere = self._locations(self.read(shown - delivered)).unionByName(self._strays(offered))
+        elsewhere = self._locations(self.read(shown - delivered)).unionByName(strays)
         keys = offered.select(*self.split_by, "key_hash").distinct()
         return delivered | self.partitions_of(elsewhere.join(keys, keys.columns, "left_semi"))
 
