@@ -98,7 +98,7 @@ class ContextMixer:
         for start in range(0, len(events), _EVENTS_AT_ONCE):
             some = events[start : start + _EVENTS_AT_ONCE]
             against = (1 - 2 * _by_byte(_BITS, some)) * self.predict(some).refined
-            nats[start : start + len(some)] = np.log(1 + np.exp(against)).sum(axis=0)
+            nats[start : start + len(some)] = np.log(1 + np.exp(against)).sum(axis=0, dtype=float)
         totals = [
             Ragged(nats.take(part.values), part.offsets).sums()
             for _, part in of_byte.parts(_BYTES_AT_ONCE)
