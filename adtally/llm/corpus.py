@@ -21,8 +21,8 @@ def text_bytes() -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even if ids are null or repeated; only true copies share a key."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("id"), F.xxhash64(text_bytes()).alias("hash"))
+    # With the very type that it has when read back, a join on it leaves a reusable partitioning.
+    return F.struct("doc_id", F.xxhash64(text_bytes())).cast("struct<id long, hash long>")
 
 
 def in_fold(remainder: int, folds: int = 5) -> Column:

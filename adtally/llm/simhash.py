@@ -54,7 +54,8 @@ def drop_near_duplicates(
     leaders = groups.where(F.col("row") == F.col("leader")).select("row")
     rows = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
     # Rows with the same id and text may still differ elsewhere; any fixed order settles that.
-    copy = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64(F.to_json("doc"))))
+    elsewhere = F.to_json(F.col("doc").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy("row").orderBy(elsewhere))
     kept = rows.join(leaders, "row", "left_semi").withColumn("copy", copy)
     return kept.where(F.col("copy") == 1).select("doc.*")
 
