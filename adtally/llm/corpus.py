@@ -13,6 +13,7 @@ from adtally.llm.arrays import text_slices
 from adtally.storage.scratch import Scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_CELLS = 1 << 20
 
 
 def text_bytes() -> Column:
@@ -62,6 +63,29 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(name)).drop(name, f"{name}_row")
 
 
+def with_rare_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """:func:`with_findings` for when few documents have any; the others are not shuffled.
+
+    They are told apart by a broadcast bitmap of fixed size. The fuller it is, the more documents
+    go through the join needlessly, which changes no result.
+    """
+    name = _unused_name()
+
+    def cell(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(_BITMAP_CELLS))
+
+    def flag(key: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+
+    cells = findings.groupBy(cell(F.col("row")).alias(f"{name}_cell"))
+    bitmap = F.broadcast(cells.agg(F.bit_or(flag(F.col("row"))).alias(name)))
+    flagged = docs.join(bitmap, cell(row_key()) == F.col(f"{name}_cell"), "left")
+    possible = F.coalesce(name, F.lit(0)).bitwiseAND(flag(row_key())) != 0
+    joined = with_findings(flagged.where(possible), findings)
+    others = flagged.where(~possible).drop(*findings.drop("row").columns)
+    return joined.unionByName(others, allowMissingColumns=True).drop(name, f"{name}_cell")
+
+
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` and the lambdas inside it mention it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

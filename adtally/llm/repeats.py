@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, SpanHashes, changes, ranges, slices
-from adtally.llm.corpus import WorkTables, once, row_key, text_bytes, with_findings
+from adtally.llm.corpus import WorkTables, once, row_key, text_bytes, with_rare_findings
 from adtally.llm.suffix_array import SuffixArray
 from adtally.operators.frames import spread
 from adtally.storage.scratch import materialize
@@ -52,7 +52,7 @@ def remove_repeats(
     with WorkTables(docs.sparkSession) as work:
         covered = _covered_ranges(passages, min_length, reach, bucket_bytes, work)
         spans = materialize(work.keep(_merge(covered)))
-    marked = with_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
+    marked = with_rare_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
     parts = once(text_bytes(), partial(_kept_parts, F.col("spans")))
     return marked.withColumns(
         {
