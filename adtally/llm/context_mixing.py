@@ -5,6 +5,9 @@ and the word so far), look up in a hash table how often a 0 and a 1 followed. A
 up their log odds, with the set of weights that a gate picks by the bit's place and by how much the
 longest contexts have seen. An adaptive map then refines the sum. Mixer and map learn online: each
 bit is predicted from what came before, and only then learnt.
+
+Most bits of a text are all but certain from the last two bytes. The longer contexts neither predict
+nor count those, which leaves their slots to the bits that are in doubt and so cuts collisions.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from adtally.llm.arrays import Ragged, scramble, shifted
 
 _LONGEST_ORDER = 4
 _N_PREDICTORS = _LONGEST_ORDER + 1
+_N_SHORT = 2
+_CERTAIN_LOGIT = 5
 _N_LEVELS = 8
 _N_GATES = 8 * _N_LEVELS**2
 _MAX_LOGIT = 12
@@ -64,6 +69,7 @@ def events_of(texts: Ragged) -> np.ndarray:
 
 class _Prediction(NamedTuple):
     inputs: np.ndarray
+    in_doubt: np.ndarray
     gates: np.ndarray
     mixed: np.ndarray
     cells: np.ndarray
@@ -118,14 +124,17 @@ class ContextMixer:
         counts = self.counts.take(self.slots(events), axis=0)
         zeros, ones = counts[..., 0] + _PRIOR, counts[..., 1] + _PRIOR
         inputs = np.log(ones / zeros)
-        seen = np.log(zeros[-2:] + ones[-2:] + 1) + 0.4
+        in_doubt = np.abs(inputs[_N_SHORT - 1]) < _CERTAIN_LOGIT
+        inputs[_N_SHORT:] *= in_doubt
+        seen = (np.log(zeros[-2:] + ones[-2:] + 1) + 0.4) * in_doubt
         longest, word = np.minimum(seen, _N_LEVELS - 1).astype(np.int32)
         gates = (longest * _N_LEVELS + word) * 8 + _PLACES
         weighted = self.weights.take(gates, axis=1) * inputs
         mixed = weighted.sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
         steps = np.rint(mixed + _MAX_LOGIT).astype(np.int32)
         cells = _by_byte(_KNOWN_OF_BYTE, events) * _MAP_STEPS + steps
-        return _Prediction(inputs, gates, mixed, cells, mixed + self.refinements.take(cells))
+        refined = mixed + self.refinements.take(cells)
+        return _Prediction(inputs, in_doubt, gates, mixed, cells, refined)
 
 
 class Learner:
@@ -144,12 +153,15 @@ class Learner:
         repeats = repeats.astype(np.float32)
         n_steps = max(min(len(events), 64), len(events) // _EVENTS_AT_ONCE, 1)
         steps = np.array_split(self._random.permutation(len(events)), n_steps)
+        doubts = []
         for step in steps:
             prediction = self.model.predict(events[step])
             self._correct(prediction, _by_byte(_BITS, events[step]), repeats[step])
-        for step in steps:
+            doubts.append(prediction.in_doubt)
+        for step, in_doubt in zip(steps, doubts, strict=True):
             cells = 2 * self.model.slots(events[step]) + _by_byte(_BITS, events[step])
-            amounts = np.broadcast_to(repeats[step], cells.shape)
+            amounts = np.full(cells.shape, repeats[step])
+            amounts[_N_SHORT:] *= in_doubt
             np.add.at(self.model.counts.ravel(), cells.ravel(), amounts.ravel())
 
     def _correct(self, prediction: _Prediction, bits: np.ndarray, repeats: np.ndarray) -> None:

@@ -180,7 +180,8 @@ def _with_text(pieces: DataFrame, passages: DataFrame) -> DataFrame:
     )
     excerpts = once(F.col("data"), lambda data: F.transform("wanted", partial(excerpt, data)))
     joined = passages.join(wanted, ["row", "origin"])
-    return joined.select("row", F.inline(excerpts)).drop("start", "end")
+    # A row that stands many times would bring its pieces as often, and burst their buckets.
+    return joined.select("row", F.inline(excerpts)).drop("start", "end").distinct()
 
 
 def _sort_buckets(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,12 @@ Equal fingerprints are merged first, so exact copies cost nothing. The rest are
 pigeonhole principle: cut 64 bits into ``radius + 2`` blocks, and two fingerprints within the radius
 agree on at least two whole blocks (Manku, Jain and Das Sarma, WWW 2007). Fingerprints that agree on
 a pair of blocks form a bucket with its own BK-tree, so each is looked up in a few small trees and
-not in all. An overfull bucket is split into parts that search each other's trees in separate tasks.
+not in all.
+
+At radius 4 a pair of blocks has about 21 bits, so that billions of unrelated fingerprints would
+overfill every bucket. An overfull bucket is therefore divided by the same principle: of
+``radius + 1`` blocks of the other bits, a linked pair agrees on at least one. What that cannot thin
+out, a dense group of near copies, is split into parts that search each other in separate tasks.
 """
 
 from __future__ import annotations
@@ -129,28 +134,65 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, search: dict) -> D
         return rows.join(materialize(led), "fingerprint")
 
 
-def _bucket_masks(radius: int) -> list[int]:
-    """The bits of each pair of blocks, as signed 64-bit integers."""
-    n_blocks = radius + 2
-    blocks = [sum(1 << bit for bit in range(start, 64, n_blocks)) for start in range(n_blocks)]
-    masks = [first | second for first, second in combinations(blocks, 2)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+def _block_masks(radius: int) -> tuple[list[int], list[list[int]]]:
+    """The bits of each pair of blocks, and per pair the blocks of the other bits, as longs."""
+
+    def blocks(taken: int, count: int) -> list[int]:
+        free = [1 << bit for bit in range(64) if not taken >> bit & 1]
+        return [sum(free[start::count]) for start in range(count)]
+
+    def signed(masks: list) -> list:
+        return np.array(masks, np.uint64).view(np.int64).tolist()
+
+    pairs = [first | second for first, second in combinations(blocks(0, radius + 2), 2)]
+    return signed(pairs), signed([blocks(pair, radius + 1) for pair in pairs])
+
+
+def _bucket(mask: Column, *within: str) -> Column:
+    return F.xxhash64(*within, mask, F.col("fingerprint").bitwiseAND(mask))
+
+
+def shared_buckets(
+    fingerprints: DataFrame, radius: int, bucket_size: int, scratch: Scratch
+) -> DataFrame:
+    """Each ``fingerprint`` with every ``bucket`` that it shares, and the bucket's ``count``.
+
+    Any two fingerprints within the radius share a bucket. One of over ``bucket_size`` is divided
+    if that at least halves the number of pairs that could be compared.
+    """
+    pairs, finer = map(F.lit, _block_masks(radius))
+    masked = fingerprints.select("fingerprint", F.posexplode(pairs).alias("pair", "mask"))
+    entries = masked.select("fingerprint", "pair", _bucket(F.col("mask")).alias("bucket"))
+    shared = scratch.keep(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    members = scratch.keep(entries.join(shared, "bucket"))
+    overfull = members.where(F.col("count") > bucket_size)
+    if overfull.isEmpty():
+        return members.drop("pair")
+
+    divided = overfull.withColumn("mask", F.explode(finer[F.col("pair")])).select(
+        "fingerprint",
+        F.col("bucket").alias("parent"),
+        F.col("count").alias("parent_count"),
+        _bucket(F.col("mask"), "bucket").alias("bucket"),
+    )
+    sizes = scratch.keep(divided.groupBy("parent", "parent_count", "bucket").count())
+    left = F.sum(F.pow(F.col("count") / F.col("parent_count"), 2)).alias("pairs_left")
+    thinned = sizes.groupBy("parent").agg(left).where(F.col("pairs_left") <= 0.5)
+    thinned = scratch.keep(thinned.select("parent"))
+    children = sizes.where(F.col("count") > 1).join(thinned, "parent").select("bucket", "count")
+    moved = divided.select("bucket", "fingerprint").join(scratch.keep(children), "bucket")
+    stayed = members.join(thinned.withColumnRenamed("parent", "bucket"), "bucket", "left_anti")
+    return scratch.keep(moved.unionByName(stayed.drop("pair")))
 
 
 def _shard_trees(
     fingerprints: DataFrame, radius: int, shard_size: int, scratch: Scratch
 ) -> DataFrame:
     """One forest per row: the trees of many small buckets, or one part of an overfull bucket."""
-    buckets = [
-        F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask)))
-        for mask in _bucket_masks(radius)
-    ]
-    entries = fingerprints.withColumn("bucket", F.explode(F.array(*buckets)))
-    shared = scratch.keep(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    n_shards = 1 + (shared.select(F.sum("count")).first()[0] or 0) // shard_size
-
+    members = shared_buckets(fingerprints, radius, shard_size, scratch)
+    n_shards = 1 + members.count() // shard_size
     parts = F.ceil(F.col("count") / shard_size).cast("int")
-    sharded = entries.join(shared, "bucket").select(
+    sharded = members.select(
         F.when(parts > 1, F.col("bucket")).otherwise(F.pmod("bucket", n_shards)).alias("shard"),
         F.pmod(F.hash("fingerprint"), parts).alias("part"),
         parts.alias("parts"),

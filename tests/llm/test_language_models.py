@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from adtally.llm.arrays import Ragged
-from adtally.llm.context_mixing import ContextMixer
+from adtally.llm.context_mixing import ContextMixer, Learner
 from adtally.llm.lm_scoring import score_texts, train_language_model
 from adtally.llm.unigram import unigram_scores
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -51,6 +51,15 @@ def test_learnt_weights_waste_under_half_as_much_as_equal_ones(model):
     assert model.bits(text) - least < (unweighted.bits(text) - least) / 2
 
 
+def test_bits_that_are_certain_take_no_slots_of_the_longer_contexts():
+    learner = Learner(ContextMixer.blank(20))
+    learner.learn(Ragged.of_bytes([b"ab" * 500]))
+    taken = np.count_nonzero(learner.model.counts)
+    # Each further byte of this one long word has a context that was never seen.
+    learner.learn(Ragged.of_bytes([b"ab" * 1000]))
+    assert np.count_nonzero(learner.model.counts) == taken
+
+
 def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
     shuffled = documents(spark, TRAINING[::-1]).repartition(5)
     again = train_language_model(shuffled, 20, stream_bytes=100_000)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adtally.llm import repeats
 from adtally.llm.arrays import Ragged
 from adtally.llm.repeats import remove_repeats
 from adtally.llm.suffix_array import SuffixArray
@@ -76,6 +77,20 @@ def test_a_passage_in_most_documents_is_split_over_buckets(spark, many_small_tas
     assert_matches_brute_force(spark, rows, 400, bucket_bytes=5000)
 
 
+def test_a_row_that_stands_many_times_does_not_burst_its_buckets(spark, monkeypatch):
+    sort_buckets = repeats._sort_buckets
+
+    def within_bounds(length, batches):
+        for batch in batches:
+            assert max(batch["size"].to_pylist()) <= 5000
+            yield from sort_buckets(length, [batch])
+
+    monkeypatch.setattr(repeats, "_sort_buckets", within_bounds)
+    text = prose(300, seed=21)
+    rows = [(1, text)] * 200 + [(2, f"{text[:900]} {prose(100, seed=22)}")]
+    assert_matches_brute_force(spark, rows, 400, bucket_bytes=5000)
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     rows = [(1, "one é0123456789ü two"), (2, "six ©0123456789ö ten"), (3, "� whole")]
     cut = remove_repeats(documents(spark, rows), 10).orderBy("doc_id").collect()

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adtally.llm.bk_tree import Forest
-from adtally.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from adtally.llm.simhash import (
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    shared_buckets,
+)
 from adtally.session import local_frame
 from adtally.storage.scratch import Scratch
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -77,6 +82,22 @@ def test_split_buckets_lose_no_link(spark, broadcast_bytes):
     assert components(keys, edges) == components(keys, all_links(keys, 4))
 
 
+def test_a_bucket_of_unrelated_fingerprints_is_divided_and_loses_no_link(spark):
+    # All agree on the first two blocks, and a partner differs in one bit of each other block.
+    rng = random.Random(1)
+    free = sum(1 << bit for bit in range(64) if bit % 6 > 1)
+    originals = [rng.getrandbits(64) & free for _ in range(200)]
+    flips = [sum(1 << 6 * rng.randrange(10) + block for block in range(2, 6)) for _ in originals]
+    partners = [key ^ flip for key, flip in zip(originals, flips, strict=True)]
+    keys = set(map(signed, originals + partners))
+    frame = local_frame(spark, zip(keys), "fingerprint long")
+    with Scratch(spark) as scratch:
+        counts = [row["count"] for row in shared_buckets(frame, 4, 16, scratch).collect()]
+        edges = link_fingerprints(frame, 4, scratch, 16).collect()
+    assert max(counts) <= 16
+    assert components(keys, edges) == components(keys, all_links(keys, 4))
+
+
 def test_groups_match_brute_force_on_odd_rows_and_near_copies(spark):
     base = prose(600, seed=30)
     rows = [*ODD_ROWS, *((100 + i, f"{base} {prose(i, i)}") for i in range(40)), (99, base.upper())]
