@@ -41,6 +41,8 @@ def map_texts(
         for batch in batches:
             for rows in text_slices(batch, step_bytes):
                 yield function(batch[rows])
+        # The worker outlives the task, and may stand idle while others need the memory.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(in_steps, returns).asNondeterministic()(texts)

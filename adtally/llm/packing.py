@@ -20,7 +20,7 @@ from adtally.storage.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, first_rank long, end_rank long, copies long, sequence long, offset long"
-_STEP_BYTES = 4 << 20
+_STEP_BYTES = 2 << 20
 _RANKED_TOGETHER = 50_000
 
 

@@ -15,6 +15,7 @@ from adtally.llm.arrays import Ragged, offsets_of, shifted
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
+_KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 # An extra token that keeps words apart in one call. Texts are cut inside it, so no word holds it.
 _DIVIDER = "\x00a \x01"
 _SPACE, _STOP, _LETTER = 1, 2, 3
@@ -43,7 +44,8 @@ class SharedTokenizer:
         if self.by_words:
             tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
-        self._state = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, known={}))
+        state = SimpleNamespace(tokenizer=tokenizer, known=_KNOWN_WORDS.empty_table())
+        self._state = spark.sparkContext.broadcast(state)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each UTF-8 text, as unsigned 32-bit integers."""
@@ -54,6 +56,8 @@ class SharedTokenizer:
         words, first_words = _cut_into_words(Ragged.of_bytes(texts))
         coded = words.dictionary_encode()
         packed = Ragged.of_bytes(self._encode_words(coded.dictionary).take(coded.indices))
+        # Arrow would keep the memory of the replaced word table, even in a worker that stands idle.
+        pa.default_memory_pool().release_unused()
         offsets = packed.offsets[first_words] // 4
         ids = np.insert(packed.values.view(np.uint32), offsets[1:], self.end_id)
         return Ragged(ids, offsets + np.arange(len(offsets)))
@@ -61,17 +65,23 @@ class SharedTokenizer:
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
         """Each word's ids as one binary value."""
         tokenizer, known = self._state.value.tokenizer, self._state.value.known
-        words = distinct.to_numpy(zero_copy_only=False)
-        remembered = pa.array(list(map(known.get, words)), pa.binary())
-        unknown = words[np.asarray(remembered.is_null())]
-        fresh = _encode_apart(tokenizer, unknown)
-        pairs = zip(unknown, fresh.to_numpy(zero_copy_only=False), strict=True)
-        known.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        if len(known) > _REMEMBERED_WORDS:
-            # The words met first are the frequent ones, so it is the newest that make room.
-            for _ in range(len(known) - 3 * _REMEMBERED_WORDS // 4):
-                known.popitem()
-        return pc.replace_with_mask(remembered, remembered.is_null(), fresh)
+        places = pc.index_in(known["word"], distinct)
+        met = places.drop_null().to_numpy()
+        unmet = np.delete(np.arange(len(distinct)), met)
+        words = distinct.take(unmet)
+        fresh = _encode_apart(tokenizer, words)
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, fresh])
+        self._state.value.known = _remember(known, pa.table([words, fresh], _KNOWN_WORDS.names))
+        return ids.take(np.argsort(np.append(met, unmet)))
+
+
+def _remember(known: pa.Table, fresh: pa.Table) -> pa.Table:
+    """Add the short words. As columns they take a fifth of the memory that a dict would."""
+    if len(known) >= _REMEMBERED_WORDS:
+        # The words met first are the frequent ones, so it is the newest that make room.
+        known = known[: 3 * _REMEMBERED_WORDS // 4]
+    short = fresh.filter(pc.less_equal(pc.binary_length(fresh["word"]), _LONGEST_REMEMBERED))
+    return pa.concat_tables([known, short])[:_REMEMBERED_WORDS].combine_chunks()
 
 
 def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
@@ -80,8 +90,8 @@ def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
     return tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids
 
 
-def _encode_apart(tokenizer: Tokenizer, words: np.ndarray) -> pa.Array:
-    runs = (words[start : start + 256] for start in range(0, len(words), 256))
+def _encode_apart(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    runs = (words[start : start + 256].to_pylist() for start in range(0, len(words), 256))
     lists = (_ids(tokenizer, _DIVIDER.encode().join([*run, b""])) for run in runs)
     ids = np.fromiter(chain.from_iterable(lists), np.uint32)
     dividers = np.flatnonzero(ids == tokenizer.token_to_id(_DIVIDER))
