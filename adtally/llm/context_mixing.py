@@ -1,175 +1,185 @@
 """A bitwise context-mixing language model (Mahoney, Florida Tech report CS-2005-16).
 
 Each byte is predicted bit by bit. Several predictors, one per context (the last one to four bytes,
-and the word so far), look up in a hash table how often a 0 and a 1 followed. A logistic mixer adds
+and the word so far), tell how often a 0 and a 1 followed in the whole corpus. A logistic mixer adds
 up their log odds, with the set of weights that a gate picks by the bit's place and by how much the
-longest contexts have seen. An adaptive map then refines the sum. Mixer and map learn online: each
-bit is predicted from what came before, and only then learnt.
-
-Most bits of a text are all but certain from the last two bytes. The longer contexts neither predict
-nor count those, which leaves their slots to the bits that are in doubt and so cuts collisions.
+longest contexts have seen. An adaptive map then refines the sum. Mixer and map learn online. Each
+bit is predicted from the counts of all other bits, as a bit of a new text will be, and then learnt.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from adtally.llm.arrays import Ragged, scramble, shifted
+from adtally.llm.arrays import Ragged, SpanHashes, offsets_of, scramble, shifted
 
 _LONGEST_ORDER = 4
 _N_PREDICTORS = _LONGEST_ORDER + 1
-_N_SHORT = 2
-_CERTAIN_LOGIT = 5
 _N_LEVELS = 8
 _N_GATES = 8 * _N_LEVELS**2
 _MAX_LOGIT = 12
 _MAP_STEPS = 2 * _MAX_LOGIT + 1
 _PRIOR = np.float32(0.1)
 _EVENTS_AT_ONCE = 2048
+_LEAST_STEPS = 256
 _BYTES_AT_ONCE = 1 << 16
 
-# An event is a byte with all that its prediction depends on, in 64 bits: a hash of the word so far
-# (24), the four bytes before (32) and the byte itself (8). These masks give each context's bits.
-_ORDER_MASKS = [256 ** (order + 1) - 256 for order in range(1, _LONGEST_ORDER + 1)]
-_CONTEXT_MASKS = np.array([*_ORDER_MASKS, 2**64 - 2**40], np.uint64)[:, None]
-_PREDICTOR_TAGS = 32 * np.arange(_N_PREDICTORS, dtype=np.uint64)[:, None]
-# Random numbers by place in the word and byte, which add up to a word's hash.
-_LETTER_HASHES = (scramble(np.arange(1, 2**16 + 1, dtype=np.uint64)) >> 32).astype(np.uint32)
-
-# By place and byte: its bits from the highest, and before each bit the part of the byte, and of
-# its half, that is known by then, behind a leading 1.
+# By place and byte: its bits from the highest, and before each bit the part of the byte that is
+# known by then, behind a leading 1.
 _PLACES = np.arange(8)[:, None]
 _BITS = (np.arange(256) >> 7 - _PLACES & 1).astype(np.int8)
 _KNOWN_OF_BYTE = np.arange(256, 512) >> 8 - _PLACES
-_KNOWN_OF_HALF = _KNOWN_OF_BYTE & (1 << _PLACES % 4) - 1 | 1 << _PLACES % 4
 
 
-def events_of(texts: Ragged) -> np.ndarray:
-    """The event of each byte. Most recur, and equal ones need to be predicted only once."""
-    events = np.empty(len(texts.values), np.uint64)
-    for span, part in texts.parts(_BYTES_AT_ONCE):
-        data, starts = part.values, part.offsets[:-1]
-        padded = np.concatenate([np.zeros(7, np.uint8), data])
-        recent = np.ndarray(len(data), ">u8", padded, strides=(1,)) & np.uint64(2**40 - 1)
-        for place in range(_LONGEST_ORDER):
-            recent[starts[part.lengths > place] + place] &= 256 ** (place + 1) - 1
+class Events(NamedTuple):
+    """Bytes with all that their prediction depends on. Equal events need only one prediction.
 
-        opens = shifted(data == ord(" "), 1)
-        opens[starts[part.lengths > 0]] = True
-        positions = np.arange(len(data))
-        word_starts = np.maximum.accumulate(positions * opens)
-        letters = _LETTER_HASHES.take((positions - word_starts).astype(np.uint16) << 8 | data)
-        sums = letters.cumsum(dtype=np.uint32) - letters
-        events[span] = (sums - sums.take(word_starts)).astype(np.uint64) << 40 | recent
-    return events
+    ``word`` is a 64-bit hash of the word so far; ``recent`` the four bytes before and the byte.
+    """
 
+    word: np.ndarray
+    recent: np.ndarray
 
-class _Prediction(NamedTuple):
+    @classmethod
+    def of(cls, texts: Ragged) -> Events:
+        """The event of each byte."""
+        events = cls(*np.empty((2, len(texts.values)), np.int64))
+        for span, part in texts.parts(_BYTES_AT_ONCE):
+            data, starts = part.values, part.offsets[:-1]
+            padded = np.concatenate([np.zeros(7, np.uint8), data])
+            recent = np.ndarray(len(data), ">i8", padded, strides=(1,)) & 2**40 - 1
+            for place in range(_LONGEST_ORDER):
+                recent[starts[part.lengths > place] + place] &= 256 ** (place + 1) - 1
+
+            opens = shifted(data == ord(" "), 1)
+            opens[starts[part.lengths > 0]] = True
+            word_starts = np.maximum.accumulate(np.arange(len(data)) * opens)
+            words = SpanHashes(data + np.uint64(1)).between(word_starts, slice(None, -1))
+            events.word[span], events.recent[span] = scramble(words).view(np.int64), recent
+        return events
+
+    def take(self, which: np.ndarray | slice) -> Events:
+        return Events(self.word[which], self.recent[which])
+
+    def hashes(self) -> np.ndarray:
+        return self.word.view(np.uint64) ^ scramble(self.recent.view(np.uint64))
+
+    def grams(self) -> list[np.ndarray]:
+        """By predictor, the context in 56 bits and then the byte. Those of words are negative."""
+        orders = range(1, _LONGEST_ORDER + 1)
+        by_order = [self.recent & 256 ** (order + 1) - 1 | order << 40 for order in orders]
+        return [*by_order, self.word & ~255 | self.recent & 255 | -(2**63)]
+
+
+class Evidence(NamedTuple):
+    """What the counts say of each bit of some bytes: the predictors' log odds, and its gate."""
+
+    data: np.ndarray
     inputs: np.ndarray
-    in_doubt: np.ndarray
     gates: np.ndarray
+
+    @classmethod
+    def of(
+        cls, events: Events, grams: np.ndarray, counts: np.ndarray, leave_out: bool = False
+    ) -> Evidence:
+        """``grams`` and their ``counts`` must hold all that followed the events' contexts.
+
+        With ``leave_out``, the events are among those counted, and none is evidence for itself.
+        """
+        order = np.argsort(grams)
+        grams, before = grams[order], offsets_of(counts[order])
+        data = events.recent.astype(np.uint8)
+        inputs = np.empty((_N_PREDICTORS, 8, len(data)), np.float32)
+        levels = np.zeros((8, len(data)), np.int16)
+        for predictor, wanted in enumerate(events.grams()):
+            wanted, which = np.unique(wanted, return_inverse=True)
+            # The bytes that agree with the bits so far are a range of grams, which each bit halves.
+            low = before[np.searchsorted(grams, wanted & ~255)]
+            high = before[np.searchsorted(grams, wanted | 255, side="right")]
+            for place in range(8):
+                bit = 128 >> place
+                is_one = wanted & bit > 0
+                middle = before[np.searchsorted(grams, wanted & -bit | bit)]
+                zeros = (middle - low - (leave_out & ~is_one)).astype(np.float32) + _PRIOR
+                ones = (high - middle - (leave_out & is_one)).astype(np.float32) + _PRIOR
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+                inputs[predictor, place] = np.log(ones / zeros)[which]
+                if predictor >= _N_PREDICTORS - 2:
+                    seen = np.minimum(np.log(zeros + ones + 1) + 0.4, _N_LEVELS - 1)
+                    levels[place] = levels[place] * _N_LEVELS + seen.astype(np.int16)[which]
+        return cls(data, inputs, levels * 8 + _PLACES.astype(np.int16))
+
+    def steps(self, at_least: int = 1) -> list[Evidence]:
+        size = len(self.data)
+        n_steps = max(min(size, at_least), size // _EVENTS_AT_ONCE, 1)
+        borders = pairwise(np.arange(n_steps + 1) * size // n_steps)
+        return [Evidence(*(each[..., start:stop] for each in self)) for start, stop in borders]
+
+
+class _Prediction(NamedTuple):
     mixed: np.ndarray
     cells: np.ndarray
     refined: np.ndarray
 
 
 class ContextMixer:
-    """The model's parameters, as views of one vector so that models can be averaged."""
+    """The mixer's weights and the adaptive map, as views of one vector that can be averaged."""
 
     def __init__(self, parameters: np.ndarray) -> None:
         self.parameters = parameters
-        weights, self.refinements, counts = np.split(
-            parameters, np.cumsum([_N_PREDICTORS * _N_GATES, 256 * _MAP_STEPS])
-        )
+        weights, self.refinements = np.split(parameters, [_N_PREDICTORS * _N_GATES])
         self.weights = weights.reshape(_N_PREDICTORS, _N_GATES)
-        self.counts = counts.reshape(-1, 2)
 
     @classmethod
-    def blank(cls, table_bits: int) -> ContextMixer:
-        """A model that has seen nothing, and gives every byte eight bits."""
-        size = _N_PREDICTORS * _N_GATES + 256 * _MAP_STEPS + 2 * (2**table_bits + 16)
-        model = cls(np.zeros(size, np.float32))
-        model.weights[:] = 1 / _N_PREDICTORS
-        return model
-
-    def bits(self, texts: Ragged) -> np.ndarray:
-        """The code length of each text. The model does not learn from them."""
-        coded = pa.array(events_of(texts)).dictionary_encode()
-        events = coded.dictionary.to_numpy()
-        of_byte = Ragged(coded.indices.to_numpy(), texts.offsets)
-        nats = np.empty(len(events))
-        for start in range(0, len(events), _EVENTS_AT_ONCE):
-            some = events[start : start + _EVENTS_AT_ONCE]
-            against = (1 - 2 * _by_byte(_BITS, some)) * self.predict(some).refined
-            nats[start : start + len(some)] = np.log(1 + np.exp(against)).sum(axis=0, dtype=float)
-        totals = [
-            Ragged(nats.take(part.values), part.offsets).sums()
-            for _, part in of_byte.parts(_BYTES_AT_ONCE)
-        ]
-        return np.concatenate(totals) / np.log(2)
-
-    def slots(self, events: np.ndarray) -> np.ndarray:
-        """Rows of ``counts`` by predictor, bit and event. Those of half a byte lie close."""
-        contexts = events & _CONTEXT_MASKS | _PREDICTOR_TAGS
-        halves = np.stack([contexts, contexts + (1 + (events >> 4 & 15))], axis=1)
-        bases = (scramble(halves) >> 65 - len(self.counts).bit_length()).view(np.int64)
-        slots = bases[:, :, None] + _by_byte(_KNOWN_OF_HALF, events).reshape(2, 4, -1)
-        return slots.reshape(_N_PREDICTORS, 8, -1)
-
-    def predict(self, events: np.ndarray) -> _Prediction:
-        """The log odds of a 1 by bit and event, and the steps that led there."""
-        counts = self.counts.take(self.slots(events), axis=0)
-        zeros, ones = counts[..., 0] + _PRIOR, counts[..., 1] + _PRIOR
-        inputs = np.log(ones / zeros)
-        in_doubt = np.abs(inputs[_N_SHORT - 1]) < _CERTAIN_LOGIT
-        inputs[_N_SHORT:] *= in_doubt
-        seen = (np.log(zeros[-2:] + ones[-2:] + 1) + 0.4) * in_doubt
-        longest, word = np.minimum(seen, _N_LEVELS - 1).astype(np.int32)
-        gates = (longest * _N_LEVELS + word) * 8 + _PLACES
-        weighted = self.weights.take(gates, axis=1) * inputs
+    def blank(cls) -> ContextMixer:
+        """A mixer that has learnt nothing, and weighs all predictors alike."""
+        mixer = cls(np.zeros(_N_PREDICTORS * _N_GATES + 256 * _MAP_STEPS, np.float32))
+        mixer.weights[:] = 1 / _N_PREDICTORS
+        return mixer
+
+    def bits(self, evidence: Evidence) -> np.ndarray:
+        """The code length of each byte. The mixer does not learn from them."""
+        nats = []
+        for step in evidence.steps():
+            against = (1 - 2 * _BITS.take(step.data, axis=1)) * self.predict(step).refined
+            nats.append(np.log1p(np.exp(against)).sum(axis=0, dtype=float))
+        return np.concatenate(nats) / np.log(2)
+
+    def predict(self, evidence: Evidence) -> _Prediction:
+        """The log odds of a 1 by bit and byte, and the steps that led there."""
+        weighted = self.weights.take(evidence.gates, axis=1) * evidence.inputs
         mixed = weighted.sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
         steps = np.rint(mixed + _MAX_LOGIT).astype(np.int32)
-        cells = _by_byte(_KNOWN_OF_BYTE, events) * _MAP_STEPS + steps
-        refined = mixed + self.refinements.take(cells)
-        return _Prediction(inputs, in_doubt, gates, mixed, cells, refined)
+        cells = _KNOWN_OF_BYTE.take(evidence.data, axis=1) * _MAP_STEPS + steps
+        return _Prediction(mixed, cells, mixed + self.refinements.take(cells))
 
 
 class Learner:
-    """Trains a model online, by gradient steps whose size adapts per parameter (AdaGrad)."""
+    """Trains a mixer online, by gradient steps whose size adapts per parameter (AdaGrad)."""
 
     def __init__(self, model: ContextMixer, rate: float = 0.1) -> None:
         self.model = model
         self._rate = rate
         self._weight_squares = np.ones(model.weights.shape)
         self._refinement_squares = np.ones(model.refinements.shape)
-        self._random = np.random.default_rng(0)
-
-    def learn(self, texts: Ragged) -> None:
-        """Predict the texts, correct mixer and map by the errors, and then count the bits."""
-        events, repeats = np.unique(events_of(texts), return_counts=True)
-        repeats = repeats.astype(np.float32)
-        n_steps = max(min(len(events), 64), len(events) // _EVENTS_AT_ONCE, 1)
-        steps = np.array_split(self._random.permutation(len(events)), n_steps)
-        doubts = []
-        for step in steps:
-            prediction = self.model.predict(events[step])
-            self._correct(prediction, _by_byte(_BITS, events[step]), repeats[step])
-            doubts.append(prediction.in_doubt)
-        for step, in_doubt in zip(steps, doubts, strict=True):
-            cells = 2 * self.model.slots(events[step]) + _by_byte(_BITS, events[step])
-            amounts = np.full(cells.shape, repeats[step])
-            amounts[_N_SHORT:] *= in_doubt
-            np.add.at(self.model.counts.ravel(), cells.ravel(), amounts.ravel())
-
-    def _correct(self, prediction: _Prediction, bits: np.ndarray, repeats: np.ndarray) -> None:
+
+    def learn(self, evidence: Evidence, repeats: np.ndarray) -> None:
+        """Predict bytes that occur ``repeats`` times, and correct mixer and map by the errors."""
+        for step in evidence.steps(_LEAST_STEPS):
+            now, repeats = np.split(repeats, [len(step.data)])
+            self._correct(step, now.astype(np.float32))
+
+    def _correct(self, evidence: Evidence, repeats: np.ndarray) -> None:
+        prediction, bits = self.model.predict(evidence), _BITS.take(evidence.data, axis=1)
+
         def errors(log_odds: np.ndarray) -> np.ndarray:
             return (repeats * (bits - 1 / (1 + np.exp(-log_odds)))).ravel()
 
-        gates, mixing_errors = prediction.gates.ravel(), errors(prediction.mixed)
-        inputs = prediction.inputs.reshape(_N_PREDICTORS, -1)
+        gates, mixing_errors = evidence.gates.ravel(), errors(prediction.mixed)
+        inputs = evidence.inputs.reshape(_N_PREDICTORS, -1)
         slopes = [np.bincount(gates, mixing_errors * row, _N_GATES) for row in inputs]
         self._step(self.model.weights, self._weight_squares, np.array(slopes))
         refinements = self.model.refinements
@@ -179,7 +189,3 @@ class Learner:
     def _step(self, parameters: np.ndarray, squares: np.ndarray, slopes: np.ndarray) -> None:
         squares += slopes**2
         parameters += self._rate * slopes / np.sqrt(squares)
-
-
-def _by_byte(table: np.ndarray, events: np.ndarray) -> np.ndarray:
-    return table.take(events.astype(np.uint8), axis=1)

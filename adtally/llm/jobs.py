@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.corpus import in_fold, text_bytes
+from adtally.llm.corpus import in_fold, text_bytes, with_findings
 from adtally.llm.decontamination import flag_contamination
 from adtally.llm.licenses import scan_licenses
-from adtally.llm.lm_scoring import score_texts, train_language_model
+from adtally.llm.lm_scoring import score_findings, train_language_model
 from adtally.llm.packing import cut_pieces, pack
 from adtally.llm.quality_classifier import classify, train_classifier
 from adtally.llm.quality_rules import apply_quality_rules
@@ -18,7 +18,7 @@ from adtally.llm.repeats import remove_repeats
 from adtally.llm.simhash import near_duplicate_groups
 from adtally.llm.token_files import read_token_files, write_token_files
 from adtally.llm.tokenizer import SharedTokenizer
-from adtally.llm.unigram import unigram_scores
+from adtally.llm.unigram import unigram_findings
 from adtally.llm.url_filter import UrlRule, filter_urls
 from adtally.operators.frames import spread
 from adtally.storage.scratch import Scratch
@@ -91,9 +91,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(1))
     training = docs.where(~F.col("held_out"))
-    scored = score_texts(spread(docs), train_language_model(training))
+    scores = score_findings(docs, train_language_model(training))
     base = ("n_tokens", "n_known", "train_tokens", "base_score")
-    both = unigram_scores(scored, training)
+    both = with_findings(docs, unigram_findings(docs, training).join(scores, "row"))
     return both.select("doc_id", "held_out", *base, "score", "bits_per_byte")
 
 

@@ -1,73 +1,134 @@
 """Scoring documents with a context-mixing model that is trained on a whole corpus.
 
-Online learning is sequential, so the corpus is dealt by hash into *streams*. Each stream trains a
-model of its own in one pass, and the models are averaged in slices on the executors. The result
-depends on the texts alone, not on their order or partitioning.
+The contexts have no bound, so their counts stay a table, summed over all texts. Distinct events are
+dealt by hash into *streams*, and each stream is joined to the counts of just its own contexts.
+
+Online learning is sequential, so each stream trains a mixer of its own in one pass, and the mixers
+are averaged in slices on the executors. The result depends on the texts alone, not on their order
+or partitioning. The code lengths of the most frequent events, which would be hot join keys, are
+broadcast and looked up where the texts are; those of all others are found by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import Ragged, text_slices
-from adtally.llm.context_mixing import ContextMixer, Learner
-from adtally.llm.corpus import WorkTables, map_texts, text_bytes, with_fields
+from adtally.llm.arrays import Ragged, changes, offsets_of, text_slices
+from adtally.llm.context_mixing import ContextMixer, Events, Evidence, Learner
+from adtally.llm.corpus import WorkTables, map_texts, row_key, text_bytes, with_findings
+from adtally.llm.unigram import count_spectrum, least_frequent_count
+from adtally.operators.frames import spread
+from adtally.storage.scratch import materialize
+
+_STEP_BYTES = 1 << 20
+_STREAM_EVENTS = 1 << 18
+_TALLY_EVENTS = 1 << 21
+_SLICE = 1 << 10
+_LOOKED_UP = "n_bytes long, bits double, word array<long>, recent array<long>"
+
 
-_BLOCK_BYTES = 6 << 20
-_SLICE = 1 << 16
-_MAX_STREAMS = 1 << 14
+class LanguageModel(NamedTuple):
+    """A mixer, the table of each ``gram`` with its ``count``, and that of the frequent events."""
+
+    mixer: ContextMixer
+    counts: DataFrame
+    frequent: DataFrame
 
 
 def train_language_model(
-    docs: DataFrame, max_table_bits: int = 22, stream_bytes: int = 32 << 20
-) -> ContextMixer:
+    docs: DataFrame, *, stream_bytes: int = 32 << 20, frequent_events: int = 2_000_000
+) -> LanguageModel:
     """Learn from every text; a repeated row counts each time, and no rows give a blank model.
 
-    The hash table grows with the corpus up to ``2 ** max_table_bits`` slots of eight bytes, which
-    bounds what is collected and broadcast. A stream has about ``stream_bytes`` of text, or more if
-    there would be over 16,384 streams.
+    A stream stands for about ``stream_bytes`` of text, or less if its distinct events would not fit
+    a task. At most ``frequent_events`` code lengths are broadcast, which changes no score. The
+    model's tables last as long as the ``scratch_scope`` around the call.
     """
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("turn"), text_bytes().alias("data"))
-    n_bytes = texts.select(F.sum(F.length("data") + 1)).first()[0] or 0
-    table_bits = min(max(n_bytes.bit_length() + 2, 16), max_table_bits)
-    n_streams = min(n_bytes // stream_bytes + 1, _MAX_STREAMS)
-
-    streams = texts.repartitionById(n_streams, F.pmod("turn", F.lit(n_streams)).cast("int"))
-    learnt = streams.sortWithinPartitions("turn").mapInArrow(
-        partial(_learn_stream, table_bits), "start long, n_bytes long, values binary"
-    )
-    averaged = learnt.groupBy("start").applyInArrow(_average, "start long, values binary")
-    model = ContextMixer.blank(table_bits)
     with WorkTables(docs.sparkSession) as work:
+        texts = spread(docs.select(text_bytes().alias("data")))
+        tallies = texts.mapInArrow(_count_events, "word long, recent long, count long")
+        # Tasks have merged their own events, so summing before the shuffle would gain nothing.
+        by_event = tallies.repartition(*Events._fields).groupBy(*Events._fields)
+        total = F.sum("count").alias("count")
+        events = work.keep(by_event.agg(total))
+        grams = events.mapInArrow(_list_grams, "gram long, count long")
+        counts = WorkTables(docs.sparkSession).keep(grams.groupBy("gram").agg(total))
+
+        spectrum = count_spectrum(events)
+        n_streams = sum(count * n_events for count, n_events in spectrum) // stream_bytes + 1
+        slices = "start long, n_bytes long, values binary"
+        learnt = _map_streams(_learn_stream, events, counts, slices, n_streams)
+        averaged = learnt.groupBy("start").applyInArrow(_average, "start long, values binary")
+        mixer = ContextMixer.blank()
         for start, values in work.keep(averaged).collect():
-            model.parameters[start : start + _SLICE] = np.frombuffer(values, np.float32)
-    return model
+            mixer.parameters[start : start + _SLICE] = np.frombuffer(values, np.float32)
 
+        frequent = events.where(F.col("count") >= least_frequent_count(spectrum, frequent_events))
+        return LanguageModel(mixer, counts, materialize(frequent.drop("count")))
 
-def score_texts(docs: DataFrame, model: ContextMixer) -> DataFrame:
+
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``score``, the log10 probability of the text, and its ``bits_per_byte``.
 
     A text is read as its words with A-Z lower-cased and a space after each, and then a line feed
     for its end. A null or empty text is that end alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
+    return with_findings(docs, score_findings(docs, model))
+
+
+def score_findings(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each distinct ``row`` key with the columns that :func:`score_texts` adds."""
+    with WorkTables(docs.sparkSession) as work:
+        shared = _broadcast_code_lengths(work.keep(_code_lengths(model.frequent, model)))
+        looked_up = map_texts(partial(_look_up, shared), text_bytes(), _LOOKED_UP, _STEP_BYTES)
+        texts = spread(docs.select("doc_id", "text"))
+        rows = texts.select(row_key().alias("row"), looked_up.alias("it"))
+        rows = work.keep(rows.select("row", "it.*").dropDuplicates(["row"]))
+
+        rare = rows.select("row", F.inline(F.arrays_zip(*Events._fields)))
+        distinct = work.keep(rare.drop("row").repartition(*Events._fields).distinct())
+        rare = rare.join(work.keep(_code_lengths(distinct, model)), list(Events._fields))
+        terms = rows.select("row", "n_bytes", "bits").union(rare.select("row", F.lit(0), "bits"))
+        scores = terms.groupBy("row").agg(
+            (-F.sum("bits") * math.log10(2)).alias("score"),
+            (F.sum("bits") / F.sum("n_bytes")).alias("bits_per_byte"),
+        )
+        return WorkTables(docs.sparkSession).keep(scores)
 
-    def score(column: pa.Array) -> pa.Array:
-        texts = _normalise(column)
-        bits = ContextMixer(shared.value).bits(texts)
-        scores = [-bits * math.log10(2), bits / texts.lengths]
-        return pa.StructArray.from_arrays(scores, ["score", "bits_per_byte"])
 
-    scores = map_texts(score, text_bytes(), "score double, bits_per_byte double", _BLOCK_BYTES)
-    return with_fields(docs, scores)
+class _HashIndex(NamedTuple):
+    """Distinct hashes in order, with a directory by leading bits that spares a binary search."""
+
+    hashes: np.ndarray
+    directory: np.ndarray
+    shift: int
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> _HashIndex:
+        hashes = np.sort(np.append(hashes, np.uint64(2**64 - 1)))
+        hashes = hashes[changes(hashes)]
+        shift = 64 - len(hashes).bit_length()
+        sizes = np.bincount((hashes >> shift).view(np.int64))
+        return cls(hashes, offsets_of(sizes).astype(np.int32), shift)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each hash is, or else the next higher one. The highest possible is always there."""
+        places = self.directory.take((wanted >> self.shift).view(np.int64))
+        early = np.flatnonzero(self.hashes.take(places) < wanted)
+        while len(early):
+            places[early] += 1
+            early = early[self.hashes.take(places[early]) < wanted[early]]
+        return places
 
 
 def _normalise(texts: pa.Array) -> Ragged:
@@ -75,24 +136,84 @@ def _normalise(texts: pa.Array) -> Ragged:
     return Ragged.of_bytes([b" ".join([*each, b"\n"]) for each in words])
 
 
-def _learn_stream(table_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    learner, n_bytes = Learner(ContextMixer.blank(table_bits)), 0
+def _events(rows: pa.Table | pa.RecordBatch) -> Events:
+    return Events(*(rows[name].to_numpy() for name in Events._fields))
+
+
+def _tally(events: Events, repeats: np.ndarray | None = None) -> pa.RecordBatch:
+    hashes = events.hashes()
+    places = _HashIndex.of(hashes).places(hashes)
+    counts = np.bincount(places, repeats).astype(np.int64)
+    examples = np.empty(len(counts), np.int64)
+    examples[places] = np.arange(len(places))
+    return pa.record_batch(events.take(examples)._asdict() | {"count": counts})
+
+
+def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies = []
+
+    def merged() -> pa.RecordBatch:
+        *events, repeats = map(np.concatenate, zip(*(it.columns for it in tallies), strict=True))
+        tallies.clear()
+        return _tally(Events(*events), repeats)
+
     for batch in batches:
-        waiting = batch["data"]
-        while len(waiting):
-            # A block is predicted from the blocks before it, so the first ones must be small.
-            block = next(text_slices(waiting, min(n_bytes, _BLOCK_BYTES)))
-            texts = _normalise(waiting[block])
-            learner.learn(texts)
-            waiting, n_bytes = waiting[block.stop :], n_bytes + len(texts.values)
+        for rows in text_slices(batch["data"], 2 * _STEP_BYTES):
+            tallies.append(_tally(Events.of(_normalise(batch["data"][rows]))))
+            if sum(map(len, tallies)) > _TALLY_EVENTS:
+                tallies.append(merged())
+                if len(tallies[0]) > 0.7 * _TALLY_EVENTS:
+                    yield from pa.table(tallies.pop()).to_batches(1 << 16)
+    if tallies:
+        yield from pa.table(merged()).to_batches(1 << 16)
+
+
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for grams in _events(batch).grams():
+            yield pa.record_batch({"gram": grams, "count": batch["count"]})
+
+
+def _map_streams(
+    function: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    events: DataFrame,
+    counts: DataFrame,
+    returns: str,
+    least_streams: int = 1,
+) -> DataFrame:
+    """Call ``function`` with each stream's events, and the grams and counts of their contexts."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        contexts = np.sort(np.concatenate(_events(rows).grams()) >> 8)
+        contexts = contexts[changes(contexts)]
+        stream = pa.repeat(rows["stream"][0], len(contexts))
+        return pa.table({"stream": stream, "context": contexts})
+
+    def apply(rows: pa.Table, found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        return function(rows, found["gram"].to_numpy(), found["count"].to_numpy())
+
+    n_streams = max(events.count() // _STREAM_EVENTS + 1, least_streams)
+    history = F.xxhash64("word", F.shiftright("recent", 8))
+    streams = events.withColumn("stream", F.pmod(history, F.lit(n_streams))).groupBy("stream")
+    asked = streams.applyInArrow(ask, "stream long, context long")
+    found = asked.join(counts.withColumn("context", F.shiftright("gram", 8)), "context")
+    return streams.cogroup(found.drop("context").groupBy("stream")).applyInArrow(apply, returns)
+
+
+def _learn_stream(rows: pa.Table, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    events, learner = _events(rows), Learner(ContextMixer.blank())
+    turns = np.argsort(events.hashes())
+    repeats = rows["count"].to_numpy()[turns]
+    learner.learn(Evidence.of(events.take(turns), grams, counts, leave_out=True), repeats)
     parameters = learner.model.parameters
-    for start in range(0, len(parameters) if n_bytes else 0, _SLICE):
-        values = parameters[start : start + _SLICE].tobytes()
-        yield pa.record_batch({"start": [start], "n_bytes": [n_bytes], "values": [values]})
+    starts = np.arange(0, len(parameters), _SLICE)
+    values = [parameters[start : start + _SLICE].tobytes() for start in starts]
+    return pa.table({"start": starts, "n_bytes": [repeats.sum()] * len(starts), "values": values})
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One slice of all streams' parameters, weighted by the bytes that each stream has read."""
+    """One slice of all streams' mixers, weighted by the bytes that each stream stands for."""
     total, n_bytes = 0.0, 0
     for batch in batches:
         values = Ragged.of_bytes(batch["values"]).values.view(np.float32).reshape(len(batch), -1)
@@ -100,3 +221,39 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, n_bytes = batch["start"][:1], n_bytes + pc.sum(batch["n_bytes"]).as_py()
     mean = (total / n_bytes).astype(np.float32)
     yield pa.record_batch({"start": start, "values": [mean.tobytes()]})
+
+
+def _code_lengths(events: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the ``bits`` of each event, whether or not it occurred in training."""
+    parameters = model.mixer.parameters
+
+    def code(rows: pa.Table, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        some = _events(rows)
+        bits = ContextMixer(parameters).bits(Evidence.of(some, grams, counts))
+        return pa.table(some._asdict() | {"bits": bits})
+
+    return _map_streams(code, events, model.counts, "word long, recent long, bits double")
+
+
+def _broadcast_code_lengths(coded: DataFrame) -> Broadcast:
+    rows = coded.toArrow()
+    hashes = _events(rows).hashes()
+    index = _HashIndex.of(hashes)
+    bits = np.zeros(len(index.hashes))
+    bits[index.places(hashes)] = rows["bits"].to_numpy()
+    return coded.sparkSession.sparkContext.broadcast((*index, bits))
+
+
+def _look_up(frequent: Broadcast, column: pa.Array) -> pa.Array:
+    """Each text's length, the bits of its frequent events, and all its other events."""
+    *index, bits = frequent.value
+    index, texts = _HashIndex(*index), _normalise(column)
+    events = Events.of(texts)
+    hashes = events.hashes()
+    places = index.places(hashes)
+    known = index.hashes.take(places) == hashes
+    rare = np.flatnonzero(~known)
+    borders = np.searchsorted(rare, texts.offsets)
+    lists = [pa.ListArray.from_arrays(borders, values) for values in events.take(rare)]
+    fields = [texts.lengths, Ragged(bits.take(places) * known, texts.offsets).sums(), *lists]
+    return pa.StructArray.from_arrays(fields, ["n_bytes", "bits", *Events._fields])

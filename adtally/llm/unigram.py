@@ -35,13 +35,20 @@ def unigram_scores(
     token that occurs there c times adds log10((c + 0.5) / (N + 0.5 * (V + 1))) to the score, and is
     known if c > 0. At most ``frequent_words`` words of up to 32 bytes are broadcast.
     """
+    return with_findings(docs, unigram_findings(docs, training, frequent_words))
+
+
+def unigram_findings(
+    docs: DataFrame, training: DataFrame, frequent_words: int = 500_000
+) -> DataFrame:
+    """Each distinct ``row`` key with the columns that :func:`unigram_scores` adds."""
     with WorkTables(docs.sparkSession) as work:
         texts = spread(training.select(text_bytes().alias("data")))
         by_batch = texts.mapInArrow(_count_words, "word binary, count long")
         vocabulary = work.keep(by_batch.groupBy("word").agg(F.sum("count").alias("count")))
-        # Counts that add up to N have fewer than sqrt(2N) distinct values.
-        spectrum = sorted(vocabulary.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-        sums = _sum_over_words(docs, vocabulary, _least_count(spectrum, frequent_words), work)
+        spectrum = count_spectrum(vocabulary)
+        least_count = least_frequent_count(spectrum, frequent_words)
+        sums = _sum_over_words(docs, vocabulary, least_count, work)
 
         n_ends = training.count()
         n_tokens = n_ends + sum(count * n_words for count, n_words in spectrum)
@@ -55,7 +62,7 @@ def unigram_scores(
             F.lit(n_tokens).cast("long").alias("train_tokens"),
             (length * unknown + F.col("gain") + float(_gain(n_ends))).alias("base_score"),
         )
-        return with_findings(docs, materialize(scores))
+        return materialize(scores)
 
 
 def _gain(count: np.ndarray | int) -> np.ndarray:
@@ -63,8 +70,14 @@ def _gain(count: np.ndarray | int) -> np.ndarray:
     return np.log10(2 * count + 1)
 
 
-def _least_count(spectrum: list[tuple[int, int]], room: int) -> int:
-    """The lowest count that at most ``room`` words reach."""
+def count_spectrum(table: DataFrame) -> list[tuple[int, int]]:
+    """Each value of ``count``, from the highest, with the number of rows that have it."""
+    # Counts that add up to N have fewer than sqrt(2N) distinct values.
+    return sorted(table.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+
+
+def least_frequent_count(spectrum: list[tuple[int, int]], room: int) -> int:
+    """The lowest count that at most ``room`` rows reach."""
     for count, n_words in spectrum:
         room -= n_words
         if room < 0:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from adtally.llm.arrays import Ragged
-from adtally.llm.context_mixing import ContextMixer, Learner
+from adtally.llm.context_mixing import ContextMixer, Events, Evidence
 from adtally.llm.lm_scoring import score_texts, train_language_model
 from adtally.llm.unigram import unigram_scores
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -19,20 +19,25 @@ ENTROPY = 1.93
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(documents(spark, TRAINING), 20, stream_bytes=100_000)
+    return train_language_model(documents(spark, TRAINING), stream_bytes=100_000)
+
+
+def code_lengths(model, texts):
+    counts = (column.to_numpy() for column in model.counts.toArrow().columns)
+    return Ragged(model.mixer.bits(Evidence.of(Events.of(texts), *counts)), texts.offsets).sums()
 
 
 def test_probabilities_of_the_next_byte_add_up_to_one(model):
     for history in (b"", b"bace di", b"zz\0"):
         texts = [history, *(history + bytes([byte]) for byte in range(256))]
-        before, *after = model.bits(Ragged.of_bytes(texts))
+        before, *after = code_lengths(model, Ragged.of_bytes(texts))
         assert sum(2 ** (before - bits) for bits in after) == pytest.approx(1, abs=1e-4)
 
 
 def test_a_score_does_not_depend_on_neighbouring_texts(model):
     texts = [prose(n, n).encode() for n in range(30)]
-    alone = [model.bits(Ragged.of_bytes([text]))[0] for text in texts]
-    assert model.bits(Ragged.of_bytes(texts)) == pytest.approx(alone)
+    alone = [code_lengths(model, Ragged.of_bytes([text]))[0] for text in texts]
+    assert code_lengths(model, Ragged.of_bytes(texts)) == pytest.approx(alone)
 
 
 def test_unseen_prose_is_cheap_and_scrambled_prose_is_not(spark, model):
@@ -44,38 +49,72 @@ def test_unseen_prose_is_cheap_and_scrambled_prose_is_not(spark, model):
 
 
 def test_learnt_weights_waste_under_half_as_much_as_equal_ones(model):
-    unweighted = ContextMixer.blank(20)
-    unweighted.counts[:] = model.counts
+    unweighted = model._replace(mixer=ContextMixer.blank())
     text = Ragged.of_bytes([prose(2000, seed=8).encode()])
     least = ENTROPY * len(text.values)
-    assert model.bits(text) - least < (unweighted.bits(text) - least) / 2
-
-
-def test_bits_that_are_certain_take_no_slots_of_the_longer_contexts():
-    learner = Learner(ContextMixer.blank(20))
-    learner.learn(Ragged.of_bytes([b"ab" * 500]))
-    taken = np.count_nonzero(learner.model.counts)
-    # Each further byte of this one long word has a context that was never seen.
-    learner.learn(Ragged.of_bytes([b"ab" * 1000]))
-    assert np.count_nonzero(learner.model.counts) == taken
+    assert code_lengths(model, text) - least < (code_lengths(unweighted, text) - least) / 2
+
+
+def test_every_context_reads_its_own_counts_and_no_others(model):
+    def bits_in_context(data):
+        for i, byte in enumerate(data):
+            contexts = [(bytes(4) + data[:i])[-order:] for order in range(1, 5)]
+            for predictor, context in enumerate([*contexts, data[:i].rpartition(b" ")[2]]):
+                yield i, (predictor, context, f"{byte:08b}")
+
+    texts = [f"{text} \n".encode() for _, text in TRAINING]
+    grams = Counter(gram for text in texts for _, gram in bits_in_context(text))
+    counts = Counter()
+    for (predictor, context, bits), count in grams.items():
+        counts.update({(predictor, context, bits[: place + 1]): count for place in range(8)})
+
+    text = prose(100, seed=9).encode() + random.Random(0).randbytes(500)
+    expected = np.empty((5, 8, len(text)))
+    for i, (predictor, context, bits) in bits_in_context(text):
+        for place in range(8):
+            zeros, ones = (counts[predictor, context, bits[:place] + bit] + 0.1 for bit in "01")
+            expected[predictor, place, i] = math.log(ones / zeros)
+    table = (column.to_numpy() for column in model.counts.toArrow().columns)
+    evidence = Evidence.of(Events.of(Ragged.of_bytes([text])), *table)
+    assert model.counts.count() == len(grams)
+    assert np.allclose(evidence.inputs, expected, atol=1e-5)
+
+
+def test_many_words_with_one_ending_keep_their_contexts_apart():
+    words = Ragged.of_bytes([b"%dtion " % i for i in range(100_000)])
+    ends = Events.of(words).take(words.offsets[1:] - 1)
+    assert len(set(ends.grams()[-1])) == 100_000
+
+
+@pytest.mark.parametrize("n_frequent", [0, 2000])
+def test_scores_are_the_same_for_broadcast_and_joined_events(spark, model, n_frequent):
+    training = documents(spark, TRAINING)
+    narrow = train_language_model(training, stream_bytes=100_000, frequent_events=n_frequent)
+    assert n_frequent / 2 <= narrow.frequent.count() <= n_frequent
+    texts = [b" ".join([*(text or "").encode().lower().split(), b"\n"]) for _, text in ODD_ROWS]
+    scores = -math.log10(2) * code_lengths(model, Ragged.of_bytes(texts))
+    expected = [(doc_id, float(score)) for (doc_id, _), score in zip(ODD_ROWS, scores, strict=True)]
+    scored = score_texts(documents(spark, ODD_ROWS), narrow)
+    assert_same_rows(values(scored, "doc_id", "score"), expected)
 
 
 def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
     shuffled = documents(spark, TRAINING[::-1]).repartition(5)
-    again = train_language_model(shuffled, 20, stream_bytes=100_000)
-    assert np.allclose(again.parameters, model.parameters)
+    again = train_language_model(shuffled, stream_bytes=100_000)
+    assert np.allclose(again.mixer.parameters, model.mixer.parameters)
+    assert values(again.counts) == values(model.counts)
 
 
 def test_odd_rows_are_learnt_and_scored(spark):
     docs = documents(spark, ODD_ROWS)
-    scored = score_texts(docs, train_language_model(docs, 18)).collect()
+    scored = score_texts(docs, train_language_model(docs)).collect()
     assert len(scored) == len(ODD_ROWS) and all(-math.inf < row.score < 0 for row in scored)
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
     blank = train_language_model(documents(spark, []))
-    assert blank.bits(Ragged.of_bytes([b"abc"])) == pytest.approx(24)
+    assert code_lengths(blank, Ragged.of_bytes([b"abc"])) == pytest.approx(24)
 
 
 def test_unigram_scores_are_exact_for_broadcast_and_joined_words(spark):
