@@ -172,6 +172,10 @@ class Learner:
             now, repeats = np.split(repeats, [len(step.data)])
             self._correct(step, now.astype(np.float32))
 
+    def experience(self) -> np.ndarray:
+        """How much each parameter has been corrected: the norm of its slopes so far."""
+        return np.sqrt(np.append(self._weight_squares, self._refinement_squares) - 1)
+
     def _correct(self, evidence: Evidence, repeats: np.ndarray) -> None:
         prediction, bits = self.model.predict(evidence), _BITS.take(evidence.data, axis=1)
 

@@ -4,9 +4,12 @@ The contexts have no bound, so their counts stay a table, summed over all texts.
 dealt by hash into *streams*, and each stream is joined to the counts of just its own contexts.
 
 Online learning is sequential, so each stream trains a mixer of its own in one pass, and the mixers
-are averaged in slices on the executors. The result depends on the texts alone, not on their order
-or partitioning. The code lengths of the most frequent events, which would be hot join keys, are
-broadcast and looked up where the texts are; those of all others are found by a join.
+are averaged. A stream has a say in each parameter as far as it has met with it, so that what few
+streams learn about rare contexts is not diluted. The result depends on the texts alone, not on
+their order or partitioning.
+
+The code lengths of the most frequent events, which would be hot join keys, are broadcast and looked
+up where the texts are; those of all others are found by a join.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,6 @@ from adtally.storage.scratch import materialize
 _STEP_BYTES = 1 << 20
 _STREAM_EVENTS = 1 << 18
 _TALLY_EVENTS = 1 << 21
-_SLICE = 1 << 10
 _LOOKED_UP = "n_bytes long, bits double, word array<long>, recent array<long>"
 
 
@@ -66,12 +67,12 @@ def train_language_model(
 
         spectrum = count_spectrum(events)
         n_streams = sum(count * n_events for count, n_events in spectrum) // stream_bytes + 1
-        slices = "start long, n_bytes long, values binary"
-        learnt = _map_streams(_learn_stream, events, counts, slices, n_streams)
-        averaged = learnt.groupBy("start").applyInArrow(_average, "start long, values binary")
+        columns = "parameter long, value float, experience double"
+        learnt = _map_streams(_learn_stream, events, counts, columns, n_streams)
+        mean = F.sum(F.col("value") * F.col("experience")) / F.sum("experience")
+        averaged = work.keep(learnt.groupBy("parameter").agg(mean.alias("value"))).toArrow()
         mixer = ContextMixer.blank()
-        for start, values in work.keep(averaged).collect():
-            mixer.parameters[start : start + _SLICE] = np.frombuffer(values, np.float32)
+        mixer.parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
 
         frequent = events.where(F.col("count") >= least_frequent_count(spectrum, frequent_events))
         return LanguageModel(mixer, counts, materialize(frequent.drop("count")))
@@ -206,21 +207,10 @@ def _learn_stream(rows: pa.Table, grams: np.ndarray, counts: np.ndarray) -> pa.T
     turns = np.argsort(events.hashes())
     repeats = rows["count"].to_numpy()[turns]
     learner.learn(Evidence.of(events.take(turns), grams, counts, leave_out=True), repeats)
-    parameters = learner.model.parameters
-    starts = np.arange(0, len(parameters), _SLICE)
-    values = [parameters[start : start + _SLICE].tobytes() for start in starts]
-    return pa.table({"start": starts, "n_bytes": [repeats.sum()] * len(starts), "values": values})
-
-
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One slice of all streams' mixers, weighted by the bytes that each stream stands for."""
-    total, n_bytes = 0.0, 0
-    for batch in batches:
-        values = Ragged.of_bytes(batch["values"]).values.view(np.float32).reshape(len(batch), -1)
-        total += np.einsum("s,sp->p", batch["n_bytes"].to_numpy().astype(float), values)
-        start, n_bytes = batch["start"][:1], n_bytes + pc.sum(batch["n_bytes"]).as_py()
-    mean = (total / n_bytes).astype(np.float32)
-    yield pa.record_batch({"start": start, "values": [mean.tobytes()]})
+    experience = learner.experience()
+    met = np.flatnonzero(experience)
+    values = learner.model.parameters[met]
+    return pa.table({"parameter": met, "value": values, "experience": experience[met]})
 
 
 def _code_lengths(events: DataFrame, model: LanguageModel) -> DataFrame:
