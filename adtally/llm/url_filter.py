@@ -3,6 +3,9 @@
 The URLs that rules allow train one variable-order Markov model, and those that they block another.
 A URL's score is its log-likelihood under the second less that under the first, per character. A
 logistic curve, fitted on ruled URLs that the models have not seen, turns that into a probability.
+
+The n-grams have no bound, so their counts stay a table. The most frequent ones, which would be hot
+join keys, are broadcast; all others are found by a join.
 """
 
 from __future__ import annotations
@@ -13,12 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import Ragged, scramble, shifted, text_slices
-from adtally.llm.corpus import map_texts
+from adtally.llm.arrays import Ragged, shifted, text_slices
+from adtally.llm.corpus import WorkTables
+from adtally.llm.unigram import count_spectrum, least_frequent_count
+from adtally.storage.scratch import materialize
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,7 +32,7 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _END, _BEFORE, _ANY = 256, 257, 258
 _SMOOTHING = 4.0
 _CALIBRATION_FOLDS = 5
-_STEP_BYTES = 1 << 19
+_STEP_BYTES = 1 << 17
 
 
 class UrlRule(NamedTuple):
@@ -41,7 +47,7 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     max_order: int = 5,
-    table_bits: int = 21,
+    frequent_grams: int = 500_000,
     block_above: float = 0.5,
 ) -> DataFrame:
     """Add each ``url``'s host, path, ``rule``, ``log_ratio``, ``p_block`` and ``verdict``.
@@ -51,8 +57,8 @@ def filter_urls(
     path, as has one without ``://``. All ruled rows count, repeats included, and unless they hold
     both verdicts ``p_block`` is 0.5 throughout. Other columns are passed through.
 
-    Contexts have up to ``max_order`` bytes. Each model's counts are hashed into ``2 ** table_bits``
-    slots, which bounds what is collected and broadcast.
+    Contexts have up to ``max_order`` bytes. At most ``frequent_grams`` counts of contexts and
+    n-grams are broadcast, which changes no result.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL_PARTS, 1), _CAPITALS, _CAPITALS.lower())
@@ -63,17 +69,21 @@ def filter_urls(
     blocked = rule.verdict == "block"
     examples = parsed.select(data.alias("data"), blocked.alias("blocked")).dropna()
     unseen = F.pmod(F.xxhash64("data"), F.lit(_CALIBRATION_FOLDS)) == 0
-    counts = _count_grams(examples.where(~unseen), max_order, table_bits)
-    score = partial(_log_ratios, pages.sparkSession.sparkContext.broadcast(counts), max_order)
-    scored = examples.where(unseen).withColumn(
-        "log_ratio", map_texts(score, F.col("data"), "double", _STEP_BYTES)
-    )
-    slope, intercept = _calibrate(scored) if counts.any(axis=1).all() else (0.0, 0.0)
+    with WorkTables(pages.sparkSession) as work:
+        examples = examples.withColumn("unseen", unseen)
+        grams = work.keep(_count_grams(examples, max_order))
+        score = partial(_with_log_ratios, max_order=max_order, room=frequent_grams, work=work)
+        slope, intercept = 0.0, 0.0
+        if grams.select("blocked").distinct().count() == 2:
+            held_out = score(examples.where("unseen"), grams.where("NOT unseen"))
+            slope, intercept = _calibrate(held_out)
+        packed = parsed.withColumn("rule", rule.rule).select(F.struct("*").alias("page"), data)
+        scored = score(packed.toDF("page", "data"), grams)
 
     by_model = F.when(F.col("p_block") > block_above, "block").otherwise("allow")
     return (
-        parsed.withColumn("rule", rule.rule)
-        .withColumn("log_ratio", map_texts(score, data, "double", _STEP_BYTES))
+        scored.select(F.col("page").withField("log_ratio", F.col("log_ratio")).alias("page"))
+        .select("page.*")
         .withColumn("p_block", 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept))))
         .withColumn("verdict", F.coalesce(rule.verdict, by_model))
     )
@@ -92,51 +102,94 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 def _symbols(urls: pa.Array) -> Ragged:
     data = Ragged.of_bytes(urls)
-    symbols = np.insert(data.values.astype(np.uint64), data.offsets[1:], _END)
+    symbols = np.insert(data.values.astype(np.uint16), data.offsets[1:], _END)
     return Ragged(symbols, data.offsets + np.arange(len(data.offsets)))
 
 
-def _slots(symbols: Ragged, max_order: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From order 0 up: the slots of each context, and of the context with its symbol."""
+def _grams(symbols: Ragged, max_order: int) -> pa.DictionaryArray:
+    """From order 0 up: each symbol's context alone, and then each context with its symbol."""
     places = np.arange(len(symbols.values)) - symbols.row_starts()
-    contexts, shift = np.zeros_like(symbols.values), np.uint64(65 - size.bit_length())
+    context, grams = [], []
     for order in range(1, max_order + 2):
-        alone, followed = scramble(~(contexts + _ANY)), scramble(~(contexts + symbols.values))
-        yield (alone >> shift).view(np.int64), (followed >> shift).view(np.int64)
-        earlier = np.where(places >= order, shifted(symbols.values, order), _BEFORE)
-        contexts = scramble(contexts + earlier + 1)
+        for last in (np.full_like(symbols.values, _ANY), symbols.values):
+            spelt = np.stack([*context, last], axis=1).ravel()
+            grams.append(Ragged(spelt, order * np.arange(len(last) + 1)).to_binary())
+        context.append(np.where(places >= order, shifted(symbols.values, order), _BEFORE))
+    return pa.concat_arrays(grams).dictionary_encode()
 
 
-def _count_grams(examples: DataFrame, max_order: int, table_bits: int) -> np.ndarray:
-    """The hashed counts of allowed URLs in row 0, and of blocked ones in row 1."""
-    size = 1 << table_bits
+def _count_grams(examples: DataFrame, max_order: int) -> DataFrame:
+    """How often each ``gram`` occurs, by whether its URL is ``blocked`` and is ``unseen``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * size, np.int64)
         for batch in batches:
+            classes = 2 * np.asarray(batch["blocked"]) + np.asarray(batch["unseen"])
             for rows in text_slices(batch["data"], _STEP_BYTES):
                 symbols = _symbols(batch["data"][rows])
-                table = np.repeat(size * np.asarray(batch["blocked"][rows]), symbols.lengths)
-                for alone, followed in _slots(symbols, max_order, size):
-                    np.add.at(totals, np.append(table + alone, table + followed), 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "n": totals[cells]})
+                grams = _grams(symbols, max_order)
+                which = grams.indices.to_numpy().reshape(-1, len(symbols.values))
+                totals = np.bincount((4 * which + classes[rows].repeat(symbols.lengths)).ravel())
+                cells = np.flatnonzero(totals)
+                keys = [grams.dictionary.take(cells // 4), cells & 2 > 0, cells & 1 > 0]
+                yield pa.record_batch([*keys, totals[cells]], ["gram", "blocked", "unseen", "n"])
 
-    summed = examples.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
-    counts = np.zeros(2 * size, np.float32)
-    counts[summed[0].to_numpy()] = summed[1].to_numpy()
-    return counts.reshape(2, size)
+    counted = examples.mapInArrow(count, "gram binary, blocked boolean, unseen boolean, n long")
+    return counted.groupBy("gram", "blocked", "unseen").agg(F.sum("n").alias("n"))
 
 
-def _log_ratios(counts: Broadcast, max_order: int, urls: pa.Array) -> pa.Array:
+def _with_log_ratios(
+    urls: DataFrame, grams: DataFrame, max_order: int, room: int, work: WorkTables
+) -> DataFrame:
+    """Add the ``log_ratio`` of each URL in ``data`` under the models that ``grams`` make up."""
+    n_blocked = F.sum(F.col("n") * F.col("blocked").cast("long")).alias("n_blocked")
+    counts = work.keep(grams.groupBy("gram").agg(F.sum("n").alias("count"), n_blocked))
+    least_count = least_frequent_count(count_spectrum(counts), room)
+    frequent = F.col("count") >= least_count
+    shared = urls.sparkSession.sparkContext.broadcast(counts.where(frequent).toArrow())
+
+    keyed = urls.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    rare = counts.where(~frequent)
+    asking = keyed.select("digest", "data").where(F.lit(not rare.isEmpty())).distinct()
+    asked = asking.mapInArrow(partial(_ask, shared, max_order), "digest binary, gram binary")
+    found = asked.join(rare, "gram").groupBy("digest")
+    found = materialize(found.agg(F.collect_list(F.struct(*counts.columns)).alias("rare")))
+
+    def score(data: pa.Array, joined: pa.Array) -> pa.Array:
+        steps = text_slices(data, _STEP_BYTES)
+        return pa.concat_arrays([_log_ratios(shared, max_order, data[i], joined[i]) for i in steps])
+
+    log_ratio = F.arrow_udf(score, "double").asNondeterministic()("data", "rare")
+    return keyed.join(found, "digest", "left").select(*urls.columns, log_ratio.alias("log_ratio"))
+
+
+def _ask(
+    frequent: Broadcast, max_order: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The distinct grams of each URL that were not broadcast."""
+    for batch in batches:
+        for rows in text_slices(batch["data"], _STEP_BYTES):
+            symbols = _symbols(batch["data"][rows])
+            grams = _grams(symbols, max_order)
+            known = np.asarray(pc.is_in(grams.dictionary, frequent.value["gram"]))
+            which = grams.indices.to_numpy()
+            missing = np.flatnonzero(~known[which])
+            owners = symbols.row_of(missing % len(symbols.values))
+            owners, which = np.divmod(np.unique(owners * len(known) + which[missing]), len(known))
+            digests = batch["digest"][rows].take(owners)
+            yield pa.record_batch({"digest": digests, "gram": grams.dictionary.take(which)})
+
+
+def _log_ratios(frequent: Broadcast, max_order: int, urls: pa.Array, rare: pa.Array) -> pa.Array:
     """Each order's estimate is smoothed towards that of the order below. A context that was never
     seen changes nothing, so every symbol is predicted by the longest contexts with evidence."""
-    symbols, tables = _symbols(urls), counts.value
-    probabilities, seen = 1 / (_END + 1), np.inf
-    for alone, followed in _slots(symbols, max_order, tables.shape[1]):
-        # Shared slots can only inflate counts, and no string is more frequent than its parts.
-        seen = np.minimum(seen, tables[:, alone], dtype=float)
-        hits = np.minimum(seen, tables[:, followed])
+    joined = pa.Table.from_arrays(rare.flatten().flatten(), schema=frequent.value.schema)
+    counts, symbols = pa.concat_tables([frequent.value, joined]), _symbols(urls)
+    grams = _grams(symbols, max_order)
+    counts = counts.drop_columns("gram").take(pc.index_in(grams.dictionary, counts["gram"]))
+    n_all, n_blocked = (column.fill_null(0).to_numpy() for column in counts.columns)
+    tables, probabilities = np.stack([n_all - n_blocked, n_blocked]), 1 / (_END + 1)
+    for alone, followed in grams.indices.to_numpy().reshape(max_order + 1, 2, -1):
+        seen, hits = tables[:, alone], tables[:, followed]
         probabilities = (hits + _SMOOTHING * probabilities) / (seen + _SMOOTHING)
     allowed, blocked = np.log(probabilities)
     return pa.array(Ragged(blocked - allowed, symbols.offsets).sums() / symbols.lengths)

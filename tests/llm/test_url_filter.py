@@ -3,7 +3,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from adtally.llm.jobs import URL_RULES
 from adtally.llm.url_filter import UrlRule, filter_urls
@@ -40,23 +39,22 @@ def test_parts_and_longest_rule(spark):
     assert {row.verdict for row in judged} == {"allow", "block"}
 
 
-def test_urls_without_a_rule_follow_the_ruled_ones(spark):
+@pytest.mark.parametrize("options", [{}, {"frequent_grams": 100}, {"frequent_grams": 0}])
+def test_urls_without_a_rule_follow_the_ruled_ones(spark, options):
     wholesome, seedy = "science garden recipes history music", "casino jackpot pills bonus poker"
     ruled = made_up_urls("good.example", wholesome, 400) + made_up_urls("bad.example", seedy, 150)
     unruled = made_up_urls("a.example", wholesome, 50) + made_up_urls("b.example", seedy, 50)
     frame = pages(spark, ruled + unruled)
-    judged = filter_urls(frame, RULES, max_order=3, table_bits=22).where("rule is null")
+    judged = filter_urls(frame, RULES, max_order=3, **options).where("rule is null")
     verdicts = set(values(judged, "host", "verdict"))
     assert verdicts == {("a.example", "allow"), ("b.example", "block")}
 
-    learnt = [row.url for row in frame.where(F.pmod(F.xxhash64("url"), F.lit(5)) > 0).collect()]
-
     def steps(url):
         padded = f"^^^{url}$"
         return [[(padded[i - k : i], padded[i]) for k in range(4)] for i in range(3, len(padded))]
 
     def log_likelihood(url, host):
-        grams = Counter(g for u in learnt if host in u for step in steps(u) for g in step)
+        grams = Counter(g for u in ruled if host in u for step in steps(u) for g in step)
         contexts = Counter(context for context, _ in grams.elements())
         total = 0
         for step in steps(url):
