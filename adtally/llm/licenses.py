@@ -29,9 +29,11 @@ def scan_licenses(
     """Add the best-matching ``license``, its ``dice`` coefficient, and all ``licenses`` found.
 
     ``templates`` are pairs of licence and wording, by default the standard ones. They are compared
-    with each whole text, paragraph and sentence, regardless of case, punctuation and the spelling
-    of "licence". A passage counts for its closest template only, and ties go to the first licence
-    by name. A text without a match, such as a null or empty one, has null, null and an empty list.
+    with each whole text, paragraph and sentence, and with each run of neighbouring lines or
+    sentences that is not too long for any template, regardless of case, punctuation and the
+    spelling of "licence". A passage counts for its closest template only, of overlapping runs only
+    the closest counts, and ties go to the first licence by name. A text without a match, such as a
+    null or empty one, has null, null and an empty list.
     """
     pairs = standard_templates() if templates is None else templates
     wordings = local_frame(docs.sparkSession, pairs, "license string, text string")
@@ -42,31 +44,102 @@ def scan_licenses(
     size = F.size("template")
     sizes = F.sequence(F.ceil(size * ratio).cast("int"), F.floor(size / ratio).cast("int"))
     by_size = prepared.where(size > 0).withColumn("size", F.explode(sizes))
-    passages = _passages(docs, [row[0] for row in vocabulary.collect()], ratio)
+    known = [row[0] for row in vocabulary.collect()]
+    longest = wordings.select(F.max(F.size(_words(F.col("text"))))).first()[0] or 0
+    runs = _runs(docs, known, ratio, int(longest / ratio) + 1)
+    passages = _blocks(docs, known, ratio).unionByName(runs, allowMissingColumns=True)
     dice = 2 * F.size(F.array_intersect("template", "known")) / (F.col("size") + size)
     matches = passages.join(F.broadcast(by_size), "size").withColumn("dice", dice)
 
-    closest = F.min(F.struct(-F.col("dice"), "license", "dice")).alias("match")
-    by_passage = matches.where(F.col("dice") >= threshold).groupBy("row", "size", "known")
+    passage = ["first", "last", "size", "known"]
+    closest = F.min(F.struct((-F.col("dice")).alias("rank"), "license", "first", "last", "dice"))
+    by_passage = matches.where(F.col("dice") >= threshold).groupBy("row", *passage)
     findings = (
-        by_passage.agg(closest)
+        by_passage.agg(closest.alias("match"))
         .groupBy("row")
-        .agg(
-            F.min("match")["license"].alias("license"),
-            F.min("match")["dice"].alias("dice"),
-            F.sort_array(F.collect_set("match.license")).alias("licenses"),
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
+        .select(
+            "row",
+            F.col("matches")[0]["license"].alias("license"),
+            F.col("matches")[0]["dice"].alias("dice"),
+            F.sort_array(F.array_distinct(_apart(F.col("matches"))["license"])).alias("licenses"),
         )
     )
     return with_findings(docs, findings).withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
-def _passages(docs: DataFrame, vocabulary: Sequence[int], ratio: float) -> DataFrame:
-    """Each passage that could match, with its ``size`` and its bigrams ``known`` from templates."""
+def _apart(matches: Column) -> Column:
+    """Drop the matches that overlap a better one: part of a notice can resemble another licence."""
+
+    def add(kept: Column, match: Column) -> Column:
+        overlaps = F.exists(kept, lambda it: (it.first <= match.last) & (match.first <= it.last))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(match)))
+
+    return F.aggregate(matches, F.slice(matches, 1, 0), add)
+
+
+def _blocks(docs: DataFrame, vocabulary: Sequence[int], ratio: float) -> DataFrame:
+    """Each whole text and paragraph that could match."""
     text = F.col("text").cast("string")
-    blocks = F.array_union(F.array(text), F.split(text, _BLANK_LINE))
-    passage = F.explode(F.concat(blocks, F.split(text, _SENTENCE_END)))
+    block = F.explode(F.array_union(F.array(text), F.split(text, _BLANK_LINE)))
+    blocks = docs.select(row_key().alias("row"), "text").select("row", block.alias("block"))
+    return blocks.select("row", _candidate(_bigrams(F.col("block")), vocabulary, ratio))
+
+
+def _runs(docs: DataFrame, vocabulary: Sequence[int], ratio: float, max_words: int) -> DataFrame:
+    """Each run that could match, from the ``first`` to the ``last`` piece of a line or sentence."""
+
+    def measure(pieces: Column) -> Column:
+        def piece(words: Column, i: Column) -> Column:
+            # One bigram ends at each word; the first is the bridge from the piece before.
+            before = F.try_element_at(F.get(pieces, i - 1), F.lit(-1))
+            bigrams = F.transform(
+                words, lambda word, j: F.xxhash64(F.coalesce(F.get(words, j - 1), before), word)
+            )
+            return once(bigrams, with_known)
+
+        return F.transform(pieces, piece)
+
+    def with_known(bigrams: Column) -> Column:
+        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
+        return F.struct(bigrams.alias("bigrams"), known.alias("known"))
+
+    def totals(*values: Column) -> Column:
+        return F.struct(*map(lambda it, name: it.alias(name), values, ["pieces", "words", "known"]))
+
+    def extend(run: Column, piece: Column) -> Column:
+        words = run.words + F.size(piece.bigrams)
+        fits = ((run.pieces == 0) | (words <= max_words)).cast("int")
+        return totals(run.pieces + fits, words, run.known + fits * F.size(piece.known))
+
+    def longest_runs(pieces: Column) -> Column:
+        def longest(piece: Column, i: Column) -> Column:
+            def if_promising(run: Column) -> Column:
+                least_size = F.size(F.array_distinct(piece.bigrams)) - 1
+                members = F.slice(pieces, i + 1, run.pieces)["bigrams"].alias("pieces")
+                return F.when(run.known >= least_size * ratio, F.struct(i.alias("first"), members))
+
+            # A piece that brings no known bigram only makes the run behind it a worse match.
+            following = F.get(pieces, i + 1)
+            opens = (F.size(piece.known) > 0) | (F.get(following.known, 0) == following.bigrams[0])
+            ahead, nothing = F.slice(pieces, i + 1, max_words), totals(*[F.lit(0)] * 3)
+            return F.when(opens, F.aggregate(ahead, nothing, extend, if_promising))
+
+        return F.array_compact(F.transform(pieces, longest))
+
+    words = F.transform(F.split(F.col("text").cast("string"), _SENTENCE_END), _words)
+    pieces = once(F.filter(words, lambda it: F.size(it) > 0), measure)
     keyed = docs.select(row_key().alias("row"), "text")
-    passages = keyed.select("row", passage.alias("passage"))
+    starts = keyed.select("row", F.inline(once(pieces, longest_runs)))
+    runs = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.size("pieces"))))
+    bridged = F.flatten(F.slice("pieces", 1, F.col("length")))
+    bigrams = F.array_distinct(F.filter(bridged, lambda _, i: i > 0))
+    last = (F.col("first") + F.col("length") - 1).alias("last")
+    return runs.select("row", "first", last, _candidate(bigrams, vocabulary, ratio))
+
+
+def _candidate(bigrams: Column, vocabulary: Sequence[int], ratio: float) -> Column:
+    """A row with a passage's ``size`` and its bigrams ``known`` from templates, if it can match."""
 
     def candidate(bigrams: Column) -> Column:
         known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
@@ -76,15 +149,19 @@ def _passages(docs: DataFrame, vocabulary: Sequence[int], ratio: float) -> DataF
         )
 
     # A generator in place of a filter, under which Spark would compute the bigrams twice.
-    return passages.select("row", F.inline(once(_bigrams(F.col("passage")), candidate)))
+    return F.inline(once(bigrams, candidate))
+
+
+def _words(text: Column) -> Column:
+    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring normalised words, as 64-bit hashes."""
-    lowered = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
     def pairs(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         return F.array_distinct(F.transform(following, lambda word, i: F.xxhash64(words[i], word)))
 
-    return once(F.regexp_extract_all(lowered, F.lit(_WORD), 0), pairs)
+    return once(_words(text), pairs)

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 from adtally.llm.license_templates import standard_templates
@@ -38,6 +39,15 @@ def test_notices_are_recognised_inside_other_text(spark):
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan)
 
 
+def test_notices_that_span_lines_or_sentences_are_found_without_blank_lines(spark):
+    longest = dict(sorted(standard_templates(), key=lambda template: len(template[1])))
+    notices = [([name], textwrap.fill(longest[name], n)) for name in longest for n in (15, 60, 999)]
+    notices.append((["MIT", "Proprietary"], f"All rights\nreserved.\n{longest['MIT']}"))
+    rows = [(i, f"{prose(90, i)}\n{text}\n{prose(90, 0)}") for i, (_, text) in enumerate(notices)]
+    found = values(scan_licenses(documents(spark, rows)), "doc_id", "licenses", "dice")
+    assert_same_rows(found, [(i, names, 1.0) for i, (names, _) in enumerate(notices)])
+
+
 def test_pruning_loses_no_match(spark):
     rng = random.Random(0)
     wordings = [" ".join(rng.choices("abcde", k=rng.randint(1, 12))) for _ in range(20)]
