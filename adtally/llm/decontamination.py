@@ -4,6 +4,10 @@ Both sides are turned into templates, whose windows are joined by hash. A bitmap
 spares the join nearly all windows of the corpus. The windows that place an item at one spot of a
 document form an *occurrence*, which counts only if it fills the item's slots consistently: where
 the item repeats a value the document repeats one too, and different names stay different.
+
+A window that is two thirds placeholders fits many a table of figures. With other values in it, it
+counts only in an occurrence that a *firm* window anchors, one of plainer or of unchanged words, or
+that spans the whole item and so all its plain words. An item without any is only found unchanged.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from adtally.operators.frames import spread
 from adtally.storage.scratch import Scratch, materialize
 
 _WINDOWS = """row struct<id long, hash long>, n_tokens long, position long, window long,
-    words array<long>, kinds array<byte>"""
+    n_slots int, words array<long>, kinds array<byte>"""
 _SHORTEST_ITEM = 4
 _MAX_BITMAP_BITS = 28
 _STEP_BYTES = 1 << 20
@@ -79,7 +83,7 @@ def _leaks(
         may_match = _bitmap(wanted, sum(counts.values()))
         candidates = _windows(spread(docs.select("doc_id", "text")), sorted(counts), may_match)
 
-        occurrences = _occurrences(candidates, wanted)
+        occurrences = _occurrences(scratch.keep(candidates), wanted)
         consistent = occurrences.where(F.col("consistency") >= min_consistency)
         matched = F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long")
         leaks = consistent.groupBy("row", "item", "n_tokens").agg(
@@ -100,10 +104,10 @@ def _windows(
     """The template windows of each text, with their words and the kinds of those."""
 
     def cut(rows: pa.Array, tokens: Tokens, width: int) -> pa.RecordBatch:
-        starts, hashes = tokens.windows(width)
+        starts, hashes, n_slots = tokens.windows(width)
         if may_match:
             passed = may_match(hashes)
-            starts, hashes = starts[passed], hashes[passed]
+            starts, hashes, n_slots = starts[passed], hashes[passed], n_slots[passed]
         owners = tokens.words.row_of(starts)
         members = (starts[:, None] + np.arange(width)).ravel()
         borders = np.arange(0, len(members) + 1, width)
@@ -114,6 +118,7 @@ def _windows(
                 "n_tokens": tokens.words.lengths[owners],
                 "position": starts - tokens.words.offsets[owners],
                 "window": hashes.view(np.int64),
+                "n_slots": n_slots,
                 "words": pa.ListArray.from_arrays(borders, words[members]),
                 "kinds": pa.ListArray.from_arrays(borders, tokens.kinds[members]),
             }
@@ -151,18 +156,25 @@ def _bitmap(wanted: DataFrame, n_windows: int) -> Callable[[np.ndarray], np.ndar
 
 def _occurrences(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per document, item and alignment: the matched ``places`` and the slots' consistency."""
-    doc, item = candidates.alias("doc"), wanted.alias("item")
-    hits = doc.join(item, "window").select(
-        "doc.row",
-        F.col("item.row").alias("item"),
-        "item.n_tokens",
-        "item.position",
-        (F.col("doc.position") - F.col("item.position")).alias("shift"),
-        F.col("item.kinds").alias("kind"),
-        F.col("item.words").alias("value"),
-        F.col("doc.words").alias("filling"),
+    bare = F.col("n_slots") == F.size("words")
+    doc = candidates.select(
+        "row", "window", F.col("position").alias("spot"), F.col("words").alias("filling")
+    )
+    item = wanted.withColumn("bare", bare).withColumnsRenamed(
+        {"row": "item", "kinds": "kind", "words": "value"}
     )
-    aligned = hits.repartition("row").select(
+    shift = F.col("spot") - F.col("position")
+    worded = doc.join(item.where("NOT bare"), "window").withColumn("shift", shift)
+    # Windows of placeholders alone share a few hashes, so they are only tried at known alignments.
+    expected = worded.select("row", "item", "shift").distinct().join(item.where("bare"), "item")
+    expected = expected.withColumn("spot", F.col("position") + F.col("shift"))
+    hits = worded.unionByName(expected.join(doc, ["row", "spot", "window"]))
+
+    firm = (3 * F.col("n_slots") < 2 * F.size("value")) | (F.col("value") == F.col("filling"))
+    # Firm windows are also judged alone, so that stray figures beside them cannot hide a leak.
+    extents = F.when(firm, F.lit([False, True])).otherwise(F.lit([True]))
+    hits = hits.repartition("row").select("*", firm.alias("firm"), F.explode(extents).alias("wide"))
+    aligned = hits.select(
         "*", F.posexplode(F.arrays_zip("kind", "value", "filling")).alias("step", "slot")
     )
     slot = F.col("slot")
@@ -174,8 +186,10 @@ def _occurrences(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
     fillings = distinct(is_slot, slot)
     split_values = fillings - distinct(is_slot, slot.value)
     merged_names = distinct(is_name, slot) - distinct(is_name, slot.filling)
-    return aligned.groupBy("row", "item", "n_tokens", "shift").agg(
+    occurrences = aligned.groupBy("row", "item", "n_tokens", "shift", "wide").agg(
         F.collect_set(F.col("position") + F.col("step")).alias("places"),
         (1 - (split_values + merged_names) / F.greatest(fillings, F.lit(1))).alias("consistency"),
         F.bool_or(slot.value != slot.filling).alias("changed"),
+        F.bool_or("firm").alias("anchored"),
     )
+    return occurrences.where(F.col("anchored") | (F.size("places") == F.col("n_tokens")))

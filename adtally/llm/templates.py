@@ -54,26 +54,30 @@ class Tokens(NamedTuple):
         which = coded.indices.to_numpy()
         return cls(Ragged(scramble(hashes)[which], offsets), kinds.astype(np.int8)[which])
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of each template window of ``width`` tokens within one text.
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, hash and number of placeholders of each window of ``width`` tokens in a text.
 
         A window with names comes twice, the second time with the names as plain words, which is
-        how it reads in a copy that lost its capitals. A window of little but placeholders would
-        match any table of figures, and is taken literally instead.
+        how it reads in a copy that lost its capitals. One that even then has nothing but
+        placeholders also comes literally.
         """
         words = self.words.values
-        literal = SpanHashes(words).windows(width)
 
-        def hashes(slots: np.ndarray) -> np.ndarray:
+        def reading(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             template = SpanHashes(np.where(slots, self.kinds.view(np.uint8), words)).windows(width)
             before = offsets_of(slots)
-            return np.where(3 * (before[width:] - before[:-width]) < 2 * width, template, literal)
-
-        named = hashes(self.kinds != WORD)
-        caseless = hashes((self.kinds != WORD) & (self.kinds != NAME))
-        whole = self.words.room()[: len(literal)] >= width
-        first, second = np.flatnonzero(whole), np.flatnonzero(whole & (caseless != named))
-        return np.append(first, second), np.append(named[first], caseless[second])
+            return template, (before[width:] - before[:-width]).astype(np.int32)
+
+        named = reading(self.kinds != WORD)
+        caseless = reading((self.kinds != WORD) & (self.kinds != NAME))
+        literal = reading(np.zeros(len(words), bool))
+        whole = self.words.room()[: len(named[0])] >= width
+        readings = [(named, True), (caseless, caseless[1] < named[1])]
+        parts = []
+        for (hashes, n_slots), needed in [*readings, (literal, caseless[1] == width)]:
+            starts = np.flatnonzero(whole & needed)
+            parts.append((starts, hashes[starts], n_slots[starts]))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _is_digit(data: np.ndarray) -> np.ndarray:

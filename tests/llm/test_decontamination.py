@@ -23,6 +23,7 @@ ITEMS = [
     (3, "Add 11 + 12 + 13 + 14 + 15 + 16 + 17 + 18 + 19"),
     (4, "One"),
     (5, None),
+    (6, f"What is the mean of {list(range(20))}?"),
     (None, "春眠不觉晓处处闻啼鸟夜来风雨声"),
 ]
 CASES = {
@@ -33,12 +34,15 @@ CASES = {
     "a word added": (QUESTION.format(**CHANGED).replace("alone", "all alone"), 1, True),
     "short item": ("“Which river flows through Cairo?”", 2, True),
     "figures as they stand": (ITEMS[3][1], 3, False),
+    "other figures": ("Add 21 + 22 + 23 + 24 + 25 + 26 + 27 + 28 + 29", 3, True),
+    "a long list of other figures": (f"What is the mean of {list(range(50, 70))}?", 6, True),
     "without spaces": (f"诗云{ITEMS[-1][1]}。", None, False),
 }
 CLEAN = {
     "slots filled at random": QUESTION.format(**CHANGED | dict(c="Eve", d="Bo", m=7)),
     "two people made one": QUESTION.format(**CHANGED | dict(b="Zoë", d="Zoë")),
-    "other figures": "Add 21 + 22 + 23 + 24 + 25 + 26 + 27 + 28 + 29",
+    "a table of figures": "21 22 23 24 25 26 27 28 29 30 31 32 33 34 35",
+    "figures behind another word": "Count 21 + 22 + 23 + 24 + 25 + 26 + 27 + 28 + 29",
     "a stock phrase": "how many days does she walk in all",
 }
 
