@@ -81,13 +81,18 @@ class DayTable:
         writer = self._clustered(rows).write.mode("append")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the content of whichever partitions they belong in."""
-        self.replace(None, rows)
+        self.replace(None, rows, clustered)
 
-    def replace(self, partitions: set[str] | None, rows: DataFrame) -> None:
-        """Make ``rows``, which may be a query over this table, the content of ``partitions``."""
-        self._swap_in(partitions, rows)
+    def replace(
+        self, partitions: set[str] | None, rows: DataFrame, clustered: bool = False
+    ) -> None:
+        """Make ``rows``, which may be a query over this table, the content of ``partitions``.
+
+        Rows that are ``clustered``, so that each task holds few partitions, are not shuffled.
+        """
+        self._swap_in(partitions, rows, clustered=clustered)
 
     def recover(self) -> None:
         """Finish a replacement that was stopped midway."""
@@ -104,6 +109,7 @@ class DayTable:
         partitions: set[str] | None,
         rows: DataFrame,
         inspect: Callable[[DataFrame], None] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Write the rows once, to a staging folder, and then move its partitions into place.
 
@@ -112,7 +118,8 @@ class DayTable:
         self.check_published()
         staging = Scratch(self.spark, parent=f"{self.path}/_meta/staging")
         try:
-            self._clustered(rows).write.partitionBy(*self.partition_by).parquet(staging.path)
+            laid_out = conform(rows, self.schema) if clustered else self._clustered(rows)
+            laid_out.write.partitionBy(*self.partition_by).parquet(staging.path)
             filled = self._partitions_under(staging)
             # These are the names that Spark gave, so this also guards the rule of partition_name.
             if partitions is not None and (outside := filled - partitions):

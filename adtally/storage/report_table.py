@@ -46,8 +46,11 @@ class ReportTable(DayTable):
         self._note_strays(rows)
         super().append(rows)
 
-    def replace(self, partitions: set[str] | None, rows: DataFrame) -> None:
-        self._swap_in(partitions, rows, self._note_strays if self._keys_span_days else None)
+    def replace(
+        self, partitions: set[str] | None, rows: DataFrame, clustered: bool = False
+    ) -> None:
+        inspect = self._note_strays if self._keys_span_days else None
+        self._swap_in(partitions, rows, inspect, clustered)
 
     def upsert(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
         """Merge a batch into the table and return the partitions that were rewritten.

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from adtally.functions.dates import day_of
 from adtally.functions.identifiers import is_zero_id
+from adtally.operators.sharing import reduce_by_key
 from adtally.reports import IMPRESSIONS
+from adtally.storage.day_table import DayTable
 from adtally.streaming.changelog import Changelog
 
 _HOUR = ["appKey", "ad_unit", "placement", "hour_start"]
@@ -20,27 +24,44 @@ _COUNTS = (
 class HourlyPlacements:
     """Ads per placement and hour of showing, each counted once however often it is delivered.
 
-    An impression may come again weeks later, so every key is remembered in Spark's keyed state,
-    without a watermark. A batch looks up only its own keys and hours. Use the RocksDB state store,
-    which holds the rest on disk.
+    An impression may come again weeks later, so every key is remembered. The keys lie in a table,
+    by day of showing and the batch that first brought them, and not in executor memory. A batch
+    reads only its own days and writes only its new keys. ``path`` belongs to one checkpoint.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.counts = Changelog(spark, f"{path}/counts", _COUNTS, _HOUR)
+        keys = StructType([IMPRESSIONS.schema[name] for name in IMPRESSIONS.key])
+        schema = keys.add("date", "date").add("batch_id", "long")
+        self._seen = DayTable(spark, f"{path}/seen", schema, ["date", "batch_id"])
 
     def writer(self, impressions: DataFrame) -> DataStreamWriter:
-        counts = (
-            impressions.where(F.col("event_timestamp").isNotNull())
-            .select(*IMPRESSIONS.key)
-            .dropDuplicates()
+        ads = impressions.where(F.col("event_timestamp").isNotNull()).select(*IMPRESSIONS.key)
+        return ads.writeStream.foreachBatch(self._advance)
+
+    def result(self) -> DataFrame:
+        return self.counts.latest()
+
+    def _advance(self, ads: DataFrame, batch_id: int) -> None:
+        seen, shown_on, batch = self._seen, day_of("event_timestamp"), F.col("batch_id")
+        seen.recover()
+        days = {seen.partition_name(day) for day in ads.select(shown_on).distinct().collect()}
+        earlier = seen.read(days).where(batch < batch_id).drop("date")
+        both = earlier.unionByName(ads.withColumn("batch_id", F.lit(batch_id)))
+        firsts = reduce_by_key(both, IMPRESSIONS, _first_arrivals, ["event_timestamp"])
+        seen.overwrite(firsts.where(batch == batch_id).withColumn("date", shown_on), clustered=True)
+        hours = (
+            seen.read(days)
             .withColumn("hour_start", F.window("event_timestamp", "1 hour")["start"])
             .groupBy(*_HOUR)
             .agg(
                 F.count("*").alias("impressions"),
                 F.count_if(is_zero_id()).alias("zero_id_impressions"),
+                F.bool_or(batch == batch_id).alias("changed"),
             )
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.counts.publish)
+        self.counts.publish(hours.where("changed").drop("changed"), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.counts.latest()
+
+def _first_arrivals(ads: DataFrame) -> DataFrame:
+    return ads.groupBy(*IMPRESSIONS.key).agg(F.min("batch_id").alias("batch_id"))

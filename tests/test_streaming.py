@@ -121,6 +121,17 @@ def test_only_changed_hours_are_published(spark, inbox, output):
     assert published == [(0, datetime(2024, 3, 3, 1), 1), (1, datetime(2024, 3, 3, 2), 1)]
 
 
+def test_seen_impressions_are_written_once_and_held_in_no_state_store(spark, inbox, output):
+    hourly = HourlyPlacements(spark, output)
+    inbox.deliver(hourly.writer, ads_at(spark, 1, 2))
+    before = set(Path(output).glob("seen/date=*/*/*.parquet"))
+    inbox.deliver(hourly.writer, ads_at(spark, 2, 3))
+    assert not (inbox.folder / "progress" / "state").exists()
+    assert before and all(map(Path.exists, before))
+    assert values(spark.read.parquet(f"{output}/seen"), "batch_id") == [(0,), (0,), (1,)]
+    assert values(hourly.result(), "impressions") == [(1,)] * 3
+
+
 def test_a_late_impression_corrects_a_milestone(spark, inbox, output):
     milestones = ImpressionMilestones(spark, output, milestones=(1, 2, 3))
     inbox.deliver(milestones.writer, ads_at(spark, 1, 5))
