@@ -18,6 +18,7 @@ from tests.support import assert_matches_sql, assert_same_rows, report_rows, val
 JOBS = ready_made_jobs()
 LOADS = [
     "rollback_load",
+    "stream_ingest_impressions",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
