@@ -2,87 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from adtally.functions.dates import moment
-from adtally.functions.identifiers import VIEWER, is_trackable
+from adtally.functions.identifiers import VIEWER, is_trackable, per_viewer
 from adtally.reports import IMPRESSION_DIMENSIONS
+from adtally.storage.day_table import DayTable
 from adtally.streaming.changelog import Changelog
 
-_MOVED = "appKey string, advertising_id string, milestone int"
-_EPOCH = datetime(1970, 1, 1)
+_REACHED = "appKey string, advertising_id string, milestone int, reached_at timestamp_ntz"
+_EARLIEST = (
+    "appKey string, advertising_id string, ads array<struct<shown: timestamp_ntz, ad: bigint>>, "
+    "moved array<int>, batch_id bigint, bucket int"
+)
 
 
 class ImpressionMilestones:
     """The times at which each device saw its 10th, 50th and 100th ad in an app.
 
     Only a device's earliest ads can move a milestone, so no others are remembered, whatever the
-    device's volume. They are kept in Spark's keyed state, of which a batch touches only its own
-    devices. A late ad that moves a milestone is published as a correction.
+    device's volume. They are kept in a table of ``buckets`` folders, of which a batch rewrites
+    those of its own devices. A late ad that moves a milestone is published as a correction.
+    ``path`` and ``buckets`` belong to one checkpoint.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, milestones: Sequence[int] = (10, 50, 100)
+        self,
+        spark: SparkSession,
+        path: str,
+        milestones: Sequence[int] = (10, 50, 100),
+        buckets: int = 64,
     ) -> None:
         self._milestones = list(milestones)
-        self.reached = Changelog(
-            spark, f"{path}/reached", f"{_MOVED}, reached_at timestamp_ntz", [*VIEWER, "milestone"]
-        )
+        self._bucket = F.pmod(F.xxhash64(*VIEWER), F.lit(buckets)).cast("int").alias("bucket")
+        schema = StructType.fromDDL(_EARLIEST)
+        self._earliest = DayTable(spark, f"{path}/earliest", schema, ["bucket"])
+        self.reached = Changelog(spark, f"{path}/reached", _REACHED, [*VIEWER, "milestone"])
 
     def writer(self, impressions: DataFrame) -> DataStreamWriter:
-        milestones, depth = self._milestones, max(self._milestones)
-
-        def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            """Before the shuffle, so that a device with most of the rows sends only a few."""
-            for ads in batches:
-                yield ads.drop_duplicates().sort_values(["shown", "ad"]).groupby(VIEWER).head(depth)
-
-        def advance(
-            viewer: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            before, known_ads = state.get if state.exists else ([], [])
-            earliest = list(zip(before, known_ads, strict=True))
-            for ads in batches:
-                arrived = zip(ads["shown"].tolist(), ads["ad"].tolist(), strict=True)
-                earliest = sorted({*earliest, *arrived})[:depth]
-            after, kept_ads = map(list, zip(*earliest, strict=True))
-            state.update((after, kept_ads))
-            if moved := [n for n in milestones if after[n - 1 : n] != list(before[n - 1 : n])]:
-                rows = [(*viewer, n, after[n - 1]) for n in moved]
-                yield pd.DataFrame(rows, columns=[*VIEWER, "milestone", "shown"])
-
-        ads = _ads(impressions)
-        moved = (
-            ads.mapInPandas(thin_out, ads.schema)
-            .groupBy(*VIEWER)
-            .applyInPandasWithState(
-                advance,
-                f"{_MOVED}, shown bigint",
-                "shown array<bigint>, ad array<bigint>",
-                "update",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
-        reached_at = moment(_EPOCH) + F.col("shown") * F.expr("INTERVAL 1 MICROSECOND")
-        reached = moved.withColumn("reached_at", reached_at).drop("shown")
-        return reached.writeStream.outputMode("update").foreachBatch(self.reached.publish)
+        return _ads(impressions).writeStream.foreachBatch(self._advance)
 
     def result(self) -> DataFrame:
         return self.reached.latest()
 
+    def _advance(self, ads: DataFrame, batch_id: int) -> None:
+        table = self._earliest
+        table.recover()
+        if buckets := table.partitions_of(ads.select(self._bucket)):
+            merged = self._merged(table.read(buckets), ads, batch_id)
+            table.replace(buckets, merged.select("*", self._bucket))
+        changed = table.read(buckets).where(F.col("batch_id") == batch_id)
+        moved = changed.withColumn("milestone", F.explode("moved"))
+        reached_at = _shown("ads", F.col("milestone")).alias("reached_at")
+        self.reached.publish(moved.select(*VIEWER, "milestone", reached_at), batch_id)
+
+    def _merged(self, known: DataFrame, ads: DataFrame, batch_id: int) -> DataFrame:
+        """Each viewer's earliest ads, the last batch to change them and the milestones it moved.
+
+        A replayed batch changes no row, and so publishes the same milestones again.
+        """
+        depth = max(self._milestones)
+        # With the filter straight after the ranking, a busy device is thinned before the shuffle.
+        arrived = (
+            ads.withColumn("place", F.dense_rank().over(per_viewer().orderBy("shown", "ad")))
+            .where(F.col("place") <= depth)
+            .groupBy("advertising_id", "appKey")
+            .agg(F.collect_set(F.struct("shown", "ad")).alias("arrived"))
+        )
+        both = F.coalesce(F.array_union("before", "arrived"), "before", "arrived")
+        moved = F.filter(
+            F.lit(self._milestones), lambda n: ~_shown("after", n).eqNullSafe(_shown("before", n))
+        )
+        same = F.col("after").eqNullSafe(F.col("before"))
+        return (
+            known.withColumnRenamed("ads", "before")
+            .join(arrived, ["advertising_id", "appKey"], "full")
+            .withColumn("after", F.slice(F.sort_array(both), 1, depth))
+            .select(
+                *VIEWER,
+                F.col("after").alias("ads"),
+                F.when(same, F.col("moved")).otherwise(moved).alias("moved"),
+                F.when(same, F.col("batch_id")).otherwise(batch_id).alias("batch_id"),
+            )
+        )
+
+
+def _shown(ads: str, place: Column) -> Column:
+    return F.try_element_at(ads, place)["shown"]
+
 
 def _ads(impressions: DataFrame) -> DataFrame:
-    """Each ad's viewer, when it was ``shown`` in microseconds, and a hash of its other keys."""
+    """Each ad's viewer, when it was ``shown``, and a hash of its other keys."""
     # The hash only has to tell apart one device's ads of one instant. Hashing skips nulls, so it
     # is also told where they are.
     ad = F.xxhash64(*IMPRESSION_DIMENSIONS, *map(F.isnull, IMPRESSION_DIMENSIONS))
-    seconds = (F.col("event_timestamp") - moment(_EPOCH)).cast("decimal(20,6)")
     timed = impressions.where(is_trackable() & F.col("event_timestamp").isNotNull())
-    return timed.select(*VIEWER, (seconds * 1_000_000).cast("long").alias("shown"), ad.alias("ad"))
+    return timed.select(*VIEWER, F.col("event_timestamp").alias("shown"), ad.alias("ad"))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from adtally.plans.apps import Apps
 from adtally.reports import IMPRESSIONS, STATS, USERS
@@ -132,6 +133,18 @@ def test_seen_impressions_are_written_once_and_held_in_no_state_store(spark, inb
     assert values(hourly.result(), "impressions") == [(1,)] * 3
 
 
+def test_milestones_need_no_state_store_and_outlast_other_devices_batches(spark, inbox, output):
+    milestones = ImpressionMilestones(spark, output, milestones=(2,), buckets=1)
+    other = ads_at(spark, 7, 8, 9).withColumn("advertising_id", F.lit("other"))
+    for ads in (ads_at(spark, 4), other, ads_at(spark, 4, 2), other):
+        inbox.deliver(milestones.writer, ads)
+    assert not (inbox.folder / "progress" / "state").exists()
+    assert values(milestones.reached.changes(), "batch_id", "advertising_id", "reached_at") == [
+        (1, "other", datetime(2024, 3, 3, 8)),
+        (2, "d", datetime(2024, 3, 3, 4)),
+    ]
+
+
 def test_a_late_impression_corrects_a_milestone(spark, inbox, output):
     milestones = ImpressionMilestones(spark, output, milestones=(1, 2, 3))
     inbox.deliver(milestones.writer, ads_at(spark, 1, 5))
