@@ -19,6 +19,7 @@ JOBS = ready_made_jobs()
 LOADS = [
     "rollback_load",
     "stream_ingest_impressions",
+    "resume_from_shared_log",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
