@@ -21,6 +21,7 @@ LOADS = [
     "stream_ingest_impressions",
     "resume_from_shared_log",
     "incremental_ingest",
+    "preview_next_load",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
