@@ -22,6 +22,7 @@ LOADS = [
     "resume_from_shared_log",
     "incremental_ingest",
     "preview_next_load",
+    "restart_after_stop",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
