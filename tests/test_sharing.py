@@ -23,6 +23,7 @@ LOADS = [
     "incremental_ingest",
     "preview_next_load",
     "restart_after_stop",
+    "backfill_range",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
