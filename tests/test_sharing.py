@@ -24,6 +24,7 @@ LOADS = [
     "preview_next_load",
     "restart_after_stop",
     "backfill_range",
+    "strict_ingest_run",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
