@@ -25,6 +25,7 @@ LOADS = [
     "restart_after_stop",
     "backfill_range",
     "strict_ingest_run",
+    "ingest_impression_report",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
