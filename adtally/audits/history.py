@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import day_of, moment, reversed_time
 from adtally.functions.measures import micros, or_zero, revenue_micros, total
 from adtally.operators.frames import join_null_safe
+from adtally.operators.sharing import reduce_by_key
 from adtally.operators.versions import by_key, keep_latest, version
 from adtally.reports import IMPRESSIONS, STATS, STATS_MEASURES, USERS
 from adtally.storage.scratch import materialize
@@ -136,12 +137,16 @@ def rename_double_counts(stats: DataFrame) -> DataFrame:
 
 def collapsed_impressions(impressions: DataFrame) -> DataFrame:
     """Rows and revenue lost because impressions of one pull share a business key."""
-    distinct_rows = impressions.groupBy(*IMPRESSIONS.columns).agg(F.count("*").alias("copies"))
-    groups = distinct_rows.groupBy(*IMPRESSIONS.key, "import_time").agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("variants"),
-        (F.sum(micros()) - micros(F.max("revenue"))).alias("lost"),
-    )
+
+    def per_pull(rows: DataFrame) -> DataFrame:
+        distinct_rows = rows.groupBy(*IMPRESSIONS.columns).agg(F.count("*").alias("copies"))
+        return distinct_rows.groupBy(*IMPRESSIONS.key, "import_time").agg(
+            F.sum("copies").alias("rows"),
+            F.count("*").alias("variants"),
+            (F.sum(micros()) - micros(F.max("revenue"))).alias("lost"),
+        )
+
+    groups = reduce_by_key(impressions, IMPRESSIONS, per_pull)
     return groups.groupBy("appKey", "ad_network").agg(
         F.sum("rows").alias("total_rows"),
         F.sum(F.col("rows") - F.col("variants")).alias("repeated_rows"),

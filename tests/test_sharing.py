@@ -27,6 +27,9 @@ LOADS = [
     "strict_ingest_run",
     "ingest_impression_report",
 ]
+ANALYSES = [
+    "collapsed_impressions",
+]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
 
@@ -75,3 +78,16 @@ def test_merged_rows_are_written_without_a_second_shuffle(
     monkeypatch.setattr(DayTable, "_clustered", explain_and_rebalance)
     assert_matches_sql(JOBS[name](spark, awkward), definitions()[name], awkward)
     assert "partial_max(struct(import_time" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_impressions_are_shared_out_once_and_give_the_same_result(
+    spark, awkward, request, capsys, name
+):
+    expected = values(JOBS[name](spark, awkward))
+    request.getfixturevalue("tiny_tasks")
+    result = JOBS[name](spark, awkward)
+    result.explain()
+    (by_key,) = re.findall(r"Exchange hashpartitioning\(event_timestamp.*", capsys.readouterr().out)
+    assert "REPARTITION_BY_NUM" in by_key
+    assert_same_rows(values(result), expected)
