@@ -26,6 +26,7 @@ LOADS = [
     "backfill_range",
     "strict_ingest_run",
     "ingest_impression_report",
+    "load_named_tables",
 ]
 ANALYSES = [
     "collapsed_impressions",
