@@ -27,6 +27,7 @@ LOADS = [
     "strict_ingest_run",
     "ingest_impression_report",
     "load_named_tables",
+    "withhold_invalid_traffic",
 ]
 ANALYSES = [
     "collapsed_impressions",
