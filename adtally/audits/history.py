@@ -158,11 +158,14 @@ def collapsed_impressions(impressions: DataFrame) -> DataFrame:
 def late_arrivals(impressions: DataFrame) -> DataFrame:
     """Per app, how many days pass between showing an ad and first importing it."""
     shown = day_of("event_timestamp")
-    timed = impressions.where(shown.isNotNull())
-    ads = timed.groupBy(*IMPRESSIONS.key).agg(
-        F.min("import_time").alias("first_import"),
-        F.bool_or(F.col("date") != shown).alias("misdated"),
-    )
+
+    def per_ad(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*IMPRESSIONS.key).agg(
+            F.min("import_time").alias("first_import"),
+            F.bool_or(F.col("date") != shown).alias("misdated"),
+        )
+
+    ads = reduce_by_key(impressions.where(shown.isNotNull()), IMPRESSIONS, per_ad)
     lags = ads.groupBy("appKey", F.datediff(day_of("first_import"), shown).alias("lag_days")).agg(
         F.count("*").alias("impressions"), F.count_if("misdated").alias("misdated")
     )
