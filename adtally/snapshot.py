@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.analytics.waterfalls import REQUEST_SCHEMA, WATERFALL_SCHEMA
 from adtally.operators.frames import spread
+from adtally.operators.sharing import reduce_by_key
 from adtally.operators.versions import keep_latest
 from adtally.plans.apps import Apps
 from adtally.reports import IMPRESSIONS, REPORTS, STATS, USERS, Report
@@ -56,7 +57,9 @@ class Snapshot:
     def current(self, report: Report) -> DataFrame:
         """The newest version of each stored row."""
         rows = self.stored(report)
-        return rows if self._is_warehouse else keep_latest(rows, report)
+        if self._is_warehouse:
+            return rows
+        return reduce_by_key(rows, report, partial(keep_latest, report=report))
 
     @property
     def responses(self) -> DataFrame:

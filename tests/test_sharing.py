@@ -33,6 +33,7 @@ LOADS = [
 ANALYSES = [
     "collapsed_impressions",
     "late_arrival_profile",
+    "approx_price_quantiles",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
