@@ -34,6 +34,7 @@ ANALYSES = [
     "collapsed_impressions",
     "late_arrival_profile",
     "approx_price_quantiles",
+    "device_lifetime_profile",
 ]
 
 latest = partial(keep_latest, report=IMPRESSIONS)
