@@ -16,6 +16,11 @@ ROWS_PER_TASK = 400_000
 _PROBES_PER_TASK = 100
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """How many tasks the rows fill. They are counted, so they should be a plain scan."""
+    return math.ceil(rows.count() / ROWS_PER_TASK)
+
+
 def reduce_by_key(
     rows: DataFrame,
     report: Report,
@@ -33,7 +38,7 @@ def reduce_by_key(
     Given ``cluster_by``, each task gets a range of those columns, so the result can be written to
     partition folders as it is. ``rows`` is read more than once and should be a plain scan.
     """
-    needed = math.ceil(rows.count() / ROWS_PER_TASK)
+    needed = tasks_needed(rows)
     if needed <= 1 and not cluster_by:
         return reduce(rows)
     tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ Result = TypeVar("Result")
 _SIDE_BY_SIDE = 12
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_earlier_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_settings_lock = Lock()
+
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A session for one machine. On a cluster, pass the library your own session instead."""
@@ -50,6 +55,29 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting for the actions in the block.
+
+    Other threads see it too, so it must not bear on results. Of blocks that overlap, the last to
+    end puts back what the first one found.
+    """
+    with _settings_lock:
+        earlier = _earlier_values.setdefault((spark, name), [])
+        earlier.append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if (before := earlier.pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+            if not earlier:
+                del _earlier_values[spark, name]
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

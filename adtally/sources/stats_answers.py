@@ -29,6 +29,7 @@ from adtally.functions.json_text import (
 )
 from adtally.functions.text import empty_as_null, is_finite, parse_value
 from adtally.reports import STATS, STATS_DIMENSIONS, STATS_MEASURES
+from adtally.session import setting
 from adtally.sources.fetched import Fetched, error_texts
 from adtally.storage.scratch import Scratch
 
@@ -51,6 +52,10 @@ RECORD = StructType(
 _ON_RECORD = ("date", *STATS_DIMENSIONS)
 _ON_ELEMENT = (*STATS_MEASURES, "countryCode")
 
+# A scan unpacks 4,096 rows at once, in memory that cannot spill, and a body can have megabytes.
+_SCAN_BATCH = "spark.sql.parquet.columnarReaderBatchSize"
+_BODIES_AT_ONCE = 64
+
 
 def check_responses(responses: DataFrame, any_level: bool = False) -> DataFrame:
     """Add ``records`` to each response whose body is sound, and ``reason`` to every other.
@@ -132,7 +137,9 @@ def read_stats(
     if requests is not None:
         span = requests.agg(F.min("date"), F.max("date")).first()
         flat = flat.where(reason.isNotNull() | F.col("date").between(*span))
-    flat = scratch.keep(flat)
+    spark = responses.sparkSession
+    with setting(spark, _SCAN_BATCH, min(int(spark.conf.get(_SCAN_BATCH)), _BODIES_AT_ONCE)):
+        flat = scratch.keep(flat)
     _warn_of_moved_fields(flat, any_level)
     problems = flat.where(reason.isNotNull()).select(
         "answer_id",

@@ -218,3 +218,23 @@ def test_a_moved_field_warns_and_is_read_on_request(spark, caplog, any_level, ex
         assert values(rows, "countryCode", "instanceId", "revenue") == expected
     warned = [record.args[:2] for record in caplog.records]
     assert warned == [("countryCode", 2), ("instanceId", 1), ("revenue", 1)]
+
+
+def test_stats_bodies_are_scanned_a_few_at_a_time(spark, tmp_path):
+    batch_size = "spark.sql.parquet.columnarReaderBatchSize"
+    before, batches = spark.conf.get(batch_size, None), []
+
+    class Watched(Scratch):
+        def keep(self, rows):
+            rows.collect()
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            batches.append(scan.executeColumnar().count())
+            return super().keep(rows)
+
+    answers = [(n, DAY, DAY, PULL, 200, '[{"appKey": "app"}]') for n in range(640)]
+    path = str(tmp_path / "answers")
+    local_frame(spark, answers, RESPONSE_SCHEMA).coalesce(1).write.parquet(path)
+    with Watched(spark) as scratch:
+        assert read_stats(spark.read.parquet(path), scratch).rows.count() == 640
+    assert batches == [10]
+    assert spark.conf.get(batch_size, None) == before
