@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from adtally.functions.dates import day_of
 from adtally.functions.measures import micros, totals
+from adtally.operators.sharing import reduce_by_key
 from adtally.reports import Report
 
 _COUNTS = ("rows_imported", "inserted", "matched", "replaced", "moved_in", "moved_out")
@@ -31,6 +32,11 @@ def by_key(report: Report) -> list[Column | str]:
     return [F.xxhash64(*report.key).alias("key_hash"), *report.key]
 
 
+def time_in_key(report: Report) -> str:
+    """The key's column of time. Ranges of it keep like rows together, so they compress well."""
+    return "date" if "date" in report.key else "event_timestamp"
+
+
 def keep_latest(rows: DataFrame, report: Report, within: Sequence[str] = ()) -> DataFrame:
     """The current row of each business key, separately for each value of ``within``.
 
@@ -60,18 +66,22 @@ def trace_merge(
 
     Adds ``batch_rows`` (the key's rows in the batch), ``was_stored``, ``stored_date``,
     ``from_batch`` (whether a batch row won; a copy of the stored row does not) and
-    ``change_micros``.
+    ``change_micros``. Both sides are read more than once and should be plain scans.
     """
     columns = [*within, *report.columns]
     is_new = F.col("from_batch")
     both = stored.select(*columns, F.lit(False).alias("from_batch")).unionByName(
         batch.select(*columns, F.lit(True).alias("from_batch"))
     )
-    sides = both.groupBy(*by_key(report), *within).agg(
-        F.max(F.when(~is_new, version(report))).alias("old"),
-        F.max(version(report)).alias("winner"),
-        F.count_if(is_new).alias("batch_rows"),
-    )
+
+    def compare(versions: DataFrame) -> DataFrame:
+        return versions.groupBy(*by_key(report), *within).agg(
+            F.max(F.when(~is_new, version(report))).alias("old"),
+            F.max(version(report)).alias("winner"),
+            F.count_if(is_new).alias("batch_rows"),
+        )
+
+    sides = reduce_by_key(both, report, compare, [*within, time_in_key(report)])
     return sides.select("*", "winner.*").select(
         *columns,
         "batch_rows",
