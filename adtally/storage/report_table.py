@@ -12,7 +12,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from adtally.functions.dates import day_of
 from adtally.operators.conform import conform
 from adtally.operators.sharing import reduce_by_key
-from adtally.operators.versions import changes_per_day, keep_latest, trace_merge
+from adtally.operators.versions import (
+    changes_per_day,
+    keep_latest,
+    on_days_of,
+    time_in_key,
+    trace_merge,
+)
 from adtally.reports import Report
 from adtally.session import side_by_side
 from adtally.storage.day_table import DayTable
@@ -79,10 +85,8 @@ class ReportTable(DayTable):
         self.check_published()
         batch = conform(batch, self.schema)
         affected = self._affected_by(batch)
-        # Only the batch's own keys can change, so no other stored row needs to be traced.
-        keyed = self.read(affected).select("*", self._key_hash())
-        offered = keyed.join(batch.select(self._key_hash()).distinct(), "key_hash", "left_semi")
-        changes = changes_per_day(trace_merge(offered, batch, self.report, self.split_by))
+        nearby = self.read(affected).where(on_days_of(batch, self.report))
+        changes = changes_per_day(trace_merge(nearby, batch, self.report, self.split_by))
         if dry_run:
             return materialize(changes)
         counted, _ = side_by_side(
@@ -113,7 +117,7 @@ class ReportTable(DayTable):
     def _swap_in_latest(self, partitions: set[str], versions: DataFrame) -> None:
         """One shuffle, by ranges of time, brings together a key's versions and a day's rows."""
         latest = partial(keep_latest, report=self.report, within=self.split_by)
-        cluster_by = [*self.split_by, "event_timestamp" if self._keys_span_days else "date"]
+        cluster_by = [*self.split_by, time_in_key(self.report)]
         current = reduce_by_key(versions, self.report, latest, cluster_by)
         self._swap_in(partitions, current, clustered=True)
 
