@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.identifiers import is_trackable
+from adtally.session import setting
 from adtally.storage.report_table import ReportTable
 from adtally.storage.scratch import Scratch
 
 REVIEW_SCHEMA = "review_id bigint, advertising_id string, reviewed_at timestamp_ntz, verdict string"
 
+# About 25 MB in a hash table. More devices are joined through a shuffle.
+BROADCAST_DEVICES = 250_000
+# A task that writes days sorts what it has read, and rows take twenty times their room in a file.
+_SPLIT_BYTES = 8 << 20
+
 
 def rulings(reviews: DataFrame) -> DataFrame:
     """Each reviewed device's ``ruling``: its latest verdict of ``valid`` or ``invalid``."""
@@ -23,12 +29,20 @@ def withhold(table: ReportTable, withheld: ReportTable, devices: DataFrame) -> N
     """Move the rows of some ``advertising_id`` values from one table to the other.
 
     They are written before they are removed, so a job that stops in between loses nothing and can
-    be run again. Days without such rows are not rewritten.
+    be run again. Days without such rows are not rewritten. The rows that stay are already in their
+    days, so they are not shuffled unless the devices are too many to broadcast.
     """
     table.recover()
     with Scratch(table.spark) as scratch:
         devices = scratch.keep(devices.select("advertising_id"))
+        if few := devices.count() <= BROADCAST_DEVICES:
+            devices = F.broadcast(devices)
         moving = scratch.keep(table.read().join(devices, "advertising_id", "left_semi"))
         if days := table.partitions_of(moving):
             withheld.upsert(moving)
-            table.replace(days, table.read(days).join(devices, "advertising_id", "left_anti"))
+            staying = table.read(days).join(devices, "advertising_id", "left_anti")
+            with (
+                setting(table.spark, "spark.sql.files.maxPartitionBytes", _SPLIT_BYTES),
+                setting(table.spark, "spark.sql.files.openCostInBytes", _SPLIT_BYTES // 32),
+            ):
+                table.replace(days, staying, clustered=few)
