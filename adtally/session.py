@@ -78,6 +78,11 @@ def setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
                 del _earlier_values[spark, name]
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec for rows that are written in bulk: the one that the session names, or Zstandard."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

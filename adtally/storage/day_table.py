@@ -10,11 +10,11 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.operators.conform import conform
-from adtally.session import local_frame
+from adtally.session import local_frame, parquet_codec
 from adtally.storage.files import SharedPath
 from adtally.storage.scratch import Scratch
 
@@ -78,8 +78,7 @@ class DayTable:
         """Add rows, creating the table if needed. A job that fails adds none."""
         self.recover()
         self.create()
-        writer = self._clustered(rows).write.mode("append")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the content of whichever partitions they belong in."""
@@ -119,7 +118,7 @@ class DayTable:
         staging = Scratch(self.spark, parent=f"{self.path}/_meta/staging")
         try:
             laid_out = conform(rows, self.schema) if clustered else self._clustered(rows)
-            laid_out.write.partitionBy(*self.partition_by).parquet(staging.path)
+            self._writer(laid_out).parquet(staging.path)
             filled = self._partitions_under(staging)
             # These are the names that Spark gave, so this also guards the rule of partition_name.
             if partitions is not None and (outside := filled - partitions):
@@ -165,6 +164,10 @@ class DayTable:
         balanced = conform(rows, self.schema).hint("rebalance", *self.partition_by)
         return balanced.sortWithinPartitions(*self.partition_by)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        by_day = rows.write.partitionBy(*self.partition_by)
+        return by_day.option("compression", parquet_codec(self.spark))
+
     def _partitions_under(self, folder: SharedPath) -> set[str]:
         return folder.find("/".join(f"{column}=*" for column in self.partition_by))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from adtally.session import parquet_codec
 from adtally.storage.files import SharedPath
 from adtally.storage.scratch import Scratch
 
@@ -26,8 +27,7 @@ def replay(
         folders = [f"{scratch.path}/{number}" for number in range(len(tables))]
         streams = []
         for folder, (rows, together) in zip(folders, tables, strict=True):
-            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(together), F.lit(deliveries)))
-            dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+            _deal(rows, together, deliveries, f"{folder}/waiting")
             SharedPath(spark, f"{folder}/arrived").make_folder()
             reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
             streams.append(reader.parquet(f"{folder}/arrived"))
@@ -39,3 +39,11 @@ def replay(
                     waiting.move_to(SharedPath(spark, f"{folder}/arrived/{delivery}"))
             writer = job(*streams).option("checkpointLocation", f"{scratch.path}/progress")
             writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _deal(rows: DataFrame, together: str, deliveries: int, folder: str) -> None:
+    """One pass per delivery, since a partitioned write would sort and spill whole file splits."""
+    delivery = F.pmod(F.xxhash64(together), F.lit(deliveries))
+    for (number,) in rows.select(delivery).distinct().collect():
+        writer = rows.where(delivery == number).write
+        writer.parquet(f"{folder}/delivery={number}", compression=parquet_codec(rows.sparkSession))
