@@ -9,6 +9,8 @@ from adtally.functions.dates import reversed_time
 from adtally.functions.identifiers import has_device_id, is_trackable
 from adtally.functions.measures import ratio_if_positive, revenue_micros, totals
 from adtally.operators.running import running_total
+from adtally.operators.sharing import reduce_in_parts
+from adtally.reports import IMPRESSIONS
 from adtally.storage.scratch import materialize
 
 
@@ -80,19 +82,22 @@ def revenue_concentration(users: DataFrame, bands: int = 100) -> DataFrame:
     return banded.withColumn("cumulative_share", share)
 
 
-def lifetime_profiles(impressions: DataFrame) -> DataFrame:
-    """One record per device across all apps, with its best network and latest country."""
+def lifetime_profiles(impressions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One record per device across all apps, with its best network and latest country.
+
+    Tasks are sized by a count of the rows. If they are costly to compute, pass the ``stored`` rows
+    that they were picked from, to be counted instead.
+    """
     seen = F.col("event_timestamp")
     network = F.col("ad_network")
     sighting = F.when(
         seen.isNotNull() & F.col("country").isNotNull(),
         F.struct(reversed_time("event_timestamp"), "country"),
     )
-    # The two sets are no larger than the app list and the calendar, however busy the device.
-    networks = (
-        impressions.where(has_device_id())
-        .groupBy("advertising_id", network)
-        .agg(
+
+    def per_network(parts: DataFrame) -> DataFrame:
+        # The two sets are no larger than the app list and the calendar, however busy the device.
+        return parts.groupBy("advertising_id", "part", network).agg(
             F.min(seen).alias("first_seen"),
             F.max(seen).alias("last_seen"),
             F.collect_set("appKey").alias("apps"),
@@ -101,12 +106,16 @@ def lifetime_profiles(impressions: DataFrame) -> DataFrame:
             revenue_micros(),
             F.min(sighting).alias("sighting"),
         )
-    )
+
+    known, scan = impressions.where(has_device_id()), impressions if stored is None else stored
+    earned = F.sum("revenue_micros").over(Window.partitionBy("advertising_id", network))
+    networks = reduce_in_parts(known, "advertising_id", IMPRESSIONS, per_network, scan)
+    networks = networks.withColumn("network_micros", earned)
 
     def distinct_members(sets: str) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_list(sets)))).cast("long").alias(sets)
 
-    standing = F.when(network.isNotNull(), F.struct(-F.col("revenue_micros"), network))
+    standing = F.when(network.isNotNull(), F.struct(-F.col("network_micros"), network))
     return networks.groupBy("advertising_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -127,7 +127,8 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_lifetime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one record per device across all apps."""
-    return devices.lifetime_profiles(Snapshot(spark, data_dir).current(IMPRESSIONS))
+    snapshot = Snapshot(spark, data_dir)
+    return devices.lifetime_profiles(snapshot.current(IMPRESSIONS), snapshot.stored(IMPRESSIONS))
 
 
 def ab_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:

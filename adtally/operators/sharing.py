@@ -48,14 +48,35 @@ def reduce_by_key(
             return part.repartitionByRange(tasks, *dict.fromkeys([*cluster_by, *report.key]))
         return part.repartition(tasks, *report.key)
 
-    if needed > 1 and (hashes := _crowded_hashes(rows, report)):
+    if needed > 1 and (hashes := _crowded_hashes(rows, report.key)):
         crowded = F.xxhash64(*report.key).isin(hashes)
         return reduce(shared(rows.where(~crowded))).unionByName(reduce(rows.where(crowded)))
     return reduce(shared(rows))
 
 
-def _crowded_hashes(rows: DataFrame, report: Report) -> list[int]:
+def reduce_in_parts(
+    rows: DataFrame,
+    column: str,
+    report: Report,
+    reduce: Callable[[DataFrame], DataFrame],
+    scan: DataFrame,
+) -> DataFrame:
+    """``reduce`` over current rows, for a function that groups by ``column`` and ``part``.
+
+    Each value of ``column`` is one part, unless it would crowd a task and is dealt over many. The
+    result is shared out by ``column``, so its parts can be combined without another shuffle. Sizes
+    are taken from ``scan``, the stored rows behind ``rows``, and never change the result.
+    """
+    needed = tasks_needed(scan)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    crowded = F.xxhash64(column).isin(_crowded_hashes(scan, [column]) if needed > 1 else [])
+    part = F.when(crowded, F.pmod(F.xxhash64(*report.key), F.lit(tasks))).otherwise(0)
+    parts = rows.withColumn("part", part).repartition(tasks, column, "part")
+    return reduce(parts).repartition(tasks, column)
+
+
+def _crowded_hashes(rows: DataFrame, columns: Sequence[str]) -> list[int]:
     """About four key hashes per task at most. They choose a row's way, never the result."""
     probes = rows.sample(min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK), seed=0)
-    copies = probes.groupBy(F.xxhash64(*report.key)).count()
+    copies = probes.groupBy(F.xxhash64(*columns)).count()
     return [key for key, _ in copies.where(F.col("count") * 4 >= _PROBES_PER_TASK).collect()]
