@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.corpus import in_fold, text_bytes, with_findings
+from adtally.llm.corpus import in_fold, row_key, text_bytes, with_findings
 from adtally.llm.decontamination import flag_contamination
 from adtally.llm.licenses import scan_licenses
 from adtally.llm.lm_scoring import score_findings, train_language_model
 from adtally.llm.packing import cut_pieces, pack
 from adtally.llm.quality_classifier import classify, train_classifier
 from adtally.llm.quality_rules import apply_quality_rules
-from adtally.llm.repeats import remove_repeats
+from adtally.llm.repeats import remove_repeats, repeated_spans
 from adtally.llm.simhash import near_duplicate_groups
 from adtally.llm.token_files import read_token_files, write_token_files
 from adtally.llm.tokenizer import SharedTokenizer
@@ -53,16 +53,24 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut out."""
-    cut = remove_repeats(_texts(spark, data_dir), min_length=400)
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    return cut.select(
+    """What each document loses when all repeated strings of 400 bytes are cut out.
+
+    A copied passage of fifty words is usually too short to be cut, so it is only reported:
+    ``n_repeated`` counts the bytes in repeats of 200 bytes, and ``has_repeat`` marks their texts.
+    """
+    docs = _texts(spark, data_dir)
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    reported = repeated_spans(docs, min_length=200).select("row", covered.alias("n_repeated"))
+    cut = remove_repeats(docs, min_length=400).select(
+        row_key().alias("row"),
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        covered.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    both = cut.join(reported, "row", "left").drop("row").fillna(0, ["n_repeated"])
+    return both.withColumn("has_repeat", F.col("n_repeated") > 0)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

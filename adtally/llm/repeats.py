@@ -45,13 +45,7 @@ def remove_repeats(
     - ``kept_bytes``: the remaining UTF-8 bytes;
     - ``kept_text``: the same as text, without the halves of characters that a cut went through.
     """
-    passages = spread(docs.select("doc_id", "text")).select(
-        row_key().alias("row"), F.lit(0).cast("long").alias("origin"), text_bytes().alias("data")
-    )
-    reach = max(3 * min_length // 4, 1)
-    with WorkTables(docs.sparkSession) as work:
-        covered = _covered_ranges(passages, min_length, reach, bucket_bytes, work)
-        spans = materialize(work.keep(_merge(covered)))
+    spans = repeated_spans(docs, min_length, bucket_bytes)
     marked = with_rare_findings(docs, spans).withColumn("spans", F.coalesce("spans", F.array()))
     parts = once(text_bytes(), partial(_kept_parts, F.col("spans")))
     return marked.withColumns(
@@ -62,6 +56,17 @@ def remove_repeats(
     )
 
 
+def repeated_spans(docs: DataFrame, min_length: int, bucket_bytes: int = 1 << 20) -> DataFrame:
+    """The ``row`` key of each document with repeats, and the ``spans`` that they cover."""
+    passages = spread(docs.select("doc_id", "text")).select(
+        row_key().alias("row"), F.lit(0).cast("long").alias("origin"), text_bytes().alias("data")
+    )
+    reach = max(3 * min_length // 4, 1)
+    with WorkTables(docs.sparkSession) as work:
+        covered = _covered_ranges(passages, min_length, reach, bucket_bytes, work)
+        return materialize(work.keep(_merge(covered)))
+
+
 def _covered_ranges(
     passages: DataFrame, length: int, reach: int, bucket_bytes: int, work: WorkTables
 ) -> DataFrame:

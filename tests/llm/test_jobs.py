@@ -136,3 +136,14 @@ def test_held_out_quality_labels_are_predicted(spark, typical):
     pairs = values(labelled, "quality", "predicted")
     for label in (0, 1):
         assert np.mean([guess == label for actual, guess in pairs if actual == label]) >= 0.9
+
+
+def test_a_copied_passage_too_short_to_be_cut_is_reported(spark, tmp_path):
+    result = jobs.repeated_passages(spark, write_corpus(tmp_path, PLANTED[3:]))
+    size = len(f" {PASSAGE}".encode())
+    assert sorted(result.select("doc_id", "n_removed", "n_repeated", "has_repeat").collect()) == [
+        (23, 0, size, True),
+        (24, 0, size, True),
+        (25, 0, 0, False),
+        (26, 0, 0, False),
+    ]
