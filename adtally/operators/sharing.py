@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.reports import Report
+from adtally.session import setting
 
 # This many report rows take about 130 MB in a sort or a hash table.
 ROWS_PER_TASK = 400_000
 # Of the rows that fill a task this many are looked at, to find keys that would fill a quarter.
 _PROBES_PER_TASK = 100
+# This much of a Parquet file holds about the rows that fill a task.
+_SPLIT_BYTES = 4 << 20
+# A split that fills more tasks than this might spill in a sort, and so cost what packing saves.
+_TASKS_PER_SORT = 3
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in the block read files in splits that a task can sort in memory."""
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", _SPLIT_BYTES),
+        setting(spark, "spark.sql.files.openCostInBytes", _SPLIT_BYTES // 32),
+    ):
+        yield
 
 
 def tasks_needed(rows: DataFrame) -> int:
@@ -26,6 +42,7 @@ def reduce_by_key(
     report: Report,
     reduce: Callable[[DataFrame], DataFrame],
     cluster_by: Sequence[str] = (),
+    pack: bool = False,
 ) -> DataFrame:
     """``reduce(rows)``, for a function that groups by at least the key and ``cluster_by``.
 
@@ -37,13 +54,21 @@ def reduce_by_key(
 
     Given ``cluster_by``, each task gets a range of those columns, so the result can be written to
     partition folders as it is. ``rows`` is read more than once and should be a plain scan.
+
+    A shuffle compresses only about a hundred rows at a time, and the busier an app is, the fewer
+    of those share a device. ``pack`` first sorts each split of a detail report by device, so that
+    its long ids compress at any size. Run the result under :func:`small_splits`: rows are left as
+    they come if a split is too large to be sorted in memory.
     """
     needed = tasks_needed(rows)
     if needed <= 1 and not cluster_by:
         return reduce(rows)
     tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    pack = pack and needed > 1 and _largest_split(rows) <= _TASKS_PER_SORT * ROWS_PER_TASK
 
     def shared(part: DataFrame) -> DataFrame:
+        if pack:
+            part = _packed(part, report.device)
         if cluster_by:
             return part.repartitionByRange(tasks, *dict.fromkeys([*cluster_by, *report.key]))
         return part.repartition(tasks, *report.key)
@@ -75,6 +100,18 @@ def reduce_in_parts(
     return reduce(parts).repartition(tasks, column)
 
 
+def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each split with like rows side by side. A hash is sorted much faster than the texts."""
+    ordered = rows.sortWithinPartitions(F.xxhash64(*columns))
+    # Spark drops a sort below a grouping unless something depends on the order. All rows pass.
+    return ordered.where(F.monotonically_increasing_id() >= 0)
+
+
+def _largest_split(rows: DataFrame) -> int:
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
 def _crowded_hashes(rows: DataFrame, columns: Sequence[str]) -> list[int]:
     """About four key hashes per task at most. They choose a row's way, never the result."""
     probes = rows.sample(min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK), seed=0)

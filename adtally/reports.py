@@ -94,12 +94,14 @@ class Report:
 
     Rows that agree in ``key`` (null equals null) are versions of one fact. ``lookback_days`` is
     how far before the run day the platform still serves the report, or None for no limit.
+    ``device`` are the ids of whoever saw the ads, which make up most of a detail row's bytes.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     lookback_days: int | None = None
+    device: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -144,6 +146,7 @@ IMPRESSIONS = Report(
         + _fields(TimestampNTZType(), "import_time")
     ),
     key=("event_timestamp", *IMPRESSION_DIMENSIONS, "appKey"),
+    device=("advertising_id", "advertising_vendor_id", "user_id"),
     lookback_days=13,
 )
 
@@ -158,6 +161,7 @@ USERS = Report(
         + _fields(TimestampNTZType(), "import_time")
     ),
     key=(*USER_DIMENSIONS, "appKey", "date"),
+    device=("advertising_id", "user_id"),
     lookback_days=13,
 )
 

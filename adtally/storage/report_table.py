@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from adtally.functions.dates import day_of
 from adtally.operators.conform import conform
-from adtally.operators.sharing import reduce_by_key
+from adtally.operators.sharing import reduce_by_key, small_splits
 from adtally.operators.versions import (
     changes_per_day,
     keep_latest,
@@ -118,8 +118,10 @@ class ReportTable(DayTable):
         """One shuffle, by ranges of time, brings together a key's versions and a day's rows."""
         latest = partial(keep_latest, report=self.report, within=self.split_by)
         cluster_by = [*self.split_by, time_in_key(self.report)]
-        current = reduce_by_key(versions, self.report, latest, cluster_by)
-        self._swap_in(partitions, current, clustered=True)
+        by_device = bool(self.report.device)
+        with small_splits(self.spark):
+            current = reduce_by_key(versions, self.report, latest, cluster_by, pack=by_device)
+            self._swap_in(partitions, current, clustered=True)
 
     def _affected_by(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
         """The batch's own partitions, and those that hold other versions of its keys."""

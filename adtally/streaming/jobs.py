@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.ingest.adoption import adopt
+from adtally.operators.sharing import small_splits
 from adtally.reports import IMPRESSIONS, STATS, USERS
 from adtally.snapshot import Snapshot
 from adtally.storage.scratch import Scratch
@@ -32,10 +33,11 @@ def stream_ingest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert arriving impression rows into each app's table, the newest winning across days."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse(spark, Scratch(spark).path)
-    replay(
-        lambda rows: loads.load_rows(rows, IMPRESSIONS, warehouse, snapshot.apps, "impressions"),
-        (snapshot.stored(IMPRESSIONS), "import_time"),
-    )
+    with small_splits(spark):
+        replay(
+            lambda ads: loads.load_rows(ads, IMPRESSIONS, warehouse, snapshot.apps, "impressions"),
+            (snapshot.stored(IMPRESSIONS), "import_time"),
+        )
     return warehouse.destinations(IMPRESSIONS).read()
 
 
