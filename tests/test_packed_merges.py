@@ -15,6 +15,7 @@ LOADS = [
     "resume_from_shared_log",
     "incremental_ingest",
     "restart_after_stop",
+    "backfill_range",
 ]
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 SORT_BEFORE_SHUFFLE = r"Exchange rangepartitioning.*\n(?:.*\n){1,2}.*Sort \[xxhash64\("
