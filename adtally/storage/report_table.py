@@ -139,6 +139,8 @@ class ReportTable(DayTable):
             for wanted in (0, 1)
         )
         elsewhere = self._locations(self.read(shown - delivered)).unionByName(strays)
+        if elsewhere.isEmpty():
+            return delivered
         keys = offered.select(*self.split_by, "key_hash").distinct()
         return delivered | self.partitions_of(elsewhere.join(keys, keys.columns, "left_semi"))
 

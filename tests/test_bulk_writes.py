@@ -34,3 +34,20 @@ def test_a_replay_delivers_each_row_once_without_a_sorting_write(spark, monkeypa
     replay(lambda stream: stream.writeStream.foreachBatch(note), (rows, "user_id"))
     assert len(batches) == 3 and sum(map(len, batches)) == 61
     assert sum(len(set(batch)) for batch in batches) == 21
+
+
+def test_a_first_load_shuffles_no_keys_to_search_an_empty_table(
+    spark, tmp_path, monkeypatch, capsys
+):
+    partitions_of = ReportTable.partitions_of
+
+    def explain_and_look(table, rows):
+        rows.explain()
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(ReportTable, "partitions_of", explain_and_look)
+    table = ReportTable(spark, str(tmp_path / "table"), IMPRESSIONS)
+    table.create()
+    table.upsert(report_rows(spark, IMPRESSIONS, {}))
+    assert "key_hash" not in capsys.readouterr().out
+    assert table.read().count() == 1
