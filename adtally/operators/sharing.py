@@ -56,9 +56,9 @@ def reduce_by_key(
     partition folders as it is. ``rows`` is read more than once and should be a plain scan.
 
     A shuffle compresses only about a hundred rows at a time, and the busier an app is, the fewer
-    of those share a device. ``pack`` first sorts each split of a detail report by device, so that
-    its long ids compress at any size. Run the result under :func:`small_splits`: rows are left as
-    they come if a split is too large to be sorted in memory.
+    of those share a device. ``pack`` first sorts each split of a detail report by audience, device
+    and ad, so that a row differs little from the one before. Run the result under
+    :func:`small_splits`: rows are left as they come if a split is too large to be sorted in memory.
     """
     needed = tasks_needed(rows)
     if needed <= 1 and not cluster_by:
@@ -68,7 +68,7 @@ def reduce_by_key(
 
     def shared(part: DataFrame) -> DataFrame:
         if pack:
-            part = _packed(part, report.device)
+            part = _packed(part, report)
         if cluster_by:
             return part.repartitionByRange(tasks, *dict.fromkeys([*cluster_by, *report.key]))
         return part.repartition(tasks, *report.key)
@@ -100,9 +100,10 @@ def reduce_in_parts(
     return reduce(parts).repartition(tasks, column)
 
 
-def _packed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each split with like rows side by side. A hash is sorted much faster than the texts."""
-    ordered = rows.sortWithinPartitions(F.xxhash64(*columns))
+def _packed(rows: DataFrame, report: Report) -> DataFrame:
+    """Each split with like rows side by side. A leading hash spares many comparisons of texts."""
+    audience = F.xxhash64(*report.audience, *map(F.isnull, report.device))
+    ordered = rows.sortWithinPartitions(audience, *report.device, *report.ad)
     # Spark drops a sort below a grouping unless something depends on the order. All rows pass.
     return ordered.where(F.monotonically_increasing_id() >= 0)
 

@@ -95,6 +95,8 @@ class Report:
     Rows that agree in ``key`` (null equals null) are versions of one fact. ``lookback_days`` is
     how far before the run day the platform still serves the report, or None for no limit.
     ``device`` are the ids of whoever saw the ads, which make up most of a detail row's bytes.
+    ``audience`` are the columns that seldom change for a device and that many devices share, and
+    ``ad`` those that say what was shown. These three only order rows, so that they compress well.
     """
 
     name: str
@@ -102,6 +104,8 @@ class Report:
     key: tuple[str, ...]
     lookback_days: int | None = None
     device: tuple[str, ...] = ()
+    audience: tuple[str, ...] = ()
+    ad: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -147,6 +151,8 @@ IMPRESSIONS = Report(
     ),
     key=("event_timestamp", *IMPRESSION_DIMENSIONS, "appKey"),
     device=("advertising_id", "advertising_vendor_id", "user_id"),
+    audience=("appKey", "country", "segment", "AB_Testing"),
+    ad=("ad_unit", "placement", "ad_network", "instance_name"),
     lookback_days=13,
 )
 

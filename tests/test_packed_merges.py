@@ -1,7 +1,9 @@
 """Merges put a device's rows side by side before their shuffle, so that it compresses well."""
 
 import re
+from collections import Counter
 from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
@@ -60,3 +62,22 @@ def test_stored_rows_are_packed_in_small_splits(spark, awkward, monkeypatch, cap
         ready_made_jobs()[name](spark, awkward)
     assert len(re.findall(SORT_BEFORE_SHUFFLE, capsys.readouterr().out)) == len(split_sizes)
     assert set(split_sizes) == {str(4 << 20)} and spark.conf.get(SPLIT_SIZE) == before
+
+
+def runs_when_packed(spark, report, shared_by_devices: str) -> list[int]:
+    """How often audience, device and ad change among rows in which all three come in turns."""
+    in_turns = [
+        {shared_by_devices: str(n % 2), "user_id": f"{n % 20:02}", "ad_network": str(n % 3)}
+        for n in range(240)
+    ]
+    rows = report_rows(spark, report, *in_turns).coalesce(1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(rows), "repartitionByRange", lambda sent, *_: sent)
+        sent = sharing.reduce_by_key(rows, report, lambda part: part, ["date"], pack=True).collect()
+    assert Counter(sent) == Counter(rows.collect())
+    levels = [(shared_by_devices,), ("user_id",), ("user_id", "ad_network")]
+    return [len(list(groupby(sent, itemgetter(*columns)))) for columns in levels]
+
+
+def test_impressions_enter_the_shuffle_by_audience_device_and_ad(spark):
+    assert runs_when_packed(spark, IMPRESSIONS, "country") == [2, 20, 60]
