@@ -140,10 +140,11 @@ class Loader:
             decided = self._frame(loads)
             days = [(load.table_name, day) for load in loads for day in load.daily_rows or ()]
             delivered = set(map(destinations.partition_name, days))
+            batch = _batch(fetched, decided)
             _, wrote = side_by_side(
                 self.warehouse.spark,
                 lambda: self.warehouse.set_aside(load_id, report, fetched.problems),
-                lambda: self.warehouse.upsert(load_id, report, _batch(fetched, decided), delivered),
+                lambda: self.warehouse.upsert(load_id, report, batch, delivered, resumable=True),
             )
             if wrote:
                 self.warehouse.log.record(load_id, log_entries(decided, report, run.started_at))

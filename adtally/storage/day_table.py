@@ -46,6 +46,7 @@ class DayTable:
         self.partition_by = list(partition_by)
         self._folder = SharedPath(spark, path)
         self._pending = self._folder / "_meta/pending.json"
+        self._receipt = self._folder / "_meta/receipt.json"
 
     def create(self) -> None:
         """Create the table, so that any reader finds its columns and no rows, unless it exists."""
@@ -78,6 +79,7 @@ class DayTable:
         """Add rows, creating the table if needed. A job that fails adds none."""
         self.recover()
         self.create()
+        self._leave_receipt({})
         self._writer(self._clustered(rows)).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -109,10 +111,12 @@ class DayTable:
         rows: DataFrame,
         inspect: Callable[[DataFrame], None] | None = None,
         clustered: bool = False,
+        **receipt: object,
     ) -> None:
         """Write the rows once, to a staging folder, and then move its partitions into place.
 
         Folders move one by one, so a note points to the staged ones until the last has moved.
+        From then until the next write, :meth:`_last_receipt` gives the ``receipt``.
         """
         self.check_published()
         staging = Scratch(self.spark, parent=f"{self.path}/_meta/staging")
@@ -128,15 +132,17 @@ class DayTable:
         except BaseException:
             staging.discard()
             raise
-        note = {"staged": staging.name, "emptied": sorted((partitions or filled) - filled)}
+        emptied = sorted((partitions or filled) - filled)
+        note = {"staged": staging.name, "emptied": emptied, **receipt}
         self._pending.write_text(json.dumps(note))
         self._finish(**note)
         staging.discard()
 
-    def _finish(self, staged: str, emptied: list[str]) -> None:
+    def _finish(self, staged: str, emptied: list[str], **receipt: object) -> None:
         """Publish the partitions that are still staged. Safe to repeat."""
         staging = self._folder / f"_meta/staging/{staged}"
         self._publish(staging, self._partitions_under(staging), set(emptied))
+        self._leave_receipt(receipt)
         self._pending.write_text("")
 
     def _publish(self, staging: SharedPath, filled: set[str], emptied: set[str]) -> None:
@@ -153,11 +159,14 @@ class DayTable:
                 (staging / name).move_to(place)
 
     def _pending_note(self) -> dict | None:
-        try:
-            return json.loads(self._pending.read_text()) if self._pending.exists() else None
-        except json.JSONDecodeError:
-            # The note was cleared, or was cut off before any publishing had begun.
-            return None
+        return _read_note(self._pending)
+
+    def _last_receipt(self) -> dict:
+        return _read_note(self._receipt) or {}
+
+    def _leave_receipt(self, receipt: dict) -> None:
+        if receipt or self._receipt.exists():
+            self._receipt.write_text(json.dumps(receipt))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per day; the rebalance splits an outsized day over as many tasks as needed."""
@@ -190,6 +199,14 @@ def partition_values(name: str) -> list[str]:
     return ["" if value == _NULL_FOLDER else unquote(value) for value in values]
 
 
+def _read_note(file: SharedPath) -> dict | None:
+    try:
+        return json.loads(file.read_text()) if file.exists() else None
+    except json.JSONDecodeError:
+        # The note was cleared, or was cut off before anything relied on it.
+        return None
+
+
 def _folder_value(value: object) -> str:
     if value is None or value == "":
         return _NULL_FOLDER

@@ -60,18 +60,28 @@ class ReportTable(DayTable):
         inspect = self._note_strays if self._keys_span_days else None
         self._swap_in(partitions, rows, inspect, clustered)
 
-    def upsert(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
+    def upsert(
+        self, batch: DataFrame, delivered: set[str] | None = None, load_id: str | None = None
+    ) -> set[str]:
         """Merge a batch into the table and return the partitions that were rewritten.
 
         Stored keys that the batch lacks stay, and repeating an upsert changes no row. The batch is
         read more than once, so it should be a plain scan; a caller who knows its partitions can
         save one pass by naming them as ``delivered``.
+
+        A load that may be restarted gives its ``load_id``. If the table's last write merged the
+        same rows under that id, they are not merged again, and that write's partitions are
+        returned. Rows are compared by a digest, which takes one more pass over the batch.
         """
         self.recover()
         batch = conform(batch, self.schema)
+        merged = [load_id, _digest(batch)] if load_id else None
+        if merged and (last := self._last_receipt()).get("merged") == merged:
+            return set(last["rewritten"])
         if affected := self._affected_by(batch, delivered):
             self._note_strays(batch)
-            self._merge(affected, batch)
+            receipt = {"merged": merged, "rewritten": sorted(affected)} if merged else {}
+            self._merge(affected, batch, **receipt)
         return affected
 
     def upsert_and_count(self, batch: DataFrame, dry_run: bool = False) -> DataFrame:
@@ -111,17 +121,17 @@ class ReportTable(DayTable):
         if days := self.partitions_of(keys.where(F.col("versions") > 1)):
             self._swap_in_latest(days, self.read(days))
 
-    def _merge(self, partitions: set[str], batch: DataFrame) -> None:
-        self._swap_in_latest(partitions, self.read(partitions).unionByName(batch))
+    def _merge(self, partitions: set[str], batch: DataFrame, **receipt: object) -> None:
+        self._swap_in_latest(partitions, self.read(partitions).unionByName(batch), **receipt)
 
-    def _swap_in_latest(self, partitions: set[str], versions: DataFrame) -> None:
+    def _swap_in_latest(self, partitions: set[str], versions: DataFrame, **receipt: object) -> None:
         """One shuffle, by ranges of time, brings together a key's versions and a day's rows."""
         latest = partial(keep_latest, report=self.report, within=self.split_by)
         cluster_by = [*self.split_by, time_in_key(self.report)]
         by_device = bool(self.report.device)
         with small_splits(self.spark):
             current = reduce_by_key(versions, self.report, latest, cluster_by, pack=by_device)
-            self._swap_in(partitions, current, clustered=True)
+            self._swap_in(partitions, current, clustered=True, **receipt)
 
     def _affected_by(self, batch: DataFrame, delivered: set[str] | None = None) -> set[str]:
         """The batch's own partitions, and those that hold other versions of its keys."""
@@ -174,3 +184,11 @@ class ReportTable(DayTable):
             notes = arriving.unionByName(stored).distinct()
         notes.write.mode("append").partitionBy("month").parquet(self._strays_path)
         self._strays_complete.write_text("")
+
+
+def _digest(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which do not depend on their order."""
+    # A hash passes over nulls, so it would miss a value that moved to an empty neighbour.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
+    return f"{count}:{total}"

@@ -113,12 +113,21 @@ class Warehouse:
         return History(self.destinations(report), f"{self.root}/history/{report.name}")
 
     def upsert(
-        self, load_id: str, report: Report, batch: DataFrame, delivered: set[str] | None = None
+        self,
+        load_id: str,
+        report: Report,
+        batch: DataFrame,
+        delivered: set[str] | None = None,
+        resumable: bool = False,
     ) -> bool:
-        """Merge rows that carry their ``table_name``, and say whether there were any."""
+        """Merge rows that carry their ``table_name``, and say whether there were any.
+
+        A ``resumable`` load that is restarted with the same rows keeps the merge that it has made.
+        """
         if self.keeps_history():
             self.history(report).record(load_id, batch)
-        rewritten = self.destinations(report).upsert(batch, delivered)
+        table = self.destinations(report)
+        rewritten = table.upsert(batch, delivered, load_id if resumable else None)
         self._offer(report, {partition_values(name)[0] for name in rewritten})
         return bool(rewritten)
 
