@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from adtally.functions.dates import days_between
 from adtally.reports import Report
 
+# The 64-bit words of a sieve. With a million wanted keys it still stops 79% of the other rows.
+_SIEVE_WORDS = 1 << 16
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
@@ -34,6 +37,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is among the wanted, and some others, without shuffling the rows.
+
+    Put it before an exact join of heavy rows. What is broadcast is a bit set of key hashes, which
+    has at most 65,536 rows however many keys there are. The key must have one type on both sides.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    place = F.pmod(hashed, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def rows_with(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which a costly computed column is not null.
 

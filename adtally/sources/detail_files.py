@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from adtally.functions.json_text import is_string, only_if, parse_json, refusal_reason
 from adtally.functions.text import csv_fields, empty_as_null, parse_value, split_lines
-from adtally.operators.frames import stack
+from adtally.operators.frames import sift, stack
 from adtally.operators.salting import join_salted
 from adtally.reports import DETAIL_REPORTS, Report
 from adtally.sources.fetched import Fetched, error_texts
@@ -101,7 +101,8 @@ def manifest_lines(manifests: DataFrame, files: DataFrame, scratch: Scratch) ->
     # Looking for missing files by URL alone keeps the bodies out of all joins but one, and lets
     # Spark leave them unshuffled whenever the list of URLs is small enough to broadcast.
     missing = listed.join(files.select("url"), "url", "left_anti")
-    lines = parse_lines(join_salted(files.select("url", "body"), listed, "url", scratch))
+    bodies = sift(files.select("url", "body"), listed, "url")
+    lines = parse_lines(join_salted(bodies, listed, "url", scratch))
     return stack([lines, refused, missing.withColumn("reason", F.lit("missing_file"))])
 
 
