@@ -168,6 +168,8 @@ USERS = Report(
     ),
     key=(*USER_DIMENSIONS, "appKey", "date"),
     device=("advertising_id", "user_id"),
+    audience=("appKey", "advertising_id_type", "segment", "AB_Testing"),
+    ad=("ad_unit", "placement", "ad_network"),
     lookback_days=13,
 )
 

@@ -9,7 +9,7 @@ import pytest
 
 from adtally.catalog import ready_made_jobs
 from adtally.operators import sharing
-from adtally.reports import DETAIL_REPORTS, IMPRESSIONS
+from adtally.reports import DETAIL_REPORTS, IMPRESSIONS, USERS
 from adtally.storage.report_table import ReportTable
 from tests.support import report_rows
 
@@ -81,3 +81,7 @@ def runs_when_packed(spark, report, shared_by_devices: str) -> list[int]:
 
 def test_impressions_enter_the_shuffle_by_audience_device_and_ad(spark):
     assert runs_when_packed(spark, IMPRESSIONS, "country") == [2, 20, 60]
+
+
+def test_user_rows_enter_the_shuffle_by_audience_device_and_ad(spark):
+    assert runs_when_packed(spark, USERS, "segment") == [2, 20, 60]
