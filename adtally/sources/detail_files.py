@@ -18,6 +18,7 @@ from adtally.functions.text import csv_fields, empty_as_null, parse_value, split
 from adtally.operators.frames import sift, stack
 from adtally.operators.salting import join_salted
 from adtally.reports import DETAIL_REPORTS, Report
+from adtally.session import parquet_codec
 from adtally.sources.fetched import Fetched, error_texts
 from adtally.storage.scratch import Scratch
 
@@ -123,7 +124,8 @@ def read_details(
             "refused_body",
             "status_code",
             *(F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("url", "line_no")),
-        )
+        ),
+        parquet_codec(scratch.spark),
     )
     problems = lines.where(reason.isNotNull()).select(
         "answer_id",

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from adtally.reports import IMPRESSIONS
+from adtally.session import local_frame
+from adtally.sources.detail_files import FILE_SCHEMA, MANIFEST_SCHEMA, read_details
 from adtally.storage.report_table import ReportTable
+from adtally.storage.scratch import Scratch
 from adtally.streaming.replay import replay
-from tests.support import report_rows, values
+from tests.support import DAY, PULL, report_rows, values
 
 CODEC = "spark.sql.parquet.compression.codec"
 
@@ -51,3 +54,14 @@ def test_a_first_load_shuffles_no_keys_to_search_an_empty_table(
     table.upsert(report_rows(spark, IMPRESSIONS, {}))
     assert "key_hash" not in capsys.readouterr().out
     assert table.read().count() == 1
+
+
+def test_parsed_lines_are_compressed_as_hard_as_tables(spark):
+    # The manifest and its file are made up for this test.
+    manifest = (1, IMPRESSIONS.name, "app", DAY, PULL, 200, '{"urls": ["file"]}')
+    manifests = local_frame(spark, [manifest], MANIFEST_SCHEMA)
+    files = local_frame(spark, [("file", PULL, "revenue\n5")], FILE_SCHEMA)
+    with Scratch(spark) as scratch:
+        fetched = read_details(IMPRESSIONS, manifests, files, scratch)
+        assert values(fetched.rows, "revenue") == [(5.0,)]
+        assert {name.split(".")[-2] for name in fetched.problems.inputFiles()} == {"zstd"}
